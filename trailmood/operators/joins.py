@@ -1,0 +1,73 @@
+"""Equi-joins that hold up when one key has a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from trailmood.operators.skew import cut_points
+from trailmood.scratch import materialize
+from trailmood.settings import BROADCAST_BYTES
+
+_WORD_BYTES = 8
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``facts``, which may be skewed, to ``lookup``, which has few rows per key.
+
+    The lookup is measured first, so it should be a stored table. If it is small it is broadcast.
+    If not, the facts' hot keys are salted and only their lookup rows are replicated.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+
+    cuts = cut_points(facts, keys, order=keys[:1])
+    if cuts is None:
+        return facts.join(lookup, keys, how)
+    hot = F.broadcast(cuts.select(*keys, F.size("_cuts").alias("_n_salts")))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    # Salting by input partition also spreads identical rows, and is the same when a task reruns.
+    salted = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    replicated = lookup.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
+    )
+    joined = salted.drop("_n_salts").join(replicated.drop("_n_salts"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, without gathering any group.
+
+    ``rows`` is read twice, so it should be a stored table. Keys must not be null.
+    """
+    totals = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return join_lookup(rows, materialize(totals, "totals"), keys).select(*rows.columns, *aggregates)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure the rows, long strings and arrays included, against the broadcast limit."""
+    row_bytes = sum(
+        (_value_bytes(F.col(field.name), field.dataType) for field in frame.schema),
+        F.lit(_WORD_BYTES),
+    )
+    total = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return total <= BROADCAST_BYTES.of(frame.sparkSession)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(_WORD_BYTES).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, ArrayType):
+        element = data_type.elementType
+        return F.coalesce(F.aggregate(value, slot, lambda n, e: n + _value_bytes(e, element)), slot)
+    return slot

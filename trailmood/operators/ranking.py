@@ -1,0 +1,79 @@
+"""Top rows per group and gapless global numbering, without any task seeing a whole group."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from trailmood.functions.columns import ColumnOrName
+from trailmood.scratch import materialize
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, rank: str
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
+
+    For ``n`` up to 1000 Spark trims each group before the shuffle, so hot groups are harmless.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= n)
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first row of each group, whole."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def with_global_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add each row's position from 1 in the given total order, by a parallel sort."""
+    placed = rows.orderBy(*order).withColumns(
+        {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    )
+    return number_by_block(materialize(placed, name), name, ["_range"], lambda r: r["_range"])
+
+
+def number_by_block(
+    rows: DataFrame, counter: str, block: Sequence[str], block_order: Callable[[Row], Any]
+) -> DataFrame:
+    """Turn ``counter``, consecutive within each block, into one count from 1 over all blocks.
+
+    A block is the input of one task, such as a file split or a sorted range, and is named by the
+    ``block`` columns, which are dropped. What is collected and broadcast is one short row per
+    block: less than Spark itself keeps to schedule the task.
+    """
+    rows = rows.withColumn("_block", F.xxhash64(*block))
+    spans = rows.groupBy("_block", *block).agg(
+        F.min(counter).alias("low"), F.max(counter).alias("high")
+    )
+    blocks = sorted(spans.collect(), key=block_order)
+    starts = list(accumulate((span.high - span.low + 1 for span in blocks), initial=1))
+    columns = {
+        "_block": [span["_block"] for span in blocks],
+        "_low": [span.low for span in blocks],
+        "_high": [span.high for span in blocks],
+        "_start": starts[:-1],
+    }
+    offsets = rows.sparkSession.createDataFrame(
+        pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    )
+    number = F.when(
+        F.col(counter).between(F.col("_low"), F.col("_high")),
+        F.col(counter) - F.col("_low") + F.col("_start"),
+    ).otherwise(F.raise_error("the input changed between being counted and being numbered"))
+    numbered = rows.join(F.broadcast(offsets), "_block", "left").withColumn(counter, number)
+    return numbered.drop(*block, *columns)
+
+
+def first_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows by ``row_ord``, or all of them if ``n`` is 0, with ``seq`` from 1."""
+    if n < 0:
+        raise ValueError(f"the number of rows must not be negative, got {n}")
+    return with_global_position(rows.orderBy("row_ord").limit(n) if n else rows, ["row_ord"], "seq")

@@ -1,0 +1,48 @@
+"""Finds the keys that hold too many rows for one task, from a sample of bounded size.
+
+The sample only decides how work is divided. Every row still takes part in every result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from trailmood.settings import MIN_PIECE_ROWS
+
+MAX_PIECES = 16_384
+_SAMPLES_PER_PIECE = 32
+_PIECES_PER_TASK = 4
+
+
+def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """One row per hot key, or ``None`` if there is none.
+
+    ``_cuts`` lists the ``order`` values of those of the key's rows that end a piece, so that the
+    pieces are about equally large. There are about ``MAX_PIECES`` cuts at most over all keys,
+    whatever the size of ``rows``, so the result may be broadcast. It is fixed once returned.
+    """
+    spark = rows.sparkSession
+    n_rows = rows.count()
+    n_tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    n_pieces = min(_PIECES_PER_TASK * n_tasks, MAX_PIECES)
+    piece_rows = max(MIN_PIECE_ROWS.of(spark), n_rows // n_pieces)
+    if n_rows < 2 * piece_rows:
+        return None
+
+    stride = min(_SAMPLES_PER_PIECE, piece_rows)
+    sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(stride / piece_rows, seed=0)
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
+    cuts = (
+        sample.withColumn("_nth", nth)
+        .where(F.col("_nth") % stride == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
+        .where(F.size("_cuts") >= 2)
+    )
+    table = cuts.toArrow()
+    return spark.createDataFrame(table, cuts.schema) if table.num_rows else None
