@@ -1,0 +1,150 @@
+"""Connected components and PageRank over edge tables."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailmood.operators.joins import join_lookup, with_group_totals
+from trailmood.operators.skew import cut_points
+from trailmood.scratch import materialize
+
+_EDGES_PER_MERGE = 2_000_000
+_STEPS_PER_TABLE = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its smallest node) and ``component_size`` for edges ``a``, ``b``.
+
+    Each pass merges the edges within every partition, points each node at the smallest root it
+    was given, and goes on with the much smaller graph of roots that share a node. A node's edges
+    go to one partition, so its reach doubles in every pass and long chains need few passes
+    (Lulli et al., "Fast connected components computation in large graphs by vertex pruning").
+    """
+    pointers = []
+    while True:
+        roots = materialize(_merge_within_partitions(edges), "roots")
+        smallest = roots.groupBy("node").agg(F.min("root").alias("component"))
+        smallest = materialize(smallest, "labels")
+        pointers.append(smallest)
+        links = join_lookup(roots, smallest, ["node"]).where(F.col("root") != F.col("component"))
+        edges = links.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
+        edges = materialize(edges, "root-links")
+        if edges.isEmpty():
+            break
+
+    labels = pointers.pop()
+    for earlier in reversed(pointers):
+        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
+        followed = join_lookup(earlier, onward, ["component"], "left")
+        final = F.coalesce("final", "component").alias("component")
+        labels = materialize(followed.select("node", final), "labels")
+    return with_group_totals(labels, ["component"], component_size=F.count("*"))
+
+
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
+    """``score`` of each ``node``, within ``tolerance`` (relative) of its weighted PageRank.
+
+    ``edges`` has ``source``, ``target`` and ``weight``. Both inputs should be stored tables.
+    Jumps and dead ends lead evenly to all nodes, so the scores are proportional to the solution of
+    ``mass = 1 + damping * inflow``. That form needs no global sum between steps.
+    """
+    links = _pagerank_links(nodes, edges, damping)
+    has_hubs = "lane" in links.columns
+    state = links.where("is_own").select("node", "n_lanes", F.lit(1.0).alias("mass"))
+    gain = F.col("mass") - F.col("previous")
+    while True:
+        for _ in range(_STEPS_PER_TABLE):
+            state = _pagerank_step(state, links, has_hubs)
+        state = materialize(state, "mass")
+        n_nodes, total, most_gain, most_relative_gain = state.agg(
+            F.count("*"), F.sum("mass"), F.max(gain), F.max(gain / F.col("mass"))
+        ).first()
+        if not n_nodes:
+            break
+        # Mass only grows, and the share of it that any node still lacks is at most either bound.
+        walk_length = math.log(n_nodes / (1 - damping), 1 / damping) + 1 / (1 - damping)
+        if min(most_gain, most_relative_gain * walk_length) <= tolerance / (1 + tolerance):
+            break
+    return state.select("node", (F.col("mass") / F.lit(total)).alias("score"))
+
+
+def _pagerank_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a ``node``'s mass that each ``target`` receives.
+
+    The links of a hub are spread over lanes, and ``n_lanes`` tells how many the target has. Every
+    node also links to itself with no share, which keeps nodes without inflow in the iteration.
+    """
+    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
+    shares = join_lookup(edges, outflow, ["source"]).select(
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+        F.lit(False).alias("is_own"),
+    )
+    links = shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+    hubs = cut_points(edges, ["source"], ["target"])
+    if hubs is None:
+        return materialize(links.withColumn("n_lanes", F.lit(1)), "links")
+    lanes = F.broadcast(hubs.select("source", F.size("_cuts")))
+    links = (
+        links.join(lanes.toDF("node", "lane"), "node", "left")
+        .join(lanes.toDF("target", "n_lanes"), "target", "left")
+        .fillna({"lane": 1, "n_lanes": 1})
+    )
+    return materialize(links.withColumn("lane", F.pmod(F.hash("target"), "lane")), "links")
+
+
+def _pagerank_step(state: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
+    if has_hubs:
+        state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    flows = state.drop("n_lanes").join(links, ["node", "lane"] if has_hubs else ["node"])
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        F.max("n_lanes").alias("n_lanes"),
+        (1.0 + F.sum(F.col("share") * F.col("mass"))).alias("mass"),
+        F.sum(F.when(F.col("is_own"), F.col("mass"))).alias("previous"),
+    )
+
+
+def _merge_within_partitions(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``: the smallest node it is linked to by a bounded batch of edges."""
+    limit = _EDGES_PER_MERGE
+
+    def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks)).sort()
+        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in ("a", "b"))
+        root = np.arange(len(nodes))
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield merge(held)
+                held = []
+        if held:
+            yield merge(held)
+
+    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
+    node_type = edges.schema["a"].dataType.simpleString()
+    # Rebalancing groups edges by node, but splits the partition of a node that has very many.
+    return both_ways.hint("rebalance", "a").mapInArrow(
+        merge_partition, f"node {node_type}, root {node_type}"
+    )

@@ -1,0 +1,125 @@
+"""Exact spatial joins, written as equi-joins on grid cells.
+
+The grid divides the space of unit vectors into cubes, so it has no seam at the antimeridian and
+no crowding at the poles.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from trailmood.functions.geo import ANTIPODE_KM, AXES, chord_length, haversine_km, unit_vector
+from trailmood.operators.joins import join_lookup
+from trailmood.operators.ranking import top_per_group
+from trailmood.scratch import materialize
+from trailmood.settings import SITES_PER_CELL
+
+CELL = [f"_cell_{axis}" for axis in AXES]
+
+# Lengths on the unit sphere: a margin for floating-point error, and the finest cell (6 mm).
+_SLACK = 1e-12
+_MIN_SIDE = 1e-9
+_REFINEMENT_BITS = 2
+
+
+def with_own_cell(rows: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
+    """Add the ``CELL`` columns of the cell that holds each position."""
+    return rows.withColumns(_cell_of(lat, lon, _cell_side(radius_km)))
+
+
+def with_nearby_cells(rows: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
+    """Repeat each row for the eight cells that may hold positions within ``radius_km`` of it.
+
+    Joined on ``CELL`` with ``with_own_cell`` of the same radius, every close pair meets once.
+    """
+    side = _cell_side(radius_km)
+    for name, part in zip(CELL, unit_vector(lat, lon).values()):
+        lower = F.floor(part / side - 0.5)
+        rows = rows.withColumn(name, F.explode(F.array(lower, lower + 1)))
+    return rows
+
+
+def nearest_sites(
+    points: DataFrame,
+    sites: DataFrame,
+    tie_order: Sequence[str],
+    *,
+    k: int = 1,
+    max_km: float = ANTIPODE_KM + 1,
+) -> DataFrame:
+    """Join each point to its ``k`` nearest sites, adding ``distance_km`` and ``site_rank``.
+
+    ``points`` has one row per ``lat`` and ``lon``. ``sites`` is a stored table with ``site_lat``
+    and ``site_lon`` and at most ``k`` rows per position. Both may be of any size: where sites are
+    dense the search descends to finer cells and discards those that cannot hold a winner, so a
+    point is only ever compared with the sites of a few small cells.
+    """
+    side = _cell_side(max_km)
+    candidates = with_nearby_cells(points, "lat", "lon", max_km)
+    while side > _MIN_SIDE and _has_crowded_cell(sites, side):
+        side /= 1 << _REFINEMENT_BITS
+        candidates = _descend(candidates, sites, side, k, chord_length(max_km))
+
+    pairs = join_lookup(candidates, sites.withColumns(_cell_of("site_lat", "site_lon", side)), CELL)
+    within = (
+        pairs.drop(*CELL)
+        .withColumn("distance_km", haversine_km("lat", "lon", "site_lat", "site_lon"))
+        .where(F.col("distance_km") <= max_km)
+    )
+    return top_per_group(within, ["lat", "lon"], ["distance_km", *tie_order], k, "site_rank")
+
+
+def _cell_side(radius_km: float) -> float:
+    return 2 * (chord_length(radius_km) + _SLACK)
+
+
+def _cell_of(lat: str, lon: str, side: float) -> dict[str, Column]:
+    return {name: F.floor(part / side) for name, part in zip(CELL, unit_vector(lat, lon).values())}
+
+
+def _has_crowded_cell(sites: DataFrame, side: float) -> bool:
+    filled = sites.groupBy(*_cell_of("site_lat", "site_lon", side).values()).count()
+    return not filled.where(F.col("count") > SITES_PER_CELL.of(sites.sparkSession)).isEmpty()
+
+
+def _descend(
+    candidates: DataFrame, sites: DataFrame, side: float, k: int, max_chord: float
+) -> DataFrame:
+    """Replace each point's cells by those of their finer cells that may hold a winner."""
+    fine = {f"_fine{name}": cell for name, cell in _cell_of("site_lat", "site_lon", side).items()}
+    boxes = (
+        sites.withColumns({**fine, **unit_vector("site_lat", "site_lon")})
+        .groupBy(*fine)
+        .agg(
+            *[((F.max(axis) + F.min(axis)) / 2).alias(f"_mid_{axis}") for axis in AXES],
+            *[((F.max(axis) - F.min(axis)) / 2).alias(f"_half_{axis}") for axis in AXES],
+        )
+        .withColumns({name: F.shiftright(f"_fine{name}", _REFINEMENT_BITS) for name in CELL})
+    )
+
+    def box_distance(sign: int) -> Column:
+        gaps = [
+            F.abs(part - F.col(f"_mid_{axis}")) + sign * F.col(f"_half_{axis}")
+            for axis, part in unit_vector().items()
+        ]
+        return F.sqrt(sum(F.pow(F.greatest(gap, F.lit(0.0)), 2.0) for gap in gaps))
+
+    nearest_first = (
+        Window.partitionBy("lat", "lon")
+        .orderBy("_at_most")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    # The k-th smallest upper bound is a distance within which k sites are certain to lie.
+    certain = F.least(F.nth_value("_at_most", k).over(nearest_first), F.lit(max_chord))
+    kept = (
+        join_lookup(candidates, materialize(boxes, "site-boxes"), CELL)
+        .withColumns({"_at_least": box_distance(-1) - _SLACK, "_at_most": box_distance(1)})
+        .where(F.col("_at_least") <= max_chord)
+        .withColumn("_certain", certain)
+        .where(F.col("_at_least") <= F.col("_certain"))
+        .withColumns({name: F.col(f"_fine{name}") for name in CELL})
+    )
+    return materialize(kept.select(*candidates.columns), "candidate-cells")
