@@ -1,0 +1,31 @@
+"""The inputs that most queries take from a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailmood.operators.gazetteer import Gazetteer
+from trailmood.operators.lexicon import Lexicon
+from trailmood.sources.archive import read_table
+
+
+def checkins_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check-in archive."""
+    return read_table(spark, data_dir, "checkins")
+
+
+def tweets_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweet archive."""
+    return read_table(spark, data_dir, "tweets")
+
+
+def gazetteer_in(spark: SparkSession, data_dir: str) -> Gazetteer:
+    """The archive's edition of the gazetteer."""
+    return Gazetteer(read_table(spark, data_dir, "cities"))
+
+
+def lexicon_in(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The lexicon of the two word lists."""
+    return Lexicon(
+        read_table(spark, data_dir, "positive_words"), read_table(spark, data_dir, "negative_words")
+    )

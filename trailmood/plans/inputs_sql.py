@@ -1,0 +1,178 @@
+"""DuckDB fragments shared by the SQL statements of the queries."""
+
+from __future__ import annotations
+
+
+def km(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> str:
+    """The haversine distance between two positions."""
+    share = (
+        f"(pow(sin(radians({to_lat} - {from_lat}) / 2), 2) + cos(radians({from_lat}))"
+        f" * cos(radians({to_lat})) * pow(sin(radians({to_lon} - {from_lon}) / 2), 2))"
+    )
+    return f"(2 * 6372.8 * atan2(sqrt({share}), sqrt(greatest(1 - {share}, 0))))"
+
+
+# Parquet statistics leave out NaN, so DuckDB may skip a range test that NaN would fail.
+LOCATED = "(isfinite(lat) AND isfinite(lon) AND abs(lat) <= 90 AND abs(lon) <= 180)"
+LEG_KM = f"coalesce({km('lag(lat) OVER w', 'lag(lon) OVER w', 'lat', 'lon')}, 0)"
+IS_RECORD = r"regexp_matches(line, '^\p{Nd}')"
+US_CITY = "(country_code = 'US' AND place_type = 'city' AND lang = 'en')"
+
+_LOCAL_SECONDS = "(utc_epoch_s::HUGEINT + 60 * tz_offset_min::HUGEINT)"
+_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+
+TWEET_WEEKDAY = f"dayname(make_timestamp(({_LOCAL_SECONDS} % 604800)::BIGINT * 1000000))"
+TWEET_DATE = f"""CASE WHEN {_LOCAL_SECONDS} {_IN_CALENDAR}
+    THEN make_timestamp({_LOCAL_SECONDS}::BIGINT * 1000000)::DATE END"""
+TWEET_TIME = f"CASE WHEN utc_epoch_s {_IN_CALENDAR} THEN make_timestamp(utc_epoch_s * 1000000) END"
+LOCAL_TIME = """CASE WHEN year(utc_time + to_minutes(tz_offset_min)) BETWEEN 1 AND 9999
+    THEN utc_time + to_minutes(tz_offset_min) END"""
+
+LEXICON = """(
+    SELECT word, min(polarity) AS polarity, count(DISTINCT polarity) = 2 AS in_both
+    FROM (SELECT word, 1 AS polarity FROM positive_words
+          UNION ALL SELECT word, -1 FROM negative_words)
+    WHERE replace(word, ' ', '') <> '' GROUP BY word)"""
+
+
+def _integer(field: int, sql_type: str) -> str:
+    return f"""CASE WHEN regexp_full_match(f[{field}], '[+-]?[0-9]+')
+        THEN try_cast(f[{field}] AS {sql_type}) END"""
+
+
+def _decimal(field: int) -> str:
+    pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+    value = f"try_cast(trim(f[{field}]) AS DOUBLE)"
+    return f"""CASE WHEN regexp_full_match(f[{field}], '{pattern}') AND isfinite({value})
+        THEN {value} END"""
+
+
+def split_lines(table: str) -> str:
+    """A table of raw lines with ``line_no`` and the list of fields ``f``."""
+    return f"""(
+    SELECT row_ord, row_number() OVER (ORDER BY row_ord) AS line_no, line,
+           string_split(line, chr(9)) AS f
+    FROM {table})"""
+
+
+PARSED_CHECKIN_LINES = f"""(
+    SELECT row_ord, line_no, line, f, f[1] AS checkin_id, f[2] AS user_id, f[3] AS session_id,
+           CASE WHEN length(f[4]) = 19 AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S')::VARCHAR = f[4]
+                THEN try_cast(f[4] AS TIMESTAMP) END AS utc_time,
+           {_integer(5, "INTEGER")} AS tz_offset_min, {_decimal(6)} AS lat, {_decimal(7)} AS lon,
+           f[8] AS category, f[9] AS subcategory
+    FROM {split_lines("checkin_lines")})"""
+
+PARSED_TWEET_LINES = f"""(
+    SELECT row_ord, line_no, line, f, {_integer(1, "BIGINT")} AS utc_epoch_s, f[2] AS country_name,
+           f[3] AS country_code, f[4] AS place_type, f[5] AS city, f[6] AS lang, f[7] AS username,
+           f[8] AS screen_name, {_integer(9, "BIGINT")} AS tz_offset_min,
+           {_integer(10, "BIGINT")} AS n_friends, f[11] AS text,
+           {_decimal(12)} AS lat, {_decimal(13)} AS lon
+    FROM {split_lines("tweet_lines")})"""
+
+DELIVERED_CHECKINS = f"(SELECT * FROM {PARSED_CHECKIN_LINES} WHERE {IS_RECORD})"
+DELIVERED_TWEETS = f"(SELECT * FROM {PARSED_TWEET_LINES} WHERE {IS_RECORD})"
+DELIVERED_CITIES = f"""(
+    SELECT line_no AS city_ord, f[1] AS city, {_decimal(2)} AS lat, {_decimal(3)} AS lon,
+           f[5] AS country
+    FROM {split_lines("city_lines")})"""
+
+CHECKIN_FIELDS = (
+    "checkin_id, user_id, session_id, utc_time, tz_offset_min, lat, lon, category, subcategory"
+)
+
+
+def ranked_cities(rows: str, cities: str = "cities") -> str:
+    """Every place of ``rows`` with every located city, ranked by distance."""
+    return f"""(
+    SELECT p.lat, p.lon, city_ord, city, country,
+           {km("p.lat", "p.lon", "c.lat", "c.lon")} AS city_km,
+           row_number() OVER (PARTITION BY p.lat, p.lon ORDER BY city_km, city_ord) AS city_rank
+    FROM (SELECT DISTINCT lat, lon FROM {rows} WHERE {LOCATED}) p,
+         (SELECT * FROM {cities} WHERE {LOCATED}) c)"""
+
+
+def tagged(rows: str = "checkins", cities: str = "cities") -> str:
+    """All of ``rows``, the located ones with their nearest city."""
+    return f"""(
+    SELECT r.*, city_ord, city, country, city_km
+    FROM {rows} r
+    LEFT JOIN (SELECT * FROM {ranked_cities(rows, cities)} WHERE city_rank = 1) USING (lat, lon))"""
+
+
+CITY_CHECKINS = f"(SELECT * FROM {tagged()} WHERE city_ord IS NOT NULL)"
+
+
+def summarized(rows: str = "checkins", order: str = "row_ord") -> str:
+    """Size and distance of every session in ``rows``."""
+    return f"""(
+    SELECT session_id, n_checkins, coalesce(distance_km, 0) AS distance_km
+    FROM (SELECT session_id, count(*) AS n_checkins FROM {rows}
+          WHERE session_id IS NOT NULL GROUP BY session_id)
+    LEFT JOIN (SELECT session_id, sum(leg_km) AS distance_km
+               FROM (SELECT session_id, {LEG_KM} AS leg_km FROM {rows} WHERE {LOCATED}
+                     WINDOW w AS (PARTITION BY session_id ORDER BY {order}))
+               GROUP BY session_id) USING (session_id))"""
+
+
+def ranked_sessions(rows: str = "checkins") -> str:
+    """The long sessions in ``rows`` with their rank."""
+    return f"""(
+    SELECT session_id, row_number() OVER (ORDER BY n_checkins DESC, session_id) AS session_rank,
+           n_checkins, distance_km
+    FROM {summarized(rows)} WHERE n_checkins >= 4 AND distance_km >= 50)"""
+
+
+def top_session_rows(rows: str = "checkins") -> str:
+    """The rows of the 100 best-ranked sessions, with ``seq``."""
+    return f"""(
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY row_ord) AS seq
+    FROM {rows} JOIN {ranked_sessions(rows)} USING (session_id) WHERE session_rank <= 100)"""
+
+
+def tokenized(rows: str = "tweets") -> str:
+    """The tweets of ``rows`` once per token, with the token's polarity."""
+    return f"""(
+    SELECT t.*, coalesce(l.polarity, 0) AS polarity
+    FROM (SELECT *, lower(regexp_replace(piece, '[^a-zA-Z]', '', 'g')) AS token
+          FROM (SELECT *, unnest(string_split(text, ' ')) AS piece,
+                       generate_subscripts(string_split(text, ' '), 1)::INTEGER AS token_no
+                FROM {rows})) t
+    LEFT JOIN {LEXICON} l ON l.word = t.token
+    WHERE token <> '')"""
+
+
+def scored(rows: str = "tweets") -> str:
+    """The tweets of ``rows`` with ``score`` and ``polarity``."""
+    return f"""(
+    SELECT r.*, coalesce(total, 0)::BIGINT AS score, sign(coalesce(total, 0))::INTEGER AS polarity
+    FROM {rows} r
+    LEFT JOIN (SELECT row_ord, sum(polarity) AS total FROM {tokenized(rows)} GROUP BY row_ord)
+    USING (row_ord))"""
+
+
+def weekday_totals(rows: str = "tweets") -> str:
+    """Tweets and sentiment per US city and local weekday."""
+    return f"""(
+    SELECT city, {TWEET_WEEKDAY} AS weekday,
+           count(*) AS n_tweets, sum(polarity)::BIGINT AS sentiment
+    FROM {scored(rows)}
+    WHERE {US_CITY} AND city IS NOT NULL AND weekday IS NOT NULL GROUP BY ALL)"""
+
+
+def sentiment_report(rows: str = "tweets") -> str:
+    """The numbered lines of the sentiment report."""
+    return f"""(
+    SELECT city, weekday, sentiment, row_number() OVER (ORDER BY city || ' ' || weekday) AS line_no,
+           city || ' ' || weekday || chr(9) || sentiment AS line
+    FROM {weekday_totals(rows)})"""
+
+
+def histogram(rows: str = "checkins") -> str:
+    """Sessions per size, with the report's line."""
+    return f"""(
+    SELECT n_checkins, count(*) AS n_sessions, n_checkins || ', ' || count(*) AS line
+    FROM (SELECT count(*) AS n_checkins FROM {rows}
+          WHERE session_id IS NOT NULL GROUP BY session_id)
+    GROUP BY n_checkins)"""
