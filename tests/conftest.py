@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import write_awkward_folder, write_empty_folder
 from tests.helpers import LARGE_SCALE_SETTINGS, spark_settings
 from trailmood.session import build_session
 
@@ -28,6 +29,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_empty_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def large_scale(spark):
     """Lowers every size limit, so that small inputs take the routes meant for huge ones."""

@@ -8,8 +8,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from trailmood import settings
 from trailmood.sources.archive import TABLE_SCHEMAS
@@ -18,6 +16,14 @@ MONDAY = datetime(2024, 1, 1)
 MONDAY_EPOCH = 1704067200
 DEGREE_KM = 111.2263
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 LARGE_SCALE_SETTINGS = {
     settings.MIN_PIECE_ROWS.key: 2,
     settings.BROADCAST_BYTES.key: -1,
@@ -52,7 +58,8 @@ def at(seconds):
 
 def arrow_table(name, rows):
     """Dicts as a table of the data folder; missing fields are null and positions count from 1."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    fields = [field.split() for field in TABLE_SCHEMAS[name].split(", ")]
+    schema = pa.schema([(field, ARROW_TYPES[data_type]) for field, data_type in fields])
     numbered = [
         {"row_ord": number, "city_ord": number, "checkin_id": str(number), **row}
         for number, row in enumerate(rows, 1)

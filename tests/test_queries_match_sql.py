@@ -14,3 +14,13 @@ exact_queries = pytest.mark.parametrize(
 def test_on_the_sample_archive(spark, data_root, query):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+@exact_queries
+def test_on_awkward_rows(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+
+
+@exact_queries
+def test_on_awkward_rows_by_the_large_scale_routes(spark, awkward_dir, large_scale, query):
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)

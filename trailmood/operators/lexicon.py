@@ -48,7 +48,7 @@ class Lexicon:
         """Add the ``polarity`` of each row's ``token``; 0 if it is not listed."""
         if self.is_inline:
             return rows.withColumn("polarity", F.expr(self._token_polarity_sql))
-        return join_lookup(rows, self._token_table, ["token"], "left").fillna({"polarity": 0})
+        return join_lookup(rows, self._token_table(), ["token"], "left").fillna({"polarity": 0})
 
     def with_polarity(self, tweets: DataFrame) -> DataFrame:
         """Add ``score``, the sum over the tokens of ``text``, and its sign ``polarity``."""
@@ -63,11 +63,10 @@ class Lexicon:
     def _score_by_join(self, tweets: DataFrame) -> DataFrame:
         stored = materialize(tweets.withColumn("_tweet", F.monotonically_increasing_id()), "tweets")
         uses = stored.select("_tweet", F.explode(tokens()).alias("token"))
-        hits = join_lookup(uses, self._token_table, ["token"])
+        hits = join_lookup(uses, self._token_table(), ["token"])
         scores = hits.groupBy("_tweet").agg(F.sum("polarity").alias("score"))
         return stored.join(scores, "_tweet", "left")
 
-    @cached_property
     def _token_table(self) -> DataFrame:
         matchable = self.entries.where(can_be_token("word"))
         return materialize(matchable.select(F.col("word").alias("token"), "polarity"), "lexicon")

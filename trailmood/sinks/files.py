@@ -6,12 +6,14 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmood.filesystem import Location
 from trailmood.functions.columns import ColumnOrName
 
 # Part files, partition folders and Spark's own markers.
 _OUTPUT_NAME = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_lines(
@@ -33,7 +35,10 @@ def write_lines(
         rows = rows.orderBy(*order_by)
     elif n_files:
         rows = rows.repartition(n_files)
-    rows.select("line").write.mode("overwrite").text(path)
+    # Readers drop a byte-order mark that opens a file, so a line that starts with one needs two.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    rows.select(F.coalesce(F.concat(mark, "line"), "line")).write.mode("overwrite").text(path)
 
 
 def write_parquet(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
