@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.text import tokens
@@ -12,8 +12,8 @@ from trailmood.operators.lexicon import Lexicon
 from trailmood.operators.sentiment import POLARITIES
 from trailmood.scratch import materialize
 
-# A negating word together with the word after it.
-_NEGATED_WORD = r"(?i)\b(?:not|no|never) +(\S+)"
+# Words that reverse the word after them.
+_NEGATIONS = ("not", "no", "never")
 
 _N_FEATURES = 2**16
 _PRIOR_RATINGS = 3.0
@@ -26,8 +26,9 @@ def classify_polarity(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon) -
     features are hashed words and the lexicon's score, so the model has a fixed size.
     """
     votes = ratings.where(F.col("label").isin(*POLARITIES)).groupBy("row_ord", "label").count()
-    texts = tweets.select("row_ord", "text")
-    examples = _with_features(texts.join(votes, "row_ord"), lexicon).select(
+    features = _with_features(tweets.select("row_ord", "text"), lexicon)
+    features = materialize(features.select("row_ord", "features"), "tweet-features")
+    examples = features.join(votes, "row_ord").select(
         "features", (F.col("label") + 1.0).alias("class"), F.col("count").alias("weight")
     )
     examples = materialize(examples, "rated-tweets")
@@ -44,7 +45,7 @@ def classify_polarity(tweets: DataFrame, ratings: DataFrame, lexicon: Lexicon) -
         maxIter=40,
         tol=1e-4,
     ).fit(examples)
-    predictions = model.transform(_with_features(texts, lexicon))
+    predictions = model.transform(features)
     return predictions.select("row_ord", (F.col("prediction") - 1).cast("int").alias("predicted"))
 
 
@@ -52,16 +53,25 @@ def _with_features(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``features``: the words, the negated words and the lexicon score after negation."""
     # Unlike the lexicon report, the model may part words that lack a plain space between them.
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r",|\xA0|'s\b", " ")
-    negated = F.array_join(F.regexp_extract_all("spaced", F.lit(_NEGATED_WORD)), " ")
-    rows = tweets.withColumn("spaced", spaced).withColumn("text", negated)
-    rows = lexicon.with_polarity(rows).withColumnsRenamed({"text": "negated", "score": "denied"})
-    rows = rows.drop("polarity").withColumn("text", F.regexp_replace("spaced", _NEGATED_WORD, ""))
-    score = F.col("score") - F.col("denied")
+    words = F.col("words")
+
+    def is_negated(index: Column) -> Column:
+        return (index > 0) & F.get(words, index - 1).isin(*_NEGATIONS)
+
+    rows = tweets.withColumn("words", tokens(spaced)).withColumns(
+        {
+            "plain": F.filter(words, lambda _, index: ~is_negated(index)),
+            "negated": F.filter(words, lambda _, index: is_negated(index)),
+        }
+    )
+    for name in ("plain", "negated"):
+        rows = lexicon.with_score(rows, F.col(name), f"{name}_score")
+    score = F.col("plain_score") - F.col("negated_score")
     terms = F.concat(
-        tokens(),
-        F.transform(tokens("negated"), lambda word: F.concat(F.lit("not "), word)),
+        "plain",
+        F.transform("negated", lambda word: F.concat(F.lit("not "), word)),
         F.array_repeat(F.concat(F.lit("score "), F.signum(score)), F.abs(score).cast("int")),
         F.array(F.concat(F.lit("sign "), F.signum(score))),
     )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES)
-    return hasher.transform(lexicon.with_polarity(rows).withColumn("terms", terms))
+    return hasher.transform(rows.withColumn("terms", terms))

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.skew import cut_points
 from trailmood.scratch import materialize
 
 _EDGES_PER_MERGE = 2_000_000
+_LINKS_PER_LANE = 4096
 _STEPS_PER_TABLE = 8
 
 
@@ -58,8 +58,8 @@ def pagerank(
     ``mass = 1 + damping * inflow``. That form needs no global sum between steps.
     """
     links = _pagerank_links(nodes, edges, damping)
-    has_hubs = "lane" in links.columns
-    state = links.where("is_own").select("node", "n_lanes", F.lit(1.0).alias("mass"))
+    has_hubs = not links.where(F.col("lane") > 0).isEmpty()
+    state = links.where(F.col("lane") == 0).select("node", "n_lanes", F.lit(1.0).alias("mass"))
     gain = F.col("mass") - F.col("previous")
     while True:
         for _ in range(_STEPS_PER_TABLE):
@@ -78,39 +78,41 @@ def pagerank(
 
 
 def _pagerank_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a ``node``'s mass that each ``target`` receives.
+    """Per ``node`` and ``lane``, a bounded list of targets and their shares of the node's mass.
 
-    The links of a hub are spread over lanes, and ``n_lanes`` tells how many the target has. Every
-    node also links to itself with no share, which keeps nodes without inflow in the iteration.
+    Most nodes have one lane; the links of a hub are spread over many. Every node also links to
+    itself with no share, which carries its own values from one step to the next.
     """
-    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
-    shares = join_lookup(edges, outflow, ["source"]).select(
+    n_lanes = F.ceil(F.count("*") / _LINKS_PER_LANE).cast("int")
+    sources = with_group_totals(edges, ["source"], outflow=F.sum("weight"), n_lanes=n_lanes)
+    outward = sources.select(
         F.col("source").alias("node"),
+        F.pmod(F.hash("target"), "n_lanes").alias("lane"),
+        "n_lanes",
         "target",
         (damping * F.col("weight") / F.col("outflow")).alias("share"),
-        F.lit(False).alias("is_own"),
     )
-    links = shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
-    hubs = cut_points(edges, ["source"], ["target"])
-    if hubs is None:
-        return materialize(links.withColumn("n_lanes", F.lit(1)), "links")
-    lanes = F.broadcast(hubs.select("source", F.size("_cuts")))
-    links = (
-        links.join(lanes.toDF("node", "lane"), "node", "left")
-        .join(lanes.toDF("target", "n_lanes"), "target", "left")
-        .fillna({"lane": 1, "n_lanes": 1})
+    links = outward.union(nodes.select("node", F.lit(0), F.lit(1), "node", F.lit(0.0)))
+    lists = links.groupBy("node", "lane").agg(
+        F.max("n_lanes").alias("n_lanes"), F.collect_list(F.struct("target", "share")).alias("out")
     )
-    return materialize(links.withColumn("lane", F.pmod(F.hash("target"), "lane")), "links")
+    return materialize(lists, "links")
 
 
 def _pagerank_step(state: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
     if has_hubs:
         state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    flows = state.drop("n_lanes").join(links, ["node", "lane"] if has_hubs else ["node"])
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        F.max("n_lanes").alias("n_lanes"),
-        (1.0 + F.sum(F.col("share") * F.col("mass"))).alias("mass"),
-        F.sum(F.when(F.col("is_own"), F.col("mass"))).alias("previous"),
+    joined = state.join(links.drop("n_lanes"), ["node", "lane"] if has_hubs else ["node"])
+    is_own = F.col("target") == F.col("node")
+    return (
+        joined.select("node", "n_lanes", "mass", F.inline("out"))
+        .groupBy("target")
+        .agg(
+            F.max(F.when(is_own, F.col("n_lanes"))),
+            F.max(F.when(is_own, F.col("mass"))),
+            1.0 + F.sum(F.col("share") * F.col("mass")),
+        )
+        .toDF("node", "n_lanes", "previous", "mass")
     )
 
 

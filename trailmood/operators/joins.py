@@ -57,8 +57,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
         (_value_bytes(F.col(field.name), field.dataType) for field in frame.schema),
         F.lit(_WORD_BYTES),
     )
-    total = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return total <= BROADCAST_BYTES.of(frame.sparkSession)
+    limit = BROADCAST_BYTES.of(frame.sparkSession)
+    # A row takes two words at least, so reading can stop once this many are sure not to fit.
+    head = frame.coalesce(1).limit(max(limit, 0) // (2 * _WORD_BYTES) + 1)
+    return (head.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmood.functions.text import can_be_token, token_slots, tokens
+from trailmood.functions.text import can_be_token, token_slots
 from trailmood.operators.joins import join_lookup
 from trailmood.scratch import materialize
 from trailmood.settings import INLINE_LEXICON_WORDS
@@ -52,20 +52,21 @@ class Lexicon:
 
     def with_polarity(self, tweets: DataFrame) -> DataFrame:
         """Add ``score``, the sum over the tokens of ``text``, and its sign ``polarity``."""
+        scored = self.with_score(tweets, token_slots(), "score")
+        return scored.withColumn("polarity", F.signum("score").cast("int"))
+
+    def with_score(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
+        """Add the sum of the polarities in an array of tokens; 0 for a null array."""
+        listed = rows.withColumn("_tokens", tokens)
         if self.is_inline:
             total = f"aggregate(_tokens, 0L, (total, token) -> total + {self._token_polarity_sql})"
-            scored = tweets.withColumn("_tokens", token_slots()).withColumn("score", F.expr(total))
+            scored = listed.withColumn(name, F.expr(total))
         else:
-            scored = self._score_by_join(tweets)
-        scored = scored.select(*tweets.columns, F.coalesce("score", F.lit(0)).alias("score"))
-        return scored.withColumn("polarity", F.signum("score").cast("int"))
-
-    def _score_by_join(self, tweets: DataFrame) -> DataFrame:
-        stored = materialize(tweets.withColumn("_tweet", F.monotonically_increasing_id()), "tweets")
-        uses = stored.select("_tweet", F.explode(tokens()).alias("token"))
-        hits = join_lookup(uses, self._token_table(), ["token"])
-        scores = hits.groupBy("_tweet").agg(F.sum("polarity").alias("score"))
-        return stored.join(scores, "_tweet", "left")
+            stored = materialize(listed.withColumn("_row", F.monotonically_increasing_id()), "rows")
+            uses = stored.select("_row", F.explode("_tokens").alias("token"))
+            hits = join_lookup(uses, self._token_table(), ["token"]).groupBy("_row")
+            scored = stored.join(hits.agg(F.sum("polarity").alias(name)), "_row", "left")
+        return scored.select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
 
     def _token_table(self) -> DataFrame:
         matchable = self.entries.where(can_be_token("word"))

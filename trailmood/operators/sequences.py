@@ -33,7 +33,7 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Order each key's rows by the ``order`` columns, ascending.
 
-        Keys and order columns must not be null, and no two rows of a key may tie in order.
+        Keys must not be null, and no two rows of a key may tie in order; nulls sort first.
         Looking for hot keys reads those columns ahead, so ``rows`` must be repeatable and should
         be cheap: a scan or a stored table.
         """
@@ -44,7 +44,7 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._frame.drop("_piece", "_ends_piece")
+        return self._frame.drop("_is_hot", "_piece", "_ends_piece")
 
     def enrich(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Apply a step that adds columns and keeps every row."""
@@ -105,7 +105,7 @@ class Sequences:
         )
         # One row per piece of a hot key, so its size has the same bound as the cut points.
         carried = (
-            self._frame.where(F.col("_piece") > 0)
+            self._frame.where("_is_hot")
             .groupBy(*piece)
             .agg(*[aggregate(value).alias(carry[name]) for name, value in values.items()])
             .withColumns({c: aggregate(F.col(c)).over(pieces_before) for c in carry.values()})
@@ -119,17 +119,22 @@ class Sequences:
 def _with_pieces(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``_piece`` (0 for uncut keys, else from 1) by binary search in the key's cut points."""
+    """Add ``_piece``, the number of the key's cut points before the row, by binary search.
+
+    Nothing may filter on ``_piece``: pushing such a filter down would inline every step of the
+    search into the next, and the expression would grow exponentially.
+    """
     most_cuts = max(size for (size,) in cuts.select(F.size("_cuts")).collect())
-    at, passed = F.struct(*order), F.col("_passed")
-    frame = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_passed", F.lit(0))
+    at, piece = F.struct(*order), F.col("_piece")
+    frame = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_piece", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = passed + (1 << bit)
+        further = piece + (1 << bit)
         frame = frame.withColumn(
-            "_passed", F.when(F.get("_cuts", further - 1) < at, further).otherwise(passed)
+            "_piece", F.when(F.get("_cuts", further - 1) < at, further).otherwise(piece)
         )
     return frame.select(
         *rows.columns,
-        F.when(F.col("_cuts").isNull(), 0).otherwise(passed + 1).alias("_piece"),
-        (F.get("_cuts", passed) == at).alias("_ends_piece"),
+        F.col("_cuts").isNotNull().alias("_is_hot"),
+        piece,
+        (F.get("_cuts", piece) == at).alias("_ends_piece"),
     )

@@ -42,10 +42,11 @@ def size_histogram(checkins: DataFrame) -> DataFrame:
 def with_legs(checkins: DataFrame, order: Sequence[str] = ("row_ord",)) -> DataFrame:
     """The rows of all sessions with ``leg_km``, the distance from the previous located row.
 
-    It is 0 where there is no leg. Coordinates of rows that are not located become null.
+    It is 0 where there is no leg. Rows that are not located, or lack a value to be ordered by, are
+    off the path, and their coordinates become null.
     """
     rows = checkins.where(all_present("session_id")).withColumns(
-        {name: F.when(is_located(), F.col(name)) for name in ("lat", "lon")}
+        {name: F.when(is_located() & all_present(*order), F.col(name)) for name in ("lat", "lon")}
     )
     # Rows off the path sort first, so one window skips them and still lets them be counted.
     flagged = rows.withColumn("_on_path", F.col("lat").isNotNull())
@@ -61,11 +62,19 @@ def session_summaries(checkins: DataFrame) -> DataFrame:
 
 
 def session_distances(
-    checkins: DataFrame, min_checkins: int = MIN_CHECKINS, min_km: float = 0.0
+    checkins: DataFrame,
+    min_checkins: int = MIN_CHECKINS,
+    min_km: float = 0.0,
+    *,
+    in_time_order: bool = False,
 ) -> DataFrame:
     """``n_checkins`` and ``distance_km`` of the sessions that reach both minimums."""
-    summaries = session_summaries(checkins).where(is_long(min_checkins, min_km))
-    return summaries.select("session_id", "n_checkins", "distance_km")
+    return (
+        with_legs(checkins, TIME_ORDER if in_time_order else ["row_ord"])
+        .groupBy("session_id")
+        .agg(F.count("*").alias("n_checkins"), F.sum("leg_km").alias("distance_km"))
+        .where(is_long(min_checkins, min_km))
+    )
 
 
 def is_long(min_checkins: int = MIN_CHECKINS, min_km: float = MIN_DISTANCE_KM) -> Column:

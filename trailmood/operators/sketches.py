@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trailmood.functions.clock import week_start
@@ -25,7 +25,10 @@ _THETA_BITS = 13
 
 _QUANTILE_ACCURACY = 10_000
 _MERGE_GROUPS = 256
-_MISS_PROBABILITY = 1e-12
+
+# Cities at the wanted overlap share this many of their lowest hashes on average. The chance that
+# they share under a fifth of that is below one in a trillion.
+_EXPECTED_SHARED_HASHES = 50
 
 
 def approximate_census(checkins: DataFrame) -> DataFrame:
@@ -109,7 +112,8 @@ def frequent_unlisted_words(
         F.count("*").alias("n_tokens"),
         F.call_function("approx_top_k_accumulate", F.col("token"), n_tracked).alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row, rather than an unusable sketch, if there are no tokens.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch"),
     )
@@ -124,22 +128,25 @@ def audience_overlap(
 ) -> DataFrame:
     """Pairs of cities whose sets of users overlap (Jaccard) by about ``min_overlap`` or more.
 
-    Only cities that share one of their few lowest user hashes are compared, which misses a pair
-    of that overlap about once in a trillion. Their Theta sketches then give the estimate. Pairs
-    down to 0.6 of ``min_overlap`` are reported, so that estimation error hides none above it.
+    Only cities that share enough of their few lowest user hashes are compared, and their Theta
+    sketches then give the estimate. Pairs down to 0.6 of ``min_overlap`` are reported, so that
+    estimation error hides none above it. The work on pairs does not grow with the check-ins.
     """
     tagged = gazetteer.assign(checkins.where(all_present("user_id")))
     audiences = tagged.select("city_ord", _id_hash("user_id").alias("user")).distinct()
     audiences = materialize(audiences, "audiences")
 
-    n_lowest = math.ceil(math.log(_MISS_PROBABILITY) / math.log1p(-min(min_overlap, 0.5)))
-    lowest = top_per_group(audiences, ["city_ord"], ["user"], n_lowest, "nth").drop("nth")
+    n_lowest = math.ceil(_EXPECTED_SHARED_HASHES / min_overlap)
+    lowest = top_per_group(audiences, ["city_ord"], ["user"], n_lowest, "nth").select(
+        "user", "city_ord", F.max("nth").over(Window.partitionBy("city_ord"))
+    )
     pairs = (
-        lowest.toDF("city_ord_a", "user")
-        .join(lowest.toDF("city_ord_b", "user"), "user")
+        lowest.toDF("user", "city_ord_a", "n_a")
+        .join(lowest.toDF("user", "city_ord_b", "n_b"), "user")
         .where(F.col("city_ord_a") < F.col("city_ord_b"))
-        .select("city_ord_a", "city_ord_b")
-        .distinct()
+        .groupBy("city_ord_a", "city_ord_b", F.greatest("n_a", "n_b").alias("n_hashes"))
+        .count()
+        .where(F.col("count") >= min_overlap / 5 * F.col("n_hashes"))
     )
     sketches = audiences.groupBy("city_ord").agg(F.theta_sketch_agg("user", _THETA_BITS))
     sketches = materialize(sketches.toDF("city_ord", "users"), "audience-sketches")

@@ -14,7 +14,7 @@ from trailmood.settings import MIN_PIECE_ROWS
 
 MAX_PIECES = 16_384
 _SAMPLES_PER_PIECE = 32
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 16
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:

@@ -23,7 +23,7 @@ class Limit:
 
 
 # A hot key is never cut into pieces smaller than this many rows.
-MIN_PIECE_ROWS = Limit("spark.trailmood.minPieceRows", 20_000)
+MIN_PIECE_ROWS = Limit("spark.trailmood.minPieceRows", 100_000)
 
 # A lookup table is broadcast up to this measured size, and shuffled with salt beyond it.
 BROADCAST_BYTES = Limit("spark.trailmood.broadcastBytes", 32 * 1024 * 1024)

@@ -35,6 +35,6 @@ def restore_files(spark: SparkSession, data_dir: str, name: str) -> str:
     if "word" in table.columns:
         write_lines(table.withColumnRenamed("word", "line"), folder)
     else:
-        n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_files = None if name == "city_lines" else max(2, spark.sparkContext.defaultParallelism)
         write_lines(table, folder, order_by=["row_ord"], n_files=n_files)
     return folder

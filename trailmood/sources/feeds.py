@@ -10,19 +10,23 @@ from trailmood.sources.layouts import CHECKIN, CITY, TWEET, Layout
 from trailmood.sources.textfiles import Paths, read_lines, read_numbered_lines
 
 
-def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_records(lines: DataFrame, layout: Layout, *, strict: bool = False) -> DataFrame:
     """Drop headers, comments and empty lines wherever they stand, and type the other lines."""
-    return layout.parse(lines.where(is_record())).drop("n_fields")
+    return layout.parse(lines.where(is_record()), strict=strict).drop("n_fields")
 
 
-def read_checkins(spark: SparkSession, path: Paths, *, numbered: bool = False) -> DataFrame:
+def read_checkins(
+    spark: SparkSession, path: Paths, *, numbered: bool = False, strict: bool = False
+) -> DataFrame:
     """Check-in records: ``line``, its nine fields and, if ``numbered``, its place ``row_ord``."""
-    return _read_records(spark, path, CHECKIN, numbered)
+    return parse_records(_lines(spark, path, numbered), CHECKIN, strict=strict)
 
 
-def read_tweets(spark: SparkSession, path: Paths, *, numbered: bool = False) -> DataFrame:
+def read_tweets(
+    spark: SparkSession, path: Paths, *, numbered: bool = False, strict: bool = False
+) -> DataFrame:
     """Tweet records: ``line``, its thirteen fields and, if ``numbered``, its place ``row_ord``."""
-    return _read_records(spark, path, TWEET, numbered)
+    return parse_records(_lines(spark, path, numbered), TWEET, strict=strict)
 
 
 def read_cities(spark: SparkSession, path: Paths) -> DataFrame:
@@ -36,6 +40,7 @@ def read_word_list(spark: SparkSession, path: Paths) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("line", "word")
 
 
-def _read_records(spark: SparkSession, path: Paths, layout: Layout, numbered: bool) -> DataFrame:
-    lines = read_numbered_lines(spark, path) if numbered else read_lines(spark, path)
-    return parse_records(lines.withColumnRenamed("line_no", "row_ord"), layout)
+def _lines(spark: SparkSession, path: Paths, numbered: bool) -> DataFrame:
+    if numbered:
+        return read_numbered_lines(spark, path).withColumnRenamed("line_no", "row_ord")
+    return read_lines(spark, path)

@@ -26,17 +26,22 @@ class Layout:
         """The fields as a DDL schema."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
-    def parse(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame, *, strict: bool = False) -> DataFrame:
         """Add the typed fields of ``line`` and their number, ``n_fields``.
 
-        Surplus fields are ignored. Missing or malformed ones are null, and the row stays.
+        Surplus fields are ignored. Missing or malformed ones are null and the row stays, or, with
+        ``strict``, they fail any query that reads them.
         """
+
+        def field(index: int, name: str) -> Column:
+            value = parse_field(F.get("_fields", index), self.types[name])
+            if strict:
+                value = F.coalesce(value, F.raise_error(F.concat(F.lit(f"bad {name}: "), "line")))
+            return value.alias(name)
+
         # Going through a generator stops later filters from each splitting the line anew.
         split = lines.withColumn("_fields", F.explode(F.array(split_fields())))
-        typed = [
-            parse_field(F.get("_fields", index), data_type).alias(name)
-            for index, (name, data_type) in enumerate(self.types.items())
-        ]
+        typed = [field(index, name) for index, name in enumerate(self.types)]
         return split.select(*lines.columns, *typed, F.size("_fields").alias("n_fields"))
 
     def render(self) -> Column:

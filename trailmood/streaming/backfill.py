@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from trailmood.filesystem import Location
 from trailmood.streaming.base import StreamJob, read_feed
 
+_STAGED = "_STAGED"
+
 
 def backfill(job: StreamJob, *archives: DataFrame, n_batches: int = 3) -> DataFrame:
     """Feed the job one archive per feed, in ``row_ord`` order, and return its result.
 
-    The rows land batch by batch under ``landing_folder``, where live files can follow them.
-    The job stops after each batch and resumes from its saved progress.
+    The rows land batch by batch under ``landing_folder``, where live files can follow them. The
+    job stops after each batch and resumes from its saved progress. Calling this again continues
+    an unfinished backfill, and does nothing after a finished one.
     """
     spark = job.spark
-    if Location(spark, job.folder).names():
-        raise FileExistsError(f"{job.folder} is in use; a backfill would count rows twice")
-    staged = {
-        feed: _stage_batches(archive, f"{job.folder}/staging/{feed}", n_batches)
-        for feed, archive in zip(job.feeds, archives, strict=True)
-    }
+    if "backfilled" in Location(spark, job.folder).names():
+        return job.result()
+    for feed, archive in zip(job.feeds, archives, strict=True):
+        _stage_batches(archive, f"{job.folder}/staging/{feed}", n_batches)
+        Location(spark, landing_folder(job, feed)).make_folder()
     for number in range(n_batches):
-        for feed, staging in staged.items():
-            landing = landing_folder(job, feed)
-            Location(spark, landing).make_folder()
-            batch = Location(spark, f"{staging}/batch={number}")
+        for feed in job.feeds:
+            batch = Location(spark, f"{job.folder}/staging/{feed}/batch={number}")
             if batch.names():
-                batch.move_to(Location(spark, f"{landing}/backfill-{number}"))
-        streams = [read_feed(spark, landing_folder(job, feed), feed) for feed in job.feeds]
-        job.start(*streams).awaitTermination()
+                batch.move_to(Location(spark, f"{landing_folder(job, feed)}/backfill-{number}"))
+        job.start(*landed_streams(job)).awaitTermination()
+    Location(spark, f"{job.folder}/backfilled").create_empty_file()
     return job.result()
 
 
@@ -39,10 +39,17 @@ def landing_folder(job: StreamJob, feed: str) -> str:
     return f"{job.folder}/landing/{feed}"
 
 
-def _stage_batches(archive: DataFrame, staging: str, n_batches: int) -> str:
-    """Write the archive as about equally large, consecutive ranges of ``row_ord``."""
+def landed_streams(job: StreamJob) -> list[DataFrame]:
+    """The streams of the job's landing folders, one per feed."""
+    return [read_feed(job.spark, landing_folder(job, feed), feed) for feed in job.feeds]
+
+
+def _stage_batches(archive: DataFrame, staging: str, n_batches: int) -> None:
+    """Write the archive, once, as about equally large and consecutive ranges of ``row_ord``."""
+    if _STAGED in Location(archive.sparkSession, staging).names():
+        return
     shares = [number / n_batches for number in range(1, n_batches)]
     bounds = archive.approxQuantile("row_ord", shares, 0.1 / n_batches) if shares else []
-    batch = sum(((F.col("row_ord") > int(bound)).cast("int") for bound in bounds), F.lit(0))
-    archive.withColumn("batch", batch).write.partitionBy("batch").parquet(staging)
-    return staging
+    batch = sum(((F.col("row_ord") > bound).cast("int") for bound in bounds), F.lit(0))
+    archive.withColumn("batch", batch).write.mode("overwrite").partitionBy("batch").parquet(staging)
+    Location(archive.sparkSession, f"{staging}/{_STAGED}").create_empty_file()
