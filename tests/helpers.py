@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 
 from trailmood import settings
+from trailmood.plans.catalog import all_queries
 from trailmood.sources.archive import TABLE_SCHEMAS
 
 MONDAY = datetime(2024, 1, 1)
@@ -123,9 +125,15 @@ def sql_of(query):
     return getattr(module, query.__name__.upper(), None)
 
 
-def assert_matches_sql(result, sql, data_dir):
+def run_side_by_side(spark, data_dir, names):
+    """Finished futures of the named queries' Arrow tables; alone, each would leave cores idle."""
+    queries = all_queries()
+    with ThreadPoolExecutor(6) as pool:
+        return {n: pool.submit(lambda q: q(spark, data_dir).toArrow(), queries[n]) for n in names}
+
+
+def assert_matches_sql(actual, sql, data_dir):
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    actual = result.toArrow()
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

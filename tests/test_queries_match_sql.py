@@ -2,25 +2,33 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql, sql_of
-from trailmood.plans.catalog import all_queries
-
-exact_queries = pytest.mark.parametrize(
-    "query", [pytest.param(q, id=name) for name, q in all_queries().items() if sql_of(q)]
+from tests.helpers import (
+    LARGE_SCALE_SETTINGS,
+    assert_matches_sql,
+    run_side_by_side,
+    spark_settings,
+    sql_of,
 )
+from trailmood.plans.catalog import all_queries
 
-
-@exact_queries
-def test_on_the_sample_archive(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@exact_queries
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward-large-scale"])
+def outcomes(request, spark, data_root, awkward_dir):
+    """A data folder, and what each selected query gives on it."""
+    data_dir = str(data_root / "sf0.01") if request.param == "sample" else awkward_dir
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["outcomes"] == request.param
+    ]
+    limits = LARGE_SCALE_SETTINGS if request.param.endswith("large-scale") else {}
+    with spark_settings(spark, limits):
+        return data_dir, run_side_by_side(spark, data_dir, selected)
 
 
-@exact_queries
-def test_on_awkward_rows_by_the_large_scale_routes(spark, awkward_dir, large_scale, query):
-    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_sql(outcomes, name):
+    data_dir, results = outcomes
+    assert_matches_sql(results[name].result(), sql_of(EXACT_QUERIES[name]), data_dir)

@@ -2,13 +2,13 @@
 
 Every signal runs from 0 (ordinary) to 1 (clearly not human):
 
-* ``volume``: far more events than the other accounts of the same feed;
-* ``timing``: active around the clock, or at machine-regular intervals;
+* ``volume``: many times the events of even the busy accounts of the same feed;
+* ``timing``: steadily active around the clock, or at machine-regular intervals;
 * ``movement``: never leaves one position, or often moves impossibly fast;
 * ``wording``: sends the same words again and again.
 
 ``bot_score`` is the chance that at least one signal is right, discounted for accounts with too few
-events to tell.
+events to tell. The scales are rules of thumb; there are no labelled accounts to fit them to.
 """
 
 from __future__ import annotations
@@ -40,14 +40,14 @@ _ACCOUNT = ["source", "account"]
 def score_accounts(checkins: DataFrame, tweets: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per ``source`` feed and ``account`` that has timed events, with signals and score."""
     profiles = materialize(_profiles(_events(checkins, tweets)), "account-profiles")
-    log_events = F.log("n_events")
-    peers = with_group_totals(
-        profiles, ["source"], typical=F.avg(log_events), spread=F.stddev_pop(log_events)
-    )
+    peers = with_group_totals(profiles, ["source"], n_busy=F.percentile_approx("n_events", 0.99))
+    # Travellers also cover the whole UTC clock, but in bursts with long gaps between.
+    is_steady = _ramp(F.col("gap_variation"), 2.0, 1.2)
     signals = {
-        "volume": _ramp((log_events - F.col("typical")) / F.greatest("spread", F.lit(0.5)), 3.5, 5),
+        "volume": _ramp(F.col("n_events") / F.col("n_busy"), 4, 10),
         "timing": F.greatest(
-            _ramp(F.col("quiet_share"), 0.15, 0.22), _ramp(F.col("gap_variation"), 0.5, 0.1)
+            _ramp(F.col("quiet_share"), 0.15, 0.22) * is_steady,
+            _ramp(F.col("gap_variation"), 0.5, 0.1),
         ),
         "movement": F.greatest(
             _ramp(F.col("still_share"), 0.8, 0.98), _ramp(F.col("impossible_share"), 0.2, 0.5)
