@@ -73,13 +73,12 @@ def encounter_hops(checkins: DataFrame, window_seconds: int = MEETING_SECONDS) -
     """
     stays = _stays_in_company(checkins, window_seconds)
     source = _best_connected(stays, window_seconds)
-    levels = [
-        stays.sparkSession.range(int(source is not None)).select(
-            F.lit(source).cast("string").alias("user_id"),
-            F.lit(0).alias("hops"),
-            F.lit(None).cast("string").alias("via_user"),
-        )
-    ]
+    start = stays.sparkSession.range(int(source is not None), numPartitions=1).select(
+        F.lit(source).cast("string").alias("user_id"),
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("via_user"),
+    )
+    levels = [materialize(start, "hop")]
     while not levels[-1].isEmpty():
         frontier = join_lookup(stays, levels[-1].select("user_id"), ["user_id"], "left_semi")
         met = _first_user_met(stays, frontier, window_seconds)

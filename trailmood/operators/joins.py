@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +53,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return join_lookup(rows, materialize(totals, "totals"), keys).select(*rows.columns, *aggregates)
 
 
+def value_ranges(rows: DataFrame) -> dict[str, tuple[Column, Column]]:
+    """The least and greatest value of each column, as literals; null if there is none."""
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in rows.columns]
+    return {
+        field.name: (F.lit(least).cast(field.dataType), F.lit(greatest).cast(field.dataType))
+        for field, (least, greatest) in zip(rows.schema, rows.agg(*ends).first())
+    }
+
+
+def in_range_of(keys: DataFrame) -> Column:
+    """A filter that every match of ``keys`` passes, and with which Parquet can skip whole files."""
+    tests = [F.col(name).between(*ends) for name, ends in value_ranges(keys).items()]
+    return reduce(operator.and_, tests)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure the rows, long strings and arrays included, against the broadcast limit."""
     row_bytes = sum(

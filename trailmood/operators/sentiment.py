@@ -131,7 +131,7 @@ def mood_and_activity(
     )
     scored = lexicon.with_polarity(messages).select(*visits.columns, "polarity")
     events = visits.unionByName(scored, allowMissingColumns=True)
-    return gazetteer.tag(events).groupBy("city_ord", "weekday").agg(
+    return gazetteer.assign(events).groupBy("city_ord", "weekday").agg(
         F.count_if(F.col("polarity").isNull()).alias("n_checkins"),
         F.count("polarity").alias("n_tweets"),
         F.coalesce(F.sum("polarity"), F.lit(0)).alias("sentiment"),

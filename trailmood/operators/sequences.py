@@ -82,7 +82,8 @@ class Sequences:
         return self._running(values, F.max, F.greatest)
 
     def _window(self) -> WindowSpec:
-        piece = ["_piece"] if self._is_cut else []
+        # Naming _is_hot here lets a filter on it pass below the window and its shuffle.
+        piece = ["_is_hot", "_piece"] if self._is_cut else []
         return Window.partitionBy(*self._keys, *piece).orderBy(*self._order)
 
     def _running(

@@ -128,7 +128,7 @@ def audience_overlap(
 ) -> DataFrame:
     """Pairs of cities whose sets of users overlap (Jaccard) by about ``min_overlap`` or more.
 
-    Only cities that share enough of their few lowest user hashes are compared, and their Theta
+    Only cities that share some of their few lowest user hashes are compared, and their Theta
     sketches then give the estimate. Pairs down to 0.6 of ``min_overlap`` are reported, so that
     estimation error hides none above it. The work on pairs does not grow with the check-ins.
     """
@@ -136,18 +136,7 @@ def audience_overlap(
     audiences = tagged.select("city_ord", _id_hash("user_id").alias("user")).distinct()
     audiences = materialize(audiences, "audiences")
 
-    n_lowest = math.ceil(_EXPECTED_SHARED_HASHES / min_overlap)
-    lowest = top_per_group(audiences, ["city_ord"], ["user"], n_lowest, "nth").select(
-        "user", "city_ord", F.max("nth").over(Window.partitionBy("city_ord"))
-    )
-    pairs = (
-        lowest.toDF("user", "city_ord_a", "n_a")
-        .join(lowest.toDF("user", "city_ord_b", "n_b"), "user")
-        .where(F.col("city_ord_a") < F.col("city_ord_b"))
-        .groupBy("city_ord_a", "city_ord_b", F.greatest("n_a", "n_b").alias("n_hashes"))
-        .count()
-        .where(F.col("count") >= min_overlap / 5 * F.col("n_hashes"))
-    )
+    pairs = _cities_sharing_low_hashes(audiences, min_overlap)
     sketches = audiences.groupBy("city_ord").agg(F.theta_sketch_agg("user", _THETA_BITS))
     sketches = materialize(sketches.toDF("city_ord", "users"), "audience-sketches")
     for side in ("a", "b"):
@@ -159,6 +148,27 @@ def audience_overlap(
     return estimates.where(F.col("approx_overlap") >= 0.6 * min_overlap)
 
 
+def _cities_sharing_low_hashes(audiences: DataFrame, min_overlap: float) -> DataFrame:
+    """Candidate pairs. True ones share several hashes, so a city can omit its most widespread."""
+    n_lowest = math.ceil(_EXPECTED_SHARED_HASHES / min_overlap)
+    # The windows see at most ``n_lowest`` rows per city, and one row per city for a user.
+    city, user = Window.partitionBy("city_ord"), Window.partitionBy("user")
+    n_shared = F.least(min_overlap * F.count("*").over(city), F.lit(_EXPECTED_SHARED_HASHES / 5))
+    telling = (
+        top_per_group(audiences, ["city_ord"], ["user"], n_lowest, "nth")
+        .withColumn("n_cities", F.count("*").over(user))
+        .withColumn("nth", F.row_number().over(city.orderBy(F.desc("n_cities"), "user")))
+        .withColumn("is_telling", F.col("nth") >= n_shared - 1e-9)
+        .where("is_telling")
+    )
+    telling = materialize(telling.select("user", "city_ord"), "low-hashes")
+    pairs = telling.toDF("user", "city_ord_a").join(telling.toDF("user", "city_ord_b"), "user")
+    # The pairs are few but slow to compare, so they are spread over all cores.
+    n_tasks = audiences.sparkSession.sparkContext.defaultParallelism
+    distinct = pairs.where(F.col("city_ord_a") < F.col("city_ord_b")).drop("user").distinct()
+    return distinct.repartition(n_tasks, "city_ord_a", "city_ord_b")
+
+
 def _id_hash(name: str) -> Column:
     """Sketches skip empty strings, which are ids like any other, so they are given hashes."""
     return F.when(all_present(name), F.xxhash64(name))

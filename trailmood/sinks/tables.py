@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmood.filesystem import Location
-from trailmood.operators.joins import join_lookup
+from trailmood.operators.joins import in_range_of, join_lookup
 from trailmood.operators.ranking import first_per_group
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -67,6 +67,10 @@ class CommittedTable:
         """The table as of its last commit; later commits do not change the DataFrame."""
         return self._scan(self._live_commits()).select(*self.schema.names)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, a stored table of some of this table's columns."""
+        return self._matching(keys).select(*self.schema.names)
+
     def written_by(self, label: str) -> DataFrame:
         """The rows that one commit added or replaced."""
         rows = self._scan([commit for commit in self.commits() if commit.label == label])
@@ -97,6 +101,13 @@ class CommittedTable:
         folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _matching(self, keys: DataFrame) -> DataFrame:
+        live = self._live_commits()
+        if not live:
+            return self._scan(live)
+        candidates = self._scan(live).where(in_range_of(keys))
+        return join_lookup(candidates, keys, keys.columns, "left_semi")
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
@@ -148,11 +159,7 @@ class KeyedTable(CommittedTable):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys``, a stored table of some or all key columns."""
-        live = self._live_commits()
-        versions = self._scan(live)
-        if live:
-            versions = join_lookup(versions, keys, keys.columns, "left_semi")
-        return self._latest(versions)
+        return self._latest(self._matching(keys))
 
     def upsert(self, rows: DataFrame, label: str, *, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those matching ``delete_where`` are removed."""

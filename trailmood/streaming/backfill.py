@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.filesystem import Location
 from trailmood.streaming.base import StreamJob, read_feed
 
-_STAGED = "_STAGED"
+_COMPLETE = ".complete"
 
 
 def backfill(job: StreamJob, *archives: DataFrame, n_batches: int = 3) -> DataFrame:
@@ -21,12 +23,13 @@ def backfill(job: StreamJob, *archives: DataFrame, n_batches: int = 3) -> DataFr
     spark = job.spark
     if "backfilled" in Location(spark, job.folder).names():
         return job.result()
+    staged = {}
     for feed, archive in zip(job.feeds, archives, strict=True):
-        _stage_batches(archive, f"{job.folder}/staging/{feed}", n_batches)
+        staged[feed] = _stage_batches(archive, f"{job.folder}/staging/{feed}", n_batches)
         Location(spark, landing_folder(job, feed)).make_folder()
     for number in range(n_batches):
-        for feed in job.feeds:
-            batch = Location(spark, f"{job.folder}/staging/{feed}/batch={number}")
+        for feed, folder in staged.items():
+            batch = Location(spark, f"{folder}/batch={number}")
             if batch.names():
                 batch.move_to(Location(spark, f"{landing_folder(job, feed)}/backfill-{number}"))
         job.start(*landed_streams(job)).awaitTermination()
@@ -44,12 +47,16 @@ def landed_streams(job: StreamJob) -> list[DataFrame]:
     return [read_feed(job.spark, landing_folder(job, feed), feed) for feed in job.feeds]
 
 
-def _stage_batches(archive: DataFrame, staging: str, n_batches: int) -> None:
-    """Write the archive, once, as about equally large and consecutive ranges of ``row_ord``."""
-    if _STAGED in Location(archive.sparkSession, staging).names():
-        return
+def _stage_batches(archive: DataFrame, staging: str, n_batches: int) -> str:
+    """A folder, written once, of about equally large and consecutive ranges of ``row_ord``."""
+    spark = archive.sparkSession
+    for name in Location(spark, staging).names():
+        if name.endswith(_COMPLETE):
+            return f"{staging}/{name.removesuffix(_COMPLETE)}"
     shares = [number / n_batches for number in range(1, n_batches)]
     bounds = archive.approxQuantile("row_ord", shares, 0.1 / n_batches) if shares else []
     batch = sum(((F.col("row_ord") > bound).cast("int") for bound in bounds), F.lit(0))
-    archive.withColumn("batch", batch).write.mode("overwrite").partitionBy("batch").parquet(staging)
-    Location(archive.sparkSession, f"{staging}/{_STAGED}").create_empty_file()
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    archive.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+    Location(spark, folder + _COMPLETE).create_empty_file()
+    return folder

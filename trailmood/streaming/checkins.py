@@ -17,7 +17,7 @@ from trailmood.functions.columns import all_present
 from trailmood.jobs.stores import SessionStore
 from trailmood.operators.checkins import first_versions, located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.joins import join_lookup
+from trailmood.operators.joins import join_lookup, value_ranges
 from trailmood.operators.sessions import (
     MIN_CHECKINS,
     MIN_DISTANCE_KM,
@@ -29,7 +29,7 @@ from trailmood.operators.users import MAX_PAUSE_SECONDS, activity_spans, merge_s
 from trailmood.scratch import materialize
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.sources.archive import TABLE_SCHEMAS
-from trailmood.streaming.base import StreamJob, time_range
+from trailmood.streaming.base import StreamJob
 
 
 class CheckinDeduplication(StreamJob):
@@ -45,9 +45,7 @@ class CheckinDeduplication(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         firsts = materialize(first_versions(batch), "first-versions")
         # Matching the table against the batch first spares the table a shuffle.
-        resent = join_lookup(
-            self.table.read(), firsts.select("checkin_id"), ["checkin_id"], "left_semi"
-        )
+        resent = self.table.lookup(firsts.select("checkin_id"))
         self.table.append(firsts.join(resent, "checkin_id", "left_anti"), label)
 
     def result(self) -> DataFrame:
@@ -76,7 +74,7 @@ class HourlyCityActivity(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         visit = [*self.KEY, "user_id"]
         visits = materialize(self.gazetteer.assign(batch).groupBy(*visit).count(), "visits")
-        known = join_lookup(self.seen.read(), visits.select(*visit), visit, "left_semi")
+        known = self.seen.lookup(visits.select(*visit))
         marked = visits.join(known.withColumn("is_known", F.lit(True)), visit, "left")
         marked = materialize(marked, "marked-visits")
         is_new = all_present("user_id") & F.col("is_known").isNull()
@@ -154,7 +152,7 @@ class PauseSessions(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         spans = materialize(activity_spans(batch), "spans")
-        earliest, latest = time_range(spans, "start_time", "end_time")
+        (earliest, _), (_, latest) = value_ranges(spans.select("start_time", "end_time")).values()
         pause = seconds_interval(MAX_PAUSE_SECONDS)
         in_reach = (F.col("end_time") >= earliest - pause) & (F.col("start_time") <= latest + pause)
         stored = materialize(self.table.lookup(spans.select("user_id")).where(in_reach), "stored")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.clock import seconds_interval
 from trailmood.operators.checkins import located
+from trailmood.operators.joins import value_ranges
 from trailmood.operators.lexicon import Lexicon
 from trailmood.operators.sentiment import city_weekday_sentiment, sliding_sentiment
 from trailmood.operators.surroundings import (
@@ -21,7 +22,7 @@ from trailmood.operators.surroundings import (
 from trailmood.operators.tweets import from_cities
 from trailmood.scratch import materialize
 from trailmood.sinks.tables import AppendTable, KeyedTable
-from trailmood.streaming.base import StreamJob, time_range
+from trailmood.streaming.base import StreamJob
 
 
 class _SentimentTotals(StreamJob):
@@ -124,6 +125,6 @@ class TweetSurroundings(StreamJob):
 
 def _around(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The stored moments close in time to the new ones; Parquet statistics skip the others."""
-    earliest, latest = time_range(new, "utc_time", "utc_time")
+    earliest, latest = value_ranges(new.select("utc_time"))["utc_time"]
     window = seconds_interval(NEAR_SECONDS)
     return stored.where(F.col("utc_time").between(earliest - window, latest + window))
