@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_awkward_folder, write_empty_folder
-from tests.helpers import LARGE_SCALE_SETTINGS, spark_settings
+from tests.helpers import LARGE_SCALE_SETTINGS
 from trailmood.session import build_session
+from trailmood.settings import spark_settings
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 import importlib
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -38,21 +37,6 @@ LARGE_SCALE_SETTINGS = {
 }
 
 
-@contextmanager
-def spark_settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def at(seconds):
     """The time this many seconds into Monday, 1 January 2024."""
     return MONDAY + timedelta(seconds=seconds)

@@ -11,7 +11,7 @@ from trailmood.operators import sketches
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.lexicon import Lexicon
 from trailmood.plans import estimates
-from trailmood.plans.inputs_sql import CITY_CHECKINS, LOCATED, summarized, tokenized
+from trailmood.plans.shared_sql import CITY_CHECKINS, LOCATED, summarized, tokenized
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])

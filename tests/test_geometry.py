@@ -5,12 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from tests.helpers import frame, great_circle_km, spark_settings, tuples, unit_vector
+from tests.helpers import frame, great_circle_km, tuples, unit_vector
 from trailmood.operators.anchors import anchor_points
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.proximity import nearest_sites
 from trailmood.plans import people
-from trailmood.settings import SITES_PER_CELL
+from trailmood.primitives.proximity import nearest_sites
+from trailmood.settings import SITES_PER_CELL, spark_settings
 from trailmood.sources.archive import read_table
 
 

@@ -6,14 +6,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.helpers import duckdb_over, spark_settings, tuples
-from trailmood.operators import graphs
+from tests.helpers import duckdb_over, tuples
+from trailmood.jobs.inputs import checkins_in, gazetteer_in
 from trailmood.operators.regions import travel_regions
 from trailmood.plans import travel
-from trailmood.plans.inputs import checkins_in, gazetteer_in
-from trailmood.plans.inputs_sql import LOCATED
+from trailmood.plans.shared_sql import LOCATED
 from trailmood.plans.travel_sql import CITY_FLOWS
+from trailmood.primitives import graphs
 from trailmood.scratch import materialize
+from trailmood.settings import spark_settings
 
 
 def test_components_span_partitions_and_long_chains(spark):

@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import spark_settings, tuples
-from trailmood.operators.joins import fits_broadcast, join_lookup
-from trailmood.operators.ranking import first_rows, with_global_position
-from trailmood.operators.sequences import Sequences
-from trailmood.operators.skew import cut_points
-from trailmood.settings import BROADCAST_BYTES, MIN_PIECE_ROWS
+from tests.helpers import tuples
+from trailmood.primitives.joins import fits_broadcast, join_lookup
+from trailmood.primitives.ranking import first_rows, with_global_position
+from trailmood.primitives.sequences import Sequences
+from trailmood.primitives.skew import cut_points
+from trailmood.settings import BROADCAST_BYTES, MIN_PIECE_ROWS, spark_settings
 
 N_ROWS = 30_000
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

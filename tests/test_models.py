@@ -15,7 +15,7 @@ from trailmood.models.topics import topic_sentiment
 from trailmood.operators.lexicon import Lexicon
 from trailmood.plans import learning
 from trailmood.plans.catalog import all_queries
-from trailmood.plans.inputs_sql import CITY_CHECKINS, LOCATED, US_CITY, scored, weekday_totals
+from trailmood.plans.shared_sql import CITY_CHECKINS, LOCATED, US_CITY, scored, weekday_totals
 from trailmood.sources.archive import TABLE_SCHEMAS
 
 MODELS = [name for name, query in all_queries().items() if query.__module__ == learning.__name__]

@@ -47,6 +47,14 @@ def test_hops_pass_through_a_huge_crowd_and_along_a_chain(spark):
     ]
 
 
+def test_the_source_is_found_in_a_steady_stream_of_strangers(spark):
+    rows = [visit(f"{second:04} {n:02}", 0, second) for second in range(3000) for n in range(50)]
+    hops = encounters.encounter_hops(frame(spark, "checkins", rows))
+    assert tuples(hops.where("hops = 0"), "user_id") == [("0600 00",)]
+    sizes = [n for _, n in tuples(hops.groupBy("hops").count())]
+    assert sizes == [1, 1201 * 50 - 1, 600 * 50, 600 * 50, 599 * 50]
+
+
 def test_similar_users_with_huge_sets_and_a_place_that_all_visit(spark, either_scale):
     rng = random.Random(0)
     sets = {f"u{n}": {0, *rng.sample(range(40), rng.randrange(3, 14))} for n in range(80)}

@@ -2,14 +2,9 @@
 
 import pytest
 
-from tests.helpers import (
-    LARGE_SCALE_SETTINGS,
-    assert_matches_sql,
-    run_side_by_side,
-    spark_settings,
-    sql_of,
-)
+from tests.helpers import LARGE_SCALE_SETTINGS, assert_matches_sql, run_side_by_side, sql_of
 from trailmood.plans.catalog import all_queries
+from trailmood.settings import spark_settings
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import DEGREE_KM, frame, tuples, write_files
 from trailmood import scratch
 from trailmood.jobs import deliveries
+from trailmood.jobs.inputs import checkins_in, gazetteer_in
 from trailmood.jobs.stores import CheckinStore, SessionStore, store_enriched_checkins
-from trailmood.plans.inputs import checkins_in, gazetteer_in
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.sources.archive import restore_files
 

@@ -5,7 +5,8 @@ import gzip
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.helpers import spark_settings, tuples, write_files
+from tests.helpers import tuples, write_files
+from trailmood.settings import spark_settings
 from trailmood.sinks.files import write_lines
 from trailmood.sources.feeds import read_checkins, read_cities
 from trailmood.sources.textfiles import read_numbered_lines

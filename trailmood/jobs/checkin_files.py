@@ -7,23 +7,18 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.clock import time_text
 from trailmood.functions.fields import is_record, join_fields, replace_field
+from trailmood.jobs.inputs import read_gazetteer
 from trailmood.operators import sessions
 from trailmood.operators.census import distinct_counts
 from trailmood.operators.checkins import with_local_time, with_nearest_city
-from trailmood.operators.gazetteer import Gazetteer
 from trailmood.scratch import materialize
 from trailmood.sinks.files import require_apart, write_lines
 from trailmood.sinks.reports import write_histogram, write_session_lists
-from trailmood.sources.feeds import read_checkins, read_cities
+from trailmood.sources.feeds import read_checkins
 from trailmood.sources.layouts import CHECKIN
 from trailmood.sources.textfiles import leading_files, read_numbered_lines
 
 
-def read_gazetteer(spark: SparkSession, cities: str) -> Gazetteer:
-    """The gazetteer in a file; of equally near entries, the earlier line wins."""
-    return Gazetteer(read_cities(spark, cities))
-
-
 def rewrite_in_local_time(
     spark: SparkSession, checkins: str, output: str, *, n_files: int | None = None
 ) -> DataFrame:

@@ -7,12 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmood.jobs.checkin_files import read_gazetteer
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, read_gazetteer, read_lexicon, tweets_in
 from trailmood.jobs.stores import CheckinStore, CityTagStore, SentimentStore, SessionStore
-from trailmood.jobs.tweet_files import read_lexicon
-from trailmood.operators.gazetteer import Gazetteer
 from trailmood.scratch import materialize, scratch_scope
-from trailmood.sources.archive import read_table
 from trailmood.sources.feeds import read_checkins, read_tweets
 
 
@@ -20,8 +17,8 @@ def load_archive(
     spark: SparkSession, store: str, data_dir: str, positive: str, negative: str
 ) -> None:
     """Build the check-in, session, sentiment and city-tag tables from the typed archive."""
-    checkins, tweets = (read_table(spark, data_dir, name) for name in ("checkins", "tweets"))
-    gazetteer = Gazetteer(read_table(spark, data_dir, "cities")).require_entries()
+    checkins, tweets = checkins_in(spark, data_dir), tweets_in(spark, data_dir)
+    gazetteer = gazetteer_in(spark, data_dir).require_entries()
     lexicon = read_lexicon(spark, positive, negative)
     CheckinStore(spark, f"{store}/checkins").load(checkins)
     SessionStore(spark, f"{store}/sessions").load(checkins)

@@ -1,4 +1,4 @@
-"""The inputs that most queries take from a data folder."""
+"""The inputs that jobs and queries take from a data folder or from files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.lexicon import Lexicon
 from trailmood.sources.archive import read_table
+from trailmood.sources.feeds import read_cities, read_word_list
 
 
 def checkins_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,13 @@ def lexicon_in(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(
         read_table(spark, data_dir, "positive_words"), read_table(spark, data_dir, "negative_words")
     )
+
+
+def read_gazetteer(spark: SparkSession, cities: str) -> Gazetteer:
+    """The gazetteer in a text file; of equally near entries, the earlier line wins."""
+    return Gazetteer(read_cities(spark, cities))
+
+
+def read_lexicon(spark: SparkSession, positive: str, negative: str) -> Lexicon:
+    """The lexicon of two word-list files."""
+    return Lexicon(read_word_list(spark, positive), read_word_list(spark, negative))

@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmood.operators.lexicon import Lexicon
+from trailmood.jobs.inputs import read_lexicon
 from trailmood.operators.sentiment import city_weekday_sentiment
 from trailmood.operators.tweets import author_weekdays, from_cities
 from trailmood.sinks.files import require_apart
 from trailmood.sinks.reports import write_sentiment_report
-from trailmood.sources.feeds import read_tweets, read_word_list
-
-
-def read_lexicon(spark: SparkSession, positive: str, negative: str) -> Lexicon:
-    """The lexicon of two word-list files."""
-    return Lexicon(read_word_list(spark, positive), read_word_list(spark, negative))
+from trailmood.sources.feeds import read_tweets
 
 
 def report_sentiment(

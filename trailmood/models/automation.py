@@ -23,9 +23,9 @@ from trailmood.functions.columns import all_present
 from trailmood.functions.geo import haversine_km, is_located
 from trailmood.functions.text import tokens
 from trailmood.operators.checkins import TIME_ORDER
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.sequences import Sequences
 from trailmood.operators.travel import is_impossible_leg
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
 # The column that names the account in each feed.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from trailmood.functions.clock import local_time, midnight
 from trailmood.functions.columns import all_present
 from trailmood.operators.checkins import TIME_ORDER
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.ranking import first_per_group
-from trailmood.operators.sequences import Sequences
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.ranking import first_per_group
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
 _MIN_TRANSITION_SHARE = 0.02

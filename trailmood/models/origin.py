@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.text import tokens
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.ranking import first_per_group
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.ranking import first_per_group
 from trailmood.scratch import materialize
 
 # A word is evidence for a city if its surplus there is significant (G-test, p < 0.001) and the

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.ranking import top_per_group
-from trailmood.operators.sequences import Sequences
 from trailmood.operators.users import place_visits
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.ranking import top_per_group
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
 _AREAS_PER_DEGREE = 4

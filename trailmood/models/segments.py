@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.columns import all_present
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.ranking import with_global_position
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.ranking import with_global_position
 from trailmood.scratch import materialize
 
 _MAX_DIMENSIONS = 512

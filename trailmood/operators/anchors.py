@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trailmood.functions import sphere_median
 from trailmood.functions.geo import AXES, direction, haversine_km, mean_vector, unit_vector
-from trailmood.operators.joins import join_lookup
 from trailmood.operators.users import place_visits
+from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
 
 # Tasks get the solver with the function that calls it, so executors need not have this package.

@@ -9,7 +9,7 @@ from trailmood.functions.clock import local_time
 from trailmood.functions.columns import all_present
 from trailmood.functions.geo import haversine_km, is_located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.ranking import first_per_group
+from trailmood.primitives.ranking import first_per_group
 
 # Times tie, so input position settles the order.
 TIME_ORDER = ("utc_time", "row_ord")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.clock import seconds_interval, time_bucket
 from trailmood.operators.checkins import located
-from trailmood.operators.graphs import connected_components
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.ranking import top_per_group
+from trailmood.primitives.graphs import connected_components
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.ranking import top_per_group
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 from trailmood.settings import CROWD_USERS
 
@@ -166,20 +167,27 @@ def _meetings_around_crowds(
 
 
 def _stays_in_company(checkins: DataFrame, window_seconds: int) -> DataFrame:
-    """The stays that have ``n_nearby`` > 0 other stays in their own or a neighbouring slot."""
+    """The stays that meet others, with the number ``n_met`` of those, counted without pairing.
+
+    Two stays meet if they overlap once each is extended by the window. So a stay meets all that
+    open at its place before it closes, except those that close before it opens.
+    """
     stays = materialize(_stays(checkins, window_seconds), "stays")
-    company = (
-        _in_slots(stays, [-1, 0, 1])
-        .groupBy(*_SLOT)
-        .agg((F.count("*") - 1).alias("n_nearby"))
-        .where(F.col("n_nearby") > 0)
+    closes = F.col("closes")
+    ends = stays.withColumn("closes", F.explode(F.lit([False, True]))).withColumn(
+        "at", F.coalesce(F.when(closes, F.col("last") + seconds_interval(window_seconds)), "first")
+    )
+    counted = Sequences.of(ends, _PLACE, ["at", "closes", "user_id"]).with_running_sum(
+        n_opened=(~closes).cast("int"), n_closed=closes.cast("int")
     )
-    return materialize(join_lookup(stays, materialize(company, "company"), _SLOT), "stays")
+    n_met = F.sum(F.when(closes, F.col("n_opened") - 1).otherwise(-F.col("n_closed")))
+    met = counted.rows.groupBy(*stays.columns).agg(n_met.alias("n_met"))
+    return materialize(met.where(F.col("n_met") > 0), "stays")
 
 
 def _best_connected(stays: DataFrame, window_seconds: int) -> str | None:
     """The user who met the most others. Only those whose upper bound can win are counted."""
-    bounds = materialize(stays.groupBy("user_id").agg(F.sum("n_nearby").alias("bound")), "bounds")
+    bounds = materialize(stays.groupBy("user_id").agg(F.sum("n_met").alias("bound")), "bounds")
 
     def best_of(users: DataFrame) -> Row | None:
         own = join_lookup(stays, users.select("user_id"), ["user_id"], "left_semi")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.geo import is_located
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.proximity import nearest_sites
-from trailmood.operators.ranking import top_per_group
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.proximity import nearest_sites
+from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
 from trailmood.settings import INLINE_GAZETTEER_ENTRIES
 

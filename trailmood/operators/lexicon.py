@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.text import can_be_token, token_slots
-from trailmood.operators.joins import join_lookup
+from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
 from trailmood.settings import INLINE_LEXICON_WORDS
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.columns import all_present
 from trailmood.operators.checkins import TIME_ORDER
-from trailmood.operators.joins import join_lookup
+from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
 
 MAX_PATTERN_LENGTH = 4

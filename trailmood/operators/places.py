@@ -12,10 +12,10 @@ from trailmood.functions.columns import all_present
 from trailmood.functions.geo import direction, haversine_km, mean_vector
 from trailmood.operators.checkins import located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.graphs import connected_components
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.proximity import CELL, with_nearby_cells, with_own_cell
-from trailmood.operators.ranking import first_per_group, top_per_group
+from trailmood.primitives.graphs import connected_components
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.proximity import CELL, with_nearby_cells, with_own_cell
+from trailmood.primitives.ranking import first_per_group, top_per_group
 from trailmood.scratch import materialize
 
 # Half of a cell's eight neighbours, as steps north and east; the others reach it in turn.

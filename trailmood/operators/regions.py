@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.ranking import with_global_position
 from trailmood.operators.travel import city_moves
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.ranking import with_global_position
 from trailmood.scratch import materialize
 
 

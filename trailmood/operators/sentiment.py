@@ -18,11 +18,11 @@ from trailmood.functions.clock import (
 from trailmood.functions.columns import all_present
 from trailmood.operators.checkins import located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.joins import with_group_totals
 from trailmood.operators.lexicon import Lexicon
 from trailmood.operators.places import place_categories
-from trailmood.operators.proximity import nearest_sites
-from trailmood.operators.ranking import with_global_position
+from trailmood.primitives.joins import with_group_totals
+from trailmood.primitives.proximity import nearest_sites
+from trailmood.primitives.ranking import with_global_position
 from trailmood.scratch import materialize
 
 POLARITIES = (-1, 0, 1)

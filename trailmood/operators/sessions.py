@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from trailmood.functions.columns import all_present
 from trailmood.functions.geo import haversine_km, is_located
 from trailmood.operators.checkins import TIME_ORDER, located
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.ranking import first_per_group, with_global_position
-from trailmood.operators.sequences import Sequences
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.ranking import first_per_group, with_global_position
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
 # What makes a session long, and how many of the longest are exported.

@@ -13,10 +13,10 @@ from trailmood.functions.columns import all_present
 from trailmood.functions.geo import is_located
 from trailmood.functions.text import tokens
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.joins import join_lookup
 from trailmood.operators.lexicon import Lexicon
-from trailmood.operators.ranking import top_per_group
 from trailmood.operators.sessions import MIN_CHECKINS, session_summaries
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
 
 # Sketch sizes, as powers of two: standard errors of 0.8% on a count and 0.006 on an overlap.

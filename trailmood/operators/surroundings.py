@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from trailmood.functions.clock import epoch_time, seconds_interval, time_bucket
 from trailmood.functions.geo import haversine_km
 from trailmood.operators.checkins import located
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.proximity import CELL, with_nearby_cells, with_own_cell
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.proximity import CELL, with_nearby_cells, with_own_cell
 from trailmood.scratch import materialize
 
 NEAR_KM = 0.5

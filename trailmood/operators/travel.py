@@ -10,10 +10,10 @@ from trailmood.functions.columns import all_present
 from trailmood.functions.geo import haversine_km
 from trailmood.operators.checkins import TIME_ORDER, located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.graphs import pagerank
-from trailmood.operators.joins import join_lookup, with_group_totals
-from trailmood.operators.ranking import top_per_group
-from trailmood.operators.sequences import Sequences
+from trailmood.primitives.graphs import pagerank
+from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.ranking import top_per_group
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
 _LONG_ROUTE_STOPS = 1000

@@ -10,8 +10,8 @@ from trailmood.functions.columns import all_present
 from trailmood.functions.geo import direction, haversine_km, mean_vector
 from trailmood.operators.checkins import located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.ranking import first_per_group
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.ranking import first_per_group
 from trailmood.scratch import materialize
 
 MAX_PAUSE_SECONDS = 6 * HOUR_SECONDS

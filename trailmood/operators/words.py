@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from trailmood.functions.clock import epoch_local_date
 from trailmood.functions.columns import all_present
 from trailmood.functions.text import can_be_token, token_slots, tokens
-from trailmood.operators.joins import with_group_totals
 from trailmood.operators.lexicon import Lexicon
-from trailmood.operators.ranking import top_per_group
+from trailmood.primitives.joins import with_group_totals
+from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.plans import (
+    audits,
     estimates,
     exports,
     files,
@@ -32,6 +33,7 @@ TOPICS = (
     places,
     people,
     travel,
+    audits,
     sentiment,
     words,
     streams,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.operators import sketches
 from trailmood.operators.tweets import in_language
-from trailmood.plans.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.scratch import scratch_path
 from trailmood.sinks.files import write_parquet
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs.checkin_files import export_checkins
-from trailmood.operators import ranking, sentiment, sessions
+from trailmood.jobs.inputs import checkins_in, lexicon_in, tweets_in
+from trailmood.operators import sentiment, sessions
 from trailmood.operators.tweets import from_cities
-from trailmood.plans.inputs import checkins_in, lexicon_in, tweets_in
+from trailmood.primitives import ranking
 from trailmood.scratch import materialize, scratch_path
 from trailmood.sinks import reports
 from trailmood.sinks.files import write_lines

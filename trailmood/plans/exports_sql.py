@@ -1,6 +1,6 @@
 """What the text exports of the archive hold, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import histogram, sentiment_report, top_session_rows
+from trailmood.plans.shared_sql import histogram, sentiment_report, top_session_rows
 
 
 def _number_text(name: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.fields import is_record
 from trailmood.jobs import checkin_files, intake, tweet_files
+from trailmood.jobs.inputs import read_lexicon
 from trailmood.scratch import scratch_path
 from trailmood.sources import feeds
 from trailmood.sources.archive import read_table, restore_files
@@ -39,12 +40,12 @@ def scan_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of both word-list files, with the polarity of its list."""
-    return tweet_files.read_lexicon(spark, *_word_files(spark, data_dir)).listed
+    return read_lexicon(spark, *_word_files(spark, data_dir)).listed
 
 
 def build_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two word-list files merged into one lexicon, in which negative wins."""
-    lexicon = tweet_files.read_lexicon(spark, *_word_files(spark, data_dir))
+    lexicon = read_lexicon(spark, *_word_files(spark, data_dir))
     return lexicon.entries.select("word", "polarity")
 
 

@@ -1,6 +1,6 @@
 """What the text readers and file jobs return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import (
+from trailmood.plans.shared_sql import (
     CHECKIN_FIELDS,
     DELIVERED_CHECKINS,
     DELIVERED_CITIES,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmood.functions.clock import midnight
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.models.automation import score_accounts, without_automated
 from trailmood.models.forecast import forecast_city_checkins
 from trailmood.models.next_category import predict_next_category
@@ -18,7 +19,6 @@ from trailmood.models.segments import segment_users
 from trailmood.models.topics import topic_sentiment
 from trailmood.operators.sentiment import city_weekday_sentiment
 from trailmood.operators.tweets import from_cities, in_language
-from trailmood.plans.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.sources.archive import read_table
 
 # Check-ins from this date on are held out.

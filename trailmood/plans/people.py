@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmood.jobs.inputs import checkins_in, gazetteer_in
 from trailmood.operators import anchors, encounters, similarity, users
-from trailmood.plans.inputs import checkins_in, gazetteer_in
 
 
 def city_visitor_share(spark: SparkSession, data_dir: str) -> DataFrame:

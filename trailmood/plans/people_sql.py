@@ -1,6 +1,6 @@
 """What the queries on users return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import CITY_CHECKINS, LOCATED, km
+from trailmood.plans.shared_sql import CITY_CHECKINS, LOCATED, km
 
 CITY_VISITOR_SHARE = f"""
 SELECT city_ord, count(*) FILTER (is_home) AS n_residents,

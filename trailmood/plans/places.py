@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, tweets_in
 from trailmood.operators import census, places
 from trailmood.operators.checkins import with_local_time, with_nearest_city
-from trailmood.plans.inputs import checkins_in, gazetteer_in, tweets_in
 from trailmood.sources.archive import read_table
 
 

@@ -1,6 +1,6 @@
 """What the place and census queries return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import CITY_CHECKINS, LOCAL_TIME, LOCATED, km, ranked_cities, tagged
+from trailmood.plans.shared_sql import CITY_CHECKINS, LOCAL_TIME, LOCATED, km, ranked_cities, tagged
 
 CHECKIN_LOCAL_TIME = f"""
 SELECT row_ord, checkin_id, utc_time, tz_offset_min, {LOCAL_TIME} AS local_time FROM checkins"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.functions.clock import epoch_weekday_name
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.operators import sentiment
 from trailmood.operators.tweets import (
     author_weekdays,
@@ -12,7 +13,6 @@ from trailmood.operators.tweets import (
     in_language,
     with_weekday_labels,
 )
-from trailmood.plans.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.scratch import scratch_path
 from trailmood.sinks.files import write_parquet
 from trailmood.sources.archive import read_table

@@ -1,6 +1,7 @@
 """What the sentiment queries return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import (
+from trailmood.plans.places_sql import PLACE_CATEGORIES
+from trailmood.plans.shared_sql import (
     LOCATED,
     TWEET_DATE,
     TWEET_WEEKDAY,
@@ -10,7 +11,6 @@ from trailmood.plans.inputs_sql import (
     tagged,
     weekday_totals,
 )
-from trailmood.plans.places_sql import PLACE_CATEGORIES
 
 CITY_WEEKDAY_SENTIMENT = f"SELECT * FROM {weekday_totals()}"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmood.jobs.inputs import checkins_in
 from trailmood.operators import sessions
-from trailmood.plans.inputs import checkins_in
 from trailmood.scratch import scratch_path
 from trailmood.sinks.files import write_parquet
 

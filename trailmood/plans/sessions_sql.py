@@ -1,6 +1,6 @@
 """What the session queries return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import (
+from trailmood.plans.shared_sql import (
     CHECKIN_FIELDS,
     LEG_KM,
     LOCATED,

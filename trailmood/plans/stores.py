@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs import stores
-from trailmood.jobs.checkin_files import parsed_paths, read_gazetteer
-from trailmood.plans.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
+from trailmood.jobs.checkin_files import parsed_paths
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, read_gazetteer, tweets_in
 from trailmood.scratch import scratch_path
 from trailmood.sources.archive import restore_files
 from trailmood.sources.feeds import read_checkins, read_tweets

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmood.plans.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
+from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.scratch import scratch_path
 from trailmood.streaming import checkins, tweets
 from trailmood.streaming.backfill import backfill

@@ -1,6 +1,7 @@
 """What the streaming jobs hold once the whole archive has passed through, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import (
+from trailmood.plans.sessions_sql import SESSION_LEGS
+from trailmood.plans.shared_sql import (
     CITY_CHECKINS,
     LOCATED,
     TWEET_TIME,
@@ -10,7 +11,6 @@ from trailmood.plans.inputs_sql import (
     summarized,
     weekday_totals,
 )
-from trailmood.plans.sessions_sql import SESSION_LEGS
 
 STREAM_CITY_WEEKDAY_SENTIMENT = f"SELECT * FROM {weekday_totals()}"
 

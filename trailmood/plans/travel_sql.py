@@ -1,6 +1,6 @@
 """What the travel queries return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import CITY_CHECKINS, LEG_KM, LOCATED
+from trailmood.plans.shared_sql import CITY_CHECKINS, LEG_KM, LOCATED
 
 _USER_STEPS = f"""(
     SELECT *, lag(city_ord) OVER w AS prev_city_ord,

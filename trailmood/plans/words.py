@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmood.jobs.inputs import lexicon_in, tweets_in
 from trailmood.operators import words
 from trailmood.operators.tweets import from_cities, in_language
-from trailmood.plans.inputs import lexicon_in, tweets_in
 
 
 def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the word queries return, in DuckDB SQL."""
 
-from trailmood.plans.inputs_sql import LEXICON, TWEET_DATE, US_CITY, scored, tokenized
+from trailmood.plans.shared_sql import LEXICON, TWEET_DATE, US_CITY, scored, tokenized
 
 TWEET_TOKENS = f"SELECT row_ord, token_no, token FROM {tokenized()}"
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmood.operators.joins import join_lookup, with_group_totals
+from trailmood.primitives.joins import join_lookup, with_group_totals
 from trailmood.scratch import materialize
 
 _EDGES_PER_MERGE = 2_000_000

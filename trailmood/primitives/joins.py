@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from trailmood.operators.skew import cut_points
+from trailmood.primitives.skew import cut_points
 from trailmood.scratch import materialize
 from trailmood.settings import BROADCAST_BYTES
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmood.functions.geo import ANTIPODE_KM, AXES, chord_length, haversine_km, unit_vector
-from trailmood.operators.joins import join_lookup
-from trailmood.operators.ranking import top_per_group
+from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
 from trailmood.settings import SITES_PER_CELL
 

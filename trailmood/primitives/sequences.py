@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trailmood.operators.skew import cut_points
+from trailmood.primitives.skew import cut_points
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ No limit changes a result. Beyond it an operator takes another route to the same
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,3 +41,19 @@ SITES_PER_CELL = Limit("spark.trailmood.sitesPerCell", 128)
 
 # A place counts as crowded once it has had more users than this within one meeting window.
 CROWD_USERS = Limit("spark.trailmood.crowdUsers", 32)
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.fields import join_fields
-from trailmood.operators.ranking import with_global_position
-from trailmood.operators.sequences import Sequences
+from trailmood.primitives.ranking import with_global_position
+from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 from trailmood.sinks.files import write_lines
 

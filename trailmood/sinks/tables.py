@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmood.filesystem import Location
-from trailmood.operators.joins import in_range_of, join_lookup
-from trailmood.operators.ranking import first_per_group
+from trailmood.primitives.joins import in_range_of, join_lookup
+from trailmood.primitives.ranking import first_per_group
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MIN_CHANGES_TO_COMPACT = 8

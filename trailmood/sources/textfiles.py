@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmood.operators.ranking import number_by_block
+from trailmood.primitives.ranking import number_by_block
 
 Paths = str | list[str]
 

@@ -17,7 +17,6 @@ from trailmood.functions.columns import all_present
 from trailmood.jobs.stores import SessionStore
 from trailmood.operators.checkins import first_versions, located
 from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.joins import join_lookup, value_ranges
 from trailmood.operators.sessions import (
     MIN_CHECKINS,
     MIN_DISTANCE_KM,
@@ -26,6 +25,7 @@ from trailmood.operators.sessions import (
     is_long,
 )
 from trailmood.operators.users import MAX_PAUSE_SECONDS, activity_spans, merge_spans
+from trailmood.primitives.joins import join_lookup, value_ranges
 from trailmood.scratch import materialize
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.sources.archive import TABLE_SCHEMAS

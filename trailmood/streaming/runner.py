@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmood.operators.gazetteer import Gazetteer
-from trailmood.operators.lexicon import Lexicon
+from trailmood.jobs.inputs import gazetteer_in, lexicon_in
 from trailmood.sources.archive import read_table
 from trailmood.streaming import checkins, tweets
 from trailmood.streaming.backfill import backfill, landed_streams
@@ -29,18 +29,12 @@ def run_stream(
 
 
 def _make_job(spark: SparkSession, name: str, folder: str, data_dir: str) -> StreamJob:
-    def lexicon() -> Lexicon:
-        lists = ("positive_words", "negative_words")
-        return Lexicon(*[read_table(spark, data_dir, table) for table in lists])
-
-    def gazetteer() -> Gazetteer:
-        return Gazetteer(read_table(spark, data_dir, "cities")).require_entries()
-
+    lexicon, cities = partial(lexicon_in, spark, data_dir), partial(gazetteer_in, spark, data_dir)
     jobs: dict[str, Callable[[], StreamJob]] = {
         "weekday-sentiment": lambda: tweets.WeekdaySentiment(spark, folder, lexicon()),
         "sliding-sentiment": lambda: tweets.SlidingSentiment(spark, folder, lexicon()),
         "tweet-surroundings": lambda: tweets.TweetSurroundings(spark, folder),
-        "hourly-activity": lambda: checkins.HourlyCityActivity(spark, folder, gazetteer()),
+        "hourly-activity": lambda: checkins.HourlyCityActivity(spark, folder, cities()),
         "deduplication": lambda: checkins.CheckinDeduplication(spark, folder),
         "session-distances": lambda: checkins.SessionDistances(spark, folder),
         "long-session-alerts": lambda: checkins.LongSessionAlerts(spark, folder),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trailmood.functions.clock import seconds_interval
+from trailmood.jobs.stores import SentimentStore
 from trailmood.operators.checkins import located
-from trailmood.operators.joins import value_ranges
 from trailmood.operators.lexicon import Lexicon
 from trailmood.operators.sentiment import city_weekday_sentiment, sliding_sentiment
 from trailmood.operators.surroundings import (
@@ -20,10 +22,15 @@ from trailmood.operators.surroundings import (
     tweet_moments,
 )
 from trailmood.operators.tweets import from_cities
+from trailmood.primitives.joins import value_ranges
 from trailmood.scratch import materialize
+from trailmood.settings import spark_settings
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.streaming.base import StreamJob
 
+_MAX_STATE_STORES = 64
+_START_LOCK = threading.Lock()
+
 
 class _SentimentTotals(StreamJob):
     """Counts over English tweets from US cities, with changed rows upserted after each batch.
@@ -45,6 +52,15 @@ class _SentimentTotals(StreamJob):
     def totals(self, tweets: DataFrame) -> DataFrame:
         """The additive totals of some tweets, with the columns of ``schema``."""
 
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        if not self.lexicon.is_inline:
+            return super().start(*streams, interval=interval)
+        # A query keeps a state store per shuffle partition of the session it starts in. These
+        # totals are small, so a number sized for the check-ins would only multiply the files.
+        n_stores = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_STORES)
+        with _START_LOCK, spark_settings(self.spark, {"spark.sql.shuffle.partitions": n_stores}):
+            return super().start(*streams, interval=interval)
+
     def prepare(self, tweets: DataFrame) -> DataFrame:
         return self.totals(from_cities(tweets)) if self.lexicon.is_inline else from_cities(tweets)
 
@@ -64,8 +80,8 @@ class _SentimentTotals(StreamJob):
 class WeekdaySentiment(_SentimentTotals):
     """Keeps the net sentiment per US city and local weekday current."""
 
-    schema = "city string, weekday string, n_tweets bigint, sentiment bigint"
-    key = ("city", "weekday")
+    schema = SentimentStore.SCHEMA
+    key = SentimentStore.KEY
 
     def totals(self, tweets: DataFrame) -> DataFrame:
         return city_weekday_sentiment(tweets, self.lexicon)
