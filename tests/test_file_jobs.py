@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import DEGREE_KM, MONDAY_EPOCH, tuples, write_files, written_lines
 from trailmood import cli
 from trailmood.jobs import checkin_files, intake, tweet_files
+from trailmood.settings import spark_settings
 from trailmood.sinks.reports import write_session_lists
 
 # Longitudes along the equator, in input order.
@@ -81,6 +82,20 @@ def test_local_time_changes_only_the_time_field(spark, tmp_path, output):
     ]
 
 
+def test_rewritten_and_accepted_lines_keep_their_order_over_many_splits(spark, tmp_path, output):
+    lines = [checkin_line("s" * (n % 9), n % 180, offset="0") + str(n) for n in range(3000)]
+    folder = write_files(tmp_path / "in", a="\n".join(lines[:70]), b="\n".join(lines[70:]))
+    many_parts = {
+        "spark.sql.files.maxPartitionBytes": 8000,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with spark_settings(spark, many_parts):
+        checkin_files.rewrite_in_local_time(spark, folder, f"{output}/local")
+        intake.validate_lines(spark, folder, folder, f"{output}/intake")
+    assert written_lines(f"{output}/local") == lines
+    assert written_lines(f"{output}/intake/accepted/checkin_lines") == lines
+
+
 def test_city_tagging_and_census(spark, tmp_path, output, either_scale):
     gazetteer = "Alpha\t0\t1\t\tX\nBeta\t0\t-1\t\tX\nAlpha\t0\t179\t\tY\nGamma\t80\t0\t\tZ"
     cities = write_files(tmp_path / "cities", a=gazetteer)

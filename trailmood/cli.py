@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     save_to = arguments.pop("save", None)
-    spark = build_session(master)
+    spark = build_session(master, dict(pair.split("=", 1) for pair in arguments.pop("conf")))
     with scratch_scope(spark):
         result = COMMANDS[command](spark, **arguments)
         if save_to:
@@ -68,6 +68,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trailmood", description="Check-in and tweet analytics.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, job in COMMANDS.items():

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,11 +53,10 @@ def join_fields(*values: ColumnOrName, separator: str = "\t") -> Column:
 def replace_field(line: ColumnOrName, index: int, text: Column) -> Column:
     """The line with field ``index`` (from 0) replaced; a shorter line stays as it is."""
     parts = F.split(line, "\t", index + 2)
-    replaced = F.concat_ws(
-        "\t", F.slice(parts, 1, index), F.coalesce(text, F.lit("")), F.get(parts, index + 1)
-    )
-    return F.when(F.size(parts) > index, replaced).otherwise(as_column(line))
+    replacement = F.when(F.size(parts) > index, F.coalesce(text, F.lit("")))
+    return F.concat_ws("\t", F.slice(parts, 1, index), replacement, F.get(parts, index + 1))
 
 
 def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < math.inf, number)
+    # Only a finite number minus itself is zero. Using it twice here makes Spark compute it once.
+    return F.when(number - number == 0, number)

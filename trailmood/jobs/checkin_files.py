@@ -12,11 +12,11 @@ from trailmood.operators import sessions
 from trailmood.operators.census import distinct_counts
 from trailmood.operators.checkins import with_local_time, with_nearest_city
 from trailmood.scratch import materialize
-from trailmood.sinks.files import require_apart, write_lines
+from trailmood.sinks.files import arranged, require_apart, write_lines
 from trailmood.sinks.reports import write_histogram, write_session_lists
-from trailmood.sources.feeds import read_checkins
+from trailmood.sources.feeds import parse_records, read_checkins
 from trailmood.sources.layouts import CHECKIN
-from trailmood.sources.textfiles import leading_files, read_numbered_lines
+from trailmood.sources.textfiles import leading_files, read_lines, read_numbered_lines
 
 
 def rewrite_in_local_time(
@@ -25,10 +25,14 @@ def rewrite_in_local_time(
     """Rewrite the records with local time in place of UTC, leaving all else as it is."""
     require_apart(spark, output, checkins)
     line = replace_field("line", CHECKIN.names.index("utc_time"), time_text("local_time"))
-    records = with_local_time(read_checkins(spark, checkins, numbered=True))
-    rewritten = records.withColumn("line", line)
-    write_lines(rewritten, output, order_by=["row_ord"], n_files=n_files)
-    return rewritten.select("checkin_id", "local_time", "line")
+
+    def rewritten(lines: DataFrame) -> DataFrame:
+        records = with_local_time(parse_records(lines, CHECKIN))
+        return records.select("checkin_id", "local_time", line.alias("line"))
+
+    in_order = arranged(read_numbered_lines(spark, checkins), ["line_no"], n_files)
+    write_lines(rewritten(in_order), output)
+    return rewritten(read_lines(spark, checkins))
 
 
 def tag_with_cities(spark: SparkSession, checkins: str, cities: str, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmood.operators.validation import NOT_RECORD, check_checkin_lines, check_tweet_lines
-from trailmood.sinks.files import require_apart, write_lines, write_parquet
+from trailmood.sinks.files import arranged, require_apart, write_lines, write_parquet
 from trailmood.sources.textfiles import read_numbered_lines
 
 
@@ -26,20 +26,20 @@ def validate_lines(
     non-record line, such as a header, fails the job before anything is written.
     """
     require_apart(spark, output, checkins, tweets)
-    checked = {
-        "checkin_lines": check_checkin_lines(read_numbered_lines(spark, checkins)),
-        "tweet_lines": check_tweet_lines(read_numbered_lines(spark, tweets)),
+    sources = {
+        "checkin_lines": (read_numbered_lines(spark, checkins), check_checkin_lines),
+        "tweet_lines": (read_numbered_lines(spark, tweets), check_tweet_lines),
     }
     labelled = [
-        lines.select(F.lit(source).alias("source"), "line_no", "reason", "line")
-        for source, lines in checked.items()
+        check(lines).select(F.lit(source).alias("source"), "line_no", "reason", "line")
+        for source, (lines, check) in sources.items()
     ]
     faults = reduce(DataFrame.unionByName, labelled).where(F.col("reason").isNotNull())
     if strict:
         _reject_faulty_records(faults)
-    for source, lines in checked.items():
-        sound = lines.where(F.col("reason").isNull())
-        write_lines(sound, f"{output}/accepted/{source}", order_by=["line_no"])
+    for source, (lines, check) in sources.items():
+        sound = check(arranged(lines, ["line_no"])).where(F.col("reason").isNull())
+        write_lines(sound, f"{output}/accepted/{source}")
     return write_parquet(faults, f"{output}/quarantine")
 
 

@@ -29,18 +29,28 @@ def write_lines(
     ``n_files`` fixes how many parts there are; by default Spark sizes them.
     """
     _require_replaceable(rows.sparkSession, path)
-    if order_by and n_files:
-        rows = rows.repartitionByRange(n_files, *order_by).sortWithinPartitions(*order_by)
-    elif order_by:
-        rows = rows.orderBy(*order_by)
-    elif n_files:
-        rows = rows.repartition(n_files)
+    rows = arranged(rows, order_by, n_files)
     # Readers drop a byte-order mark that opens a file, so a line that starts with one needs two.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     rows.select(F.coalesce(F.concat(mark, "line"), "line")).write.mode("overwrite").text(path)
 
 
+def arranged(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], n_files: int | None = None
+) -> DataFrame:
+    """The rows partitioned and sorted as ``write_lines`` would write them.
+
+    Sorting reads its input twice. Filters and projections keep the arrangement, so a job with
+    costly ones can arrange its raw lines first and then write without ``order_by``.
+    """
+    if order_by and n_files:
+        return rows.repartitionByRange(n_files, *order_by).sortWithinPartitions(*order_by)
+    if order_by:
+        return rows.orderBy(*order_by)
+    return rows.repartition(n_files) if n_files else rows
+
+
 def write_parquet(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a Parquet table and return the table as read back."""
     spark = rows.sparkSession
