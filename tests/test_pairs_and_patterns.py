@@ -3,14 +3,16 @@
 import random
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from tests.helpers import DEGREE_KM, at, frame, tuples
-from trailmood.operators import encounters, sessions
+from tests.helpers import DEGREE_KM, arrow_table, at, frame, tuples
+from trailmood.operators import companions, encounters, sessions
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.patterns import frequent_category_sequences
 from trailmood.operators.similarity import similar_users
 from trailmood.operators.travel import popular_routes
+from trailmood.plans.people_sql import ENCOUNTER_HOPS
 
 
 def visit(user, place, seconds=0):
@@ -22,7 +24,7 @@ def test_a_meeting_is_at_most_ten_minutes_apart(spark, either_scale):
     for place in (2, 3):
         rows += [visit("ann", place, 5000), visit("bo", place, 5600), visit("cy", place, 5000)]
     rows.append(visit("cy", 1, 1501))
-    pairs = encounters.companion_pairs(frame(spark, "checkins", rows))
+    pairs = companions.companion_pairs(frame(spark, "checkins", rows))
     assert tuples(pairs) == [("ann", "bo", 3, at(300))]
 
 
@@ -30,7 +32,7 @@ def test_a_huge_crowd_counts_in_full_without_being_paired(spark):
     crowd = [f"fan {number:05}" for number in range(60_000)]
     rows = [visit(user, 0, number % 1200) for number, user in enumerate(crowd)]
     rows += [visit(user, place, 9000) for user in (crowd[5], crowd[605]) for place in (1, 2)]
-    pairs = encounters.companion_pairs(frame(spark, "checkins", rows))
+    pairs = companions.companion_pairs(frame(spark, "checkins", rows))
     assert tuples(pairs) == [(crowd[5], crowd[605], 3, at(5))]
 
 
@@ -55,6 +57,17 @@ def test_the_source_is_found_in_a_steady_stream_of_strangers(spark):
     assert sizes == [1, 1201 * 50 - 1, 600 * 50, 600 * 50, 599 * 50]
 
 
+@pytest.mark.parametrize(("seed", "crowd_seconds"), [(0, 900), (1, 6000)])
+def test_the_source_is_told_apart_from_the_rest_of_its_crowd(spark, seed, crowd_seconds):
+    rng = random.Random(seed)
+    rows = [visit(str(rng.randrange(150)), 0, rng.randrange(crowd_seconds)) for _ in range(900)]
+    for _ in range(900):
+        rows.append(visit(str(rng.randrange(170)), rng.randrange(30), rng.randrange(20_000)))
+    database = duckdb.connect().register("checkins", arrow_table("checkins", rows))
+    hops = encounters.encounter_hops(frame(spark, "checkins", rows))
+    assert tuples(hops) == sorted(database.sql(ENCOUNTER_HOPS).fetchall())
+
+
 def test_similar_users_with_huge_sets_and_a_place_that_all_visit(spark, either_scale):
     rng = random.Random(0)
     sets = {f"u{n}": {0, *rng.sample(range(40), rng.randrange(3, 14))} for n in range(80)}

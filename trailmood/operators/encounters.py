@@ -1,69 +1,29 @@
-"""Users who meet: two users with check-ins at exactly the same position, close in time.
-
-Time is cut into slots as long as the meeting window, and a user's check-ins at one place in one
-slot are reduced to a stay. Stays in the same slot always meet; stays in neighbouring slots meet if
-their nearer ends do. So a terminal that checks in without pause weighs one row per slot.
-"""
+"""Distances in the network where one meeting links two users, without listing all its links."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from trailmood.functions.clock import seconds_interval, time_bucket
-from trailmood.operators.checkins import located
-from trailmood.primitives.graphs import connected_components
+from trailmood.functions.clock import seconds_interval
+from trailmood.operators.meetings import (
+    MEETING_SECONDS,
+    PLACE,
+    SLOT,
+    as_other,
+    find_stays,
+    in_slots,
+    is_meeting,
+)
+from trailmood.operators.users import merge_spans
 from trailmood.primitives.joins import join_lookup
-from trailmood.primitives.ranking import top_per_group
+from trailmood.primitives.ranking import first_per_group
 from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
-from trailmood.settings import CROWD_USERS
-
-MEETING_SECONDS = 600
-MIN_SHARED_PLACES = 3
-
-_PLACE = ["lat", "lon"]
-_SLOT = [*_PLACE, "slot"]
-_PAIR = ["user_a", "user_b"]
-_FRONT_RUNNERS = 16
-
-
-def companion_pairs(
-    checkins: DataFrame, min_places: int = MIN_SHARED_PLACES, window_seconds: int = MEETING_SECONDS
-) -> DataFrame:
-    """All pairs of users who met at ``min_places`` or more places, and when they first did.
-
-    Crowds are not paired up. Such a pair must also have met somewhere other than at either user's
-    ``min_places - 1`` most crowded places, so pairs are sought only elsewhere, and those found are
-    then looked up at the crowded places. The result is exact.
-    """
-    # The feeds tell time in whole seconds, so a stay has at most ``window_seconds`` times.
-    stays = materialize(_stays(checkins, window_seconds, times=F.collect_set("utc_time")), "stays")
-    crowds = (
-        stays.groupBy(*_SLOT)
-        .count()
-        .where(F.col("count") > CROWD_USERS.of(stays.sparkSession))
-        .groupBy(*_PLACE)
-        .agg(F.max("count").alias("peak"))
-    )
-    crowds = materialize(crowds, "crowds")
-    if crowds.isEmpty():
-        meetings = _meetings(stays, window_seconds)
-    else:
-        meetings = _meetings_around_crowds(stays, crowds, min_places, window_seconds)
-    pairs = meetings.groupBy(*_PAIR).agg(
-        F.count_distinct(*_PLACE).alias("n_places"), F.min("met_at").alias("first_met")
-    )
-    return pairs.where(F.col("n_places") >= min_places)
-
 
-def companion_groups(pairs: DataFrame) -> DataFrame:
-    """The circles of users linked by chains of ``companion_pairs``, named by their first user."""
-    links = pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))
-    return connected_components(links).toDF("user_id", "group_id", "group_size")
+_FRONT_RUNNERS = 8
 
 
 def encounter_hops(checkins: DataFrame, window_seconds: int = MEETING_SECONDS) -> DataFrame:
@@ -72,7 +32,7 @@ def encounter_hops(checkins: DataFrame, window_seconds: int = MEETING_SECONDS) -
     ``via_user`` is the first by id of the users one hop nearer. The search is breadth first and
     passes through slots rather than pairs, so a crowd costs in proportion to its size.
     """
-    stays = _stays_in_company(checkins, window_seconds)
+    stays = _in_company(find_stays(checkins, window_seconds), window_seconds)
     source = _best_connected(stays, window_seconds)
     start = stays.sparkSession.range(int(source is not None), numPartitions=1).select(
         F.lit(source).cast("string").alias("user_id"),
@@ -81,8 +41,7 @@ def encounter_hops(checkins: DataFrame, window_seconds: int = MEETING_SECONDS) -
     )
     levels = [materialize(start, "hop")]
     while not levels[-1].isEmpty():
-        frontier = join_lookup(stays, levels[-1].select("user_id"), ["user_id"], "left_semi")
-        met = _first_user_met(stays, frontier, window_seconds)
+        met = _first_user_met(stays, _of_users(stays, levels[-1]), window_seconds)
         # Links run both ways, so anyone met who is not new is on one of the last two levels.
         new = met.join(reduce(DataFrame.union, levels[-2:]), "user_id", "left_anti")
         level = new.select("user_id", F.lit(len(levels)).alias("hops"), "via_user")
@@ -90,142 +49,105 @@ def encounter_hops(checkins: DataFrame, window_seconds: int = MEETING_SECONDS) -
     return reduce(DataFrame.union, levels)
 
 
-def _stays(checkins: DataFrame, window_seconds: int, **extra: Column) -> DataFrame:
-    slot = time_bucket("utc_time", window_seconds).alias("slot")
-    return (
-        located(checkins, "user_id", "utc_time")
-        .groupBy("user_id", *_PLACE, slot)
-        .agg(
-            F.min("utc_time").alias("first"),
-            F.max("utc_time").alias("last"),
-            *[value.alias(name) for name, value in extra.items()],
-        )
-    )
-
-
-def _in_slots(stays: DataFrame, shifts: Sequence[int]) -> DataFrame:
-    """Each row once per ``shift``, moved by that many slots."""
-    shifted = stays.withColumn("shift", F.explode(F.lit(list(shifts))))
-    return shifted.withColumn("slot", F.col("slot") + F.col("shift"))
-
-
-def _as_other(stays: DataFrame) -> DataFrame:
-    return stays.withColumnsRenamed({n: f"other_{n}" for n in stays.columns if n not in _SLOT})
-
-
-def _is_meeting(window_seconds: int) -> Column:
-    window = seconds_interval(window_seconds)
-    return (
-        (F.col("user_id") != F.col("other_user_id"))
-        & (F.col("first") <= F.col("other_last") + window)
-        & (F.col("other_first") <= F.col("last") + window)
-    )
-
-
-def _as_meetings(joined: DataFrame, window_seconds: int) -> DataFrame:
-    """Pairs of stays that meet, as users in order, place and the earliest time taking part."""
-    earliest = F.greatest("first", "other_first") - seconds_interval(window_seconds)
-    taking_part = F.filter(F.concat("times", "other_times"), lambda time: time >= earliest)
-    return joined.where(_is_meeting(window_seconds)).select(
-        F.least("user_id", "other_user_id").alias("user_a"),
-        F.greatest("user_id", "other_user_id").alias("user_b"),
-        *_PLACE,
-        F.array_min(taking_part).alias("met_at"),
-    )
-
-
-def _meetings(stays: DataFrame, window_seconds: int) -> DataFrame:
-    joined = _in_slots(stays, [0, 1]).join(_as_other(stays), _SLOT)
-    once = (F.col("shift") == 1) | (F.col("user_id") < F.col("other_user_id"))
-    return _as_meetings(joined.where(once), window_seconds)
-
-
-def _meetings_around_crowds(
-    stays: DataFrame, crowds: DataFrame, min_places: int, window_seconds: int
-) -> DataFrame:
-    """All meetings of every pair that can reach ``min_places``; some are listed twice."""
-    crowded = materialize(join_lookup(stays, crowds, _PLACE), "crowded-stays")
-    visit = ["user_id", *_PLACE]
-    visits = crowded.select(*visit, "peak").distinct()
-    skipped = top_per_group(visits, ["user_id"], [F.desc("peak"), *_PLACE], min_places - 1, "nth")
-    elsewhere = stays.join(materialize(skipped, "skipped-visits"), visit, "left_anti")
-    found = materialize(_meetings(elsewhere, window_seconds), "meetings")
-
-    # Of each pair, the user with fewer stays in crowds is the one whose stays are gone through.
-    load = materialize(crowded.groupBy("user_id").count(), "crowd-load")
-    pairs = found.select(*_PAIR).distinct()
-    for user in _PAIR:
-        pairs = join_lookup(pairs, load.toDF(user, f"{user}_load"), [user])
-    a_is_lighter = F.col("user_a_load") <= F.col("user_b_load")
-    pairs = pairs.select(
-        F.when(a_is_lighter, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
-        F.when(a_is_lighter, F.col("user_b")).otherwise(F.col("user_a")).alias("other_user_id"),
-    )
-    probes = _in_slots(materialize(pairs, "pairs").join(crowded, "user_id"), [-1, 0, 1])
-    joined = probes.join(_as_other(crowded), [*_SLOT, "other_user_id"])
-    return found.unionByName(_as_meetings(joined, window_seconds))
-
-
-def _stays_in_company(checkins: DataFrame, window_seconds: int) -> DataFrame:
-    """The stays that meet others, with the number ``n_met`` of those, counted without pairing.
+def _in_company(spans: DataFrame, window_seconds: int) -> DataFrame:
+    """The users' spans at places that meet others, with their number ``n_met``.
 
-    Two stays meet if they overlap once each is extended by the window. So a stay meets all that
+    Two spans meet if they overlap once each is extended by the window. So a span meets all that
     open at its place before it closes, except those that close before it opens.
     """
-    stays = materialize(_stays(checkins, window_seconds), "stays")
     closes = F.col("closes")
-    ends = stays.withColumn("closes", F.explode(F.lit([False, True]))).withColumn(
-        "at", F.coalesce(F.when(closes, F.col("last") + seconds_interval(window_seconds)), "first")
+    closing_time = F.col("end_time") + seconds_interval(window_seconds)
+    ends = (
+        materialize(spans, "spans")
+        .withColumn("closes", F.explode(F.lit([False, True])))
+        .withColumn("at", F.when(closes, closing_time).otherwise(F.col("start_time")))
     )
-    counted = Sequences.of(ends, _PLACE, ["at", "closes", "user_id"]).with_running_sum(
+    counted = Sequences.of(ends, PLACE, ["at", "closes", "user_id"]).with_running_sum(
         n_opened=(~closes).cast("int"), n_closed=closes.cast("int")
     )
     n_met = F.sum(F.when(closes, F.col("n_opened") - 1).otherwise(-F.col("n_closed")))
-    met = counted.rows.groupBy(*stays.columns).agg(n_met.alias("n_met"))
-    return materialize(met.where(F.col("n_met") > 0), "stays")
+    met = counted.rows.groupBy(*spans.columns).agg(n_met.alias("n_met"))
+    return materialize(met.where(F.col("n_met") > 0), "spans-in-company")
 
 
 def _best_connected(stays: DataFrame, window_seconds: int) -> str | None:
     """The user who met the most others. Only those whose upper bound can win are counted."""
-    bounds = materialize(stays.groupBy("user_id").agg(F.sum("n_met").alias("bound")), "bounds")
 
     def best_of(users: DataFrame) -> Row | None:
-        own = join_lookup(stays, users.select("user_id"), ["user_id"], "left_semi")
-        met = _in_slots(own, [-1, 0, 1]).join(_as_other(stays), _SLOT)
-        degrees = (
-            met.where(_is_meeting(window_seconds))
-            .groupBy("user_id")
-            .agg(F.count_distinct("other_user_id").alias("degree"))
-        )
-        return degrees.orderBy(F.desc("degree"), "user_id").first()
-
-    leader = best_of(bounds.orderBy(F.desc("bound"), "user_id").limit(_FRONT_RUNNERS))
-    if leader:
+        degrees = _partners(_of_users(stays, users), stays, window_seconds).groupBy("user_id")
+        ranked = degrees.agg(F.count("*").alias("degree")).orderBy(F.desc("degree"), "user_id")
+        return ranked.first()
+
+    def able_to_win(bounds: DataFrame) -> DataFrame:
+        bounds = materialize(bounds, "bounds")
+        leader = best_of(bounds.orderBy(F.desc("bound"), "user_id").limit(_FRONT_RUNNERS))
         loses_ties = (F.col("user_id") > leader.user_id).cast("int")
-        bounds = bounds.where(F.col("bound") >= leader.degree + loses_ties)
-    winner = best_of(bounds)
-    return winner.user_id if winner else None
+        return bounds.where(F.col("bound") >= leader.degree + loses_ties)
+
+    if stays.isEmpty():
+        return None
+    contenders = able_to_win(stays.groupBy("user_id").agg(F.sum("n_met").alias("bound")))
+    head = contenders.take(_FRONT_RUNNERS + 1)
+    if len(head) == 1:
+        return head[0].user_id
+    if len(head) > _FRONT_RUNNERS:
+        contenders = able_to_win(_tight_bounds(stays, contenders, window_seconds))
+    return best_of(contenders).user_id
+
+
+def _tight_bounds(stays: DataFrame, users: DataFrame, window_seconds: int) -> DataFrame:
+    """A ``bound`` on each user's partners that tells apart the members of one crowd.
+
+    A user's stays at most two windows apart merge into a visit that meets exactly the same users.
+    The meetings of the user's busiest visit are counted, and only other partners are listed.
+    """
+    spans = stays.withColumn("n_checkins", F.lit(1))
+    visits = merge_spans(spans, 2 * window_seconds, ["user_id", *PLACE]).drop("n_checkins")
+    visits = _in_company(visits, window_seconds)
+    order = [F.desc("n_met"), "start_time", *PLACE]
+    busiest = materialize(first_per_group(_of_users(visits, users), ["user_id"], order), "busiest")
+
+    hull = busiest.select("user_id", F.struct(*PLACE, "start_time", "end_time").alias("busiest"))
+    is_part = (F.col("lat") == F.col("busiest.lat")) & (F.col("lon") == F.col("busiest.lon"))
+    is_part &= F.col("start_time").between(F.col("busiest.start_time"), F.col("busiest.end_time"))
+    elsewhere = join_lookup(stays, hull, ["user_id"]).where(~is_part)
+    others = materialize(_partners(elsewhere, stays, window_seconds), "other-partners")
+    further = (
+        join_lookup(others, busiest, ["user_id"])
+        .join(as_other(visits, window_seconds), ["other_user_id", *PLACE], "left")
+        .groupBy("user_id", "other_user_id")
+        .agg((F.count_if(is_meeting()) == 0).cast("bigint").alias("n_met"))
+    )
+    parts = busiest.select("user_id", "n_met").union(further.select("user_id", "n_met"))
+    return parts.groupBy("user_id").agg(F.sum("n_met").alias("bound"))
+
+
+def _partners(some_stays: DataFrame, stays: DataFrame, window_seconds: int) -> DataFrame:
+    """The distinct ``user_id`` and ``other_user_id`` of all meetings of ``some_stays``."""
+    joined = in_slots(some_stays).join(as_other(stays, window_seconds), SLOT)
+    return joined.where(is_meeting()).select("user_id", "other_user_id").distinct()
+
+
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    return join_lookup(rows, users.select("user_id"), ["user_id"], "left_semi")
 
 
 def _first_user_met(stays: DataFrame, frontier: DataFrame, window_seconds: int) -> DataFrame:
     """``via_user``: for each user who meets a stay of the frontier, the first such stay's user."""
     window, shift = seconds_interval(window_seconds), F.col("shift")
+    start, end, reach = F.col("start_time"), F.col("end_time"), F.col("reach")
     # A frontier stay reaches all of its own slot, and the neighbouring ones up to some time.
-    reach = F.when(shift == 1, F.col("last") + window).when(shift == -1, F.col("first") - window)
     offers = (
-        _in_slots(frontier, [-1, 0, 1])
-        .groupBy(*_SLOT, "shift", reach.alias("reach"))
+        in_slots(frontier)
+        .withColumn("reach", F.when(shift == 1, end + window).when(shift == -1, start - window))
+        .groupBy(*SLOT, "shift", "reach")
         .agg(F.min("user_id").alias("via_user"))
     )
     # An offer matters only if no offer that reaches further has an earlier user.
-    furthest_first = Window.partitionBy(*_SLOT, "shift").orderBy(
-        F.when(shift == 1, F.col("reach")).desc(), "reach"
+    furthest_first = Window.partitionBy(*SLOT, "shift").orderBy(
+        F.when(shift == 1, reach).desc(), reach
     )
     offers = offers.withColumn("best", F.min("via_user").over(furthest_first))
-    is_reached = (
-        F.when(shift == 1, F.col("first") <= F.col("reach"))
-        .when(shift == -1, F.col("last") >= F.col("reach"))
-        .otherwise(True)
-    )
-    met = stays.join(offers.where(F.col("via_user") == F.col("best")), _SLOT).where(is_reached)
+    is_reached = F.when(shift == 1, start <= reach).when(shift == -1, end >= reach).otherwise(True)
+    met = stays.join(offers.where(F.col("via_user") == F.col("best")), SLOT).where(is_reached)
     return met.groupBy("user_id").agg(F.min("via_user").alias("via_user"))

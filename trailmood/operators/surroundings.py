@@ -38,19 +38,24 @@ def count_nearby(
     and busy terminals do not multiply.
     """
     window = seconds_interval(seconds)
-    first_bucket = time_bucket(F.col("utc_time") - window, 2 * seconds)
-    probes = with_nearby_cells(tweets.select(*MOMENT).distinct(), "lat", "lon", km).withColumn(
-        "bucket", F.explode(F.array(first_bucket, first_bucket + 1))
+    periods = tweets.select(*MOMENT).distinct()
+    periods = periods.withColumns(
+        {"since": F.col("utc_time") - window, "until": F.col("utc_time") + window}
     )
+    first_bucket = time_bucket("since", 2 * seconds)
+    periods = periods.withColumn("bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
+    probes = with_nearby_cells(periods, "lat", "lon", km)
     sites = with_own_cell(checkins, "lat", "lon", km).select(
         *CELL,
         time_bucket("utc_time", 2 * seconds).alias("bucket"),
         *[F.col(name).alias(f"site_{name}") for name in MOMENT],
         "n_checkins",
     )
+    # Spark's size estimate overlooks that each moment became sixteen probes, and might broadcast.
     counts = (
-        probes.join(sites, [*CELL, "bucket"])
-        .where(F.abs(F.col("utc_time") - F.col("site_utc_time")) <= window)
+        probes.hint("merge")
+        .join(sites, [*CELL, "bucket"])
+        .where(F.col("site_utc_time").between(F.col("since"), F.col("until")))
         .where(haversine_km("lat", "lon", "site_lat", "site_lon") <= km)
         .groupBy(*MOMENT)
         .agg(F.sum("n_checkins").alias("n_checkins"))

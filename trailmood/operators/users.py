@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,15 +126,19 @@ def activity_spans(checkins: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECON
     )
 
 
-def merge_spans(spans: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
-    """Join each user's spans, which may overlap, into sessions separated by longer pauses."""
-    in_order = Window.partitionBy("user_id").orderBy("start_time")
+def merge_spans(
+    spans: DataFrame,
+    max_pause_seconds: int = MAX_PAUSE_SECONDS,
+    keys: Sequence[str] = ("user_id",),
+) -> DataFrame:
+    """Join each key's spans, which may overlap, into sessions separated by longer pauses."""
+    in_order = Window.partitionBy(*keys).orderBy("start_time")
     reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("start_time") > reached + seconds_interval(max_pause_seconds)
     return (
         spans.withColumn("opens", opens)
         .withColumn("session_no", F.count_if("opens").over(in_order))
-        .groupBy("user_id", "session_no")
+        .groupBy(*keys, "session_no")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
-from trailmood.operators import anchors, encounters, similarity, users
+from trailmood.operators import anchors, companions, encounters, similarity, users
 
 
 def city_visitor_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who checked in together at three or more places."""
-    return encounters.companion_pairs(checkins_in(spark, data_dir))
+    return companions.companion_pairs(checkins_in(spark, data_dir))
 
 
 def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of users linked by repeated joint check-ins."""
-    return encounters.companion_groups(companion_pairs(spark, data_dir))
+    return companions.companion_groups(companion_pairs(spark, data_dir))
 
 
 def encounter_hops(spark: SparkSession, data_dir: str) -> DataFrame:
