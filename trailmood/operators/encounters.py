@@ -143,11 +143,20 @@ def _first_user_met(stays: DataFrame, frontier: DataFrame, window_seconds: int)
         .groupBy(*SLOT, "shift", "reach")
         .agg(F.min("user_id").alias("via_user"))
     )
-    # An offer matters only if no offer that reaches further has an earlier user.
+    # An offer matters only if none that reaches further has an earlier user, and then only to the
+    # stays that the next such offer misses. So a stay takes one offer from each side.
     furthest_first = Window.partitionBy(*SLOT, "shift").orderBy(
         F.when(shift == 1, reach).desc(), reach
     )
-    offers = offers.withColumn("best", F.min("via_user").over(furthest_first))
-    is_reached = F.when(shift == 1, start <= reach).when(shift == -1, end >= reach).otherwise(True)
-    met = stays.join(offers.where(F.col("via_user") == F.col("best")), SLOT).where(is_reached)
+    offers = (
+        offers.withColumn("best", F.min("via_user").over(furthest_first))
+        .where(F.col("via_user") == F.col("best"))
+        .withColumn("next_reach", F.lead(reach).over(furthest_first))
+    )
+
+    def is_within(limit: Column) -> Column:
+        return limit.isNotNull() & F.when(shift == 1, start <= limit).otherwise(end >= limit)
+
+    takes_offer = (shift == 0) | (is_within(reach) & ~is_within(F.col("next_reach")))
+    met = stays.join(offers, SLOT).where(takes_offer)
     return met.groupBy("user_id").agg(F.min("via_user").alias("via_user"))
