@@ -16,10 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        # The tests run many tiny jobs, for which a quick start beats optimized code.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",
