@@ -1,3 +1 @@
 """Mobility and sentiment analytics for location check-ins and geotagged tweets, on PySpark."""
-
-__version__ = "0.1.0"
