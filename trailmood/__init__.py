@@ -1 +1,8 @@
 """Mobility and sentiment analytics for location check-ins and geotagged tweets, on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs inside tasks travels with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,6 @@ from trailmood.operators.users import place_visits
 from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
 
-# Tasks get the solver with the function that calls it, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sphere_median)
-
 _ZOOM_PASSES = 3
 _CELLS_PER_DISTANCE = 16
 _SMALLEST_CELL = 2e-7

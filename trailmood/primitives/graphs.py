@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmood.primitives.joins import join_lookup, with_group_totals
 from trailmood.scratch import materialize
+from trailmood.settings import MIN_PIECE_ROWS
 
 _EDGES_PER_MERGE = 2_000_000
 _LINKS_PER_LANE = 4096
@@ -20,32 +21,51 @@ _STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its smallest node) and ``component_size`` for edges ``a``, ``b``.
+    """``component_labels`` with the ``component_size`` of each node's component."""
+    return with_group_totals(component_labels(edges), ["component"], component_size=F.count("*"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """A stored table of ``node`` and ``component`` (its smallest node) for edges ``a``, ``b``.
 
     Each pass merges the edges within every partition, points each node at the smallest root it
     was given, and goes on with the much smaller graph of roots that share a node. A node's edges
     go to one partition, so its reach doubles in every pass and long chains need few passes
     (Lulli et al., "Fast connected components computation in large graphs by vertex pruning").
     """
+    one_piece = min(MIN_PIECE_ROWS.of(edges.sparkSession), _EDGES_PER_MERGE)
+    edges = materialize(edges.select("a", "b"), "edges")
     pointers = []
-    while True:
-        roots = materialize(_merge_within_partitions(edges), "roots")
+    while edges.count() > one_piece:
+        roots = materialize(_merge_within_partitions(_by_node(edges)), "roots")
         smallest = roots.groupBy("node").agg(F.min("root").alias("component"))
         smallest = materialize(smallest, "labels")
         pointers.append(smallest)
         links = join_lookup(roots, smallest, ["node"]).where(F.col("root") != F.col("component"))
         edges = links.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
         edges = materialize(edges, "root-links")
-        if edges.isEmpty():
-            break
 
-    labels = pointers.pop()
+    # What has been counted to fit one merge is finished by it.
+    labels = _merge_within_partitions(edges.coalesce(1)).toDF("node", "component")
+    labels = materialize(labels, "labels")
     for earlier in reversed(pointers):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         followed = join_lookup(earlier, onward, ["component"], "left")
         final = F.coalesce("final", "component").alias("component")
         labels = materialize(followed.select("node", final), "labels")
-    return with_group_totals(labels, ["component"], component_size=F.count("*"))
+    return labels
+
+
+def smallest_linked(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: for nodes 0 to ``n_nodes`` - 1, the smallest that the edges lead to."""
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
 
 
 def pagerank(
@@ -124,13 +144,7 @@ def _merge_within_partitions(edges: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(batches)
         nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks)).sort()
         a, b = (pc.index_in(table[end], nodes).to_numpy() for end in ("a", "b"))
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
+        root = smallest_linked(len(nodes), a, b)
         return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +157,11 @@ def _merge_within_partitions(edges: DataFrame) -> DataFrame:
         if held:
             yield merge(held)
 
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
     node_type = edges.schema["a"].dataType.simpleString()
-    # Rebalancing groups edges by node, but splits the partition of a node that has very many.
-    return both_ways.hint("rebalance", "a").mapInArrow(
-        merge_partition, f"node {node_type}, root {node_type}"
-    )
+    return edges.mapInArrow(merge_partition, f"node {node_type}, root {node_type}")
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, grouped by node; a node with very many is split."""
+    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return edges.select(F.inline(F.array(F.struct("a", "b"), reverse))).hint("rebalance", "a")

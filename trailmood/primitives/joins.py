@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from trailmood.primitives.skew import cut_points
 from trailmood.scratch import materialize
-from trailmood.settings import BROADCAST_BYTES
+from trailmood.settings import broadcast_limit
 
 _WORD_BYTES = 8
 
@@ -74,10 +74,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
         (_value_bytes(F.col(field.name), field.dataType) for field in frame.schema),
         F.lit(_WORD_BYTES),
     )
-    limit = BROADCAST_BYTES.of(frame.sparkSession)
-    # A row takes two words at least, so reading can stop once this many are sure not to fit.
-    head = frame.coalesce(1).limit(max(limit, 0) // (2 * _WORD_BYTES) + 1)
-    return (head.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    limit = broadcast_limit(frame.sparkSession)
+    return limit >= 0 and (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmood.settings import MIN_PIECE_ROWS
+from trailmood.settings import MIN_PIECE_ROWS, n_tasks
 
 MAX_PIECES = 16_384
 _SAMPLES_PER_PIECE = 32
@@ -26,10 +26,7 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    n_pieces = min(_PIECES_PER_TASK * n_tasks, MAX_PIECES)
+    n_pieces = min(_PIECES_PER_TASK * n_tasks(spark), MAX_PIECES)
     piece_rows = max(MIN_PIECE_ROWS.of(spark), n_rows // n_pieces)
     if n_rows < 2 * piece_rows:
         return None

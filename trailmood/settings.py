@@ -43,6 +43,20 @@ SITES_PER_CELL = Limit("spark.trailmood.sitesPerCell", 128)
 CROWD_USERS = Limit("spark.trailmood.crowdUsers", 32)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``BROADCAST_BYTES``, or Spark's own broadcast threshold where the cluster sets a lower one."""
+    limit = BROADCAST_BYTES.of(spark)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return limit
+    return min(limit, spark._jconf.autoBroadcastJoinThreshold())
+
+
+def n_tasks(spark: SparkSession) -> int:
+    """How many tasks a step should be divided into to keep the cluster busy."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
