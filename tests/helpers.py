@@ -32,6 +32,8 @@ LARGE_SCALE_SETTINGS = {
     settings.INLINE_GAZETTEER_ENTRIES.key: 0,
     settings.SITES_PER_CELL.key: 16,
     settings.CROWD_USERS.key: 1,
+    settings.JOIN_BLOCK_ROWS.key: 2,
+    settings.UNDIVIDED_COMMIT_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
 }

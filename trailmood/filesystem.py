@@ -16,9 +16,13 @@ class Location:
         """The absolute, normalized form of the path."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """True if there is a file or folder at the path."""
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in a folder; none if it is missing, and its own name for a file."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -41,5 +45,5 @@ class Location:
             raise OSError(f"could not move {self.uri()} to {target.uri()}")
 
     def remove(self) -> None:
-        """Delete the path with its contents. Only for scratch folders made in the same run."""
+        """Delete the path with its contents. Only for folders made in the same run."""
         self._system.delete(self._path, True)

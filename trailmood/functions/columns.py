@@ -1,8 +1,9 @@
-"""Small helpers for naming and testing columns."""
+"""Small helpers for naming, testing and searching columns."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,3 +20,20 @@ def as_column(value: ColumnOrName) -> Column:
 def all_present(*names: str) -> Column:
     """True if none of the columns is null. Unlike ``dropna``, it is pushed down to the scan."""
     return reduce(operator.and_, [F.col(name).isNotNull() for name in names], F.lit(True))
+
+
+def count_leading(array: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, how many elements pass a test that only a first stretch of them passes."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.get(array, further - 1)), further).otherwise(count)
+
+    top_bit = F.length(F.bin(F.size(array))) - 1
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array of whole numbers that is one node of the plan, however long it is."""
+    texts = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
+    return texts.cast("array<bigint>")

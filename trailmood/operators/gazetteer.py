@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.geo import is_located
-from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.joins import fits_broadcast, join_lookup
 from trailmood.primitives.proximity import nearest_sites
 from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
@@ -64,7 +64,15 @@ class Gazetteer:
     def describe(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's ``city_ord``; its centre is ``city_lat`` and ``city_lon``."""
         entries = self.entries.withColumnsRenamed({"lat": "city_lat", "lon": "city_lon"})
-        return join_lookup(rows, entries.select("city_ord", *columns), ["city_ord"], "left")
+        entries = entries.select("city_ord", *columns)
+        if self.travels_with_tasks:
+            return rows.join(F.broadcast(entries), "city_ord", "left")
+        return join_lookup(rows, entries, ["city_ord"], "left")
+
+    @cached_property
+    def travels_with_tasks(self) -> bool:
+        """True if it is measured to be so small that tagging and describing shuffle no row."""
+        return self._inline is not None and fits_broadcast(self.entries)
 
     @property
     def _is_empty(self) -> bool:

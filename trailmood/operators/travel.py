@@ -100,10 +100,11 @@ def popular_routes(checkins: DataFrame, gazetteer: Gazetteer, min_sessions: int
     )
     moves = materialize(steps.where(F.col("city_ord") != F.col("prev_city_ord")), "route-moves")
 
-    # A long route is spelled out only if enough sessions have its length and its set of moves.
-    shapes = moves.groupBy("session_id").agg(
-        F.count("*").alias("n_moves"),
-        F.sum(F.xxhash64("prev_city_ord", "city_ord").cast("decimal(28, 0)")).alias("checksum"),
+    # A long route is spelled out only if enough sessions have its length and its ordered moves.
+    numbered = Sequences.of(moves, ["session_id"], ["row_ord"]).with_position("move_no").rows
+    move_hash = F.xxhash64("move_no", "prev_city_ord", "city_ord").cast("decimal(28, 0)")
+    shapes = numbered.groupBy("session_id").agg(
+        F.count("*").alias("n_moves"), F.sum(move_hash).alias("checksum")
     )
     rare = (
         shapes.where(F.col("n_moves") >= _LONG_ROUTE_STOPS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.primitives.joins import join_lookup, with_group_totals
-from trailmood.scratch import materialize
+from trailmood.scratch import discard, materialize
 from trailmood.settings import MIN_PIECE_ROWS
 
 _EDGES_PER_MERGE = 2_000_000
@@ -42,8 +42,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
         smallest = materialize(smallest, "labels")
         pointers.append(smallest)
         links = join_lookup(roots, smallest, ["node"]).where(F.col("root") != F.col("component"))
-        edges = links.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
-        edges = materialize(edges, "root-links")
+        links = links.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()
+        merged, edges = edges, materialize(links, "root-links")
+        discard(merged, roots)
 
     # What has been counted to fit one merge is finished by it.
     labels = _merge_within_partitions(edges.coalesce(1)).toDF("node", "component")
@@ -52,7 +53,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         followed = join_lookup(earlier, onward, ["component"], "left")
         final = F.coalesce("final", "component").alias("component")
-        labels = materialize(followed.select("node", final), "labels")
+        later, labels = labels, materialize(followed.select("node", final), "labels")
+        discard(earlier, later)
+    discard(edges)
     return labels
 
 
@@ -80,11 +83,16 @@ def pagerank(
     links = _pagerank_links(nodes, edges, damping)
     has_hubs = not links.where(F.col("lane") > 0).isEmpty()
     state = links.where(F.col("lane") == 0).select("node", "n_lanes", F.lit(1.0).alias("mass"))
+    keys = ["node", "lane"] if has_hubs else ["node"]
+    # Cached in the layout that every step joins on. A lost part is rebuilt from the stored table.
+    links = links.drop("n_lanes").repartition(*keys).sortWithinPartitions(*keys).persist()
     gain = F.col("mass") - F.col("previous")
     while True:
+        earlier = state
         for _ in range(_STEPS_PER_TABLE):
-            state = _pagerank_step(state, links, has_hubs)
+            state = _pagerank_step(state, links, keys)
         state = materialize(state, "mass")
+        discard(earlier)
         n_nodes, total, most_gain, most_relative_gain = state.agg(
             F.count("*"), F.sum("mass"), F.max(gain), F.max(gain / F.col("mass"))
         ).first()
@@ -94,6 +102,7 @@ def pagerank(
         walk_length = math.log(n_nodes / (1 - damping), 1 / damping) + 1 / (1 - damping)
         if min(most_gain, most_relative_gain * walk_length) <= tolerance / (1 + tolerance):
             break
+    links.unpersist()
     return state.select("node", (F.col("mass") / F.lit(total)).alias("score"))
 
 
@@ -119,10 +128,10 @@ def _pagerank_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataF
     return materialize(lists, "links")
 
 
-def _pagerank_step(state: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
-    if has_hubs:
+def _pagerank_step(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    if "lane" in keys:
         state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    joined = state.join(links.drop("n_lanes"), ["node", "lane"] if has_hubs else ["node"])
+    joined = state.join(links, keys)
     is_own = F.col("target") == F.col("node")
     return (
         joined.select("node", "n_lanes", "mass", F.inline("out"))

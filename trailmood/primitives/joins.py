@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -12,9 +13,11 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from trailmood.primitives.skew import cut_points
 from trailmood.scratch import materialize
-from trailmood.settings import broadcast_limit
+from trailmood.settings import JOIN_BLOCK_ROWS, broadcast_limit, n_tasks
 
 _WORD_BYTES = 8
+_PARTITIONS_PER_TASK = 4
+_BLOCK_PAIRS_PER_TASK = 64
 
 
 def join_lookup(
@@ -44,6 +47,43 @@ def join_lookup(
     return joined.drop("_salt")
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may have very many rows of one key.
+
+    Such a key's rows are dealt into blocks on each side, and every pair of blocks is joined on its
+    own, so its matches are spread over all tasks. Both sides are read twice.
+    """
+    keys, spark = list(keys), left.sparkSession
+    block_rows = JOIN_BLOCK_ROWS.of(spark)
+    most_blocks = math.isqrt(_BLOCK_PAIRS_PER_TASK * n_tasks(spark))
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sizes = sides.groupBy(*keys).agg(
+        F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right")
+    )
+    hot = sizes.where(F.col("_n_left").cast("double") * F.col("_n_right") > block_rows**2)
+    hot = materialize(hot, "hot-keys")
+    if hot.isEmpty():
+        # A side may be an expansion of a small table, which Spark would take for small too.
+        return left.hint("merge").join(right, keys)
+
+    def n_blocks(side: str) -> Column:
+        needed = F.coalesce(F.ceil(F.col(f"_n{side}") / block_rows), F.lit(1))
+        return F.least(needed, F.lit(most_blocks))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_lookup(rows, hot, keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), n_blocks(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_blocks(other) - 1)))
+            .drop("_n_left", "_n_right")
+            .repartition(_PARTITIONS_PER_TASK * n_tasks(spark), *keys, "_left", "_right")
+        )
+
+    pairs = dealt(left, "_left", "_right").hint("merge")
+    pairs = pairs.join(dealt(right, "_right", "_left"), [*keys, "_left", "_right"])
+    return pairs.drop("_left", "_right")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, as a window would, without gathering any group.
 

@@ -18,16 +18,18 @@ from trailmood.scratch import materialize
 from trailmood.settings import SITES_PER_CELL
 
 CELL = [f"_cell_{axis}" for axis in AXES]
+FINE_CELL = [f"_fine_{axis}" for axis in AXES]
 
 # Lengths on the unit sphere: a margin for floating-point error, and the finest cell (6 mm).
 _SLACK = 1e-12
-_MIN_SIDE = 1e-9
+MIN_SIDE = 1e-9
 _REFINEMENT_BITS = 2
+REFINEMENT = 1 << _REFINEMENT_BITS
 
 
 def with_own_cell(rows: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
     """Add the ``CELL`` columns of the cell that holds each position."""
-    return rows.withColumns(_cell_of(lat, lon, _cell_side(radius_km)))
+    return rows.withColumns(_cell_of(lat, lon, cell_side(radius_km)))
 
 
 def with_nearby_cells(rows: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
@@ -35,7 +37,7 @@ def with_nearby_cells(rows: DataFrame, lat: str, lon: str, radius_km: float) ->
 
     Joined on ``CELL`` with ``with_own_cell`` of the same radius, every close pair meets once.
     """
-    side = _cell_side(radius_km)
+    side = cell_side(radius_km)
     for name, part in zip(CELL, unit_vector(lat, lon).values()):
         lower = F.floor(part / side - 0.5)
         rows = rows.withColumn(name, F.explode(F.array(lower, lower + 1)))
@@ -57,10 +59,10 @@ def nearest_sites(
     dense the search descends to finer cells and discards those that cannot hold a winner, so a
     point is only ever compared with the sites of a few small cells.
     """
-    side = _cell_side(max_km)
+    side = cell_side(max_km)
     candidates = with_nearby_cells(points, "lat", "lon", max_km)
-    while side > _MIN_SIDE and _has_crowded_cell(sites, side):
-        side /= 1 << _REFINEMENT_BITS
+    while side > MIN_SIDE and _has_crowded_cell(sites, side):
+        side /= REFINEMENT
         candidates = _descend(candidates, sites, side, k, chord_length(max_km))
 
     pairs = join_lookup(candidates, sites.withColumns(_cell_of("site_lat", "site_lon", side)), CELL)
@@ -72,10 +74,43 @@ def nearest_sites(
     return top_per_group(within, ["lat", "lon"], ["distance_km", *tie_order], k, "site_rank")
 
 
-def _cell_side(radius_km: float) -> float:
+def cell_side(radius_km: float) -> float:
+    """The side of the cells that a search within this radius starts with."""
     return 2 * (chord_length(radius_km) + _SLACK)
 
 
+def with_fine_cell(sites: DataFrame, side: float) -> DataFrame:
+    """Add the ``FINE_CELL`` of this side that holds ``site_lat`` and ``site_lon``."""
+    return sites.withColumns(dict(zip(FINE_CELL, _cell_of("site_lat", "site_lon", side).values())))
+
+
+def in_fine_cell(rows: DataFrame) -> DataFrame:
+    """The rows one level down: their ``FINE_CELL`` becomes their ``CELL``."""
+    return rows.drop(*CELL).withColumnsRenamed(dict(zip(FINE_CELL, CELL)))
+
+
+def bounding_box() -> list[Column]:
+    """Aggregates that describe the box around a group's ``site_lat`` and ``site_lon``."""
+    parts = unit_vector("site_lat", "site_lon").items()
+    return [
+        *[((F.max(part) + F.min(part)) / 2).alias(f"_mid_{axis}") for axis, part in parts],
+        *[((F.max(part) - F.min(part)) / 2).alias(f"_half_{axis}") for axis, part in parts],
+    ]
+
+
+def box_distances() -> tuple[Column, Column]:
+    """Safe lower and upper bounds on the chord from ``lat`` and ``lon`` into a ``bounding_box``."""
+
+    def distance(sign: int) -> Column:
+        gaps = [
+            F.abs(part - F.col(f"_mid_{axis}")) + sign * F.col(f"_half_{axis}")
+            for axis, part in unit_vector().items()
+        ]
+        return F.sqrt(sum(F.pow(F.greatest(gap, F.lit(0.0)), 2.0) for gap in gaps)) + sign * _SLACK
+
+    return distance(-1), distance(1)
+
+
 def _cell_of(lat: str, lon: str, side: float) -> dict[str, Column]:
     return {name: F.floor(part / side) for name, part in zip(CELL, unit_vector(lat, lon).values())}
 
@@ -89,24 +124,8 @@ def _descend(
     candidates: DataFrame, sites: DataFrame, side: float, k: int, max_chord: float
 ) -> DataFrame:
     """Replace each point's cells by those of their finer cells that may hold a winner."""
-    fine = {f"_fine{name}": cell for name, cell in _cell_of("site_lat", "site_lon", side).items()}
-    boxes = (
-        sites.withColumns({**fine, **unit_vector("site_lat", "site_lon")})
-        .groupBy(*fine)
-        .agg(
-            *[((F.max(axis) + F.min(axis)) / 2).alias(f"_mid_{axis}") for axis in AXES],
-            *[((F.max(axis) - F.min(axis)) / 2).alias(f"_half_{axis}") for axis in AXES],
-        )
-        .withColumns({name: F.shiftright(f"_fine{name}", _REFINEMENT_BITS) for name in CELL})
-    )
-
-    def box_distance(sign: int) -> Column:
-        gaps = [
-            F.abs(part - F.col(f"_mid_{axis}")) + sign * F.col(f"_half_{axis}")
-            for axis, part in unit_vector().items()
-        ]
-        return F.sqrt(sum(F.pow(F.greatest(gap, F.lit(0.0)), 2.0) for gap in gaps))
-
+    parents = {name: F.shiftright(fine, _REFINEMENT_BITS) for name, fine in zip(CELL, FINE_CELL)}
+    boxes = with_fine_cell(sites, side).groupBy(*FINE_CELL).agg(*bounding_box()).withColumns(parents)
     nearest_first = (
         Window.partitionBy("lat", "lon")
         .orderBy("_at_most")
@@ -116,10 +135,9 @@ def _descend(
     certain = F.least(F.nth_value("_at_most", k).over(nearest_first), F.lit(max_chord))
     kept = (
         join_lookup(candidates, materialize(boxes, "site-boxes"), CELL)
-        .withColumns({"_at_least": box_distance(-1) - _SLACK, "_at_most": box_distance(1)})
+        .withColumns(dict(zip(["_at_least", "_at_most"], box_distances())))
         .where(F.col("_at_least") <= max_chord)
         .withColumn("_certain", certain)
         .where(F.col("_at_least") <= F.col("_certain"))
-        .withColumns({name: F.col(f"_fine{name}") for name in CELL})
     )
-    return materialize(kept.select(*candidates.columns), "candidate-cells")
+    return materialize(in_fine_cell(kept).select(*candidates.columns), "candidate-cells")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.columns import ColumnOrName
 from trailmood.scratch import materialize
+from trailmood.settings import BROADCAST_BYTES, MIN_PIECE_ROWS
 
 
 def top_per_group(
@@ -46,8 +47,8 @@ def number_by_block(
     """Turn ``counter``, consecutive within each block, into one count from 1 over all blocks.
 
     A block is the input of one task, such as a file split or a sorted range, and is named by the
-    ``block`` columns, which are dropped. What is collected and broadcast is one short row per
-    block: less than Spark itself keeps to schedule the task.
+    ``block`` columns, which are dropped. What is collected is one short row per block, less than
+    Spark itself keeps to schedule the task. It is broadcast if it is within the limit.
     """
     rows = rows.withColumn("_block", F.xxhash64(*block))
     spans = rows.groupBy("_block", *block).agg(
@@ -68,12 +69,24 @@ def number_by_block(
         F.col(counter).between(F.col("_low"), F.col("_high")),
         F.col(counter) - F.col("_low") + F.col("_start"),
     ).otherwise(F.raise_error("the input changed between being counted and being numbered"))
-    numbered = rows.join(F.broadcast(offsets), "_block", "left").withColumn(counter, number)
+    fits = len(blocks) * len(columns) * 8 <= BROADCAST_BYTES.of(rows.sparkSession)
+    offsets = offsets.hint("broadcast" if fits else "merge")
+    numbered = rows.join(offsets, "_block", "left").withColumn(counter, number)
     return numbered.drop(*block, *columns)
 
 
-def first_rows(rows: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows by ``row_ord``, or all of them if ``n`` is 0, with ``seq`` from 1."""
+def leading_rows(rows: DataFrame, order: Sequence[ColumnOrName], n: int, name: str) -> DataFrame:
+    """The first ``n`` rows in a total order, or all if ``n`` is 0, stored and numbered from 1."""
     if n < 0:
         raise ValueError(f"the number of rows must not be negative, got {n}")
-    return with_global_position(rows.orderBy("row_ord").limit(n) if n else rows, ["row_ord"], "seq")
+    # A limit ends in one task, so more rows than that should take are cut from a parallel sort.
+    if 0 < n <= MIN_PIECE_ROWS.of(rows.sparkSession):
+        number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return materialize(rows.orderBy(*order).limit(n).withColumn(name, number), name)
+    numbered = with_global_position(rows, order, name)
+    return numbered.where(F.col(name) <= n) if n else numbered
+
+
+def first_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows by ``row_ord``, or all of them if ``n`` is 0, with ``seq`` from 1."""
+    return leading_rows(rows, ["row_ord"], n, "seq")

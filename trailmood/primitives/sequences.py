@@ -41,6 +41,11 @@ class Sequences:
         frame = rows if cuts is None else _with_pieces(rows, cuts, keys, order)
         return cls(frame, tuple(keys), tuple(order), cuts is not None)
 
+    @classmethod
+    def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """As ``of``, without reading ahead, for rows that are known to have no hot key."""
+        return cls(rows, tuple(keys), tuple(order), False)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""

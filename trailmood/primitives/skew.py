@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmood.scratch import discard, materialize
 from trailmood.settings import MIN_PIECE_ROWS, n_tasks
 
 MAX_PIECES = 16_384
 _SAMPLES_PER_PIECE = 32
 _PIECES_PER_TASK = 16
+_QUICKLY_COUNTED_BYTES = 16 * 1024 * 1024
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -25,14 +27,17 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     whatever the size of ``rows``, so the result may be broadcast. It is fixed once returned.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
-    n_pieces = min(_PIECES_PER_TASK * n_tasks(spark), MAX_PIECES)
-    piece_rows = max(MIN_PIECE_ROWS.of(spark), n_rows // n_pieces)
-    if n_rows < 2 * piece_rows:
+    min_rows = MIN_PIECE_ROWS.of(spark)
+    if _estimated_bytes(rows) <= _QUICKLY_COUNTED_BYTES and rows.count() < 2 * min_rows:
         return None
 
-    stride = min(_SAMPLES_PER_PIECE, piece_rows)
-    sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(stride / piece_rows, seed=0)
+    # One pass samples densely enough for the smallest pieces. The sample then tells the number of
+    # rows, and is thinned out if the pieces have to be larger.
+    stride = min(_SAMPLES_PER_PIECE, min_rows)
+    drawn = rows.select(*keys, F.struct(*order).alias("_at")).sample(stride / min_rows, seed=0)
+    drawn = materialize(drawn, "key-sample")
+    n_wanted = stride * min(_PIECES_PER_TASK * n_tasks(spark), MAX_PIECES)
+    sample = drawn.sample(n_wanted / max(drawn.count(), n_wanted), seed=1)
     nth = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
     cuts = (
         sample.withColumn("_nth", nth)
@@ -42,4 +47,11 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .where(F.size("_cuts") >= 2)
     )
     table = cuts.toArrow()
+    discard(drawn)
     return spark.createDataFrame(table, cuts.schema) if table.num_rows else None
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind the rows, as far as Spark knows it without reading them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))

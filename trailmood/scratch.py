@@ -14,12 +14,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.filesystem import Location
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
+_made_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -50,7 +52,19 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _made_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned in this run and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _made_tables.pop(table, None):
+            Location(table.sparkSession, path).remove()
 
 
 @contextmanager

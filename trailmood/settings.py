@@ -39,9 +39,15 @@ INLINE_GAZETTEER_ENTRIES = Limit("spark.trailmood.inlineGazetteerEntries", 10_00
 # The nearest-site search refines its grid until no cell holds more sites than this.
 SITES_PER_CELL = Limit("spark.trailmood.sitesPerCell", 128)
 
-# A place counts as crowded once it has had more users than this within one meeting window.
+# A place counts as crowded while more users than this are there together.
 CROWD_USERS = Limit("spark.trailmood.crowdUsers", 32)
 
+# Where both sides of a join have many rows of one key, they meet in blocks of at least this many.
+JOIN_BLOCK_ROWS = Limit("spark.trailmood.joinBlockRows", 256)
+
+# A table's commit of more than this size is divided by key, so that lookups can skip most of it.
+UNDIVIDED_COMMIT_BYTES = Limit("spark.trailmood.undividedCommitBytes", 4 * 1024 * 1024)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``BROADCAST_BYTES``, or Spark's own broadcast threshold where the cluster sets a lower one."""
