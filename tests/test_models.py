@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -221,6 +222,36 @@ def test_planted_topics_are_found_with_their_sentiment(spark):
     ]
 
 
+def test_a_topic_of_the_rarest_among_thousands_of_words_is_found(spark):
+    # Words made up for the test; those of the last subject rank behind 5,200 others.
+    rng = random.Random(0)
+    words = ["".join(letters) for letters in product("bcdfg", repeat=6)]
+    subjects = {"Ayr": (words[:2600], 4000), "Bath": (words[2600:5200], 4000)}
+    subjects["Cork"] = (words[5200:5700], 150)
+    tweets = [
+        us_tweet(" ".join(rng.sample(vocabulary, 20)), city)
+        for city, (vocabulary, n_tweets) in subjects.items()
+        for _ in range(n_tweets)
+    ]
+    lexicon = Lexicon(frame(spark, "positive_words", []), frame(spark, "negative_words", []))
+    found = topic_sentiment(frame(spark, "tweets", tweets), lexicon, 3, block_tweets=1500).collect()
+    assert sorted((row.city, row.n_tweets) for row in found) == [(c, n) for c, (_, n) in subjects.items()]
+    assert all(set(row.top_words.split()) <= set(subjects[row.city][0]) for row in found)
+    assert {row.topic for row in found} == {1, 2, 3}
+
+
+def test_lifestyles_are_told_apart_among_thousands_of_categories(spark):
+    rows = [
+        {"user_id": f"{user:03}", "category": category}
+        for user in range(500)
+        for category in [f"main {user % 5}"] * 15 + [f"rare {user} {n}" for n in range(5)]
+    ]
+    users = tuples(segment_users(frame(spark, "checkins", rows)), "user_id", "segment", "distance")
+    assert len({(int(user) % 5, segment) for user, segment, _ in users}) == 5
+    assert len({segment for _, segment, _ in users}) == 5
+    assert [distance**2 for *_, distance in users] == pytest.approx([5 * 0.05**2 * 0.99] * 500)
+
+
 def test_each_kind_of_planted_bot_is_flagged(spark, either_scale):
     # Accounts and messages made up for the test.
     rng = random.Random(0)

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmood.functions.columns import all_present
 from trailmood.primitives.joins import join_lookup, with_group_totals
 from trailmood.primitives.ranking import with_global_position
 from trailmood.scratch import materialize
 
-_MAX_DIMENSIONS = 512
 _RESTARTS = 3
 
 
 def segment_users(checkins: DataFrame, n_segments: int = 5, min_checkins: int = 10) -> DataFrame:
     """Each active user's ``segment``, and the ``distance`` from their profile to its mean.
 
-    A profile holds each category's share of the user's check-ins. The best of a few k-means runs
-    divides the profiles, and all segments are used if there are enough different profiles.
+    A profile holds each category's share of the user's check-ins, as a sparse vector with a
+    dimension per category. The best of a few k-means runs divides the profiles, and all segments
+    are used if there are enough different profiles.
     """
     counts = checkins.where(all_present("user_id", "category")).groupBy("user_id", "category")
     counts = materialize(counts.count(), "user-categories")
@@ -44,29 +45,15 @@ def segment_users(checkins: DataFrame, n_segments: int = 5, min_checkins: int =
 
 def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
     """``segment`` per user, and ``profile``, a hash that equal profiles share."""
-    # The commonest categories get a dimension each; beyond the limit, dimensions are shared.
-    popularity = shares.groupBy("category").agg(F.count("*").alias("n_users"))
-    axes = with_global_position(popularity, [F.desc("n_users"), "category"], "axis")
-    n_dimensions = max(1, min(axes.count(), _MAX_DIMENSIONS))
-    by_axis = (
-        join_lookup(shares, axes.select("category", "axis"), ["category"])
-        .groupBy("user_id", (F.col("axis") % n_dimensions).cast("int").alias("axis"))
-        .agg(
-            (F.sum("count") / F.max("n_checkins")).alias("value"),
-            F.bit_xor(F.xxhash64("category", "share")).alias("profile"),
-        )
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n_dimensions - 1)),
-        lambda axis: F.coalesce(F.try_element_at("values", axis), F.lit(0.0)),
-    )
+    axes = with_global_position(shares.select("category").distinct(), ["category"], "axis")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("axis"), "share")))
     vectors = (
-        by_axis.groupBy("user_id")
+        join_lookup(shares, axes, ["category"])
+        .groupBy("user_id")
         .agg(
-            F.bit_xor("profile").alias("profile"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("values"),
+            F.bit_xor(F.xxhash64("category", "share")).alias("profile"),
+            _sparse_vector(axes.count(), entries["axis"], entries["share"]).alias("features"),
         )
-        .select("user_id", "profile", array_to_vector(dense).alias("features"))
     )
     vectors = materialize(vectors, "profile-vectors")
     if vectors.isEmpty():
@@ -77,6 +64,13 @@ def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
     return materialize(best.setPredictionCol("segment").transform(vectors), "segments")
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark SQL has no constructor for sparse vectors, but it can parse their stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _with_distances(users: DataFrame, shares: DataFrame) -> DataFrame:
     """The users with their exact distance from their segment's mean, over all categories."""
     users = users.select("user_id", "profile", "segment")

@@ -1,58 +1,71 @@
 """Finds what tweets are about, and how each city feels about each topic.
 
 A tweet is too short to blend topics, so the model is a mixture of unigrams: one topic per tweet,
-fitted by expectation maximization (Nigam et al., 2000). Each step is one pass over all tweets whose
-output, a table of topics by words, has a fixed size.
+fitted by expectation maximization (Nigam et al., 2000). The model is a table with a row per word,
+so the vocabulary has no limit: in each step, a bounded block of tweets meets the rows of its words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from functools import cache
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.columns import all_present
 from trailmood.functions.text import tokens
 from trailmood.operators.lexicon import Lexicon
-from trailmood.scratch import materialize
+from trailmood.primitives.ranking import top_per_group
+from trailmood.scratch import discard, materialize
 
-_MAX_VOCABULARY = 5000
-_MAX_WORD_LENGTH = 64
 _MIN_WORD_TWEETS = 3
 _LEADING_WORDS = 8
 _SMOOTHING = 0.1
-_EXPLORING_STEPS, _SETTLING_STEPS = 7, 2
 
+# Sums over all tweets are added up along with the words' counts, under a name that no token has.
+_TOTALS = "#"
 
-def topic_sentiment(tweets: DataFrame, lexicon: Lexicon, n_topics: int = 12) -> DataFrame:
+
+def topic_sentiment(
+    tweets: DataFrame,
+    lexicon: Lexicon,
+    n_topics: int = 12,
+    *,
+    tolerance: float = 1e-3,
+    block_tweets: int = 10_000,
+) -> DataFrame:
     """Per topic and city name: the topic's ``top_words``, its tweets and their sentiment.
 
-    Topics are numbered from 1, largest first. Lexicon words and stop words play no part in them, so
-    that a topic is a subject rather than a mood. Tweets with no other common word get topic 0.
+    Topics are numbered from 1, largest first. Every word in three or more tweets takes part, except
+    lexicon words and stop words, so that a topic is a subject rather than a mood. Tweets with no
+    such word get topic 0. The fit ends once a step raises the log-likelihood by less than the share
+    ``tolerance``.
+
+    Starting with too many topics and merging the most alike avoids the usual poor optimum, in which
+    one topic covers two subjects while two others share one.
     """
-    vocabulary = _vocabulary(tweets, lexicon)
-    documents = materialize(_with_word_ids(tweets, lexicon, vocabulary), "documents")
-    counts = _fit(documents, len(vocabulary), n_topics)
-    log_odds = _topic_log_odds(counts)
+    corpus = _Corpus(tweets, lexicon, block_tweets)
+    model = _converge(corpus, _Model.random(corpus.vocabulary, 3 * n_topics), tolerance)
+    model = _converge(corpus, model.regrouped(_alike_groups(model, n_topics)), tolerance)
+    model = model.regrouped([[topic] for topic in np.argsort(-model.n_tweets, kind="stable")])
 
-    @F.arrow_udf("int")
-    def best_topic(word_ids: pa.Array) -> pa.Array:
-        has_words = word_ids.value_lengths().to_numpy() > 0
-        return pa.array((log_odds(word_ids).argmax(axis=0) + 1) * has_words, pa.int32())
+    def label(block: pa.Table, scores: _Scores) -> pa.Table:
+        topics = (scores.log_odds.argmax(axis=0) + 1) * scores.has_words
+        return block.select(["city", "polarity"]).append_column("topic", pa.array(topics, pa.int32()))
 
-    top_words = F.lit(["", *_leading_words(counts, vocabulary)])
+    labelled = corpus.score(model, label, "city string, polarity int, topic int", "city", "polarity")
     return (
-        documents.where(all_present("city"))
-        .withColumn("topic", best_topic("word_ids"))
+        labelled.where(all_present("city"))
         .groupBy("topic", "city")
         .agg(
-            F.get(top_words, "topic").alias("top_words"),
+            F.get(F.lit(["", *_leading_words(model)]), "topic").alias("top_words"),
             F.count("*").alias("n_tweets"),
             F.sum("polarity").alias("sentiment"),
             F.avg("polarity").alias("mean_polarity"),
@@ -60,100 +73,163 @@ def topic_sentiment(tweets: DataFrame, lexicon: Lexicon, n_topics: int = 12) ->
     )
 
 
-def _vocabulary(tweets: DataFrame, lexicon: Lexicon) -> list[str]:
-    uses = tweets.select(F.explode(F.array_distinct(tokens())).alias("token"))
-    words = lexicon.with_token_polarity(materialize(uses.groupBy("token").count(), "words")).where(
-        (F.col("polarity") == 0)
-        & (F.col("count") >= _MIN_WORD_TWEETS)
-        & (F.length("token") <= _MAX_WORD_LENGTH)
-        & ~F.col("token").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    return [row.token for row in words.orderBy(F.desc("count"), "token").take(_MAX_VOCABULARY)]
-
-
-def _with_word_ids(tweets: DataFrame, lexicon: Lexicon, vocabulary: list[str]) -> DataFrame:
-    scored = lexicon.with_polarity(tweets.select("city", "text")).withColumn("words", tokens())
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "vector")
-    word_ids = F.unwrap_udt("vector")["indices"].alias("word_ids")
-    return encoder.transform(scored).select("city", "polarity", word_ids)
-
-
-def _fit(documents: DataFrame, n_words: int, n_topics: int) -> np.ndarray:
-    """Expected counts with a row per topic and a column per word; the last column counts tweets.
+@dataclass(frozen=True)
+class _Model:
+    """Expected counts per topic: ``counts`` for each ``token`` of ``words``, and their totals."""
+
+    words: DataFrame
+    n_tweets: np.ndarray
+    n_uses: np.ndarray
+    log_likelihood: float = -math.inf
+
+    @classmethod
+    def random(cls, vocabulary: DataFrame, n_topics: int) -> _Model:
+        def exponential(topic: Column, draw: int) -> Column:
+            return -F.log((F.pmod(F.xxhash64("token", topic, F.lit(draw)), 2**30) + 1) / 2**30)
+
+        topics = F.sequence(F.lit(1), F.lit(n_topics))
+        counts = F.transform(topics, lambda topic: exponential(topic, 0) + exponential(topic, 1))
+        words = vocabulary.select("token", counts.alias("counts"))
+        return cls(words, np.ones(n_topics), np.full(n_topics, 2.0 * vocabulary.count()))
+
+    def regrouped(self, groups: list[list[int]]) -> _Model:
+        """The model whose topics are the sums of these groups of topics."""
+        counts = F.array(*[sum(F.col("counts")[int(topic)] for topic in group) for group in groups])
+        totals = [[part[group].sum() for group in groups] for part in (self.n_tweets, self.n_uses)]
+        return _Model(self.words.withColumn("counts", counts), *np.array(totals))
+
+
+@dataclass(frozen=True)
+class _Scores:
+    """A block's ``log_odds`` by topic and tweet, and which ``tweet`` uses which of its tokens."""
+
+    log_odds: np.ndarray
+    has_words: np.ndarray
+    tokens: pa.Array
+    tweet: np.ndarray
+    token: np.ndarray
+
+
+class _Corpus:
+    """The tweets in blocks, the vocabulary, and which block needs which of its words."""
+
+    def __init__(self, tweets: DataFrame, lexicon: Lexicon, block_tweets: int):
+        scored = lexicon.with_polarity(tweets.select("city", "text"))
+        block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_tweets))
+        words = F.array_distinct(tokens()).alias("words")
+        self._tweets = materialize(scored.select("city", "polarity", words, block.alias("block")), "tweets")
+        uses = self._tweets.select("block", F.explode("words").alias("token"))
+        self._needs = materialize(uses.groupBy("block", "token").count(), "block-words")
+        counts = self._needs.groupBy("token").agg(F.sum("count").alias("count"))
+        common = counts.where(F.col("count") >= _MIN_WORD_TWEETS)
+        common = common.where(~F.col("token").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        neutral = lexicon.with_token_polarity(materialize(common, "words")).where("polarity = 0")
+        self.vocabulary = materialize(neutral.select("token"), "vocabulary")
+        self._n_words = self.vocabulary.count()
+
+    def score(
+        self, model: _Model, use: Callable[[pa.Table, _Scores], pa.Table], schema: str, *columns: str
+    ) -> DataFrame:
+        """What ``use`` makes of each block's ``columns`` and scores."""
+        log_sizes = np.log(model.n_tweets + _SMOOTHING) - np.log((model.n_tweets + _SMOOTHING).sum())
+        log_uses = np.log(model.n_uses + _SMOOTHING * max(self._n_words, 1))
+
+        def score_block(block: pa.Table, words: pa.Table) -> pa.Table:
+            lists, known = block["words"].combine_chunks(), words["token"].combine_chunks()
+            token = pc.index_in(lists.flatten(), known)
+            tweet = pc.list_parent_indices(lists).filter(token.is_valid()).to_numpy()
+            token = token.drop_null().to_numpy()
+            log_words = np.log(_matrix(words["counts"], len(log_uses)) + _SMOOTHING) - log_uses
+            sums = [np.bincount(tweet, row[token], len(block)) for row in log_words.T]
+            has_words = np.bincount(tweet, minlength=len(block)) > 0
+            return use(block, _Scores(log_sizes[:, None] + sums, has_words, known, tweet, token))
+
+        # A word has at most one row per block here, so none is hot.
+        needed = self._needs.select("block", "token").join(model.words, "token")
+        blocks = self._tweets.select("block", "words", *columns).groupBy("block")
+        return blocks.cogroup(needed.groupBy("block")).applyInArrow(score_block, schema)
+
+
+def _converge(corpus: _Corpus, model: _Model, tolerance: float) -> _Model:
+    """Take steps until their gain is small and shrinking; from a random start it grows at first."""
+    model, last_gain = _step(corpus, model), 0.0
+    while True:
+        before, model = model, _step(corpus, model)
+        discard(before.words)
+        gain = model.log_likelihood - before.log_likelihood
+        if gain <= min(last_gain, tolerance * abs(model.log_likelihood)):
+            return model
+        last_gain = gain
+
+
+def _step(corpus: _Corpus, model: _Model) -> _Model:
+    n_topics = len(model.n_tweets)
+    partial = corpus.score(model, _expected_counts, "token string, kind bigint, counts array<double>")
+    sums = F.expr(f"array({', '.join(f'sum(counts[{topic}])' for topic in range(n_topics))})")
+    table = materialize(partial.groupBy("token", "kind").agg(sums.alias("counts")), "topic-words")
+    totals = np.zeros((3, n_topics))
+    for row in table.where(F.col("token") == _TOTALS).collect():
+        totals[row.kind] = row.counts
+    return _Model(table, totals[0], totals[1], totals[2].sum())
+
+
+def _expected_counts(block: pa.Table, scores: _Scores) -> pa.Table:
+    """Each token's expected uses per topic, then the topics' tweets, uses and log-likelihood."""
+    likelihoods = np.logaddexp.reduce(scores.log_odds, axis=0)
+    shares = np.exp(scores.log_odds - likelihoods) * scores.has_words
+    counts = np.array([np.bincount(scores.token, s[scores.tweet], len(scores.tokens)) for s in shares])
+    rows = np.vstack([counts.T, shares.sum(axis=1), counts.sum(axis=1), shares @ likelihoods])
+    columns = {
+        "token": [*scores.tokens.to_pylist(), *[_TOTALS] * 3],
+        "kind": [0] * len(scores.tokens) + [0, 1, 2],
+        "counts": pa.ListArray.from_arrays(np.arange(0, rows.size + 1, len(shares)), rows.ravel()),
+    }
+    return pa.table(columns)
+
+
+def _alike_groups(model: _Model, n_groups: int) -> list[list[int]]:
+    """Ward's clustering of the topics by the Hellinger distance of their word distributions."""
+    sizes = model.n_uses + _SMOOTHING
+
+    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roots = np.sqrt(_matrix(batch["counts"], len(sizes)) / sizes)
+            yield pa.record_batch({"cell": np.arange(len(sizes) ** 2), "sum": (roots.T @ roots).ravel()})
 
-    Starting with too many topics and merging the most alike avoids the usual poor optimum, in which
-    one topic covers two subjects while two others share one.
-    """
-    counts = np.random.default_rng(0).gamma(2.0, size=(3 * n_topics, n_words + 1))
-    for _ in range(_EXPLORING_STEPS):
-        counts = _expected_counts(documents, counts)
-    counts = _merge_alike(counts, n_topics)
-    for _ in range(_SETTLING_STEPS):
-        counts = _expected_counts(documents, counts)
-    return counts[np.argsort(-counts[:, -1], kind="stable")]
+    partial = _real_words(model).mapInArrow(overlaps, "cell bigint, sum double")
+    overlap = np.zeros((len(sizes), len(sizes)))
+    for cell, total in partial.groupBy("cell").sum("sum").collect():
+        overlap.flat[cell] = total
 
+    def cohesion(group: list[int]) -> float:
+        return sizes[group] @ overlap[group][:, group] @ sizes[group] / sizes[group].sum()
 
-def _topic_log_odds(counts: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
-    """A function from lists of word ids to log probabilities, with a row per topic."""
-    smoothed = counts + _SMOOTHING
-    log_words = np.log(smoothed[:, :-1] / smoothed[:, :-1].sum(axis=1, keepdims=True))
-    log_sizes = np.log(smoothed[:, -1:])
+    def loss(pair: tuple[list[int], list[int]]) -> float:
+        return cohesion(pair[0]) + cohesion(pair[1]) - cohesion(pair[0] + pair[1])
 
-    def log_odds(word_ids: pa.Array) -> np.ndarray:
-        tweet = np.repeat(np.arange(len(word_ids)), word_ids.value_lengths().to_numpy())
-        word = word_ids.flatten().to_numpy()
-        return log_sizes + [np.bincount(tweet, row[word], len(word_ids)) for row in log_words]
+    groups = [[topic] for topic in range(len(sizes))]
+    while len(groups) > n_groups:
+        first, second = min(combinations(groups, 2), key=loss)
+        groups = [group for group in groups if group not in (first, second)] + [first + second]
+    return groups
 
-    return log_odds
 
+def _leading_words(model: _Model) -> list[str]:
+    """Per topic, the words that are both frequent in it and more frequent than elsewhere."""
+    sizes = model.n_uses + _SMOOTHING
+    anywhere = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count + _SMOOTHING)
+    words = _real_words(model).withColumn("overall", anywhere / float(sizes.sum()))
+    cells = words.select("token", "overall", F.posexplode("counts").alias("topic", "count"))
+    share = (F.col("count") + _SMOOTHING) / F.get(F.lit(sizes.tolist()), "topic")
+    cells = cells.withColumn("salience", share * F.log(share / F.col("overall")))
+    leading = top_per_group(cells, ["topic"], [F.desc("salience"), "token"], _LEADING_WORDS, "nth")
+    rows = sorted(leading.select("nth", "topic", "token").collect())
+    return [" ".join(row.token for row in rows if row.topic == topic) for topic in range(len(sizes))]
 
-def _expected_counts(documents: DataFrame, counts: np.ndarray) -> np.ndarray:
-    log_odds, shape = _topic_log_odds(counts), counts.shape
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            word_ids = batch["word_ids"]
-            odds = log_odds(word_ids)
-            odds = np.exp(odds - odds.max(axis=0))
-            word, lengths = word_ids.flatten().to_numpy(), word_ids.value_lengths().to_numpy()
-            for row, share in zip(sums, odds / odds.sum(axis=0)):
-                row += np.bincount(word, np.repeat(share, lengths), len(row))
-                row[-1] += share.sum()
-        yield pa.record_batch({"cell": np.arange(sums.size), "count": sums.ravel()})
-
-    partial = documents.select("word_ids").mapInArrow(count_partition, "cell bigint, count double")
-    cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    updated = np.zeros(shape)
-    updated.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return updated
-
-
-def _merge_alike(counts: np.ndarray, n_topics: int) -> np.ndarray:
-    """Repeatedly merge the two topics whose union loses the least likelihood."""
-
-    def likelihood(row: np.ndarray) -> float:
-        words = row[:-1] + 1e-9
-        return float(words @ np.log(words / words.sum()))
-
-    @cache
-    def group_likelihood(group: tuple[int, ...]) -> float:
-        return likelihood(counts[list(group)].sum(axis=0))
-
-    def loss(pair: tuple[tuple[int, ...], ...]) -> float:
-        return sum(map(group_likelihood, pair)) - group_likelihood(pair[0] + pair[1])
-
-    groups = [(topic,) for topic in range(len(counts))]
-    while len(groups) > n_topics:
-        first, second = min(combinations(groups, 2), key=loss)
-        groups = [group for group in groups if group not in (first, second)] + [first + second]
-    return np.array([counts[list(group)].sum(axis=0) for group in groups])
+def _real_words(model: _Model) -> DataFrame:
+    return model.words.where(F.col("token") != _TOTALS)
 
 
-def _leading_words(counts: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Per topic, the words that are both frequent in it and more frequent than elsewhere."""
-    words = counts[:, :-1] + _SMOOTHING
-    shares = words / words.sum(axis=1, keepdims=True)
-    salience = shares * np.log(shares * words.sum() / words.sum(axis=0))
-    leading = np.argsort(-salience, axis=1, kind="stable")[:, :_LEADING_WORDS]
-    return [" ".join(vocabulary[index] for index in row) for row in leading]
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
