@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.helpers import duckdb_over, tuples
+from tests.helpers import at, duckdb_over, frame, tuples
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
+from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.regions import travel_regions
 from trailmood.plans import travel
 from trailmood.plans.shared_sql import LOCATED
@@ -17,7 +18,7 @@ from trailmood.scratch import materialize
 from trailmood.settings import spark_settings
 
 
-def test_components_span_partitions_and_long_chains(spark):
+def test_components_span_partitions_and_long_chains(spark, either_scale):
     shuffled = random.Random(0).sample(range(3000, 5000), 2000)
     groups = [list(range(2000)), shuffled, [7000]]
     edges = [pair for group in groups for pair in zip(group, group[1:] or group)]
@@ -74,25 +75,39 @@ def city_graph(data_dir):
 
 
 @pytest.mark.parametrize(
-    ("folder", "free_cities"), [("sf0.01", 1000), ("sf0.01", 3), ("awkward", 1000)]
+    ("folder", "block_links"), [("sf0.01", 100_000), ("awkward", 100_000), ("awkward", 40)]
 )
 def test_regions_beat_countries_and_are_locally_best(
-    spark, data_root, awkward_dir, folder, free_cities
+    spark, data_root, awkward_dir, folder, block_links
 ):
     data_dir = awkward_dir if folder == "awkward" else str(data_root / folder)
     cities, countries, weights = city_graph(data_dir)
     strength, total = weights.sum(axis=1), weights.sum()
     surplus = (weights - np.outer(strength, strength) / total) / total
-    found = travel_regions(checkins_in(spark, data_dir), gazetteer_in(spark, data_dir), free_cities)
+    found = travel_regions(checkins_in(spark, data_dir), gazetteer_in(spark, data_dir), block_links)
     assert tuples(found, "city_ord", "n_moves") == list(zip(cities, strength))
 
     regions = np.array([region for *_, region in tuples(found)])
     assert all(region == cities[list(regions).index(region)] for region in regions)
     modularity, by_country = (surplus[ids[:, None] == ids].sum() for ids in (regions, countries))
     assert modularity >= by_country - 1e-12
-    if free_cities >= len(cities):
-        member = (regions[:, None] == np.append(np.unique(regions), -1)).astype(float)
-        pull = (surplus - np.diag(surplus.diagonal())) @ member
-        between = member.T @ surplus @ member
-        assert (pull.max(axis=1) - (pull * member).sum(axis=1)).max() < 1e-9
-        assert (between - np.diag(between.diagonal())).max() < 1e-9
+    member = (regions[:, None] == np.append(np.unique(regions), -1)).astype(float)
+    pull = (surplus - np.diag(surplus.diagonal())) @ member
+    between = member.T @ surplus @ member
+    assert (pull.max(axis=1) - (pull * member).sum(axis=1)).max() < 1e-9
+    assert (between - np.diag(between.diagonal())).max() < 1e-9
+
+
+def test_forty_planted_regions_among_two_thousand_cities_are_recovered_in_blocks(spark):
+    rng = random.Random(0)
+    cities = [{"lat": n // 50, "lon": n % 50, "country": "X"} for n in range(2000)]
+    tours = [[rng.randrange(region, 2000, 40) for _ in range(700)] for region in range(40)]
+    tours.append([rng.randrange(2000) for _ in range(500)])
+    rows = [
+        {"user_id": str(user), "utc_time": at(step), **cities[city]}
+        for user, tour in enumerate(tours)
+        for step, city in enumerate(tour)
+    ]
+    gazetteer = Gazetteer(frame(spark, "cities", cities))
+    found = travel_regions(frame(spark, "checkins", rows), gazetteer, block_links=15_000)
+    assert tuples(found, "city_ord", "region_id") == [(n + 1, n % 40 + 1) for n in range(2000)]

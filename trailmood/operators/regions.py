@@ -2,115 +2,36 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.travel import city_moves
-from trailmood.primitives.joins import join_lookup, with_group_totals
-from trailmood.primitives.ranking import with_global_position
+from trailmood.primitives.communities import Division
+from trailmood.primitives.joins import with_group_totals
 from trailmood.scratch import materialize
 
 
-def travel_regions(checkins: DataFrame, gazetteer: Gazetteer, free_cities: int = 1000) -> DataFrame:
+def travel_regions(
+    checkins: DataFrame, gazetteer: Gazetteer, block_links: int = 100_000
+) -> DataFrame:
     """``n_moves`` and ``region_id`` (the region's lowest ``city_ord``) of each city with a move.
 
-    Spark reduces the moves to a graph of at most ``3 * free_cities`` units, whatever the size of
-    the gazetteer: the busiest cities singly, and the rest of each busy country as one. Quieter
-    countries stay regions of their own. Moving a city that is not free could gain no more than
-    ``4 / free_cities`` in modularity. The result is never worse than grouping by country.
+    No move of a city and no merger of two regions raises the modularity, and it is never lower
+    than that of grouping by country. ``block_links`` is how many links one task works on.
     """
     pairs = city_moves(checkins, gazetteer).groupBy("from_city_ord", "to_city_ord").count()
-    pairs = materialize(pairs, "city-pairs").toDF("city_ord", "other_ord", "weight")
-    links = pairs.union(pairs.select("other_ord", "city_ord", "weight"))
-    cities = _cities_in_units(links, gazetteer, free_cities)
-
-    units = (
-        cities.groupBy("unit", "country_key")
-        .agg(F.sum("n_moves").alias("strength"), F.max("priority").alias("priority"))
-        .orderBy(F.desc("priority"), F.desc("strength"), "unit")
-        .limit(3 * free_cities)
-        .toArrow()
-        .sort_by("unit")
-    )
-    labels = _best_division(
-        _unit_weights(links, cities, units),
-        units["strength"].to_numpy().astype(float),
-        cities.agg(F.sum("n_moves")).first()[0],
-        np.unique(units["country_key"].to_numpy(), return_inverse=True)[1],
-    )
-    # A region is named after one of its units, so units outside the search can keep their own id.
-    leaders = units["unit"].take(np.unique(labels, return_index=True)[1][labels])
-    regions = pa.table({"unit": units["unit"], "region": leaders})
-    regions = F.broadcast(cities.sparkSession.createDataFrame(regions))
-    placed = cities.join(regions, "unit", "left").select(
-        "city_ord", "n_moves", F.coalesce("region", "unit").alias("region")
-    )
+    pairs = materialize(pairs.toDF("node", "other", "weight"), "city-pairs")
+    links = pairs.union(pairs.select("other", "node", "weight"))
+    strengths = links.groupBy(F.col("node").alias("city_ord")).agg(F.sum("weight").alias("n_moves"))
+    cities = materialize(gazetteer.describe(strengths, "country"), "cities")
+
+    def divided_by(column: str) -> Division:
+        labels = cities.select("city_ord", F.xxhash64(column)).toDF("node", "community")
+        return Division(links, labels, block_links)
+
+    regions, countries = divided_by("city_ord").settled(), divided_by("country")
+    if regions.modularity < countries.modularity:
+        regions = countries.settled()
+    placed = cities.select("city_ord", "n_moves").join(regions.labels.toDF("city_ord", "region"), "city_ord")
     return with_group_totals(placed, ["region"], region_id=F.min("city_ord")).drop("region")
-
-
-def _cities_in_units(links: DataFrame, gazetteer: Gazetteer, free_cities: int) -> DataFrame:
-    """Cities with their ``unit``; ``priority`` marks the countries that have a free city."""
-    strengths = links.groupBy("city_ord").agg(F.sum("weight").alias("n_moves"))
-    named = gazetteer.describe(strengths, "country").select(
-        "city_ord", "n_moves", F.xxhash64("country").alias("country_key")
-    )
-    is_free = F.col("position") <= free_cities
-    cities = with_group_totals(
-        with_global_position(named, [F.desc("n_moves"), "city_ord"], "position"),
-        ["country_key"],
-        priority=F.max(is_free),
-        first_bound_city=F.min(F.when(~is_free, F.col("city_ord"))),
-    )
-    unit = F.when(is_free, F.col("city_ord")).otherwise(F.col("first_bound_city"))
-    return materialize(cities.withColumn("unit", unit), "city-units")
-
-
-def _unit_weights(links: DataFrame, cities: DataFrame, units: pa.Table) -> np.ndarray:
-    """The symmetric matrix of moves between the chosen units."""
-    numbers = pa.table({"unit": units["unit"], "index": np.arange(units.num_rows)})
-    indexed = cities.join(F.broadcast(cities.sparkSession.createDataFrame(numbers)), "unit")
-    indexed = indexed.select("city_ord", "index")
-    for end, axis in (("city_ord", "row"), ("other_ord", "column")):
-        links = join_lookup(links, indexed.toDF(end, axis), [end])
-    cells = links.groupBy("row", "column").agg(F.sum("weight").alias("weight")).toArrow()
-    weights = np.zeros((units.num_rows, units.num_rows))
-    weights[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["weight"].to_numpy()
-    return weights
-
-
-def _best_division(
-    weights: np.ndarray, strength: np.ndarray, total: float | None, countries: np.ndarray
-) -> np.ndarray:
-    """Louvain's method, started from countries and from single units; the better result wins."""
-    if not total:
-        return countries
-    surplus = (weights - np.outer(strength, strength) / total) / total
-    divisions = [_settle(surplus, start) for start in (countries, np.arange(len(strength)))]
-    return max(divisions, key=lambda labels: surplus[labels[:, None] == labels].sum())
-
-
-def _settle(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move units and merge regions in turn until neither raises modularity."""
-    while True:
-        labels = _move_nodes(surplus, labels)
-        membership = np.eye(labels.max() + 1)[labels]
-        merged = _move_nodes(membership.T @ surplus @ membership, np.arange(labels.max() + 1))
-        if merged.max() == labels.max():
-            return labels
-        labels = merged[labels]
-
-
-def _move_nodes(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move nodes one by one to the group, possibly an empty one, where they add the most."""
-    labels, moved = labels.copy(), True
-    while moved:
-        moved = False
-        for node, row in enumerate(surplus):
-            gains = np.bincount(labels, row, len(labels))
-            gains[labels[node]] -= row[node]
-            if gains.max() > gains[labels[node]] + 1e-12:
-                labels[node], moved = gains.argmax(), True
-    return np.unique(labels, return_inverse=True)[1]
