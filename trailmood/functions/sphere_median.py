@@ -1,20 +1,18 @@
-"""Weighted geometric medians on the unit sphere, for a whole batch of point sets at once.
-
-This runs inside Spark tasks and imports nothing from the package.
-"""
+"""Weighted geometric medians on the unit sphere, for a whole batch of point sets at once."""
 
 from __future__ import annotations
 
 import numpy as np
 
 # Angles in radians. Within the first (about a metre) a point's pull fades instead of flipping.
-_SMOOTHING = 1.5e-7
+SMOOTHING = 1.5e-7
 _CONVEX_RADIUS = np.pi / 4
 _SCATTERED_MEAN = 0.2
 
-# Stopping at this slope leaves the mean distance within twice this share of its minimum.
-_FLAT_SLOPE = 2e-4
-_MAX_STEPS = 1000
+# At this slope the mean distance is within twice this share of its minimum. The search goes on to
+# half of it, so that a median of cell averages can pass the test on the places behind them.
+FLAT_SLOPE = 4e-4
+_HOPELESS_STEPS = 200_000
 _FEW_RESTARTS, _MANY_RESTARTS = 4, 48
 
 
@@ -53,36 +51,35 @@ def _descend(
     """Weiszfeld's iteration, trying ever longer steps while they pay. Gives centres and costs."""
     centres, costs = centres.copy(), _cost(points, weights, sizes, centres)
     active, stretch = np.arange(len(sizes)), np.full(len(sizes), 2.0)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_HOPELESS_STEPS):
         starts, here = np.cumsum(sizes) - sizes, centres[active]
         beside = np.repeat(here, sizes, axis=0)
         angles, offsets = _angles(points, beside), points - beside
         headings = _unit(offsets - beside * np.einsum("ij,ij->i", offsets, beside)[:, None])
-        pulls = weights / np.maximum(angles, _SMOOTHING)
+        pulls = weights / np.maximum(angles, SMOOTHING)
         slope = np.add.reduceat(headings * (pulls * angles)[:, None], starts)
         step = slope / np.add.reduceat(pulls, starts)[:, None]
 
         short, long = _unit(here + step), _unit(here + step * stretch[:, None])
         short_cost, long_cost = (_cost(points, weights, sizes, end) for end in (short, long))
-        pays = long_cost < short_cost
-        centres[active] = np.where(pays[:, None], long, short)
-        costs[active] = np.minimum(short_cost, long_cost)
+        pays, moving = long_cost < short_cost, _length(slope) > FLAT_SLOPE / 2
+        if not moving.any():
+            return centres, costs
+        centres[active[moving]] = np.where(pays[:, None], long, short)[moving]
+        costs[active[moving]] = np.minimum(short_cost, long_cost)[moving]
         stretch = np.where(pays, stretch * 2, np.maximum(stretch / 4, 2))
 
-        moving = _length(slope) > _FLAT_SLOPE
-        if not moving.any():
-            break
         members = np.repeat(moving, sizes)
         points, weights = points[members], weights[members]
         sizes, active, stretch = sizes[moving], active[moving], stretch[moving]
-    return centres, costs
+    raise ArithmeticError("the search for a geometric median does not converge")
 
 
 def _cost(
     points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, centres: np.ndarray
 ) -> np.ndarray:
     angles = _angles(points, np.repeat(centres, sizes, axis=0))
-    smoothed = angles + np.maximum(_SMOOTHING - angles, 0) ** 2 / (2 * _SMOOTHING)
+    smoothed = angles + np.maximum(SMOOTHING - angles, 0) ** 2 / (2 * SMOOTHING)
     return np.add.reduceat(weights * smoothed, np.cumsum(sizes) - sizes)
 
 

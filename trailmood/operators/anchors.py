@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions import sphere_median
@@ -13,17 +13,17 @@ from trailmood.operators.users import place_visits
 from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
 
-_ZOOM_PASSES = 3
-_CELLS_PER_DISTANCE = 16
+_FIRST_CELLS_PER_DISTANCE, _MOST_CELLS_PER_DISTANCE = 12, 100
+_REFINEMENT = 1.2
 _SMALLEST_CELL = 2e-7
 
 
 def anchor_points(checkins: DataFrame, max_gathered_places: int = 50_000) -> DataFrame:
     """``lat`` and ``lon`` of each user's geometric median, and the exact ``mean_km`` from it.
 
-    A user with more than ``max_gathered_places`` places is never gathered. Their places are
-    averaged within a bounded number of cells, finest near the current estimate, and the estimate
-    is improved from those cells several times.
+    For every user the search ends where the mean distance to their places has a flat slope, and
+    fails if it finds no such point. A user with more than ``max_gathered_places`` places is never
+    gathered: estimates come from averages over cells, and Spark takes the slope over all places.
     """
     visits = place_visits(checkins)
     roaming = (
@@ -33,11 +33,15 @@ def anchor_points(checkins: DataFrame, max_gathered_places: int = 50_000) -> Dat
     )
     estimates = materialize(roaming.select("user_id", *AXES), "estimates")
     medians = _medians(join_lookup(visits, estimates, ["user_id"], "left_anti"))
-    if not estimates.isEmpty():
-        for _ in range(_ZOOM_PASSES):
-            cells = _cells_around_estimate(join_lookup(visits, estimates, ["user_id"]))
-            estimates = materialize(_medians(cells), "estimates")
-        medians = medians.unionByName(estimates)
+    fineness, is_flat = _FIRST_CELLS_PER_DISTANCE, F.col("slope") <= sphere_median.FLAT_SLOPE
+    while not estimates.isEmpty():
+        if fineness > _MOST_CELLS_PER_DISTANCE:
+            raise ArithmeticError(f"no median found for user {estimates.first().user_id}")
+        cells = _cells_around_estimate(join_lookup(visits, estimates, ["user_id"]), fineness)
+        improved = materialize(_medians(cells), "estimates")
+        tested = materialize(_slopes(join_lookup(visits, improved, ["user_id"])), "slopes")
+        medians = medians.unionByName(tested.where(is_flat).drop("slope"))
+        estimates, fineness = tested.where(~is_flat).drop("slope"), fineness * _REFINEMENT
 
     lat, lon = direction()
     anchors = medians.select("user_id", lat.alias("anchor_lat"), lon.alias("anchor_lon"))
@@ -54,11 +58,27 @@ def anchor_points(checkins: DataFrame, max_gathered_places: int = 50_000) -> Dat
     )
 
 
-def _cells_around_estimate(visits: DataFrame) -> DataFrame:
+def _slopes(visits: DataFrame) -> DataFrame:
+    """Per user, the ``slope`` of the mean distance to their visits at ``x``, ``y``, ``z``."""
+
+    def length(prefix: str) -> Column:
+        return F.sqrt(sum(F.pow(f"{prefix}{axis}", 2.0) for axis in AXES))
+
+    offsets = visits.withColumns({f"to_{a}": part - F.col(a) for a, part in unit_vector().items()})
+    inward = sum(F.col(f"to_{axis}") * F.col(axis) for axis in AXES)
+    tangents = offsets.withColumns({f"along_{a}": F.col(f"to_{a}") - inward * F.col(a) for a in AXES})
+    strength = F.least(length("to_") / sphere_median.SMOOTHING, F.lit(1.0))
+    pull = F.col("n_visits") * strength / F.greatest(length("along_"), F.lit(1e-150))
+    pulls = [(F.sum(pull * F.col(f"along_{a}")) / F.sum("n_visits")).alias(f"pull_{a}") for a in AXES]
+    summed = tangents.groupBy("user_id", *AXES).agg(*pulls)
+    return summed.select("user_id", *AXES, length("pull_").alias("slope"))
+
+
+def _cells_around_estimate(visits: DataFrame, cells_per_distance: float) -> DataFrame:
     """Visits merged in cubes whose side grows with the distance from ``x``, ``y``, ``z``."""
     position = unit_vector()
     distance = F.sqrt(sum(F.pow(position[axis] - F.col(axis), 2.0) for axis in AXES))
-    side = F.greatest(distance / _CELLS_PER_DISTANCE, F.lit(_SMALLEST_CELL))
+    side = F.greatest(distance / cells_per_distance, F.lit(_SMALLEST_CELL))
     sized = visits.withColumn("side", F.pow(2.0, F.floor(F.log2(side))))
     cell = [F.floor(position[axis] / F.col("side")).alias(f"cell_{axis}") for axis in AXES]
     lat, lon = direction()
@@ -71,12 +91,12 @@ def _cells_around_estimate(visits: DataFrame) -> DataFrame:
 
 def _medians(visits: DataFrame) -> DataFrame:
     """``x``, ``y`` and ``z`` of each user's median."""
-    solve = sphere_median.medians
 
     @F.arrow_udf("struct<x: double, y: double, z: double>")
     def median(sets: pa.Array) -> pa.Array:
         *position, weights = (part.to_numpy() for part in sets.flatten().flatten())
-        found = solve(np.stack(position, axis=1), weights, sets.value_lengths().to_numpy())
+        sizes = sets.value_lengths().to_numpy()
+        found = sphere_median.medians(np.stack(position, axis=1), weights, sizes)
         return pa.StructArray.from_arrays(list(np.ascontiguousarray(found.T)), AXES)
 
     member = F.struct(*[part.alias(axis) for axis, part in unit_vector().items()], "n_visits")
