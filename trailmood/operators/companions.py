@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.clock import seconds_interval
@@ -16,7 +16,7 @@ from trailmood.operators.meetings import (
     is_meeting,
 )
 from trailmood.primitives.graphs import connected_components
-from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.joins import join_in_blocks, join_lookup
 from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
 from trailmood.settings import CROWD_USERS
@@ -29,25 +29,21 @@ def companion_pairs(
 ) -> DataFrame:
     """All pairs of users who met at ``min_places`` or more places, and when they first did.
 
-    Crowds are not paired up. Such a pair must also have met somewhere other than at either user's
-    ``min_places - 1`` most crowded places, so pairs are sought only elsewhere, and those found are
-    then looked up at the crowded places. The result is exact.
+    Crowds are not paired up. At the least crowded of a pair's meetings, both users have also been
+    in larger crowds at ``min_places - 1`` other places. So pairs are sought in a crowd only among
+    such users, and those found are then looked up in all crowds. The result is exact.
     """
     # The feeds tell time in whole seconds, so a stay has at most ``window_seconds`` times.
     stays = find_stays(checkins, window_seconds, times=F.collect_set("utc_time"))
     stays = materialize(stays, "stays")
-    crowds = (
-        stays.groupBy(*SLOT)
-        .count()
-        .where(F.col("count") > CROWD_USERS.of(stays.sparkSession))
-        .groupBy(*PLACE)
-        .agg(F.max("count").alias("peak"))
-    )
-    crowds = materialize(crowds, "crowds")
+    # A meeting belongs to the slot of its later stay, so a stay is present in the next slot too.
+    present = in_slots(stays, [0, 1])
+    crowds = present.groupBy(*SLOT).count().where(F.col("count") > CROWD_USERS.of(stays.sparkSession))
+    crowds = materialize(crowds.select(*SLOT, F.struct("count", *SLOT).alias("crowd")), "crowds")
     if crowds.isEmpty():
-        meetings = _meetings(stays, window_seconds)
+        meetings = _meetings(present, window_seconds)
     else:
-        meetings = _meetings_around_crowds(stays, crowds, min_places, window_seconds)
+        meetings = _meetings_around_crowds(present, crowds, min_places, window_seconds)
     pairs = meetings.groupBy(*_PAIR).agg(
         F.count_distinct(*PLACE).alias("n_places"), F.min("met_at").alias("first_met")
     )
@@ -60,22 +56,33 @@ def companion_groups(pairs: DataFrame) -> DataFrame:
     return connected_components(links).toDF("user_id", "group_id", "group_size")
 
 
-def _meetings(stays: DataFrame, window_seconds: int) -> DataFrame:
-    joined = in_slots(stays, [0, 1]).join(as_other(stays, window_seconds), SLOT)
+def _meetings(present: DataFrame, window_seconds: int) -> DataFrame:
+    others = as_other(present.where("shift = 0").drop("shift"), window_seconds)
     once = (F.col("shift") == 1) | (F.col("user_id") < F.col("other_user_id"))
-    return _as_meetings(joined.where(once), window_seconds)
+    return _as_meetings(join_in_blocks(present, others, SLOT).where(once), window_seconds)
+
+
+def _in_lesser_crowds(crowded: DataFrame, n_larger: int) -> DataFrame:
+    """The rows whose user has been in a larger ``crowd`` at ``n_larger`` or more other places."""
+    peaks = crowded.groupBy("user_id", *PLACE).agg(F.max("crowd").alias("peak"))
+    peaks = top_per_group(peaks, ["user_id"], [F.desc("peak")], n_larger + 1, "nth")
+    peaks = materialize(peaks.groupBy("user_id").agg(F.collect_list("peak").alias("peaks")), "peaks")
+
+    def is_larger_elsewhere(peak: Column) -> Column:
+        return (peak > F.col("crowd")) & ((peak.lat != F.col("lat")) | (peak.lon != F.col("lon")))
+
+    ranked = join_lookup(crowded, peaks, ["user_id"])
+    return ranked.where(F.size(F.filter("peaks", is_larger_elsewhere)) >= n_larger)
 
 
 def _meetings_around_crowds(
-    stays: DataFrame, crowds: DataFrame, min_places: int, window_seconds: int
+    present: DataFrame, crowds: DataFrame, min_places: int, window_seconds: int
 ) -> DataFrame:
     """All meetings of every pair that can reach ``min_places``; some are listed twice."""
-    crowded = materialize(join_lookup(stays, crowds, PLACE), "crowded-stays")
-    visit = ["user_id", *PLACE]
-    visits = crowded.select(*visit, "peak").distinct()
-    skipped = top_per_group(visits, ["user_id"], [F.desc("peak"), *PLACE], min_places - 1, "nth")
-    elsewhere = stays.join(materialize(skipped, "skipped-visits"), visit, "left_anti")
-    found = materialize(_meetings(elsewhere, window_seconds), "meetings")
+    crowded = materialize(join_lookup(present, crowds, SLOT), "crowded-stays")
+    searched = _in_lesser_crowds(crowded, min_places - 1).select(*present.columns)
+    searched = searched.unionByName(join_lookup(present, crowds, SLOT, "left_anti"))
+    found = materialize(_meetings(materialize(searched, "searched"), window_seconds), "meetings")
 
     # Of each pair, the user with fewer stays in crowds is the one whose stays are gone through.
     load = materialize(crowded.groupBy("user_id").count(), "crowd-load")
@@ -87,7 +94,8 @@ def _meetings_around_crowds(
         F.when(a_is_lighter, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
         F.when(a_is_lighter, F.col("user_b")).otherwise(F.col("user_a")).alias("other_user_id"),
     )
-    probes = in_slots(materialize(pairs, "pairs").join(crowded, "user_id"))
+    crowded = crowded.drop("crowd", "shift")
+    probes = join_in_blocks(materialize(pairs, "pairs"), crowded, ["user_id"])
     joined = probes.join(as_other(crowded, window_seconds), [*SLOT, "other_user_id"])
     return found.unionByName(_as_meetings(joined, window_seconds))
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from trailmood.functions.clock import seconds_interval
+from trailmood.functions.clock import seconds_interval, time_bucket
 from trailmood.operators.meetings import (
     MEETING_SECONDS,
     PLACE,
@@ -18,10 +18,11 @@ from trailmood.operators.meetings import (
     is_meeting,
 )
 from trailmood.operators.users import merge_spans
-from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.joins import join_in_blocks, join_lookup, with_group_totals
 from trailmood.primitives.ranking import first_per_group
 from trailmood.primitives.sequences import Sequences
-from trailmood.scratch import materialize
+from trailmood.scratch import discard, materialize
+from trailmood.settings import CROWD_USERS
 
 _FRONT_RUNNERS = 8
 
@@ -41,11 +42,12 @@ def encounter_hops(checkins: DataFrame, window_seconds: int = MEETING_SECONDS) -
     )
     levels = [materialize(start, "hop")]
     while not levels[-1].isEmpty():
-        met = _first_user_met(stays, _of_users(stays, levels[-1]), window_seconds)
-        # Links run both ways, so anyone met who is not new is on one of the last two levels.
-        new = met.join(reduce(DataFrame.union, levels[-2:]), "user_id", "left_anti")
-        level = new.select("user_id", F.lit(len(levels)).alias("hops"), "via_user")
+        unreached = materialize(_of_users(stays, levels[-1], "left_anti"), "unreached")
+        met = _first_user_met(unreached, _of_users(stays, levels[-1]), window_seconds)
+        level = met.select("user_id", F.lit(len(levels)).alias("hops"), "via_user")
         levels.append(materialize(level, "hop"))
+        discard(stays)
+        stays = unreached
     return reduce(DataFrame.union, levels)
 
 
@@ -53,7 +55,8 @@ def _in_company(spans: DataFrame, window_seconds: int) -> DataFrame:
     """The users' spans at places that meet others, with their number ``n_met``.
 
     Two spans meet if they overlap once each is extended by the window. So a span meets all that
-    open at its place before it closes, except those that close before it opens.
+    open at its place before it closes, except those that close before it opens. Spans at one place
+    for which both counts agree have the same ``company``.
     """
     closes = F.col("closes")
     closing_time = F.col("end_time") + seconds_interval(window_seconds)
@@ -66,70 +69,79 @@ def _in_company(spans: DataFrame, window_seconds: int) -> DataFrame:
         n_opened=(~closes).cast("int"), n_closed=closes.cast("int")
     )
     n_met = F.sum(F.when(closes, F.col("n_opened") - 1).otherwise(-F.col("n_closed")))
-    met = counted.rows.groupBy(*spans.columns).agg(n_met.alias("n_met"))
+    company = F.struct(*PLACE, n_met.alias("n_met"), F.min("n_closed").alias("n_gone"))
+    met = counted.rows.groupBy(*spans.columns).agg(n_met.alias("n_met"), company.alias("company"))
     return materialize(met.where(F.col("n_met") > 0), "spans-in-company")
 
 
 def _best_connected(stays: DataFrame, window_seconds: int) -> str | None:
     """The user who met the most others. Only those whose upper bound can win are counted."""
 
-    def best_of(users: DataFrame) -> Row | None:
-        degrees = _partners(_of_users(stays, users), stays, window_seconds).groupBy("user_id")
-        ranked = degrees.agg(F.count("*").alias("degree")).orderBy(F.desc("degree"), "user_id")
-        return ranked.first()
+    def best_of(degrees: DataFrame) -> Row:
+        return degrees.orderBy(F.desc("count"), "user_id").first()
 
-    def able_to_win(bounds: DataFrame) -> DataFrame:
-        bounds = materialize(bounds, "bounds")
-        leader = best_of(bounds.orderBy(F.desc("bound"), "user_id").limit(_FRONT_RUNNERS))
-        loses_ties = (F.col("user_id") > leader.user_id).cast("int")
-        return bounds.where(F.col("bound") >= leader.degree + loses_ties)
+    def listed_degrees(users: DataFrame) -> DataFrame:
+        return _partners(_of_users(stays, users), stays, window_seconds).groupBy("user_id").count()
 
     if stays.isEmpty():
         return None
-    contenders = able_to_win(stays.groupBy("user_id").agg(F.sum("n_met").alias("bound")))
-    head = contenders.take(_FRONT_RUNNERS + 1)
-    if len(head) == 1:
-        return head[0].user_id
-    if len(head) > _FRONT_RUNNERS:
-        contenders = able_to_win(_tight_bounds(stays, contenders, window_seconds))
-    return best_of(contenders).user_id
+    bounds = materialize(stays.groupBy("user_id").agg(F.sum("n_met").alias("bound")), "bounds")
+    leader = best_of(listed_degrees(bounds.orderBy(F.desc("bound"), "user_id").limit(_FRONT_RUNNERS)))
+    loses_ties = (F.col("user_id") > leader.user_id).cast("int")
+    contenders = bounds.where(F.col("bound") >= leader["count"] + loses_ties)
+    if contenders.count() > _FRONT_RUNNERS:
+        leader = best_of(_degrees_in_crowds(stays, contenders, window_seconds))
+    return leader.user_id
 
 
-def _tight_bounds(stays: DataFrame, users: DataFrame, window_seconds: int) -> DataFrame:
-    """A ``bound`` on each user's partners that tells apart the members of one crowd.
+def _degrees_in_crowds(stays: DataFrame, users: DataFrame, window_seconds: int) -> DataFrame:
+    """The exact ``count`` of each user's partners, without listing the pairs of a crowd.
 
     A user's stays at most two windows apart merge into a visit that meets exactly the same users.
-    The meetings of the user's busiest visit are counted, and only other partners are listed.
+    Users whose crowded visits all have the same company have equally many partners in crowds, so
+    one of them stands in for all. The partners of that one's busiest visit are only counted.
     """
     spans = stays.withColumn("n_checkins", F.lit(1))
     visits = merge_spans(spans, 2 * window_seconds, ["user_id", *PLACE]).drop("n_checkins")
     visits = _in_company(visits, window_seconds)
+    own = materialize(_of_users(visits, users), "own-visits")
+    is_crowded = F.col("n_met") > CROWD_USERS.of(stays.sparkSession)
+    crowded = own.where(is_crowded)
+
+    habit = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "company")) for seed in range(2)])
+    habits = materialize(crowded.groupBy("user_id").agg(habit.alias("habit")), "habits")
+    members = with_group_totals(habits, ["habit"], stand_in=F.min("user_id"))
+    typical = materialize(_of_users(crowded, members.where("user_id = stand_in")), "typical-visits")
     order = [F.desc("n_met"), "start_time", *PLACE]
-    busiest = materialize(first_per_group(_of_users(visits, users), ["user_id"], order), "busiest")
-
-    hull = busiest.select("user_id", F.struct(*PLACE, "start_time", "end_time").alias("busiest"))
-    is_part = (F.col("lat") == F.col("busiest.lat")) & (F.col("lon") == F.col("busiest.lon"))
-    is_part &= F.col("start_time").between(F.col("busiest.start_time"), F.col("busiest.end_time"))
-    elsewhere = join_lookup(stays, hull, ["user_id"]).where(~is_part)
-    others = materialize(_partners(elsewhere, stays, window_seconds), "other-partners")
-    further = (
-        join_lookup(others, busiest, ["user_id"])
-        .join(as_other(visits, window_seconds), ["other_user_id", *PLACE], "left")
-        .groupBy("user_id", "other_user_id")
-        .agg((F.count_if(is_meeting()) == 0).cast("bigint").alias("n_met"))
-    )
-    parts = busiest.select("user_id", "n_met").union(further.select("user_id", "n_met"))
-    return parts.groupBy("user_id").agg(F.sum("n_met").alias("bound"))
-
-
-def _partners(some_stays: DataFrame, stays: DataFrame, window_seconds: int) -> DataFrame:
-    """The distinct ``user_id`` and ``other_user_id`` of all meetings of ``some_stays``."""
-    joined = in_slots(some_stays).join(as_other(stays, window_seconds), SLOT)
+    busiest = materialize(first_per_group(typical, ["user_id"], order), "busiest")
+
+    def further(some: DataFrame, counted: DataFrame) -> DataFrame:
+        """A row for each partner of some visits whom none of the user's counted visits meets."""
+        pairs = materialize(_partners(some, stays, window_seconds), "partners")
+        probes = join_in_blocks(pairs, counted, ["user_id"])
+        known = probes.join(as_other(visits, window_seconds), ["other_user_id", *PLACE])
+        return pairs.join(known.where(is_meeting()), pairs.columns, "anti").select("user_id", F.lit(1))
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.toDF("user_id", "count").groupBy("user_id").agg(F.sum("count").alias("count"))
+
+    lesser = typical.join(busiest, ["user_id", "company"], "left_anti")
+    in_crowds = totals(busiest.select("user_id", "n_met").union(further(lesser, busiest)))
+    in_crowds = materialize(in_crowds.toDF("stand_in", "count"), "crowd-degrees")
+    in_crowds = join_lookup(members, in_crowds, ["stand_in"]).select("user_id", "count")
+    return totals(in_crowds.union(further(own.where(~is_crowded), crowded)))
+
+
+def _partners(spans: DataFrame, stays: DataFrame, window_seconds: int) -> DataFrame:
+    """The distinct ``user_id`` and ``other_user_id`` of all meetings of some stays or visits."""
+    first, last = (time_bucket(end, window_seconds) for end in ("start_time", "end_time"))
+    probes = spans.withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+    joined = join_in_blocks(probes, as_other(stays, window_seconds), SLOT)
     return joined.where(is_meeting()).select("user_id", "other_user_id").distinct()
 
 
-def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return join_lookup(rows, users.select("user_id"), ["user_id"], "left_semi")
+def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
+    return join_lookup(rows, users.select("user_id"), ["user_id"], how)
 
 
 def _first_user_met(stays: DataFrame, frontier: DataFrame, window_seconds: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each user's places are ordered from rarest to most popular. Two similar users must share a place
 early in both orders (Xiao et al., "Efficient similarity joins for near duplicate detection"), so
-the most popular places never produce pairs. They still count when a pair is checked.
+the most popular places never produce pairs. They still count when a pair is checked. A busy place
+that does come early for many users is searched in blocks, by all tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.operators.users import place_visits
-from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.joins import join_in_blocks, join_lookup, with_group_totals
 from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
@@ -61,9 +62,10 @@ def _candidate_pairs(members: DataFrame, min_jaccard: float) -> DataFrame:
     small = members.where(at_least(left, 2 * overlap_per_size * size))
     large = members.where(at_least(left, min_jaccard * size))
     needed = overlap_per_size * (F.col("small_size") + F.col("large_size"))
+    small = small.toDF("place", "small_user", "small_size", "small_left")
+    large = large.toDF("place", "large_user", "large_size", "large_left")
     return (
-        small.toDF("place", "small_user", "small_size", "small_left")
-        .join(large.toDF("place", "large_user", "large_size", "large_left"), "place")
+        join_in_blocks(small, large, ["place"])
         .where(at_least(F.least("small_left", "large_left"), needed))
         .where(F.struct("small_size", "small_user") < F.struct("large_size", "large_user"))
         .select("small_user", "small_size", "large_user", "large_size")

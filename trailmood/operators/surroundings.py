@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmood.functions.clock import epoch_time, seconds_interval, time_bucket
-from trailmood.functions.geo import haversine_km
+from trailmood.functions.columns import count_leading
+from trailmood.functions.geo import chord_length, haversine_km
 from trailmood.operators.checkins import located
-from trailmood.primitives.joins import join_lookup
-from trailmood.primitives.proximity import CELL, with_nearby_cells, with_own_cell
+from trailmood.primitives import proximity
+from trailmood.primitives.joins import join_in_blocks, join_lookup
+from trailmood.primitives.proximity import CELL, FINE_CELL
 from trailmood.scratch import materialize
+from trailmood.settings import SITES_PER_CELL
 
 NEAR_KM = 0.5
 NEAR_SECONDS = 1800
 
 MOMENT = ["lat", "lon", "utc_time"]
+_KEY = [*CELL, "bucket"]
 
 
 def tweet_moments(tweets: DataFrame) -> DataFrame:
@@ -34,8 +41,9 @@ def count_nearby(
 ) -> DataFrame:
     """``row_ord`` and ``n_checkins`` of the ``tweet_moments`` with ``checkin_moments`` nearby.
 
-    Both sides enter the join as distinct moments keyed by grid cell and time bucket, so copies
-    and busy terminals do not multiply.
+    Both sides enter as distinct moments keyed by grid cell and time bucket, so copies do not
+    multiply. A crowded cell is divided into finer ones. Those wholly within reach of a tweet answer
+    from running counts over time, so only check-ins near the edge of its circle are compared.
     """
     window = seconds_interval(seconds)
     periods = tweets.select(*MOMENT).distinct()
@@ -44,21 +52,60 @@ def count_nearby(
     )
     first_bucket = time_bucket("since", 2 * seconds)
     periods = periods.withColumn("bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
-    probes = with_nearby_cells(periods, "lat", "lon", km)
-    sites = with_own_cell(checkins, "lat", "lon", km).select(
+    probes = proximity.with_nearby_cells(periods, "lat", "lon", km)
+    sites = proximity.with_own_cell(checkins, "lat", "lon", km).select(
         *CELL,
         time_bucket("utc_time", 2 * seconds).alias("bucket"),
         *[F.col(name).alias(f"site_{name}") for name in MOMENT],
         "n_checkins",
     )
-    # Spark's size estimate overlooks that each moment became sixteen probes, and might broadcast.
-    counts = (
-        probes.hint("merge")
-        .join(sites, [*CELL, "bucket"])
-        .where(F.col("site_utc_time").between(F.col("since"), F.col("until")))
-        .where(haversine_km("lat", "lon", "site_lat", "site_lon") <= km)
-        .groupBy(*MOMENT)
-        .agg(F.sum("n_checkins").alias("n_checkins"))
-    )
+    parts = (part.select(*MOMENT, "n_checkins") for part in _partial_counts(probes, sites, km))
+    counts = reduce(DataFrame.union, parts).groupBy(*MOMENT)
+    counts = counts.agg(F.sum("n_checkins").alias("n_checkins")).where("n_checkins > 0")
     counted = join_lookup(tweets, materialize(counts, "nearby-counts"), MOMENT)
     return counted.select("row_ord", "n_checkins")
+
+
+def _partial_counts(probes: DataFrame, sites: DataFrame, km: float) -> Iterator[DataFrame]:
+    """Probes with ``n_checkins`` that add up to all the sites near them."""
+    is_near = F.col("site_utc_time").between(F.col("since"), F.col("until"))
+    is_near &= haversine_km("lat", "lon", "site_lat", "site_lon") <= km
+    side, limit = proximity.cell_side(km), SITES_PER_CELL.of(sites.sparkSession)
+    while side > proximity.MIN_SIDE:
+        crowded = sites.groupBy(*_KEY).count().where(F.col("count") > limit).drop("count")
+        crowded = materialize(crowded, "crowded-cells")
+        if crowded.isEmpty():
+            break
+        sparse = join_lookup(sites, crowded, _KEY, "left_anti")
+        yield join_in_blocks(probes, sparse, _KEY).where(is_near)
+
+        side /= proximity.REFINEMENT
+        sites = proximity.with_fine_cell(join_lookup(sites, crowded, _KEY, "left_semi"), side)
+        sites = materialize(sites, "crowded-sites")
+        boxes = join_in_blocks(probes, materialize(_timed_boxes(sites), "boxes"), _KEY)
+        at_least, at_most = proximity.box_distances()
+        in_period = _total_while(lambda time: time <= F.col("until"))
+        in_period -= _total_while(lambda time: time < F.col("since"))
+        yield boxes.where(at_most <= chord_length(km)).withColumn("n_checkins", in_period)
+
+        on_edge = boxes.where((at_least <= chord_length(km)) & (at_most > chord_length(km)))
+        probes = materialize(proximity.in_fine_cell(on_edge).select(*probes.columns), "probes")
+        sites = proximity.in_fine_cell(sites)
+    yield join_in_blocks(probes, sites, _KEY).where(is_near)
+
+
+def _timed_boxes(sites: DataFrame) -> DataFrame:
+    """Per fine cell and bucket: its box, its distinct ``times`` and the ``totals`` up to each."""
+    cell = [*_KEY, *FINE_CELL]
+    # The feeds tell time in whole seconds, so a bucket has no more times than seconds.
+    instants = sites.groupBy(*cell, "site_utc_time").agg(F.sum("n_checkins").alias("n"))
+    total = F.sum("n").over(Window.partitionBy(*cell).orderBy("site_utc_time"))
+    steps = F.sort_array(F.collect_list(F.struct("site_utc_time", "total")))
+    timelines = instants.withColumn("total", total).groupBy(*cell)
+    timelines = timelines.agg(steps["site_utc_time"].alias("times"), steps["total"].alias("totals"))
+    return sites.groupBy(*cell).agg(*proximity.bounding_box()).join(timelines, cell)
+
+
+def _total_while(holds) -> Column:
+    """The check-ins of a box at those of its first times for which ``holds`` is true."""
+    return F.coalesce(F.get("totals", count_leading(F.col("times"), holds) - 1), F.lit(0))
