@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import DEGREE_KM, arrow_table, assert_matches_sql, at, tuples, us_tweet
+from tests.helpers import DEGREE_KM, arrow_table, assert_matches_sql, at, frame, tuples, us_tweet
 from trailmood.filesystem import Location
+from trailmood.operators.lexicon import Lexicon
 from trailmood.plans import streams_sql
+from trailmood.settings import INLINE_LEXICON_WORDS, spark_settings
 from trailmood.streaming import checkins, tweets
 from trailmood.streaming.backfill import landed_streams, landing_folder
 from trailmood.streaming.runner import run_stream
@@ -98,3 +100,14 @@ def test_a_tweet_gains_the_check_ins_that_arrive_after_it(spark, tmp_path):
     nearby = [{"lat": 0, "lon": -179.999, "utc_time": at(seconds)} for seconds in times]
     too_far = {"lat": 0.005, "lon": 179.999, "utc_time": at(0)}
     assert deliver(job, checkins=[*nearby, too_far]) == [(1, 3)]
+
+
+@pytest.mark.parametrize("job_class", [tweets.WeekdaySentiment, tweets.SlidingSentiment])
+def test_sentiment_streams_resume_with_a_lexicon_of_any_size(spark, tmp_path, job_class):
+    for n_batches, words in enumerate([["good"], ["good", "fine", "nice"], ["good"]], 1):
+        positive = frame(spark, "positive_words", [{"word": word} for word in words])
+        with spark_settings(spark, {INLINE_LEXICON_WORDS.key: 2}):
+            lexicon = Lexicon(positive, frame(spark, "negative_words", []))
+            assert lexicon.is_inline == (len(words) == 1)
+            rows = deliver(job_class(spark, str(tmp_path), lexicon), tweets=[us_tweet("good")])
+        assert {row[2:4] for row in rows} == {(n_batches, n_batches)}

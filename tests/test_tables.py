@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from trailmood import scratch
 from trailmood.jobs import deliveries
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
 from trailmood.jobs.stores import CheckinStore, SessionStore, store_enriched_checkins
+from trailmood.sinks.commit_log import ConcurrentWriteError
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.sources.archive import restore_files
 
@@ -61,6 +63,49 @@ def test_a_label_cannot_name_a_path(spark, table):
         table.replace(counts(spark, a=1), "../elsewhere")
 
 
+def test_a_lookup_of_twenty_keys_reads_a_small_share_of_two_million_rows(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/large", SCHEMA, ["key"])
+    rows = spark.range(2_000_000).select(F.hex(F.xxhash64("id")).alias("key"), F.col("id").alias("n"))
+    table.replace(rows, "start")
+    wanted = scratch.materialize(rows.where("n % 100000 = 0"), "wanted")
+    table.add(wanted, "doubled")
+    found = table.lookup(wanted.select("key"))
+    assert tuples(found, "n") == [(n,) for n in range(0, 4_000_000, 200_000)]
+    files = [uri.removeprefix("file://") for uri in found.inputFiles()]
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 0.05 * 2_000_000
+    assert table.read().count() == 2_000_000
+
+
+def test_of_two_writers_the_later_fails_and_can_then_retry(spark, table):
+    table.replace(counts(spark, a=1), "start")
+    rival = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    stale = rival.read().withColumn("n", F.col("n") + 10)
+    table.add(counts(spark, a=100), "ours")
+    with pytest.raises(ConcurrentWriteError):
+        rival.upsert(stale, "theirs")
+    rival.add(counts(spark, a=10), "theirs")
+    assert tuples(table.read()) == [("a", 111)]
+
+
+def test_the_claim_of_a_writer_that_died_is_passed_over(spark, table):
+    table.replace(counts(spark, a=1), "start")
+    Path(table.path, "claims", f"{2:010d}").touch()
+    table.add(counts(spark, a=1), "next")
+    assert tuples(table.read()) == [("a", 2)]
+
+
+def test_a_label_is_refused_for_other_content_or_if_reserved(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    one, other = (frame(spark, "checkins", [{"session_id": name}]) for name in "ab")
+    store.merge(one, "monday")
+    with pytest.raises(ValueError, match="other content"):
+        store.merge(other, "monday")
+    for label in ("archive", "compaction-9"):
+        with pytest.raises(ValueError, match="reserved"):
+            store.merge(other, label)
+    assert tuples(store.table.read(), "session_id") == [("a",)]
+
+
 def test_sessions_continue_across_deliveries_without_a_position(spark, tmp_path):
     def rows(*lons):
         return frame(spark, "checkins", [{"session_id": "s", "lat": 0, "lon": x} for x in lons])

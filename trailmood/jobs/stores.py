@@ -1,7 +1,8 @@
 """Stored tables that are built once from the archive and then kept current by deliveries.
 
 Every change is a single commit named after its delivery. A job that stops halfway leaves the
-table as it was, and a delivery that is applied again counts once.
+table as it was, and a delivery that is applied again counts once. Other content under the name of
+an earlier delivery is refused.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from trailmood.operators.checkins import last_versions, with_local_time, with_ne
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.lexicon import Lexicon
 from trailmood.operators.sentiment import city_weekday_sentiment
-from trailmood.operators.sessions import extend_summaries, session_summaries
+from trailmood.operators.sessions import PATH_COLUMNS, extend_summaries, session_summaries
 from trailmood.operators.tweets import from_cities
 from trailmood.scratch import materialize, scratch_scope
 from trailmood.sinks.files import write_parquet
-from trailmood.sinks.tables import KeyedTable
-from trailmood.sources.layouts import CHECKIN
+from trailmood.sinks.tables import COMPACTION_PREFIX, KeyedTable
+from trailmood.sources.layouts import CHECKIN, TWEET
 
 ARCHIVE = "archive"
 
@@ -29,6 +30,14 @@ def store_enriched_checkins(checkins: DataFrame, gazetteer: Gazetteer, output: s
     return write_parquet(enriched, output, partition_by=["local_date"])
 
 
+def _fingerprint(rows: DataFrame, delivery: str) -> str:
+    """A checksum of a delivery's rows. Its name must not be one that the tables use themselves."""
+    if delivery == ARCHIVE or delivery.startswith(COMPACTION_PREFIX):
+        raise ValueError(f"the label {delivery!r} is reserved")
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+    return f"{int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64:016x}"
+
+
 class CheckinStore:
     """The latest version of every check-in.
 
@@ -45,15 +54,16 @@ class CheckinStore:
 
     def merge(self, checkins: DataFrame, delivery: str) -> None:
         """Let the delivery's last record of each check-in win; no other row is rewritten."""
-        if self.table.has(delivery):
+        records = checkins.select("row_ord", *CHECKIN.names)
+        fingerprint = _fingerprint(records, delivery)
+        if self.table.has(delivery, fingerprint):
             return
         with scratch_scope(self.table.spark):
-            winners = last_versions(checkins.select("row_ord", *CHECKIN.names))
-            winners = materialize(winners, "winners")
+            winners = materialize(last_versions(records), "winners")
             known = self.table.lookup(winners.select("checkin_id"))
             replaced = known.select("checkin_id", F.lit("replaced").alias("outcome"))
             changes = winners.join(replaced, "checkin_id", "left").fillna({"outcome": "inserted"})
-            self.table.upsert(changes, delivery)
+            self.table.upsert(changes, delivery, fingerprint)
 
 
 class SessionStore:
@@ -77,15 +87,16 @@ class SessionStore:
         later = materialize(session_summaries(checkins), "summaries")
         return extend_summaries(self.table.lookup(later.select("session_id")), later)
 
-    def commit(self, extended: DataFrame, delivery: str) -> None:
+    def commit(self, extended: DataFrame, delivery: str, fingerprint: str = "") -> None:
         """Store the result of ``extended_by``."""
-        self.table.upsert(extended.withColumn("delivery", F.lit(delivery)), delivery)
+        self.table.upsert(extended.withColumn("delivery", F.lit(delivery)), delivery, fingerprint)
 
     def merge(self, checkins: DataFrame, delivery: str) -> None:
         """Continue the stored sessions with a delivery, without reading old check-ins."""
-        if not self.table.has(delivery):
+        fingerprint = _fingerprint(checkins.select(*PATH_COLUMNS), delivery)
+        if not self.table.has(delivery, fingerprint):
             with scratch_scope(self.table.spark):
-                self.commit(self.extended_by(checkins), delivery)
+                self.commit(self.extended_by(checkins), delivery, fingerprint)
 
     def report(self, latest_delivery: str) -> DataFrame:
         """All sessions, with ``n_new`` counting the rows that the latest delivery brought."""
@@ -111,7 +122,7 @@ class SentimentStore:
     def merge(self, tweets: DataFrame, delivery: str) -> DataFrame:
         """Add a delivery. Returns all totals, with the delivery's share of each as ``added``."""
         amounts = materialize(self._totals(tweets), "sentiment")
-        self.table.add(amounts, delivery)
+        self.table.add(amounts, delivery, _fingerprint(tweets.select(*TWEET.names), delivery))
         added = amounts.select(*self.KEY, F.col("sentiment").alias("added"))
         return self.table.read().join(added, list(self.KEY), "left").fillna({"added": 0})
 
@@ -142,7 +153,7 @@ class CityTagStore:
         before = stored.withColumnsRenamed({"city": "old_city", "country": "old_country"})
         after = with_nearest_city(before, gazetteer.require_entries())
         same = F.equal_null("city", "old_city") & F.equal_null("country", "old_country")
-        self.table.upsert(after.where(~same), edition)
+        self.table.upsert(after.where(~same), edition, _fingerprint(gazetteer.entries, edition))
         return self.table.written_by(edition).select(
             "row_ord",
             "old_city",

@@ -3,15 +3,18 @@
 A commit writes a new folder under ``data/`` and then creates one empty file under ``log/``.
 Readers follow the log, so a writer that stops halfway leaves the table as it was. The label names
 the delivery or batch, and committing a label twice has no effect, which makes retries safe.
-A table has one writer at a time.
+Of two writers that start from the same state, the later one fails.
+
+A large commit is divided into buckets by a hash of its lookup columns and sorted by them, so a
+lookup reads only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,48 +23,34 @@ from pyspark.sql.types import StructType
 from trailmood.filesystem import Location
 from trailmood.primitives.joins import in_range_of, join_lookup
 from trailmood.primitives.ranking import first_per_group
+from trailmood.settings import UNDIVIDED_COMMIT_BYTES
+from trailmood.sinks.commit_log import Commit, CommitLog
+
+COMPACTION_PREFIX = "compaction-"
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MIN_CHANGES_TO_COMPACT = 8
-
-
-class Commit(NamedTuple):
-    """One entry of a table's log. All of it is kept in the log file's name."""
-
-    number: int
-    kind: str
-    n_bytes: int
-    folder: str
-    label: str
-
-    @classmethod
-    def from_name(cls, name: str) -> Commit:
-        """The entry that a log file of this name stands for."""
-        number, kind, n_bytes, folder, label = name.split(".", 4)
-        return cls(int(number), kind, int(n_bytes), folder, label)
-
-    @property
-    def name(self) -> str:
-        """The log file's name; names sort in commit order."""
-        return f"{self.number:010d}.{self.kind}.{self.n_bytes}.{self.folder}.{self.label}"
+_MAX_BUCKETS = 65_536
 
 
 class CommittedTable:
-    """What append-only and keyed tables share: the log, snapshots and compaction."""
+    """What append-only and keyed tables share: the log, snapshots, buckets and compaction."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, lookup_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, _commit bigint, _deleted boolean"
+        self._lookup_by = list(lookup_by)
+        self._log = CommitLog(spark, path)
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        return [Commit.from_name(n) for n in Location(self.spark, f"{self.path}/log").names()]
+        return self._log.current()
 
-    def has(self, label: str) -> bool:
-        """True if a commit with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+    def has(self, label: str, fingerprint: str = "") -> bool:
+        """True if a commit with this label has finished. It must have had this fingerprint."""
+        return _is_among(self.commits(), label, fingerprint)
 
     def read(self) -> DataFrame:
         """The table as of its last commit; later commits do not change the DataFrame."""
@@ -82,7 +71,7 @@ class CommittedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, so that reads open fewer files."""
-        self.replace(self.read(), f"compaction-{len(self.commits())}")
+        self.replace(self.read(), f"{COMPACTION_PREFIX}{self._log.next_number}")
 
     def unused_folders(self) -> list[str]:
         """Folders that ``read`` does not need, for a retention job to clear while none writes."""
@@ -95,37 +84,68 @@ class CommittedTable:
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[snapshots[-1] :] if snapshots else commits
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, commits: Sequence[Commit], hashes: Collection[int] | None = None) -> DataFrame:
+        """The commits' rows; with ``hashes``, only those in the buckets that these fall in."""
+        folders = []
+        for commit in commits:
+            folder = f"{self.path}/data/{commit.folder}"
+            if hashes is None or commit.n_buckets == 1:
+                folders.append(folder)
+            else:
+                folders += {f"{folder}/bucket={value % commit.n_buckets}" for value in hashes}
+        if not folders:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _matching(self, keys: DataFrame) -> DataFrame:
-        live = self._live_commits()
+        live, hashes = self._live_commits(), None
         if not live:
             return self._scan(live)
-        candidates = self._scan(live).where(in_range_of(keys))
+        n_buckets = max(commit.n_buckets for commit in live)
+        if n_buckets > 1 and set(self._lookup_by) <= set(keys.columns):
+            hashes = [value for (value,) in keys.select(self._bucket(n_buckets)).distinct().collect()]
+        candidates = self._scan(live, hashes).where(in_range_of(keys))
         return join_lookup(candidates, keys, keys.columns, "left_semi")
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _bucket(self, n_buckets: int) -> Column:
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self._lookup_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(n_buckets))
+
+    def _commit(self, rows: DataFrame, kind: str, label: str, fingerprint: str = "") -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
-        earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
+        if _is_among(self._log.last_seen(), label, fingerprint):
             return
-        number, folder = len(earlier) + 1, uuid.uuid4().hex
+        number, folder = self._log.next_number, uuid.uuid4().hex
         target = f"{self.path}/data/{folder}"
         rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             F.lit(number).cast("bigint").alias("_commit"),
             "_deleted",
         ).write.parquet(target)
-        commit = Commit(number, kind, Location(self.spark, target).size(), folder, label)
-        Location(self.spark, f"{self.path}/log/{commit.name}").create_empty_file()
+        n_bytes = Location(self.spark, target).size()
+        commit = Commit(number, kind, n_bytes, folder, label, fingerprint=fingerprint)
+        if self._lookup_by and n_bytes > UNDIVIDED_COMMIT_BYTES.of(self.spark):
+            commit = self._divided(commit)
+        self._log.publish(commit)
         if kind == _CHANGES and self._changes_outweigh_snapshot():
             self.compact()
 
+    def _divided(self, draft: Commit) -> Commit:
+        """Rewrite an unpublished commit in buckets, whose number and size both grow with it."""
+        n_buckets = min(2 << math.isqrt(draft.n_bytes // 1024).bit_length(), _MAX_BUCKETS)
+        commit = draft._replace(folder=uuid.uuid4().hex, n_buckets=n_buckets)
+        target = f"{self.path}/data/{commit.folder}"
+        rows = self._scan([draft]).withColumn("bucket", self._bucket(n_buckets))
+        rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._lookup_by)
+        rows.write.partitionBy("bucket").parquet(target)
+        buckets = {f"bucket={number}" for number in range(n_buckets)}
+        for empty in buckets - set(Location(self.spark, target).names()):
+            Location(self.spark, f"{target}/{empty}").make_folder()
+        Location(self.spark, f"{self.path}/data/{draft.folder}").remove()
+        return commit
+
     def _changes_outweigh_snapshot(self) -> bool:
         """Compacting only then keeps its total cost in proportion to what was written."""
         live = self._live_commits()
@@ -145,8 +165,15 @@ class AppendTable(CommittedTable):
 class KeyedTable(CommittedTable):
     """A table with one row per non-null key. A commit writes only the rows that change."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        lookup_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, lookup_by or key)
         self.key = list(key)
 
     def read(self) -> DataFrame:
@@ -161,17 +188,31 @@ class KeyedTable(CommittedTable):
         """The current rows that match ``keys``, a stored table of some or all key columns."""
         return self._latest(self._matching(keys))
 
-    def upsert(self, rows: DataFrame, label: str, *, delete_where: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        label: str,
+        fingerprint: str = "",
+        *,
+        delete_where: Column | None = None,
+    ) -> None:
         """Insert or replace ``rows``, one per key; those matching ``delete_where`` are removed."""
         deleted = F.lit(False) if delete_where is None else delete_where
-        self._commit(rows.withColumn("_deleted", deleted), _CHANGES, label)
+        self._commit(rows.withColumn("_deleted", deleted), _CHANGES, label, fingerprint)
 
-    def add(self, amounts: DataFrame, label: str) -> None:
+    def add(self, amounts: DataFrame, label: str, fingerprint: str = "") -> None:
         """Add ``amounts``, a stored table, onto the totals held in the non-key columns."""
         totals = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
         both = self.lookup(amounts.select(*self.key)).unionByName(amounts)
-        self.upsert(both.groupBy(*self.key).agg(*totals), label)
+        self.upsert(both.groupBy(*self.key).agg(*totals), label, fingerprint)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = first_per_group(versions, self.key, [F.desc("_commit")])
         return latest.where(~F.col("_deleted")).select(*self.schema.names)
+
+
+def _is_among(commits: Sequence[Commit], label: str, fingerprint: str) -> bool:
+    earlier = next((commit for commit in commits if commit.label == label), None)
+    if earlier and earlier.fingerprint and earlier.fingerprint != fingerprint:
+        raise ValueError(f"the label {label!r} has already been used for other content")
+    return earlier is not None

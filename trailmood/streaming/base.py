@@ -1,8 +1,8 @@
 """What the streaming jobs share: a folder, saved progress and exactly-once batches.
 
 The feeds put no bound on lateness, so no job sets a watermark and no row is ever dropped as late.
-State that would therefore never expire lives in Parquet tables rather than in executor memory,
-except for small totals. A batch joins that state to its own keys and writes only what it changes.
+State that would therefore never expire lives in Parquet tables rather than in executor memory. A
+batch reads the parts of that state that hold its own keys and writes only what it changes.
 Each table takes a batch as one commit named after the batch id, so a replayed batch has no effect.
 """
 

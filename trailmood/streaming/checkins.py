@@ -37,7 +37,8 @@ class CheckinDeduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = AppendTable(spark, f"{folder}/checkins", TABLE_SCHEMAS["checkins"])
+        schema = TABLE_SCHEMAS["checkins"]
+        self.table = AppendTable(spark, f"{folder}/checkins", schema, ["checkin_id"])
 
     def prepare(self, checkins: DataFrame) -> DataFrame:
         return checkins
@@ -62,10 +63,9 @@ class HourlyCityActivity(StreamJob):
         super().__init__(spark, folder)
         self.gazetteer = gazetteer
         hour = "city_ord bigint, hour_start timestamp_ntz"
-        self.seen = AppendTable(spark, f"{folder}/users", f"{hour}, user_id string")
-        self.counts = KeyedTable(
-            spark, f"{folder}/counts", f"{hour}, n_checkins bigint, n_users bigint", self.KEY
-        )
+        users, counts = f"{hour}, user_id string", f"{hour}, n_checkins bigint, n_users bigint"
+        self.seen = AppendTable(spark, f"{folder}/users", users, ["hour_start"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", counts, self.KEY, ["hour_start"])
 
     def prepare(self, checkins: DataFrame) -> DataFrame:
         hour = hour_start("utc_time").alias("hour_start")
@@ -99,7 +99,7 @@ class SessionDistances(StreamJob):
         return checkins.where(all_present("session_id")).select(*PATH_COLUMNS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.sessions.merge(batch, label)
+        self.sessions.commit(self.sessions.extended_by(batch), label)
 
     def result(self) -> DataFrame:
         sizeable = self.sessions.table.read().where(F.col("n_checkins") >= MIN_CHECKINS)
@@ -145,6 +145,7 @@ class PauseSessions(StreamJob):
             f"{folder}/sessions",
             "user_id string, start_time timestamp_ntz, end_time timestamp_ntz, n_checkins bigint",
             self.KEY,
+            ["user_id"],
         )
 
     def prepare(self, checkins: DataFrame) -> DataFrame:

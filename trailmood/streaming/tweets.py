@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import threading
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmood.functions.clock import seconds_interval
+from trailmood.functions.clock import time_bucket
 from trailmood.jobs.stores import SentimentStore
 from trailmood.operators.checkins import located
 from trailmood.operators.lexicon import Lexicon
@@ -22,21 +21,16 @@ from trailmood.operators.surroundings import (
     tweet_moments,
 )
 from trailmood.operators.tweets import from_cities
-from trailmood.primitives.joins import value_ranges
 from trailmood.scratch import materialize
-from trailmood.settings import spark_settings
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.streaming.base import StreamJob
 
-_MAX_STATE_STORES = 64
-_START_LOCK = threading.Lock()
-
 
 class _SentimentTotals(StreamJob):
     """Counts over English tweets from US cities, with changed rows upserted after each batch.
 
-    Spark's streaming aggregation keeps the totals. A lexicon too large to inline needs an
-    aggregation of its own first, so then each batch is totalled alone and added to the table.
+    Each batch is totalled alone and added to the table. That table is the only state, so the job
+    can resume with word lists of any other size.
     """
 
     feeds = ("tweets",)
@@ -52,26 +46,11 @@ class _SentimentTotals(StreamJob):
     def totals(self, tweets: DataFrame) -> DataFrame:
         """The additive totals of some tweets, with the columns of ``schema``."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if not self.lexicon.is_inline:
-            return super().start(*streams, interval=interval)
-        # A query keeps a state store per shuffle partition of the session it starts in. These
-        # totals are small, so a number sized for the check-ins would only multiply the files.
-        n_stores = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_STORES)
-        with _START_LOCK, spark_settings(self.spark, {"spark.sql.shuffle.partitions": n_stores}):
-            return super().start(*streams, interval=interval)
-
     def prepare(self, tweets: DataFrame) -> DataFrame:
-        return self.totals(from_cities(tweets)) if self.lexicon.is_inline else from_cities(tweets)
+        return from_cities(tweets)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.lexicon.is_inline:
-            self.table.add(materialize(self.totals(batch), "totals"), label)
-        elif self.table.has(label):
-            # Spark saves the aggregation's state only if the replayed batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, label)
+        self.table.add(materialize(self.totals(batch), "totals"), label)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -107,9 +86,10 @@ class TweetSurroundings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        moment = "lat double, lon double, utc_time timestamp_ntz"
-        self.tweets = AppendTable(spark, f"{folder}/tweets", f"row_ord bigint, {moment}")
-        self.checkins = AppendTable(spark, f"{folder}/checkins", f"{moment}, n_checkins bigint")
+        moment = "lat double, lon double, utc_time timestamp_ntz, period bigint"
+        tweet, checkin = f"row_ord bigint, {moment}", f"{moment}, n_checkins bigint"
+        self.tweets = AppendTable(spark, f"{folder}/tweets", tweet, ["period"])
+        self.checkins = AppendTable(spark, f"{folder}/checkins", checkin, ["period"])
         self.counts = KeyedTable(
             spark, f"{folder}/counts", "row_ord bigint, n_checkins bigint", ["row_ord"]
         )
@@ -120,16 +100,18 @@ class TweetSurroundings(StreamJob):
         return tweet_moments(tweets).unionByName(visits, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.tweets.append(batch.where(F.col("row_ord").isNotNull()), label)
-        self.checkins.append(checkin_moments(batch.where(F.col("row_ord").isNull())), label)
+        is_tweet = F.col("row_ord").isNotNull()
+        self.tweets.append(batch.where(is_tweet).select("*", _period()), label)
+        self.checkins.append(checkin_moments(batch.where(~is_tweet)).select("*", _period()), label)
         new_tweets, new_checkins = self.tweets.written_by(label), self.checkins.written_by(label)
 
         # Each pair is counted once: new tweets with all check-ins, old tweets with the new ones.
-        old_tweets = _around(self.tweets.read(), new_checkins).join(new_tweets, "row_ord", "anti")
+        old_tweets = _around(self.tweets, new_checkins).join(new_tweets, "row_ord", "anti")
+        all_checkins = materialize(_around(self.checkins, new_tweets), "stored-checkins")
         gains = (
             new_tweets.select("row_ord", F.lit(0).alias("n_checkins"))
-            .union(count_nearby(new_tweets, _around(self.checkins.read(), new_tweets)))
-            .union(count_nearby(old_tweets, new_checkins))
+            .union(count_nearby(new_tweets, all_checkins))
+            .union(count_nearby(materialize(old_tweets, "stored-tweets"), new_checkins))
             .groupBy("row_ord")
             .agg(F.sum("n_checkins").alias("n_checkins"))
         )
@@ -139,8 +121,11 @@ class TweetSurroundings(StreamJob):
         return self.counts.read()
 
 
-def _around(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored moments close in time to the new ones; Parquet statistics skip the others."""
-    earliest, latest = value_ranges(new.select("utc_time"))["utc_time"]
-    window = seconds_interval(NEAR_SECONDS)
-    return stored.where(F.col("utc_time").between(earliest - window, latest + window))
+def _period() -> Column:
+    return time_bucket("utc_time", NEAR_SECONDS).alias("period")
+
+
+def _around(stored: AppendTable, new: DataFrame) -> DataFrame:
+    """The stored moments in or next to the periods of the new ones."""
+    periods = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+    return stored.lookup(materialize(new.select(periods).distinct(), "periods"))
