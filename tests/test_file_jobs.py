@@ -1,12 +1,14 @@
 """The file-to-file jobs on hand-worked inputs, checked by the files they leave."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import DEGREE_KM, MONDAY_EPOCH, tuples, write_files, written_lines
 from trailmood import cli
 from trailmood.jobs import checkin_files, intake, tweet_files
 from trailmood.settings import spark_settings
-from trailmood.sinks.reports import write_session_lists
+from trailmood.sinks.reports import read_session_lists, write_session_lists
 
 # Longitudes along the equator, in input order.
 SESSIONS = {
@@ -134,11 +136,28 @@ def test_top_sessions_are_ranked_by_size_not_distance(spark, checkins, output, e
     assert written_lines(output) == [f"[{', '.join(records_of(session))}]" for session in "dae"]
 
 
-def test_an_oversized_session_continues_on_further_lines(spark, checkins, output):
-    rows = checkin_files.export_top_sessions(spark, checkins, output, top=1)
-    write_session_lists(rows, output, max_line_bytes=150)
-    assert len(written_lines(output)) > 2
-    assert " ".join(written_lines(output)) == f"[{', '.join(records_of('d'))}]"
+@pytest.mark.parametrize("piece_bytes", [1, 150, 300])
+def test_a_session_of_any_size_is_one_line(spark, checkins, output, piece_bytes):
+    rows = checkin_files.export_top_sessions(spark, checkins, output, top=0)
+    write_session_lists(rows, output, piece_bytes=piece_bytes)
+    lines = [f"[{', '.join(records_of(session))}]" for session in "dae"]
+    assert written_lines(output) == lines
+    assert len(list(Path(output).glob("part-*"))) > 1
+
+    pieces = tuples(read_session_lists(spark, output))
+    assert ["".join(text for n, _, text in pieces if n == line_no) for line_no in (1, 2, 3)] == lines
+    with pytest.raises(ValueError, match="rank 1"):
+        write_session_lists(rows, output, n_files=1, piece_bytes=piece_bytes)
+
+
+def test_tagged_lines_keep_their_order_over_many_splits(spark, tmp_path, output, either_scale):
+    lines = [checkin_line("s", n * 7 % 180) + str(n) for n in range(1500)]
+    files = {"day 9%": "\n".join(lines[:70]), "day 10é": "\n".join(lines[70:])}
+    folder = write_files(tmp_path / "in", **files)
+    cities = write_files(tmp_path / "cities", a="Alpha\t0\t1\t\tX")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
+        checkin_files.tag_with_cities(spark, folder, cities, output)
+    assert written_lines(output) == [f"{line}\tAlpha\tX" for line in lines]
 
 
 @pytest.mark.parametrize("n", [0, 2, 3, 1000])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,47 +11,62 @@ from trailmood.functions.clock import time_text
 from trailmood.functions.fields import is_record, join_fields, replace_field
 from trailmood.jobs.inputs import read_gazetteer
 from trailmood.operators import sessions
-from trailmood.operators.census import distinct_counts
+from trailmood.operators.census import census
 from trailmood.operators.checkins import with_local_time, with_nearest_city
 from trailmood.scratch import materialize
-from trailmood.sinks.files import arranged, require_apart, write_lines
+from trailmood.sinks.files import arranged, require_apart, write_lines, write_stretches
 from trailmood.sinks.reports import write_histogram, write_session_lists
 from trailmood.sources.feeds import parse_records, read_checkins
 from trailmood.sources.layouts import CHECKIN
-from trailmood.sources.textfiles import leading_files, read_lines, read_numbered_lines
+from trailmood.sources.textfiles import (
+    leading_files,
+    read_lines,
+    read_lines_by_split,
+    read_numbered_lines,
+)
 
 
 def rewrite_in_local_time(
     spark: SparkSession, checkins: str, output: str, *, n_files: int | None = None
 ) -> DataFrame:
-    """Rewrite the records with local time in place of UTC, leaving all else as it is."""
+    """Rewrite the records with local time in place of UTC, leaving all else as it is.
+
+    Each split of the input becomes one part. Only a fixed ``n_files`` needs the lines sorted.
+    """
     require_apart(spark, output, checkins)
     line = replace_field("line", CHECKIN.names.index("utc_time"), time_text("local_time"))
 
     def rewritten(lines: DataFrame) -> DataFrame:
-        records = with_local_time(parse_records(lines, CHECKIN))
-        return records.select("checkin_id", "local_time", line.alias("line"))
+        return with_local_time(parse_records(lines, CHECKIN)).withColumn("line", line)
 
-    in_order = arranged(read_numbered_lines(spark, checkins), ["line_no"], n_files)
-    write_lines(rewritten(in_order), output)
-    return rewritten(read_lines(spark, checkins))
+    if n_files:
+        in_order = arranged(read_numbered_lines(spark, checkins), ["line_no"], n_files)
+        write_lines(rewritten(in_order), output)
+    else:
+        lines, split_order = read_lines_by_split(spark, checkins)
+        _write_by_split(rewritten(lines), output, split_order)
+    return rewritten(read_lines(spark, checkins)).select("checkin_id", "local_time", "line")
 
 
 def tag_with_cities(spark: SparkSession, checkins: str, cities: str, output: str) -> DataFrame:
-    """Append the nearest city and its country to every record."""
+    """Append the nearest city and its country to every record, keeping their order."""
     require_apart(spark, output, checkins, cities)
     gazetteer = read_gazetteer(spark, cities).require_entries()
-    tagged = with_nearest_city(read_checkins(spark, checkins), gazetteer).select(
-        "checkin_id", "city", "country", join_fields("line", "city", "country").alias("line")
-    )
-    write_lines(tagged, output)
-    return tagged
+    lines, split_order = read_lines_by_split(spark, checkins)
+    tagged = with_nearest_city(parse_records(lines, CHECKIN), gazetteer)
+    if not gazetteer.travels_with_tasks:
+        tagged = tagged.repartition("split").sortWithinPartitions("split", "place")
+    line = join_fields("line", "city", "country").alias("line")
+    tagged = materialize(tagged.select("checkin_id", "city", "country", line, "split", "place"), "tags")
+    # Each input split lies in one stored file, which may in turn be read in several splits.
+    split = F.concat_ws("-", "split", "_metadata.file_block_start")
+    _write_by_split(tagged.withColumn("split", split), output, split_order)
+    return tagged.drop("split", "place")
 
 
 def take_census(spark: SparkSession, checkins: str, cities: str) -> DataFrame:
     """Count the distinct users, check-ins, sessions, visited countries and visited cities."""
-    records = read_checkins(spark, checkins)
-    return distinct_counts(with_nearest_city(records, read_gazetteer(spark, cities)))
+    return census(read_checkins(spark, checkins), read_gazetteer(spark, cities))
 
 
 def report_session_sizes(
@@ -84,7 +101,7 @@ def export_top_sessions(
     min_km: float = sessions.MIN_DISTANCE_KM,
     n_files: int | None = None,
 ) -> DataFrame:
-    """Export all records of the long sessions that have the most check-ins."""
+    """Export all records of the ``top`` long sessions by check-ins, or of all if ``top`` is 0."""
     require_apart(spark, output, checkins)
     records = read_checkins(spark, checkins, numbered=True)
     ranked = sessions.rank_long_sessions(
@@ -124,3 +141,8 @@ def export_checkins(checkins: DataFrame, output: str, *, n_files: int | None = N
 def parsed_paths(records: DataFrame) -> DataFrame:
     """The four columns that define paths, stored so that later passes skip parsing the text."""
     return materialize(records.select(*sessions.PATH_COLUMNS), "paths")
+
+
+def _write_by_split(lines: DataFrame, output: str, split_order: Callable[[str], tuple]) -> None:
+    stretches = lines.withColumnRenamed("split", "stretch").sortWithinPartitions("stretch", "place")
+    write_stretches({"\n": stretches}, output, split_order)

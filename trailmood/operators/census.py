@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmood.functions.geo import is_located
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.scratch import materialize
 
@@ -27,6 +28,16 @@ def distinct_counts(checkins: DataFrame, *counts: str) -> DataFrame:
     return checkins.agg(*[F.count_distinct(*COUNTED_COLUMNS[name]).alias(name) for name in chosen])
 
 
+def census(checkins: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """One row with all five counts. Only the distinct positions are given their city."""
+    positions = checkins.where(is_located()).select("lat", "lon").distinct()
+    cities = gazetteer.describe(gazetteer.assign(positions), "city", "country")
+    both = distinct_counts(checkins, "n_users", "n_checkins", "n_sessions").unionByName(
+        distinct_counts(cities, "n_countries", "n_cities"), allowMissingColumns=True
+    )
+    return both.agg(*[F.max(name).alias(name) for name in COUNTED_COLUMNS])
+
+
 def activity_rollup(checkins: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Check-ins, distinct users and distinct sessions per city name, per country and overall."""
     # Every level and distinct count multiplies its input, so that is first reduced to visits.

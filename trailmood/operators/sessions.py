@@ -16,9 +16,10 @@ from trailmood.functions.columns import all_present
 from trailmood.functions.geo import haversine_km, is_located
 from trailmood.operators.checkins import TIME_ORDER, located
 from trailmood.primitives.joins import join_lookup
-from trailmood.primitives.ranking import first_per_group, with_global_position
+from trailmood.primitives.ranking import first_per_group, leading_rows
 from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
+from trailmood.settings import MIN_PIECE_ROWS
 
 # What makes a session long, and how many of the longest are exported.
 MIN_CHECKINS = 4
@@ -92,16 +93,22 @@ def rank_long_sessions(
     """Long sessions with ``session_rank``: most check-ins first (not most km), ties by id."""
     sessions = session_distances(checkins, min_checkins, min_km)
     order = [F.desc("n_checkins"), F.asc("session_id")]
-    if top is not None:
-        sessions = sessions.orderBy(*order).limit(top)
-    ranked = with_global_position(sessions, order, "session_rank")
+    ranked = leading_rows(sessions, order, top or 0, "session_rank")
     return ranked.select("session_id", "session_rank", "n_checkins", "distance_km")
 
 
 def rows_of_sessions(checkins: DataFrame, sessions: DataFrame) -> DataFrame:
-    """All rows of the given sessions, joined to them, with ``seq`` from 1 in input order."""
-    chosen = materialize(join_lookup(checkins, sessions, ["session_id"]), "session-rows")
-    return Sequences.of(chosen, ["session_id"], ["row_ord"]).with_position("seq").rows
+    """All rows of the given sessions, joined to them, with ``seq`` from 1 in input order.
+
+    The sessions' ``n_checkins`` tell whether any is hot; only then are the rows read ahead.
+    """
+    chosen = join_lookup(checkins, sessions, ["session_id"])
+    largest = sessions.agg(F.max("n_checkins")).first()[0] or 0
+    if largest < 2 * MIN_PIECE_ROWS.of(checkins.sparkSession):
+        ordered = Sequences.uncut(chosen, ["session_id"], ["row_ord"])
+    else:
+        ordered = Sequences.of(materialize(chosen, "session-rows"), ["session_id"], ["row_ord"])
+    return ordered.with_position("seq").rows
 
 
 def session_legs(checkins: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def sink_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = checkins.select("session_id", "row_ord", CHECKIN.render().alias("line"))
     top = sessions.rank_long_sessions(checkins, top=sessions.TOP_SESSIONS)
     reports.write_session_lists(materialize(sessions.rows_of_sessions(lines, top), "rows"), output)
-    return read_numbered_lines(spark, output)
+    return reports.read_session_lists(spark, output)
 
 
 def _sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

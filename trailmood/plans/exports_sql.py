@@ -42,5 +42,6 @@ SINK_HISTOGRAM = f"""
 SELECT row_number() OVER (ORDER BY n_checkins) AS line_no, line FROM {histogram()}"""
 
 SINK_TOP_SESSIONS = f"""
-SELECT session_rank AS line_no, '[' || string_agg(line, ', ' ORDER BY seq) || ']' AS line
+SELECT session_rank AS line_no, session_rank AS piece_no,
+       '[' || string_agg(line, ', ' ORDER BY seq) || ']' AS line
 FROM {top_session_rows(_CHECKINS_WITH_LINE)} GROUP BY session_rank"""

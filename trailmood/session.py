@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 
 
 def build_session(
@@ -25,4 +26,8 @@ def build_session(
     builder = SparkSession.builder.appName("trailmood")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    # Numbering lines reads files twice, and by default their splits follow the live executor count.
+    if spark.conf.get(_SPLIT_COUNT, None) is None:
+        spark.conf.set(_SPLIT_COUNT, spark.sparkContext.defaultParallelism)
+    return spark

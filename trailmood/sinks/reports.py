@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmood.functions.columns import count_leading, long_array
 from trailmood.functions.fields import join_fields
 from trailmood.primitives.ranking import with_global_position
 from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
-from trailmood.sinks.files import write_lines
+from trailmood.sinks.files import arranged, write_lines, write_stretches
+from trailmood.sources.textfiles import read_numbered_lines
 
-MAX_LINE_BYTES = 128 * 1024 * 1024
+PIECE_BYTES = 128 * 1024 * 1024
+_BETWEEN_RECORDS = ", "
 
 
 def sentiment_report(totals: DataFrame) -> DataFrame:
@@ -49,22 +52,53 @@ def write_histogram(
 
 
 def write_session_lists(
-    rows: DataFrame, path: str, n_files: int | None = None, *, max_line_bytes: int = MAX_LINE_BYTES
+    rows: DataFrame, path: str, n_files: int | None = None, *, piece_bytes: int = PIECE_BYTES
 ) -> None:
     """Write one ``[record, record, ...]`` line per session, by ``session_rank`` and ``seq``.
 
-    No task can hold, and no reader could load, a line of unbounded length. A session with more
-    than about ``max_line_bytes`` therefore continues on further lines, each broken after a comma.
+    The part files laid end to end are the export, with exactly one line break per session. No task
+    can hold a line of any length, so one of over ``piece_bytes`` is written by several and runs on
+    from part to part. That rules out a fixed ``n_files``. ``rows`` should be a stored table.
     """
-    sized = Sequences.of(rows, ["session_rank"], ["seq"]).with_running_sum(
-        n_bytes=F.octet_length("line") + len(", ")
-    )
-    part_no = F.ceil(F.col("n_bytes") / max_line_bytes).alias("part_no")
-    parts = sized.rows.groupBy("session_rank", part_no).agg(
-        F.concat(
-            F.when(F.min("seq") == 1, "[").otherwise(""),
-            F.array_join(F.sort_array(F.collect_list(F.struct("seq", "line")))["line"], ", "),
-            F.when(F.max("seq") == F.max("n_checkins"), "]").otherwise(","),
-        ).alias("line")
+    size = F.octet_length("line") + len(_BETWEEN_RECORDS)
+    sizes = rows.groupBy("session_rank").agg(F.sum(size).alias("n_bytes"))
+    long_ranks = sorted(row.session_rank for row in sizes.where(sizes.n_bytes > piece_bytes).collect())
+    if not long_ranks:
+        write_lines(_list_pieces(rows, F.lit(0)), path, order_by=["session_rank"], n_files=n_files)
+        return
+    if n_files:
+        raise ValueError(f"the session of rank {long_ranks[0]} needs more than {n_files} file(s)")
+
+    sized = Sequences.of(rows, ["session_rank"], ["seq"]).with_running_sum(n_bytes=size).rows
+    pieces = materialize(_list_pieces(sized, F.ceil(F.col("n_bytes") / piece_bytes)), "pieces")
+    # A long session's open pieces, then its last piece with the short sessions after it, and so on.
+    n_long = count_leading(long_array(long_ranks), lambda rank: rank <= F.col("session_rank"))
+    pieces = pieces.withColumn("stretch", 2 * n_long + F.col("closes").cast("int"))
+    order = ["stretch", "session_rank", "piece_no"]
+    endings = {"\n": pieces.where("closes"), _BETWEEN_RECORDS: pieces.where("NOT closes")}
+    write_stretches({ending: arranged(part, order) for ending, part in endings.items()}, path, int)
+
+
+def read_session_lists(spark: SparkSession, path: str) -> DataFrame:
+    """A session export as ``line_no``, ``piece_no`` and the text ``line`` of that piece.
+
+    A line that runs on over several part files has a row for each; pieces count through all lines.
+    """
+    pieces = read_numbered_lines(spark, path).withColumnRenamed("line_no", "piece_no")
+    running_on = pieces.where(F.col("line").endswith(_BETWEEN_RECORDS)).select("piece_no")
+    numbers = long_array(sorted(number for (number,) in running_on.collect()))
+    line_no = F.col("piece_no") - count_leading(numbers, lambda number: number < F.col("piece_no"))
+    return pieces.select(line_no.alias("line_no"), "piece_no", "line")
+
+
+def _list_pieces(rows: DataFrame, piece_no: Column) -> DataFrame:
+    """The text of each piece of a session's line, and whether it ``closes`` the line."""
+    records = F.sort_array(F.collect_list(F.struct("seq", "line")))["line"]
+    closes = F.max("seq") == F.max("n_checkins")
+    line = F.concat(
+        F.when(F.min("seq") == 1, "[").otherwise(""),
+        F.array_join(records, _BETWEEN_RECORDS),
+        F.when(closes, "]").otherwise(""),
     )
-    write_lines(parts, path, order_by=["session_rank", "part_no"], n_files=n_files)
+    pieces = rows.groupBy("session_rank", piece_no.cast("bigint").alias("piece_no"))
+    return pieces.agg(line.alias("line"), closes.alias("closes"))

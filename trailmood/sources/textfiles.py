@@ -6,7 +6,9 @@ order of the lines in each file. Lines may end in LF or CRLF.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from trailmood.primitives.ranking import number_by_block
 
 Paths = str | list[str]
 
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+_SCHEME = "^[^:/]+:/+"
 
 
 def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
@@ -28,9 +30,9 @@ def read_numbered_lines(spark: SparkSession, path: Paths, keep: Column | None =
     """``line_no`` and ``line``, counting from 1 in input order over the lines that pass ``keep``.
 
     Spark does not read file splits in order, so one extra pass counts the lines of each split.
-    The lines themselves are not shuffled.
+    The lines themselves are not shuffled. Both passes must cut the files alike, or the job fails:
+    where executors come and go, set ``spark.sql.files.minPartitionNum`` as ``build_session`` does.
     """
-    _pin_file_splits(spark)
     lines = spark.read.text(path).select(
         F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start"
     )
@@ -45,6 +47,27 @@ def read_numbered_lines(spark: SparkSession, path: Paths, keep: Column | None =
     return numbered.select("line_no", "line")
 
 
+def read_lines_by_split(spark: SparkSession, path: Paths) -> tuple[DataFrame, Callable[[str], tuple]]:
+    """Each ``line`` with the name of its ``split`` and its ascending ``place`` there, in one pass.
+
+    Also returns a sort key that puts the names of splits in input order.
+    """
+    text = spark.read.text(path)
+    order = {
+        hashlib.sha256(re.sub(_SCHEME, "", uri).encode()).hexdigest(): _file_order(uri)
+        for uri in text.inputFiles()
+    }
+
+    def split_order(name: str) -> tuple:
+        file, *offsets = name.split("-")
+        return order[file], *map(int, offsets)
+
+    file = F.sha2(F.regexp_replace("_metadata.file_path", _SCHEME, ""), 256)
+    split = F.concat_ws("-", file, "_metadata.file_block_start").alias("split")
+    place = F.monotonically_increasing_id().alias("place")
+    return text.select(F.col("value").alias("line"), split, place), split_order
+
+
 def leading_files(spark: SparkSession, path: Paths, keep: Column, n_lines: int) -> Paths:
     """Enough of the first files to hold ``n_lines`` lines that pass ``keep``, or all of them."""
     files = sorted(spark.read.text(path).inputFiles(), key=_file_order)
@@ -60,9 +83,3 @@ def leading_files(spark: SparkSession, path: Paths, keep: Column, n_lines: int)
 def _file_order(uri: str) -> tuple[list[str | int], str]:
     parts = re.split(r"([0-9]+)", unquote(uri))
     return [int(part) if index % 2 else part for index, part in enumerate(parts)], uri
-
-
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Make both passes cut the files alike; by default the cut follows the live executor count."""
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
