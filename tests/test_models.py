@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from tests.helpers import MONDAY_EPOCH, at, duckdb_over, frame, run_side_by_side, tuples, us_tweet
+from trailmood.functions.clock import WEEKDAY_NAMES
 from trailmood.models.automation import score_accounts, without_automated
+from trailmood.models.effects import fit_effects
 from trailmood.models.recommendations import recommend_places
 from trailmood.models.segments import segment_users
 from trailmood.models.topics import topic_sentiment
@@ -134,6 +136,29 @@ def test_segments_are_tight_and_their_distances_exact(sample):
     assert (users.distance**2).sum() < 0.5 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_effects_solve_the_penalised_least_squares_problem(spark):
+    rng = random.Random(0)
+    posts = [("A", rng.randrange(7), "loud", 1) for _ in range(300)]
+    posts += [(rng.choice("ABC"), rng.randrange(7), f"u{n % 40}", rng.randint(-1, 1)) for n in range(600)]
+    tweets = [
+        us_tweet(["", "good", "bad"][sign], city, screen_name=who, utc_epoch_s=MONDAY_EPOCH + 86400 * day)
+        for city, day, who, sign in posts
+    ]
+    lexicon = Lexicon(*[frame(spark, "positive_words", [{"word": word}]) for word in ("good", "bad")])
+    found = fit_effects(frame(spark, "tweets", [*tweets, us_tweet("no author")]), lexicon)
+
+    levels = [{("city", c), ("weekday", WEEKDAY_NAMES[d]), ("author", a)} for c, d, a, _ in posts]
+    names = sorted(set.union(*levels))
+    design = np.array([[name in own for name in names] for own in levels], float)
+    signs = np.array([post[3] for post in posts])
+    normal = design.T @ design + 5 * np.eye(len(names))
+    effects = np.linalg.solve(normal, design.T @ (signs - signs.mean()))
+    assert tuples(found) == [
+        (*name, n_tweets, total, pytest.approx(effect, abs=0.002))
+        for name, n_tweets, total, effect in zip(names, design.sum(axis=0), signs @ design, effects)
+    ]
+
+
 def test_the_terminal_and_the_bulletin_are_flagged_and_left_out(sample):
     flagged = sample.sql("FROM automated_account_detection WHERE is_automated").df()
     assert {"417", "bulletin_bot_417"} <= set(flagged.account)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmood.jobs import checkin_files, deliveries, intake, tweet_files
+from trailmood.jobs import checkin_files, deliveries, intake, publishing, tweet_files
 from trailmood.plans.catalog import all_queries
 from trailmood.scratch import scratch_scope
 from trailmood.session import build_session
@@ -39,6 +39,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "merge-checkins": deliveries.merge_checkins,
     "merge-tweets": deliveries.merge_tweets,
     "apply-gazetteer": deliveries.apply_gazetteer,
+    "release": publishing.release_checkins,
+    "session-map": publishing.export_session_map,
+    "venue-catalog": publishing.catalog_venues,
     "stream": run_stream,
     "query": run_query,
 }

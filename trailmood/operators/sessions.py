@@ -58,7 +58,7 @@ def with_legs(checkins: DataFrame, order: Sequence[str] = ("row_ord",)) -> DataF
 def session_summaries(checkins: DataFrame) -> DataFrame:
     """Per session: ``n_checkins``, ``distance_km`` and the first and last position of its path."""
     return with_legs(checkins.select(*PATH_COLUMNS)).groupBy("session_id").agg(
-        F.count("*").alias("n_checkins"), F.sum("leg_km").alias("distance_km"), *_path_ends()
+        F.count("*").alias("n_checkins"), F.sum("leg_km").alias("distance_km"), *path_ends()
     )
 
 
@@ -127,7 +127,7 @@ def session_displacements(checkins: DataFrame) -> DataFrame:
     ends = (
         located(checkins, "session_id")
         .groupBy("session_id")
-        .agg(F.count("*").alias("n_located"), *_path_ends("from", "to"))
+        .agg(F.count("*").alias("n_located"), *path_ends("from", "to"))
         .where(F.col("n_located") >= 2)
         .drop("n_located")
     )
@@ -233,7 +233,8 @@ def _leg_km(lat: str = "lat", lon: str = "lon") -> Column:
     return F.coalesce(haversine_km("prev_lat", "prev_lon", lat, lon), F.lit(0.0))
 
 
-def _path_ends(first: str = "first", last: str = "last") -> list[Column]:
+def path_ends(first: str = "first", last: str = "last") -> list[Column]:
+    """Aggregates ``<first>_lat`` to ``<last>_lon``: where a group's path starts and ends."""
     position = F.when(F.col("lat").isNotNull(), F.col("row_ord"))
     return [
         pick(name, position).alias(f"{end}_{name}")

@@ -15,6 +15,7 @@ from trailmood.plans import (
     learning,
     people,
     places,
+    publishing,
     sentiment,
     sessions,
     stores,
@@ -29,6 +30,7 @@ TOPICS = (
     files,
     exports,
     stores,
+    publishing,
     sessions,
     places,
     people,

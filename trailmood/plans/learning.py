@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trailmood.functions.clock import midnight
 from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_in
 from trailmood.models.automation import score_accounts, without_automated
+from trailmood.models.effects import fit_effects
 from trailmood.models.forecast import forecast_city_checkins
 from trailmood.models.next_category import predict_next_category
 from trailmood.models.origin import predict_city
@@ -68,6 +69,11 @@ def tweet_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_sentiment(in_language(tweets_in(spark, data_dir)), lexicon_in(spark, data_dir))
 
 
+def sentiment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each US city, weekday and author adds to the polarity of a tweet."""
+    return fit_effects(from_cities(tweets_in(spark, data_dir)), lexicon_in(spark, data_dir))
+
+
 def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-in users and tweet authors scored for bot-like volume, timing, movement and wording."""
     return score_accounts(checkins_in(spark, data_dir), tweets_in(spark, data_dir))

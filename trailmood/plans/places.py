@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs.inputs import checkins_in, gazetteer_in, tweets_in
-from trailmood.operators import census, places
+from trailmood.operators import census, occupancy, places
 from trailmood.operators.checkins import with_local_time, with_nearest_city
 from trailmood.sources.archive import read_table
 
@@ -89,6 +89,11 @@ def city_centre_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.refine_city_centres(checkins_in(spark, data_dir), cities)
 
 
+def place_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long visits to each place last, and how many users were there at its fullest."""
+    return occupancy.place_occupancy(checkins_in(spark, data_dir))
+
+
 def tweet_place_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city each tweet names, compared with the city nearest its coordinates."""
     return places.check_tweet_places(tweets_in(spark, data_dir), gazetteer_in(spark, data_dir))

@@ -109,3 +109,20 @@ WITH stated AS (
 SELECT stated_city, city_ord, city AS nearest_city, coalesce(stated_city = city, false) AS agrees,
        count(*) AS n_tweets, avg(city_km) AS mean_km
 FROM {tagged("stated")} WHERE city_ord IS NOT NULL GROUP BY ALL"""
+
+PLACE_OCCUPANCY = f"""
+WITH presences AS (
+  SELECT user_id, lat, lon, utc_time AS since,
+         least(lead(utc_time) OVER (PARTITION BY user_id ORDER BY utc_time, row_ord),
+               utc_time + INTERVAL 7200 SECONDS) AS until
+  FROM checkins WHERE {LOCATED} AND user_id IS NOT NULL AND utc_time IS NOT NULL
+  QUALIFY until > since),
+counted AS (
+  SELECT *, (SELECT count(*) FROM presences o WHERE o.lat = p.lat AND o.lon = p.lon
+             AND o.since <= p.since AND p.since < o.until) AS n_present,
+         since IS DISTINCT FROM lag(until) OVER (PARTITION BY user_id, lat, lon ORDER BY since) AS opens
+  FROM presences p)
+SELECT lat, lon, count(*) FILTER (opens) AS n_visits,
+       sum(epoch(until - since)) / n_visits AS mean_visit_seconds, max(n_present) AS peak_users,
+       first(since ORDER BY n_present DESC, since) AS peak_time
+FROM counted GROUP BY lat, lon"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
-from trailmood.operators import patterns, regions, travel
+from trailmood.operators import path_matching, patterns, regions, travel
 
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.popular_routes(checkins_in(spark, data_dir), gazetteer_in(spark, data_dir))
 
 
+def matching_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of sessions that follow nearly the same path in the same direction."""
+    return path_matching.matching_paths(checkins_in(spark, data_dir))
+
+
 def travel_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities divided into regions within which people travel most."""
     return regions.travel_regions(checkins_in(spark, data_dir), gazetteer_in(spark, data_dir))

@@ -7,12 +7,13 @@ no crowding at the poles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmood.functions.geo import ANTIPODE_KM, AXES, chord_length, haversine_km, unit_vector
-from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.joins import join_in_blocks, join_lookup
 from trailmood.primitives.ranking import top_per_group
 from trailmood.scratch import materialize
 from trailmood.settings import SITES_PER_CELL
@@ -74,6 +75,39 @@ def nearest_sites(
     return top_per_group(within, ["lat", "lon"], ["distance_km", *tie_order], k, "site_rank")
 
 
+def best_within(places: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
+    """``rank`` and ``site_rank``, the lowest within the radius, of the places that have a lower one.
+
+    ``places`` is a stored table with ``lat``, ``lon`` and a unique ``rank``; only those with equal
+    ``keys`` count for each other. A place is compared with just the best of each cell around it. It
+    looks into a cell's finer ones only if that best is out of reach while others might not be.
+    """
+    key, described = [*keys, *CELL], ["site_rank", "site_lat", "site_lon"]
+    sites = with_own_cell(places, "lat", "lon", radius_km)
+    sites = sites.withColumnsRenamed({name: f"site_{name}" for name in ("rank", "lat", "lon")})
+    probes = with_nearby_cells(places, "lat", "lon", radius_km)
+    is_better = F.col("site_rank") < F.col("rank")
+    in_reach = haversine_km("lat", "lon", "site_lat", "site_lon") <= radius_km
+    best_found = F.min(F.when(in_reach, F.col("site_rank"))).over(Window.partitionBy("rank"))
+
+    side, found = cell_side(radius_km), []
+    while side > MIN_SIDE and not probes.isEmpty():
+        side /= REFINEMENT
+        sites = with_fine_cell(sites, side)
+        best = [F.min_by(name, "site_rank").alias(name) for name in described]
+        boxes = materialize(sites.groupBy(*key, *FINE_CELL).agg(*best, *bounding_box()), "boxes")
+        met = join_lookup(probes, boxes, key)
+        met = met.where(is_better & (box_distances()[0] <= chord_length(radius_km)))
+        met = materialize(met.withColumn("_best", F.coalesce(best_found, "rank")), "boxes-met")
+        found.append(met.where(F.col("site_rank") == F.col("_best")))
+        probes = in_fine_cell(met.where(F.col("site_rank") < F.col("_best"))).select(*probes.columns)
+        searched = materialize(probes.select(*key).distinct(), "searched-cells")
+        sites = materialize(join_lookup(in_fine_cell(sites), searched, key, "left_semi"), "sites")
+    found.append(join_in_blocks(probes, sites, key).where(is_better & in_reach))
+    candidates = reduce(DataFrame.union, [part.select("rank", "site_rank") for part in found])
+    return candidates.groupBy("rank").agg(F.min("site_rank").alias("site_rank"))
+
+
 def cell_side(radius_km: float) -> float:
     """The side of the cells that a search within this radius starts with."""
     return 2 * (chord_length(radius_km) + _SLACK)
