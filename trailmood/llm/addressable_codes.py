@@ -15,11 +15,13 @@ Layout, little-endian, with every array padded to a multiple of eight bytes::
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _SPAN_WORDS = 1024
+_VALUES_PER_STEP = 1 << 16
 _BITS_PER_MARK = 1 + 16 / 64
 
 
@@ -37,9 +39,7 @@ def encode(values: np.ndarray) -> bytes:
     header, arrays = [len(widths)], []
     for level, width in enumerate(widths):
         header += [width, len(values)]
-        little = values.astype("<u4").view(np.uint8).reshape(-1, 4)
-        bits = np.unpackbits(little, axis=1, count=width, bitorder="little")
-        arrays.append(np.packbits(bits, bitorder="little").tobytes() + bytes(8))
+        arrays.append(b"".join([*_low_bits(values, width), bytes(8)]))
         if level < len(widths) - 1:
             rest = values >> width
             arrays += _bitmap_with_ranks(rest > 0)
@@ -106,6 +106,13 @@ def _best_widths(values: np.ndarray) -> list[int]:
     return best[0][1]
 
 
+def _low_bits(values: np.ndarray, width: int) -> Iterator[bytes]:
+    for first in range(0, len(values), _VALUES_PER_STEP):
+        little = values[first : first + _VALUES_PER_STEP].astype("<u4").view(np.uint8)
+        bits = np.unpackbits(little.reshape(-1, 4), axis=1, count=width, bitorder="little")
+        yield np.packbits(bits, bitorder="little").tobytes()
+
+
 def _bitmap_with_ranks(marks: np.ndarray) -> list[bytes]:
     bitmap = _padded(np.packbits(marks, bitorder="little").tobytes())
     counts = np.bitwise_count(np.frombuffer(bitmap, "<u8"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trailmood.llm.batches import Ragged, ranks_within
 from trailmood.llm.byte_gru import PAD, Weights, initial_weights, label_probabilities, train
-from trailmood.llm.corpus import whole_text
+from trailmood.llm.corpus import store, whole_text
+from trailmood.primitives.joins import join_lookup
 from trailmood.primitives.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -117,16 +118,19 @@ def _has_letter(text: Column) -> Column:
 
 
 def _sample_excerpts(docs: DataFrame, per_language: int, in_all: int, seed: int) -> pa.Table:
-    text = whole_text()
-    draw = F.xxhash64(text, F.lit(seed))
-    n_starts = F.greatest(F.octet_length(text) - EXCERPT_BYTES, F.lit(0)) + 1
-    start = F.pmod(draw, n_starts).cast("int") + 1
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter(text)).select(
-        F.col("lang").cast("string").alias("lang"),
-        draw.alias("draw"),
-        F.substring(text.cast("binary"), start, EXCERPT_BYTES).alias("excerpt"),
-    )
-    ranked = top_per_group(labelled, ["lang"], ["draw"], per_language, "rank")
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+    labelled = labelled.where(F.col("lang").isNotNull())
+    sizes = store(labelled.groupBy("lang").count(), "language-sizes")
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1)
+    n_starts = F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1
+    start = (draw % n_starts).cast("int") + 1
+    excerpt = F.substring(F.col("text").cast("binary"), start, EXCERPT_BYTES)
+
+    # Only about twice the wanted rows are shuffled, and copies of a text count once.
+    is_drawn = draw / 2.0**63 < 2 * per_language / F.col("count")
+    drawn = join_lookup(labelled, sizes, ["lang"]).where(is_drawn & _has_letter(F.col("text")))
+    drawn = drawn.select("lang", draw.alias("draw"), excerpt.alias("excerpt")).distinct()
+    ranked = top_per_group(drawn, ["lang"], ["draw"], per_language, "rank")
     return ranked.orderBy("rank", "lang").limit(in_all).select("lang", "excerpt").toArrow()
 
 

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmood.functions.columns import long_array
 from trailmood.llm.batches import Ragged, by_text_bytes, ranks_within
 from trailmood.llm.corpus import store
-from trailmood.llm.ranges import block_starts, long_array, texts_in_id_order
+from trailmood.llm.ranges import block_starts, texts_in_id_order
 from trailmood.llm.tokenizer import ID_TYPE, TextEncoder
 
 _PIECES = (
@@ -60,13 +61,13 @@ def pack_documents(
     """
     if max_length < 1:
         raise ValueError(f"a sequence must have room for a token, not {max_length}")
-    encoder = TextEncoder(tokenizer_path)
-    sentences = _SentenceEnds(encoder.spellings())
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    sentences = _SentenceEnds(encoder.value.spellings())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
         for run in by_text_bytes(batches, run_bytes * 5 // 4):
-            tokens = encoder.encode(run["text"], end_id)
+            tokens = encoder.value.encode(run["text"], end_id)
             positions, penalties = _boundaries(tokens, sentences, costs, max_length)
             cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), max_length))
             yield _pieces(run["doc_id"].to_numpy(), tokens, cuts, n_sequences)
@@ -108,8 +109,8 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], max_length
         while positions[index] - positions[queue[0][1]] > max_length:
             queue.popleft()
         best, previous[index] = queue[0]
-        padding_and_position = best + max_length
-        entry = padding_and_position + penalties[index]
+        cost = best + max_length - positions[index] + penalties[index]
+        entry = cost + positions[index]
         while queue and queue[-1][0] >= entry:
             queue.pop()
         queue.append((entry, index))

@@ -5,13 +5,13 @@ Unlike Spark's sampled range partitioning, the cuts are the same in every run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmood.functions.columns import count_leading, long_array
 from trailmood.llm.corpus import identified_texts, store
 
 # The cuts travel inside the query plan. Beyond this many ranges, the ranges grow instead.
@@ -63,17 +63,6 @@ def block_starts(rows: DataFrame, block: str, size: Column) -> list[int]:
     return list(accumulate(in_order, initial=0))
 
 
-def long_array(values: Sequence[int]) -> Column:
-    """A constant array of whole numbers that is one node of the plan, however long it is."""
-    texts = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
-    return texts.cast("array<bigint>")
-
-
 def count_up_to(ascending: Column, value: Column) -> Column:
-    """By binary search, how many of up to ``MAX_RANGES`` elements are at most ``value``."""
-    steps = long_array([1 << bit for bit in reversed(range(MAX_RANGES.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps.cast("array<int>"), F.lit(0), advance)
+    """How many elements of a sorted array are at most ``value``; none if that is null."""
+    return count_leading(ascending, lambda element: element <= value)

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmood.functions.columns import long_array
 from trailmood.llm.corpus import store, whole_text
-from trailmood.llm.ranges import KeyWeights, block_starts, count_up_to, long_array
+from trailmood.llm.ranges import KeyWeights, block_starts, count_up_to
 
 DEFAULT_DIMENSIONS = ("source", "lang", "n_chars")
 ROW_OVERHEAD_BYTES = 16

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmood.filesystem import Location
+from trailmood.functions.columns import long_array
 from trailmood.llm.addressable_codes import AddressableCodes, encode
 from trailmood.llm.batches import Ragged, by_text_bytes
 from trailmood.llm.corpus import store
-from trailmood.llm.ranges import block_starts, long_array, texts_in_id_order
+from trailmood.llm.ranges import block_starts, texts_in_id_order
 from trailmood.llm.tokenizer import TextEncoder
 from trailmood.primitives.joins import join_lookup
 from trailmood.settings import n_tasks
@@ -56,13 +57,15 @@ def write_token_store(
     spark = docs.sparkSession
     if Location(spark, path).names():
         raise FileExistsError(f"{path} is not empty")
-    folder, encoder = _segment_folder(spark, path), TextEncoder(tokenizer_path)
+    folder = _segment_folder(spark, path)
+    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path))
     Location(spark, f"{path}/segments").make_folder()
 
     def write_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for number, batch in enumerate(by_text_bytes(batches, segment_bytes * 5 // 4)):
-            doc_ids, tokens = batch["doc_id"].to_numpy(), encoder.encode(batch["text"], end_id)
+            doc_ids = batch["doc_id"].to_numpy()
+            tokens = encoder.value.encode(batch["text"], end_id)
             name = f"{part:05}-{number:05}-{uuid.uuid4().hex[:8]}.dac"
             Segment.write(f"{folder}/{name}", doc_ids, tokens)
             entry = {"file": name, "start": start, "n_tokens": len(tokens.values)}

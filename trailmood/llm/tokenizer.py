@@ -17,7 +17,8 @@ from trailmood.llm.batches import Ragged, offsets_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 12
+_REMEMBERED_BYTES = 48 << 20
 
 # The byte-level pattern always splits where this grade falls but stays above 0: after an ASCII
 # letter that no letter follows, and before white space that follows a visible character.
@@ -30,7 +31,8 @@ _GRADES[list(string.ascii_letters.encode())] = 3
 class TextEncoder:
     """A tokenizer that is read where the job starts and travels to the tasks.
 
-    ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names.
+    ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. Sent as
+    a broadcast variable, which is as large as that file, it remembers words from task to task.
     """
 
     def __init__(self, path: str | None = None):
@@ -38,6 +40,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
         splitter = self._tokenizer.pre_tokenizer
         self._splits_at_words = (
             self._tokenizer.normalizer is None
@@ -54,12 +57,12 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The library's ids for each text, with no special tokens added, followed by ``end_id``.
 
-        Most words recur, so each distinct one in the batch goes through the library only once.
+        Most words recur, so each distinct one goes through the library only once.
         """
         data, offsets = Ragged.of_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         words = Ragged(data, cuts).to_binary().dictionary_encode()
-        encoded = self._encode_each(words.dictionary).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype(ID_TYPE, copy=False)
         return Ragged(ids, ends + np.arange(len(ends)))
@@ -76,6 +79,16 @@ class TextEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The first words seen, and so the common ones, are kept."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table([unknown, self._encode_each(unknown)], schema=known.schema)
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
     def _encode_each(self, words: pa.Array) -> pa.Array:
         # Spark gives each task one core, so the library must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -87,4 +100,4 @@ class TextEncoder:
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
             lengths += map(len, lists)
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
