@@ -11,7 +11,8 @@ from trailmood.llm.exact_dedup import exact_duplicates, sha256
 
 def test_the_longest_original_stays_and_then_the_smallest_id(spark):
     texts = ["ab", "a b", "a\tb", "a b", "AB", None, "", " \x0b\x0c\r\n", "é", " é"]
-    found = by_id(exact_duplicates(documents(spark, texts)), "keep_id", "group_size", "kept", "digest")
+    copies = exact_duplicates(documents(spark, texts))
+    found = by_id(copies, "keep_id", "group_size", "kept", "digest")
     assert [found[number][:3] for number in range(10)] == [
         (1, 3, False),
         (1, 3, True),

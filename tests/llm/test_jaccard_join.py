@@ -67,7 +67,8 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
 @pytest.mark.parametrize("similarity", [STRICT, Similarity()], ids=["strict", "default"])
 def test_matches_brute_force_with_crowds_chains_and_boilerplate(spark, either_scale, similarity):
     draw, base, boilerplate = random.Random(0), prose("base", 150), prose("boilerplate", 100)
-    texts = [*ODD_TEXTS, *[base] * 40, *[edited(base, draw.randint(1, 5), draw) for _ in range(150)]]
+    texts = [*ODD_TEXTS, *[base] * 40]
+    texts += [edited(base, draw.randint(1, 5), draw) for _ in range(150)]
     texts += [edited(text, 1, draw) for text in texts[-60:]]
     texts += [f"{boilerplate} {prose(number, draw.randint(1, 40))}" for number in range(100)]
     texts.append(prose("chain", 120))

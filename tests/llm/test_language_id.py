@@ -15,12 +15,14 @@ from trailmood.llm.language_id import fit_language_model, identify_languages, ke
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(number, 80, lang), lang) for number in range(20) for lang in SYLLABLES]
-    return fit_language_model(documents(spark, [*rows, (1, "123", "xx"), (2, "no label")]), n_steps=60)
+    rows += [(1, "123", "xx"), (2, "no label")]
+    return fit_language_model(documents(spark, rows), n_steps=60)
 
 
 def test_backpropagation_matches_finite_differences():
     draw = np.random.default_rng(0)
-    weights = Weights(*[part + draw.normal(0, 0.4, part.shape) for part in initial_weights(3, 2, draw)])
+    start = initial_weights(3, 2, draw)
+    weights = Weights(*[part + draw.normal(0, 0.4, part.shape) for part in start])
     windows, labels = np.array([[0, 1, 2, 1, 0], [2, 2, 1, PAD, PAD]]).T, np.array([2, 0])
 
     def loss():
@@ -43,7 +45,8 @@ def test_padding_changes_no_label():
 
 def test_held_out_documents_are_recognised(spark, data_root):
     truth = pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()
-    found = by_id(queries.document_languages(spark, str(data_root / "sf0.01")), "held_out", "lang_pred")
+    predicted = queries.document_languages(spark, str(data_root / "sf0.01"))
+    found = by_id(predicted, "held_out", "lang_pred")
     held_out = [row for row in truth if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
     assert {row["doc_id"] for row in held_out} == {n for n in found if found[n][0]}
     assert np.mean([found[row["doc_id"]][1] == row["lang"] for row in held_out]) >= 0.97

@@ -17,7 +17,7 @@ from trailmood.llm.sharding import write_shards
 from trailmood.llm.token_store import write_token_store
 from trailmood.scratch import scratch_path
 
-ROWS = [(n, text, [None, "en"][n % 2], [None, "", "web"][n % 3]) for n, text in enumerate(ODD_TEXTS)]
+ROWS = [(n, t, [None, "en"][n % 2], [None, "", "web"][n % 3]) for n, t in enumerate(ODD_TEXTS)]
 ROWS += [(50, prose(50, 40), "en", "web")] * 3 + [(51, "a first text"), (51, "a second text")]
 ROWS += [(None, prose("no id", 40), "en", "web"), (None, None)]
 EVERY_ROW = [row[0] for row in ROWS]

@@ -45,7 +45,7 @@ def random_tokens_in(spark, texts):
 
 def test_the_query_lists_the_pattern_matches_by_code_point(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["Token", "API_KEY", "apikey", "paſſwd", "secret=", " = ", ":", '"', "'", "\n", "😀", "é"]
+    parts = ["Token", "API_KEY", "apikey", "paſſwd", "secret=", " = ", *":\"'\n😀é"]
     parts += ["AKIA", "ABCDEFG1234567", "0123456789abcde", "f", "x.y/z+"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(600)]
     texts += [*ODD_TEXTS, "token=token = abcdefghijklmnop", "😀 deadbeefdeadbeef" * 3000]

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 
 class Ragged(NamedTuple):
-    """Rows of different lengths, laid end to end; row i is ``values[offsets[i]:offsets[i + 1]]``."""
+    """Rows of any lengths, laid end to end; row i is ``values[offsets[i]:offsets[i + 1]]``."""
 
     values: np.ndarray
     offsets: np.ndarray

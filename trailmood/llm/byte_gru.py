@@ -75,7 +75,8 @@ def train(
     for step in range(1, n_steps + 1):
         slopes = gradients(weights, *next_batch())
         norm = max(1.0, sum(float((slope**2).sum()) for slope in slopes) ** 0.5)
-        rate = learning_rate * (1 - (step - 1) / n_steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        rate = learning_rate * (1 - (step - 1) / n_steps) * unbiasing
         for part, slope, mean, square in zip(weights, slopes, means, squares):
             mean += 0.1 * (slope / norm - mean)
             square += 0.01 * ((slope / norm) ** 2 - square)

@@ -121,7 +121,8 @@ def _recheck(suspects: DataFrame, threshold: float) -> DataFrame:
             np.add.at(n_links, a, n_copies[b])
             np.add.at(n_links, b, n_copies[a])
             roots = smallest_linked(len(nodes), roots[a], roots[b])[roots]
-        return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
+        found = pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]})
+        return found.filter(n_links > 0)
 
     schema = "node bigint, n_links bigint, root bigint"
     return suspects.groupBy(*_MEETING).applyInArrow(recheck, schema)

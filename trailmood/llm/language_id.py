@@ -46,7 +46,7 @@ class LanguageModel:
             shares = np.column_stack([shares, np.zeros(len(shares))])
             scores = shares.max(axis=1).clip(0, 1)
             chosen = names[np.where(scores > 0, shares.argmax(axis=1), -1)]
-            return pa.StructArray.from_arrays([pa.array(chosen.tolist()), scores], ["lang", "score"])
+            return pa.StructArray.from_arrays([chosen.tolist(), scores], ["lang", "score"])
 
         readable = _has_letter(text) & F.lit(bool(self.languages))
         return most_probable(F.when(readable, text).otherwise(""))
@@ -68,7 +68,8 @@ def fit_language_model(
     excerpt of up to ``EXCERPT_BYTES`` from anywhere in it. Every language weighs the same.
     """
     examples = _sample_excerpts(docs, examples_per_language, max_examples, seed)
-    languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
+    named = np.array(examples["lang"].to_pylist(), object)
+    languages, labels = np.unique(named, return_inverse=True)
     random = np.random.default_rng(seed)
     weights = initial_weights(len(languages), n_hidden, random)
     if len(languages) > 1:

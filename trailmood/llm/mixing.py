@@ -173,7 +173,8 @@ def _goals(
     share, most, scale = F.col("share"), F.col("most"), 0.0
     while True:
         spent = scale * share >= most
-        given, open_share = values.agg(F.sum(F.when(spent, most)), F.sum(F.when(~spent, share))).first()
+        sums = values.agg(F.sum(F.when(spent, most)), F.sum(F.when(~spent, share)))
+        given, open_share = sums.first()
         raised = (budget - (given or 0)) / open_share if open_share else scale
         if raised <= scale * (1 + 1e-12):
             return values.select(key, F.least(scale * share, most).alias(f"goal_{key}"))
@@ -205,7 +206,8 @@ def _rake_in_memory(
             miss = max(miss, np.abs(goal - total).max())
         if miss <= allowed_miss:
             break
-    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "weight": weights})), miss
+    raked = pa.table({"cell": table["cell"], "weight": weights})
+    return cells.sparkSession.createDataFrame(raked), miss
 
 
 def _rake_in_spark(

@@ -3,7 +3,7 @@
 Follows Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins". Similar sets of a known
 size differ in few elements. The domain of all shingles is divided into so many parts that some part
 has at most ``n_errors`` of the differences, and each part into ``n_subparts``. Every way of leaving
-out ``n_errors`` subparts gives a signature, so one of them leaves out all differences and is shared.
+out ``n_errors`` subparts gives a signature, so one leaves out all differences and is shared.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class Similarity:
             raise ValueError("a signature must keep at least one subpart")
 
     def holds(self, n_common, size_a, size_b):
-        """Whether sets of these sizes are similar, exactly; for numbers, arrays or Spark columns."""
+        """Whether sets of these sizes are similar, exactly; for numbers or arrays of them."""
         ratio = Fraction(str(self.threshold))
         return n_common * ratio.denominator >= (size_a + size_b - n_common) * ratio.numerator
 

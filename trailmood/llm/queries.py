@@ -86,10 +86,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
+    known = F.filter("spans", lambda span: span.kind != RANDOM)
     return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
-        F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),
+        F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         F.size(of_kind(RANDOM)).cast("bigint").alias("n_random"),
     )

@@ -6,7 +6,7 @@ WITH contents AS (
          regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
   FROM documents)
 SELECT doc_id,
-       first_value(doc_id) OVER (PARTITION BY content ORDER BY n_code_points DESC, doc_id) AS keep_id,
+       first(doc_id) OVER (PARTITION BY content ORDER BY n_code_points DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY content) AS group_size,
        doc_id = keep_id AS kept,
        sha256(content) AS text_sha256
@@ -33,11 +33,12 @@ FROM reach GROUP BY a
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE worded AS (
   SELECT doc_id, regexp_extract_all(
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
            '[^\x20\x09-\x0D]+') AS words
   FROM documents),
 placed AS (
-  SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+  SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+         generate_subscripts(words, 1) AS place
   FROM worded),
 shingles AS (
   SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle

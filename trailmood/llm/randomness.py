@@ -25,7 +25,7 @@ ENCODINGS = {
 
 # Names, paths and counters add at least about this much to the battery's statistic per symbol.
 ORDINARY_DEPARTURE = 1.0
-_N_TESTS = 4
+_TESTS = ("symbols", "classes", "runs", "serial")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,8 +55,8 @@ def ordinary_p_value(scores: Column, length: Column) -> Column:
     chi-squared whose noncentrality grows with its length, so a short token can never be strong
     evidence, and a long one is by merely passing the battery.
     """
-    statistic = sum(scores[test] * scores[test] for test in ("symbols", "classes", "runs", "serial"))
-    z = F.sqrt(statistic) - F.sqrt(ORDINARY_DEPARTURE * length + (_N_TESTS - 1))
+    statistic = sum(scores[test] * scores[test] for test in _TESTS)
+    z = F.sqrt(statistic) - F.sqrt(ORDINARY_DEPARTURE * length + (len(_TESTS) - 1))
     # The logistic approximation of the normal distribution, by Bowling et al.
     return let(z, lambda z: 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z)))
 
@@ -90,7 +90,7 @@ def _battery(values: Column, encoding: Column) -> Column:
 
 
 def _uniformity(values: Column, bounds: Column) -> Column:
-    """Pearson's chi-squared over the bins between ``bounds``, as a score by Fisher's square root."""
+    """Pearson's chi-squared over the bins between ``bounds``, as Fisher's normal score."""
     n_bins = F.size(bounds) - 1
 
     def term(index: Column) -> Column:

@@ -25,7 +25,8 @@ class Pattern(NamedTuple):
 # Known shapes of secrets, by kind. Spans that start together are listed in this order.
 PATTERNS = {
     "assign": Pattern(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),

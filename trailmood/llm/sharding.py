@@ -110,7 +110,7 @@ def hilbert_index(cell: Sequence[Column], bits: int) -> Column:
 
     def interleave(point: Column) -> Column:
         placed = [
-            F.shiftleft(F.getbit(point[axis], F.lit(bit)).cast("bigint"), (bit + 1) * n_axes - 1 - axis)
+            F.getbit(point[axis], F.lit(bit)).cast("bigint") * 2 ** ((bit + 1) * n_axes - 1 - axis)
             for bit in range(bits)
             for axis in range(n_axes)
         ]

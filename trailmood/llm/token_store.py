@@ -34,7 +34,8 @@ from trailmood.settings import n_tasks
 
 _MAGIC = b"TOKDAC01"
 _MANIFEST = (
-    "file string, start bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint, part bigint"
+    "file string, start bigint, n_tokens bigint, "
+    "first_doc_id bigint, last_doc_id bigint, part bigint"
 )
 _TOKENS_PER_READ = 1 << 16
 _TOKENS_PER_PAGE = 1 << 22
@@ -88,7 +89,7 @@ class TokenStore:
         self._folder = _segment_folder(spark, path)
 
     def documents(self) -> DataFrame:
-        """``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids`` (little-endian, 32 bits)."""
+        """``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids`` (little-endian u32)."""
         folder = self._folder
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +112,9 @@ class TokenStore:
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                asked = pa.table(batch).group_by(["file", "start"]).aggregate([("position", "list")])
-                for name, start, wanted in zip(asked["file"], asked["start"], asked["position_list"]):
+                asked = pa.table(batch).group_by(["file", "start"])
+                asked = asked.aggregate([("position", "list")])
+                for name, start, wanted in zip(*asked.select(["file", "start", "position_list"])):
                     codes = Segment(f"{folder}/{name}").codes
                     ids = codes.take(wanted.values.to_numpy() - start.as_py()).astype(np.int64)
                     yield pa.record_batch({"position": wanted.values, "token_id": ids})
