@@ -41,7 +41,8 @@ def test_one_crowd_at_two_places_is_not_paired_to_find_the_source(spark, rows_wr
         rows += [visit(777, 2, 0), visit(n_users, 2, 0)]
         rows += [visit(n, 3 + n // 2, 90_000) for n in range(20)]
         hops = encounter_hops(frame(spark, "checkins", rows))
-        assert tuples(hops.groupBy("hops", "via_user").count()) == [(0, None, 1), (1, "000777", n_users)]
+        levels = hops.groupBy("hops", "via_user").count()
+        assert tuples(levels) == [(0, None, 1), (1, "000777", n_users)]
         totals.append(sum(rows_written) - sum(totals))
     assert totals[1] < 2.2 * totals[0]
 
@@ -54,7 +55,8 @@ def test_a_crowd_whose_members_pass_busier_places_alone_is_not_paired(spark, row
             rows += [visit(n, place, 3600 * (n + 1)) for n in range(n_users)]
             rows += [visit(100_000 * place + n, place, 0) for n in range(n_users + 1)]
             rows.append(visit(1, place, 3600))
-        assert tuples(companion_pairs(frame(spark, "checkins", rows))) == [("000000", "000001", 3, at(0))]
+        pairs = companion_pairs(frame(spark, "checkins", rows))
+        assert tuples(pairs) == [("000000", "000001", 3, at(0))]
         totals.append(sum(rows_written) - sum(totals))
     assert totals[1] < 2.2 * totals[0]
 
@@ -62,7 +64,7 @@ def test_a_crowd_whose_members_pass_busier_places_alone_is_not_paired(spark, row
 def test_no_task_does_a_quarter_of_a_join_whose_hot_key_has_a_third_of_the_rows(spark):
     rows = spark.range(9000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")), "id")
     pairs = join_in_blocks(rows.toDF("place", "a"), rows.toDF("place", "b"), ["place"])
-    by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("a") * F.col("b")))
+    by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(pairs.a * pairs.b))
     _, sizes, products = zip(*by_task.collect())
     assert sum(sizes) == 3000**2 + 6000
     assert sum(products) == sum(range(3000)) ** 2 + sum(n * n for n in range(3000, 9000))
@@ -75,16 +77,21 @@ def test_check_ins_near_tweets_in_one_crowded_square_equal_brute_force(spark):
     places = 40 + rng.uniform(-1, 1, (2, 12_000, 2)) * spread
     places[1, :500] = places[1, 0]
     times = rng.integers(0, 3600, (2, 12_000)).tolist()
-    tweets = [{"lat": y, "lon": x, "utc_epoch_s": MONDAY_EPOCH + t} for (y, x), t in zip(places[0], times[0])]
+    tweets = [
+        {"lat": y, "lon": x, "utc_epoch_s": MONDAY_EPOCH + t}
+        for (y, x), t in zip(places[0], times[0])
+    ]
     checkins = [{"lat": y, "lon": x, "utc_time": at(t)} for (y, x), t in zip(places[1], times[1])]
     found = count_nearby(
-        tweet_moments(frame(spark, "tweets", tweets)), checkin_moments(frame(spark, "checkins", checkins))
+        tweet_moments(frame(spark, "tweets", tweets)),
+        checkin_moments(frame(spark, "checkins", checkins)),
     )
 
     sites, moments = np.array([unit_vector(*place) for place in places[1]]), np.array(times[1])
     expected = []
     for row_ord, (place, time) in enumerate(zip(places[0], times[0]), 1):
         close = np.flatnonzero(sites @ unit_vector(*place) > 1 - 1e-8)
-        close = close[np.linalg.norm(sites[close] - unit_vector(*place), axis=1) <= chord_length(0.5)]
+        chords = np.linalg.norm(sites[close] - unit_vector(*place), axis=1)
+        close = close[chords <= chord_length(0.5)]
         expected.append((row_ord, np.count_nonzero(abs(moments[close] - time) <= 1800)))
     assert tuples(found) == [pair for pair in expected if pair[1]]

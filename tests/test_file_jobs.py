@@ -145,7 +145,7 @@ def test_a_session_of_any_size_is_one_line(spark, checkins, output, piece_bytes)
     assert len(list(Path(output).glob("part-*"))) > 1
 
     pieces = tuples(read_session_lists(spark, output))
-    assert ["".join(text for n, _, text in pieces if n == line_no) for line_no in (1, 2, 3)] == lines
+    assert ["".join(text for n, _, text in pieces if n == rank) for rank in (1, 2, 3)] == lines
     with pytest.raises(ValueError, match="rank 1"):
         write_session_lists(rows, output, n_files=1, piece_bytes=piece_bytes)
 

@@ -139,12 +139,14 @@ def test_segments_are_tight_and_their_distances_exact(sample):
 def test_effects_solve_the_penalised_least_squares_problem(spark):
     rng = random.Random(0)
     posts = [("A", rng.randrange(7), "loud", 1) for _ in range(300)]
-    posts += [(rng.choice("ABC"), rng.randrange(7), f"u{n % 40}", rng.randint(-1, 1)) for n in range(600)]
+    for n in range(600):
+        posts.append((rng.choice("ABC"), rng.randrange(7), f"u{n % 40}", rng.randint(-1, 1)))
+    texts = {0: "", 1: "good", -1: "bad"}
     tweets = [
-        us_tweet(["", "good", "bad"][sign], city, screen_name=who, utc_epoch_s=MONDAY_EPOCH + 86400 * day)
+        us_tweet(texts[sign], city, screen_name=who, utc_epoch_s=MONDAY_EPOCH + 86400 * day)
         for city, day, who, sign in posts
     ]
-    lexicon = Lexicon(*[frame(spark, "positive_words", [{"word": word}]) for word in ("good", "bad")])
+    lexicon = Lexicon(*[frame(spark, "positive_words", [{"word": texts[n]}]) for n in (1, -1)])
     found = fit_effects(frame(spark, "tweets", [*tweets, us_tweet("no author")]), lexicon)
 
     levels = [{("city", c), ("weekday", WEEKDAY_NAMES[d]), ("author", a)} for c, d, a, _ in posts]
@@ -260,7 +262,8 @@ def test_a_topic_of_the_rarest_among_thousands_of_words_is_found(spark):
     ]
     lexicon = Lexicon(frame(spark, "positive_words", []), frame(spark, "negative_words", []))
     found = topic_sentiment(frame(spark, "tweets", tweets), lexicon, 3, block_tweets=1500).collect()
-    assert sorted((row.city, row.n_tweets) for row in found) == [(c, n) for c, (_, n) in subjects.items()]
+    sizes = [(city, n_tweets) for city, (_, n_tweets) in subjects.items()]
+    assert sorted((row.city, row.n_tweets) for row in found) == sizes
     assert all(set(row.top_words.split()) <= set(subjects[row.city][0]) for row in found)
     assert {row.topic for row in found} == {1, 2, 3}
 

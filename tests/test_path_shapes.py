@@ -63,14 +63,17 @@ def test_matching_paths_equal_brute_force_across_the_antimeridian(spark, tile_po
         return 60 + rng.gauss(0, 0.001), (359.97 + 0.01 * step + rng.gauss(0, 0.002)) % 360 - 180
 
     tracks = {
-        f"s{n}": [near(step) for step in range(6) for _ in range(rng.randint(1, 2))] for n in range(30)
+        f"s{n}": [near(step) for step in range(6) for _ in range(rng.randint(1, 2))]
+        for n in range(30)
     }
     tracks["same"] = [position for position in tracks["s0"] for _ in range(2)]
     tracks["backwards"] = tracks["s0"][::-1]
-    distances = {pair: frechet_km(*map(tracks.get, pair)) for pair in combinations(sorted(tracks), 2)}
+    pairs = combinations(sorted(tracks), 2)
+    distances = {pair: frechet_km(*map(tracks.get, pair)) for pair in pairs}
     expected = {pair: km for pair, km in distances.items() if km <= 0.5}
     tracks |= {name: [(0, 0), (0, 1), (0, 0), (0, 2)] for name in ("three places", "three too")}
-    found = {(a, b): km for a, b, km in tuples(matching_paths(checkins_of(spark, tracks), tile_points=tile_points))}
+    matches = matching_paths(checkins_of(spark, tracks), tile_points=tile_points)
+    found = {(a, b): km for a, b, km in tuples(matches)}
     assert found == pytest.approx(expected)
     assert found["s0", "same"] == 0 and 50 < len(found) < 450
 
@@ -82,7 +85,8 @@ def test_long_paths_are_thinned_across_their_chunks(spark):
         "straight": [(0.0, step / 10) for step in range(50)],
         "winding": [(rng.gauss(0, 0.008), step / 50) for step in range(60)],
     }
-    checkins = checkins_of(spark, tracks | {"short": [(0, 0)] * 3, "lone": [(0, 0), *[(99, 0)] * 3]})
+    unused = {"short": [(0, 0)] * 3, "lone": [(0, 0), *[(99, 0)] * 3]}
+    checkins = checkins_of(spark, tracks | unused)
     kept = tuples(thinned_paths(checkins, chunk_legs=8), "row_ord")
     assert kept[:4] == [(1,), (57,), (58,), (107,)] and len(set(kept)) == len(kept)
     rows = tuples(checkins, "row_ord", "session_id", "lat", "lon")
@@ -108,7 +112,8 @@ def test_lines_are_cut_at_the_antimeridian_and_by_length(spark):
 def test_the_map_of_the_sample_archive(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     sessions = duckdb_over(data_dir).sql(
-        f"""SELECT session_id, list((row_ord, (lat, lon)) ORDER BY row_ord) FILTER ({LOCATED}) AS path
+        f"""SELECT session_id,
+                   list((row_ord, (lat, lon)) ORDER BY row_ord) FILTER ({LOCATED}) AS path
             FROM checkins WHERE session_id IS NOT NULL
             GROUP BY session_id HAVING count(*) >= 4 AND len(path) >= 2"""
     )

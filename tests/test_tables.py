@@ -65,7 +65,7 @@ def test_a_label_cannot_name_a_path(spark, table):
 
 def test_a_lookup_of_twenty_keys_reads_a_small_share_of_two_million_rows(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/large", SCHEMA, ["key"])
-    rows = spark.range(2_000_000).select(F.hex(F.xxhash64("id")).alias("key"), F.col("id").alias("n"))
+    rows = spark.range(2_000_000).select(F.hex(F.xxhash64("id")), "id").toDF("key", "n")
     table.replace(rows, "start")
     wanted = scratch.materialize(rows.where("n % 100000 = 0"), "wanted")
     table.add(wanted, "doubled")

@@ -141,7 +141,8 @@ def test_the_baseline_reaches_back_28_dates(run):
 
 
 def test_words_tie_alphabetically_and_one_in_both_lists_is_negative(run):
-    assert run(words.top_sentiment_words, tweets=[us_tweet("Good! fine mixed #mixed bad good,bad")]) == [
+    tweets = [us_tweet("Good! fine mixed #mixed bad good,bad")]
+    assert run(words.top_sentiment_words, tweets=tweets) == [
         ("York", -1, 1, "mixed", 2),
         ("York", -1, 2, "bad", 1),
         ("York", 1, 1, "fine", 1),
@@ -150,7 +151,8 @@ def test_words_tie_alphabetically_and_one_in_both_lists_is_negative(run):
 
 
 def test_a_resent_row_is_compared_with_the_version_before_it(run):
-    rows = [seen("a", lon, checkin_id=name) for name, lon in [("7", 0), ("07", 5), ("7", 1), ("7", 1)]]
+    versions = [("7", 0), ("07", 5), ("7", 1), ("7", 1)]
+    rows = [seen("a", lon, checkin_id=name) for name, lon in versions]
     assert run(audits.resent_checkins, checkins=rows) == [(3, "7", 1, "lon"), (4, "7", 3, "")]
 
 
@@ -165,7 +167,7 @@ def test_a_visit_goes_on_through_check_ins_and_its_end_is_excluded(run):
 
 def test_released_users_do_not_help_those_left_over(run, tmp_path):
     rows = [seen(user, 0) for user in "abcde"] + [seen("f", 0, 3600), seen(None, 0)]
-    rows += [seen(user, 0, 3600 * hour, category="") for user, hour in zip("abcde", [0, 0, 1, 2, 3])]
+    rows += [seen(user, 0, 3600 * n, category="") for user, n in zip("abcde", [0, 0, 1, 2, 3])]
     hour, unreleased = MONDAY_EPOCH // 3600, (None,) * 5
     groups = [(0, 0, 0, hour, 5)] * 5 + [unreleased] * 2 + [(2, 0, 0, hour // 4, 5)] * 5
     found = run(publishing.release_checkins, f"{tmp_path}/release", checkins=rows)
@@ -175,7 +177,7 @@ def test_released_users_do_not_help_those_left_over(run, tmp_path):
 
 
 def test_a_chain_of_close_places_of_one_kind_is_one_venue(run, tmp_path):
-    visits = {(0.0, "Pub"): 3, (0.0008, "Pub"): 2, (0.0016, "Pub"): 1, (0.0001, ""): 9, (999, ""): 1}
+    visits = {(0, "Pub"): 3, (0.0008, "Pub"): 2, (0.0016, "Pub"): 1, (0.0001, ""): 9, (999, ""): 1}
     rows = [seen("a", lon, subcategory=kind) for (lon, kind), n in visits.items() for _ in range(n)]
     assert run(publishing.catalog_venues, f"{tmp_path}/out", checkins=rows) == [
         (0, 0, 3, "Pub", 0, 0, 6),

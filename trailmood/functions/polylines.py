@@ -55,7 +55,9 @@ def thin(points: np.ndarray, is_fixed: np.ndarray, max_angle: float) -> np.ndarr
     return np.isin(np.arange(len(points)), kept)
 
 
-def frechet_edges(separations: np.ndarray, seeds: Iterable[Coupling], limit: float) -> list[Coupling]:
+def frechet_edges(
+    separations: np.ndarray, seeds: Iterable[Coupling], limit: float
+) -> list[Coupling]:
     """The discrete Fréchet recurrence over one tile, for its cells within ``limit``.
 
     ``seeds`` are the values in row -1 and column -1 as (row, column, value). Returns those that can
@@ -68,7 +70,8 @@ def frechet_edges(separations: np.ndarray, seeds: Iterable[Coupling], limit: flo
     edges, (n_rows, n_columns) = [], separations.shape
     for row, column, separation in zip(*[part.tolist() for part in (*close, separations[close])]):
         above, here = rows[row - 1], rows[row]
-        ways = above.get(column, math.inf), above.get(column - 1, math.inf), here.get(column - 1, math.inf)
+        before = (above, column), (above, column - 1), (here, column - 1)
+        ways = [cells.get(place, math.inf) for cells, place in before]
         if min(ways) <= limit:
             here[column] = max(min(ways), separation)
             if row == n_rows - 1 or column == n_columns - 1:

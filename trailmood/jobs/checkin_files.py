@@ -57,7 +57,8 @@ def tag_with_cities(spark: SparkSession, checkins: str, cities: str, output: str
     if not gazetteer.travels_with_tasks:
         tagged = tagged.repartition("split").sortWithinPartitions("split", "place")
     line = join_fields("line", "city", "country").alias("line")
-    tagged = materialize(tagged.select("checkin_id", "city", "country", line, "split", "place"), "tags")
+    tagged = tagged.select("checkin_id", "city", "country", line, "split", "place")
+    tagged = materialize(tagged, "tagged")
     # Each input split lies in one stored file, which may in turn be read in several splits.
     split = F.concat_ws("-", "split", "_metadata.file_block_start")
     _write_by_split(tagged.withColumn("split", split), output, split_order)

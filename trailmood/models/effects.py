@@ -39,8 +39,12 @@ def fit_effects(
     mean = cells.agg(F.sum("sentiment") / F.sum("n_tweets")).first()[0] or 0.0
 
     levels = cells.withColumn("index", F.explode(F.array(*map(index, FACTORS)))).groupBy("index")
-    levels = materialize(levels.agg(*[F.sum(n).alias(n) for n in ("n_tweets", "sentiment")]), "levels")
-    pairs = [F.struct(index(a).alias("index"), index(b).alias("other")) for a, b in permutations(FACTORS, 2)]
+    levels = levels.agg(*[F.sum(name).alias(name) for name in ("n_tweets", "sentiment")])
+    levels = materialize(levels, "levels")
+    pairs = [
+        F.struct(index(one).alias("index"), index(other).alias("other"))
+        for one, other in permutations(FACTORS, 2)
+    ]
     couplings = cells.select(F.inline(F.array(*pairs)), "n_tweets").groupBy("index", "other")
     couplings = materialize(couplings.agg(F.sum("n_tweets").alias("entry")), "couplings")
 

@@ -68,7 +68,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark SQL has no constructor for sparse vectors, but it can parse their stored form."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     stored = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]
 
 
 def _with_distances(users: DataFrame, shares: DataFrame) -> DataFrame:

@@ -55,12 +55,13 @@ def topic_sentiment(
     model = _converge(corpus, _Model.random(corpus.vocabulary, 3 * n_topics), tolerance)
     model = _converge(corpus, model.regrouped(_alike_groups(model, n_topics)), tolerance)
     model = model.regrouped([[topic] for topic in np.argsort(-model.n_tweets, kind="stable")])
+    kept = ["city", "polarity"]
 
     def label(block: pa.Table, scores: _Scores) -> pa.Table:
         topics = (scores.log_odds.argmax(axis=0) + 1) * scores.has_words
-        return block.select(["city", "polarity"]).append_column("topic", pa.array(topics, pa.int32()))
+        return block.select(kept).append_column("topic", pa.array(topics, pa.int32()))
 
-    labelled = corpus.score(model, label, "city string, polarity int, topic int", "city", "polarity")
+    labelled = corpus.score(model, label, "city string, polarity int, topic int", *kept)
     return (
         labelled.where(all_present("city"))
         .groupBy("topic", "city")
@@ -117,21 +118,27 @@ class _Corpus:
         scored = lexicon.with_polarity(tweets.select("city", "text"))
         block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_tweets))
         words = F.array_distinct(tokens()).alias("words")
-        self._tweets = materialize(scored.select("city", "polarity", words, block.alias("block")), "tweets")
+        blocks = scored.select("city", "polarity", words, block.alias("block"))
+        self._tweets = materialize(blocks, "tweets")
         uses = self._tweets.select("block", F.explode("words").alias("token"))
         self._needs = materialize(uses.groupBy("block", "token").count(), "block-words")
         counts = self._needs.groupBy("token").agg(F.sum("count").alias("count"))
         common = counts.where(F.col("count") >= _MIN_WORD_TWEETS)
-        common = common.where(~F.col("token").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+        common = common.where(~F.col("token").isin(stop_words))
         neutral = lexicon.with_token_polarity(materialize(common, "words")).where("polarity = 0")
         self.vocabulary = materialize(neutral.select("token"), "vocabulary")
         self._n_words = self.vocabulary.count()
 
     def score(
-        self, model: _Model, use: Callable[[pa.Table, _Scores], pa.Table], schema: str, *columns: str
+        self,
+        model: _Model,
+        use: Callable[[pa.Table, _Scores], pa.Table],
+        schema: str,
+        *columns: str,
     ) -> DataFrame:
         """What ``use`` makes of each block's ``columns`` and scores."""
-        log_sizes = np.log(model.n_tweets + _SMOOTHING) - np.log((model.n_tweets + _SMOOTHING).sum())
+        log_sizes = np.log((model.n_tweets + _SMOOTHING) / (model.n_tweets + _SMOOTHING).sum())
         log_uses = np.log(model.n_uses + _SMOOTHING * max(self._n_words, 1))
 
         def score_block(block: pa.Table, words: pa.Table) -> pa.Table:
@@ -164,7 +171,7 @@ def _converge(corpus: _Corpus, model: _Model, tolerance: float) -> _Model:
 
 def _step(corpus: _Corpus, model: _Model) -> _Model:
     n_topics = len(model.n_tweets)
-    partial = corpus.score(model, _expected_counts, "token string, kind bigint, counts array<double>")
+    partial = corpus.score(model, _expected_counts, "token string, kind long, counts array<double>")
     sums = F.expr(f"array({', '.join(f'sum(counts[{topic}])' for topic in range(n_topics))})")
     table = materialize(partial.groupBy("token", "kind").agg(sums.alias("counts")), "topic-words")
     totals = np.zeros((3, n_topics))
@@ -177,7 +184,8 @@ def _expected_counts(block: pa.Table, scores: _Scores) -> pa.Table:
     """Each token's expected uses per topic, then the topics' tweets, uses and log-likelihood."""
     likelihoods = np.logaddexp.reduce(scores.log_odds, axis=0)
     shares = np.exp(scores.log_odds - likelihoods) * scores.has_words
-    counts = np.array([np.bincount(scores.token, s[scores.tweet], len(scores.tokens)) for s in shares])
+    uses = (share[scores.tweet] for share in shares)
+    counts = np.array([np.bincount(scores.token, weights, len(scores.tokens)) for weights in uses])
     rows = np.vstack([counts.T, shares.sum(axis=1), counts.sum(axis=1), shares @ likelihoods])
     columns = {
         "token": [*scores.tokens.to_pylist(), *[_TOTALS] * 3],
@@ -194,7 +202,8 @@ def _alike_groups(model: _Model, n_groups: int) -> list[list[int]]:
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             roots = np.sqrt(_matrix(batch["counts"], len(sizes)) / sizes)
-            yield pa.record_batch({"cell": np.arange(len(sizes) ** 2), "sum": (roots.T @ roots).ravel()})
+            sums = (roots.T @ roots).ravel()
+            yield pa.record_batch({"cell": np.arange(len(sums)), "sum": sums})
 
     partial = _real_words(model).mapInArrow(overlaps, "cell bigint, sum double")
     overlap = np.zeros((len(sizes), len(sizes)))
@@ -224,7 +233,7 @@ def _leading_words(model: _Model) -> list[str]:
     cells = cells.withColumn("salience", share * F.log(share / F.col("overall")))
     leading = top_per_group(cells, ["topic"], [F.desc("salience"), "token"], _LEADING_WORDS, "nth")
     rows = sorted(leading.select("nth", "topic", "token").collect())
-    return [" ".join(row.token for row in rows if row.topic == topic) for topic in range(len(sizes))]
+    return [" ".join(row.token for row in rows if row.topic == n) for n in range(len(sizes))]
 
 
 def _real_words(model: _Model) -> DataFrame:

@@ -66,10 +66,14 @@ def _slopes(visits: DataFrame) -> DataFrame:
 
     offsets = visits.withColumns({f"to_{a}": part - F.col(a) for a, part in unit_vector().items()})
     inward = sum(F.col(f"to_{axis}") * F.col(axis) for axis in AXES)
-    tangents = offsets.withColumns({f"along_{a}": F.col(f"to_{a}") - inward * F.col(a) for a in AXES})
+    along = {f"along_{axis}": F.col(f"to_{axis}") - inward * F.col(axis) for axis in AXES}
+    tangents = offsets.withColumns(along)
     strength = F.least(length("to_") / sphere_median.SMOOTHING, F.lit(1.0))
     pull = F.col("n_visits") * strength / F.greatest(length("along_"), F.lit(1e-150))
-    pulls = [(F.sum(pull * F.col(f"along_{a}")) / F.sum("n_visits")).alias(f"pull_{a}") for a in AXES]
+    pulls = [
+        (F.sum(pull * F.col(f"along_{axis}")) / F.sum("n_visits")).alias(f"pull_{axis}")
+        for axis in AXES
+    ]
     summed = tangents.groupBy("user_id", *AXES).agg(*pulls)
     return summed.select("user_id", *AXES, length("pull_").alias("slope"))
 

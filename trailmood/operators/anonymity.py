@@ -19,7 +19,7 @@ GRID = ("cell_y", "cell_x", "slot")
 
 
 def blur_checkins(checkins: DataFrame, min_users: int = 5, max_level: int = 8) -> DataFrame:
-    """Each row's ``row_ord`` and ``category``, with the ``level``, cell and ``n_users`` of its group.
+    """Each ``row_ord`` and ``category``, with the ``level``, cell and ``n_users`` of its group.
 
     At level 0 a group is a category in 1/128 of a degree each way and one hour; every level doubles
     all three. From level 0 up, a group of the rows still left is released whole if it has
@@ -65,7 +65,7 @@ def _groups_by_level(rows: DataFrame, min_users: int, max_level: int) -> list[Da
         groups = groups.agg(F.collect_set("user_id").alias("users"))
         levels.append(materialize(groups.withColumn("n_users", F.size("users")), "groups"))
         left = levels[-1].where(is_left).select("cell", F.explode("users").alias("user_id"))
-    return [part.select(F.lit(n).alias("level"), "cell", "n_users") for n, part in enumerate(levels)]
+    return [t.select(F.lit(n).alias("level"), "cell", "n_users") for n, t in enumerate(levels)]
 
 
 def _coarser(n_levels: Column) -> Column:

@@ -38,7 +38,8 @@ def companion_pairs(
     stays = materialize(stays, "stays")
     # A meeting belongs to the slot of its later stay, so a stay is present in the next slot too.
     present = in_slots(stays, [0, 1])
-    crowds = present.groupBy(*SLOT).count().where(F.col("count") > CROWD_USERS.of(stays.sparkSession))
+    is_crowd = F.col("count") > CROWD_USERS.of(stays.sparkSession)
+    crowds = present.groupBy(*SLOT).count().where(is_crowd)
     crowds = materialize(crowds.select(*SLOT, F.struct("count", *SLOT).alias("crowd")), "crowds")
     if crowds.isEmpty():
         meetings = _meetings(present, window_seconds)
@@ -66,7 +67,8 @@ def _in_lesser_crowds(crowded: DataFrame, n_larger: int) -> DataFrame:
     """The rows whose user has been in a larger ``crowd`` at ``n_larger`` or more other places."""
     peaks = crowded.groupBy("user_id", *PLACE).agg(F.max("crowd").alias("peak"))
     peaks = top_per_group(peaks, ["user_id"], [F.desc("peak")], n_larger + 1, "nth")
-    peaks = materialize(peaks.groupBy("user_id").agg(F.collect_list("peak").alias("peaks")), "peaks")
+    peaks = peaks.groupBy("user_id").agg(F.collect_list("peak").alias("peaks"))
+    peaks = materialize(peaks, "peaks")
 
     def is_larger_elsewhere(peak: Column) -> Column:
         return (peak > F.col("crowd")) & ((peak.lat != F.col("lat")) | (peak.lon != F.col("lon")))

@@ -86,7 +86,8 @@ def _best_connected(stays: DataFrame, window_seconds: int) -> str | None:
     if stays.isEmpty():
         return None
     bounds = materialize(stays.groupBy("user_id").agg(F.sum("n_met").alias("bound")), "bounds")
-    leader = best_of(listed_degrees(bounds.orderBy(F.desc("bound"), "user_id").limit(_FRONT_RUNNERS)))
+    front_runners = bounds.orderBy(F.desc("bound"), "user_id").limit(_FRONT_RUNNERS)
+    leader = best_of(listed_degrees(front_runners))
     loses_ties = (F.col("user_id") > leader.user_id).cast("int")
     contenders = bounds.where(F.col("bound") >= leader["count"] + loses_ties)
     if contenders.count() > _FRONT_RUNNERS:
@@ -120,7 +121,8 @@ def _degrees_in_crowds(stays: DataFrame, users: DataFrame, window_seconds: int)
         pairs = materialize(_partners(some, stays, window_seconds), "partners")
         probes = join_in_blocks(pairs, counted, ["user_id"])
         known = probes.join(as_other(visits, window_seconds), ["other_user_id", *PLACE])
-        return pairs.join(known.where(is_meeting()), pairs.columns, "anti").select("user_id", F.lit(1))
+        unknown = pairs.join(known.where(is_meeting()), pairs.columns, "left_anti")
+        return unknown.select("user_id", F.lit(1))
 
     def totals(counts: DataFrame) -> DataFrame:
         return counts.toDF("user_id", "count").groupBy("user_id").agg(F.sum("count").alias("count"))

@@ -33,7 +33,8 @@ def thinned_paths(
     """
     max_angle = max_km / EARTH_RADIUS_KM
     sessions = materialize(session_sizes(checkins, min_checkins).select("session_id"), "sessions")
-    rows = join_lookup(located(checkins, "session_id").select(*PATH_COLUMNS), sessions, ["session_id"])
+    rows = located(checkins, "session_id").select(*PATH_COLUMNS)
+    rows = join_lookup(rows, sessions, ["session_id"])
     rows = Sequences.of(rows, ["session_id"], ["row_ord"]).with_position("seq").rows
     # A joint ends one chunk and starts the next.
     chunks = [F.floor(F.greatest(F.col("seq") - back, F.lit(0)) / chunk_legs) for back in (2, 1)]
@@ -49,10 +50,10 @@ def thinned_paths(
 
     points = F.sort_array(F.collect_list(F.struct(*_POINT))).alias("points")
     paths = rows.groupBy("session_id", "chunk").agg(points).where(F.size("points") > 1)
-    kept = materialize(paths.select("session_id", "chunk", F.inline(thinned("points"))), "kept-points")
+    kept = materialize(paths.select("session_id", "chunk", F.inline(thinned("points"))), "kept")
     for level in range((kept.agg(F.max("chunk")).first()[0] or 0).bit_length()):
         needless = _needless_joints(kept, rows, level, chunk_legs, max_angle)
-        earlier, kept = kept, materialize(kept.join(needless, needless.columns, "anti"), "kept-points")
+        earlier, kept = kept, materialize(kept.join(needless, needless.columns, "anti"), "kept")
         discard(earlier)
     return kept.where(F.col("chunk") == chunks[0]).select("row_ord", "session_id", "lat", "lon")
 
@@ -79,7 +80,8 @@ def geojson_features(points: DataFrame, feature_legs: int = 1000) -> DataFrame:
     def segment(part: Column, start: Column, end: Column) -> Column:
         return F.struct(part.alias("part"), start.alias("start"), end.alias("end"))
 
-    halves = segment(part - 1, start, F.array(-edge, cut_lat)), segment(part, F.array(edge, cut_lat), end)
+    leaves, enters = F.array(-edge, cut_lat), F.array(edge, cut_lat)
+    halves = segment(part - 1, start, leaves), segment(part, enters, end)
     segments = F.when(crosses, F.array(*halves)).otherwise(F.array(segment(part, start, end)))
     ends = F.sort_array(F.collect_list(F.struct("seq", "end")))["end"]
     geometry = F.struct(
@@ -95,7 +97,7 @@ def geojson_features(points: DataFrame, feature_legs: int = 1000) -> DataFrame:
 def _needless_joints(
     kept: DataFrame, rows: DataFrame, level: int, chunk_legs: int, max_angle: float
 ) -> DataFrame:
-    """``session_id`` and ``seq`` of the joints that can go, of those between runs of 2^level chunks."""
+    """``session_id`` and ``seq`` of the joints between runs of 2^level chunks that can go."""
 
     @F.arrow_udf("double")
     def angle_to_arc(points: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -114,7 +116,8 @@ def _needless_joints(
     between = between.where(seq.between(F.col("start.seq"), F.col("end.seq")))
     away = between.withColumn("angle", angle_to_arc(point, "start", "end"))
     worst = away.groupBy("session_id", "joint").agg(F.max("angle").alias("angle"))
-    return worst.where(F.col("angle") <= max_angle).select("session_id", F.col("joint").alias("seq"))
+    needless = worst.where(F.col("angle") <= max_angle)
+    return needless.select("session_id", F.col("joint").alias("seq"))
 
 
 def _vectors(points: pa.StructArray) -> np.ndarray:

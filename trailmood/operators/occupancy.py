@@ -30,7 +30,8 @@ def place_occupancy(checkins: DataFrame, max_seconds: int = 2 * HOUR_SECONDS) ->
     # Where a user's presence goes on, its end and the next start cancel out.
     by_user = _presences(checkins, max_seconds).select("user_id", *PLACE, F.inline(ends))
     by_user = by_user.groupBy("user_id", *PLACE, "at").agg(*sums)
-    moments = by_user.groupBy(*PLACE, "at").agg(F.count_if(by_user.change > 0).alias("n_new"), *sums)
+    n_new = F.count_if(F.col("change") > 0).alias("n_new")
+    moments = by_user.groupBy(*PLACE, "at").agg(n_new, *sums)
     counted = Sequences.of(materialize(moments, "comings-and-goings"), PLACE, ["at"])
     counted = counted.with_running_sum(n_present=F.col("change")).rows
     return counted.groupBy(*PLACE).agg(

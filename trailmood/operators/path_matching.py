@@ -43,12 +43,15 @@ def matching_paths(
     numbered = Sequences.of(points, ["session_id"], ["row_ord"]).with_position("seq").rows
     in_order = F.sort_array(F.collect_list(F.struct("seq", "lat", "lon")))
     parts = numbered.groupBy("session_id", F.floor((F.col("seq") - 1) / tile_points)).agg(in_order)
-    return _walk_tiles(pairs, materialize(parts.toDF("id", "tile", "points"), "parts"), max_km, tile_points)
+    parts = materialize(parts.toDF("session_id", "tile", "points"), "path-parts")
+    return _walk_tiles(pairs, parts, max_km, tile_points)
 
 
 def _candidates(moves: DataFrame, max_km: float, min_places: int) -> DataFrame:
     extremes = {
-        f"{end.__name__}_{axis}": end(unit_vector()[axis]) for axis in AXES for end in (F.min, F.max)
+        f"{end.__name__}_{axis}": end(unit_vector()[axis])
+        for axis in AXES
+        for end in (F.min, F.max)
     }
     shapes = moves.groupBy("session_id").agg(
         F.count("*").alias("n_points"),
@@ -56,7 +59,7 @@ def _candidates(moves: DataFrame, max_km: float, min_places: int) -> DataFrame:
         *path_ends(),
         *[value.alias(name) for name, value in extremes.items()],
     )
-    shapes = shapes.where(F.col("n_places") >= min_places).withColumnRenamed("session_id", "session")
+    shapes = shapes.where(shapes.n_places >= min_places).withColumnRenamed("session_id", "session")
     shapes = materialize(shapes, "path-shapes")
 
     def keyed(side: str, with_cells) -> DataFrame:
@@ -88,24 +91,28 @@ def _walk_tiles(pairs: DataFrame, parts: DataFrame, max_km: float, tile_points:
         return pa.array(edges, seeds.type)
 
     origin = F.array(F.struct(F.lit(-1), F.lit(-1), F.lit(0.0))).cast(_CELLS)
-    tiles, results = pairs.withColumns({"tile_a": F.lit(0), "tile_b": F.lit(0), "seeds": origin}), []
+    tiles = pairs.withColumns({"tile_a": F.lit(0), "tile_b": F.lit(0), "seeds": origin})
+    results = []
     at = {"a": F.col("row"), "b": F.col("column")}
+    tile = {side: F.col(f"tile_{side}") for side in at}
     while True:
         for side in "ab":
             keys = [f"session_{side}", f"tile_{side}"]
             tiles = join_lookup(tiles, parts.toDF(*keys, f"points_{side}"), keys)
-        edges = tiles.select(*_PAIR, "tile_a", "tile_b", F.inline(cross_tile("points_a", "points_b", "seeds")))
-        is_last = {s: F.col(f"tile_{s}") * tile_points + at[s] + 1 == F.col(f"n_points_{s}") for s in at}
+        crossed = F.inline(cross_tile("points_a", "points_b", "seeds"))
+        edges = tiles.select(*_PAIR, "tile_a", "tile_b", crossed)
+        is_last = {s: tile[s] * tile_points + at[s] + 1 == F.col(f"n_points_{s}") for s in at}
         leaves = {side: (at[side] == tile_points - 1) & ~is_last[side] for side in at}
         arrives, goes_on = is_last["a"] & is_last["b"], leaves["a"] | leaves["b"]
         edges = materialize(edges.where(arrives | goes_on), "tile-edges")
-        results.append(edges.where(arrives).select("session_a", "session_b", F.col("km").alias("frechet_km")))
+        results.append(edges.where(arrives).select(*_PAIR[:2], edges.km.alias("frechet_km")))
         if edges.where(goes_on).isEmpty():
             return reduce(DataFrame.union, results)
 
         for side in "ab":
-            edges = edges.withColumn(f"step_{side}", F.explode(F.sequence(F.lit(0), leaves[side].cast("int"))))
-        onward = [(F.col(f"tile_{side}") + F.col(f"step_{side}")).alias(f"tile_{side}") for side in at]
+            steps = F.sequence(F.lit(0), leaves[side].cast("int"))
+            edges = edges.withColumn(f"step_{side}", F.explode(steps))
+        onward = [(tile[side] + F.col(f"step_{side}")).alias(f"tile_{side}") for side in at]
         seed = F.struct(*[at[side] - tile_points * F.col(f"step_{side}") for side in at], "km")
         tiles = edges.where("step_a + step_b > 0").groupBy(*_PAIR, *onward)
         tiles = tiles.agg(F.collect_list(seed).cast(_CELLS).alias("seeds"))

@@ -33,5 +33,5 @@ def travel_regions(
     regions, countries = divided_by("city_ord").settled(), divided_by("country")
     if regions.modularity < countries.modularity:
         regions = countries.settled()
-    placed = cities.select("city_ord", "n_moves").join(regions.labels.toDF("city_ord", "region"), "city_ord")
+    placed = cities.drop("country").join(regions.labels.toDF("city_ord", "region"), "city_ord")
     return with_group_totals(placed, ["region"], region_id=F.min("city_ord")).drop("region")

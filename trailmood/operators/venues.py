@@ -1,4 +1,4 @@
-"""The venues that the feed does not name: places, with their slightly displaced copies folded in."""
+"""The venues that the feed does not name: places, with their displaced copies folded in."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def venues_of_places(checkins: DataFrame, radius_km: float = 0.1) -> DataFrame:
     )
     places = with_global_position(places, [F.desc("n_checkins"), *PLACE], "rank")
 
-    # Inside a struct, null equals null. Pointers lead to lower ranks, so a tree's lowest is its end.
+    # Inside a struct, null equals null. Pointers lead downwards, so a tree ends at its lowest rank.
     sites = places.select(*PLACE, "rank", F.struct("subcategory").alias("kind"))
     pointers = best_within(materialize(sites, "ranked-places"), ["kind"], radius_km)
     trees = component_labels(pointers.toDF("a", "b")).toDF("rank", "venue")

@@ -120,7 +120,8 @@ WITH presences AS (
 counted AS (
   SELECT *, (SELECT count(*) FROM presences o WHERE o.lat = p.lat AND o.lon = p.lon
              AND o.since <= p.since AND p.since < o.until) AS n_present,
-         since IS DISTINCT FROM lag(until) OVER (PARTITION BY user_id, lat, lon ORDER BY since) AS opens
+         since IS DISTINCT FROM lag(until) OVER (PARTITION BY user_id, lat, lon ORDER BY since)
+           AS opens
   FROM presences p)
 SELECT lat, lon, count(*) FILTER (opens) AS n_visits,
        sum(epoch(until - since)) / n_visits AS mean_visit_seconds, max(n_present) AS peak_users,

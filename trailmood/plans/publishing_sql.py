@@ -19,7 +19,8 @@ CHECKIN_RELEASE_JOB = f"""
 WITH eligible AS (FROM checkins WHERE {LOCATED} AND user_id IS NOT NULL AND utc_time IS NOT NULL),
 {_GROUPED},
 released AS ({" UNION ALL ".join(f"FROM at{level} WHERE n_users >= 5" for level in _LEVELS)})
-SELECT row_ord, level, cell_y, cell_x, slot, n_users FROM checkins LEFT JOIN released USING (row_ord)"""
+SELECT row_ord, level, cell_y, cell_x, slot, n_users
+FROM checkins LEFT JOIN released USING (row_ord)"""
 
 VENUE_CATALOG_JOB = f"""
 WITH RECURSIVE places AS MATERIALIZED (

@@ -59,7 +59,8 @@ class Division:
             merged = division._coarse()._moved(rounds)
             if merged is None:
                 return division
-            renamed = join_lookup(division.labels, merged.labels.toDF("community", "new"), ["community"])
+            names = merged.labels.toDF("community", "new")
+            renamed = join_lookup(division.labels, names, ["community"])
             division = division._relabelled(renamed.select("node", "new"))
 
     @cached_property
@@ -101,9 +102,11 @@ class Division:
         total, *_, n_links = self._totals
         strengths = self._sums.select("community", "strength")
         links = join_lookup(self._labelled, strengths, ["community"])
-        links = join_lookup(links, strengths.toDF("other_community", "other_strength"), ["other_community"])
+        strengths = strengths.toDF("other_community", "other_strength")
+        links = join_lookup(links, strengths, ["other_community"])
         draw = F.xxhash64("node", F.lit(round_number))
-        dealt = links.withColumns({"unused": draw, "block": F.pmod(draw, -(-n_links // self._block_links))})
+        n_blocks = -(-n_links // self._block_links)
+        dealt = links.withColumns({"unused": draw, "block": F.pmod(draw, n_blocks)})
         schema = "block bigint, node bigint, target bigint, gain double"
         return dealt.groupBy("block").applyInArrow(lambda rows: _move_nodes(rows, total), schema)
 
@@ -112,7 +115,8 @@ def _move_nodes(links: pa.Table, total: int) -> pa.Table:
     """Move a block's nodes to where they add the most, possibly on their own, until none can."""
     community, strength, neighbours, unused = {}, Counter(), defaultdict(list), {}
     for link in links.sort_by([("node", "ascending"), ("other", "ascending")]).to_pylist():
-        community[link["node"]], community[link["other"]] = link["community"], link["other_community"]
+        community[link["node"]] = link["community"]
+        community[link["other"]] = link["other_community"]
         strength[link["community"]] = link["strength"]
         strength[link["other_community"]] = link["other_strength"]
         neighbours[link["node"]].append((link["other"], link["weight"]))
@@ -134,5 +138,6 @@ def _move_nodes(links: pa.Table, total: int) -> pa.Table:
                 gains[node] += 2 * (worth[best] - worth[home]) / total**2
                 moving = True
     block = links["block"][0].as_py()
-    columns = [[block] * len(gains), list(gains), [community[n] for n in gains], list(gains.values())]
+    targets = [community[node] for node in gains]
+    columns = [[block] * len(gains), list(gains), targets, list(gains.values())]
     return pa.table(columns, schema=_MOVES)

@@ -56,7 +56,8 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     keys, spark = list(keys), left.sparkSession
     block_rows = JOIN_BLOCK_ROWS.of(spark)
     most_blocks = math.isqrt(_BLOCK_PAIRS_PER_TASK * n_tasks(spark))
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.lit(True).alias("_is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
     sizes = sides.groupBy(*keys).agg(
         F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right")
     )

@@ -9,23 +9,27 @@ from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import discard, materialize
 
 
-def solve_positive_definite(unknowns: DataFrame, couplings: DataFrame, max_residual: float) -> DataFrame:
+def solve_positive_definite(
+    unknowns: DataFrame, couplings: DataFrame, max_residual: float
+) -> DataFrame:
     """``value`` per ``index``, with a residual no longer than ``max_residual``.
 
     ``unknowns`` has each ``index`` with its ``diagonal`` entry and right-hand side ``target``.
-    ``couplings`` is a stored table of the other entries: ``index``, ``other`` and ``entry``. This is
-    the conjugate gradient method, preconditioned by the diagonal, with one product and one set of
-    sums per step.
+    ``couplings`` is a stored table of the other entries: ``index``, ``other`` and ``entry``. This
+    is the conjugate gradient method, preconditioned by the diagonal, with one product and one set
+    of sums per step.
     """
-    residual, direction, product, diagonal = map(F.col, ["residual", "direction", "product", "diagonal"])
+    residual, direction = F.col("residual"), F.col("direction")
+    product, diagonal = F.col("product"), F.col("diagonal")
     state = unknowns.select("index", "diagonal", F.col("target").alias("residual"))
     state = state.withColumns({"value": F.lit(0.0), "direction": residual / diagonal})
     stored = state
     while True:
         factors = state.select(F.col("index").alias("other"), "direction")
         terms = join_lookup(couplings, factors, ["other"]).groupBy("index")
-        coupled = state.join(terms.agg(F.sum(F.col("entry") * direction).alias("sum")), "index", "left")
-        coupled = coupled.withColumn("product", diagonal * direction + F.coalesce("sum", F.lit(0.0)))
+        sums = terms.agg(F.sum(F.col("entry") * direction).alias("sum"))
+        coupled = state.join(sums, "index", "left").fillna({"sum": 0.0})
+        coupled = coupled.withColumn("product", diagonal * direction + F.col("sum"))
         earlier, stored = stored, materialize(coupled.drop("sum"), "gradient-step")
         discard(earlier)
 

@@ -76,7 +76,7 @@ def nearest_sites(
 
 
 def best_within(places: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
-    """``rank`` and ``site_rank``, the lowest within the radius, of the places that have a lower one.
+    """Each ``rank`` with the lowest ``site_rank`` within the radius, if that is not its own.
 
     ``places`` is a stored table with ``lat``, ``lon`` and a unique ``rank``; only those with equal
     ``keys`` count for each other. A place is compared with just the best of each cell around it. It
@@ -100,7 +100,8 @@ def best_within(places: DataFrame, keys: Sequence[str], radius_km: float) -> Dat
         met = met.where(is_better & (box_distances()[0] <= chord_length(radius_km)))
         met = materialize(met.withColumn("_best", F.coalesce(best_found, "rank")), "boxes-met")
         found.append(met.where(F.col("site_rank") == F.col("_best")))
-        probes = in_fine_cell(met.where(F.col("site_rank") < F.col("_best"))).select(*probes.columns)
+        undecided = met.where(F.col("site_rank") < F.col("_best"))
+        probes = in_fine_cell(undecided).select(*probes.columns)
         searched = materialize(probes.select(*key).distinct(), "searched-cells")
         sites = materialize(join_lookup(in_fine_cell(sites), searched, key, "left_semi"), "sites")
     found.append(join_in_blocks(probes, sites, key).where(is_better & in_reach))
@@ -159,7 +160,8 @@ def _descend(
 ) -> DataFrame:
     """Replace each point's cells by those of their finer cells that may hold a winner."""
     parents = {name: F.shiftright(fine, _REFINEMENT_BITS) for name, fine in zip(CELL, FINE_CELL)}
-    boxes = with_fine_cell(sites, side).groupBy(*FINE_CELL).agg(*bounding_box()).withColumns(parents)
+    boxes = with_fine_cell(sites, side).groupBy(*FINE_CELL).agg(*bounding_box())
+    boxes = boxes.withColumns(parents)
     nearest_first = (
         Window.partitionBy("lat", "lon")
         .orderBy("_at_most")

@@ -50,7 +50,7 @@ UNDIVIDED_COMMIT_BYTES = Limit("spark.trailmood.undividedCommitBytes", 4 * 1024
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """``BROADCAST_BYTES``, or Spark's own broadcast threshold where the cluster sets a lower one."""
+    """``BROADCAST_BYTES``, or Spark's own broadcast threshold if the cluster sets a lower one."""
     limit = BROADCAST_BYTES.of(spark)
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         return limit

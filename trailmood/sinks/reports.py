@@ -62,7 +62,7 @@ def write_session_lists(
     """
     size = F.octet_length("line") + len(_BETWEEN_RECORDS)
     sizes = rows.groupBy("session_rank").agg(F.sum(size).alias("n_bytes"))
-    long_ranks = sorted(row.session_rank for row in sizes.where(sizes.n_bytes > piece_bytes).collect())
+    long_ranks = sorted(rank for rank, _ in sizes.where(sizes.n_bytes > piece_bytes).collect())
     if not long_ranks:
         write_lines(_list_pieces(rows, F.lit(0)), path, order_by=["session_rank"], n_files=n_files)
         return

@@ -104,7 +104,8 @@ class CommittedTable:
             return self._scan(live)
         n_buckets = max(commit.n_buckets for commit in live)
         if n_buckets > 1 and set(self._lookup_by) <= set(keys.columns):
-            hashes = [value for (value,) in keys.select(self._bucket(n_buckets)).distinct().collect()]
+            touched = keys.select(self._bucket(n_buckets)).distinct()
+            hashes = [value for (value,) in touched.collect()]
         candidates = self._scan(live, hashes).where(in_range_of(keys))
         return join_lookup(candidates, keys, keys.columns, "left_semi")
 

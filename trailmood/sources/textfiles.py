@@ -47,7 +47,9 @@ def read_numbered_lines(spark: SparkSession, path: Paths, keep: Column | None =
     return numbered.select("line_no", "line")
 
 
-def read_lines_by_split(spark: SparkSession, path: Paths) -> tuple[DataFrame, Callable[[str], tuple]]:
+def read_lines_by_split(
+    spark: SparkSession, path: Paths
+) -> tuple[DataFrame, Callable[[str], tuple]]:
     """Each ``line`` with the name of its ``split`` and its ascending ``place`` there, in one pass.
 
     Also returns a sort key that puts the names of splits in input order.
