@@ -63,7 +63,7 @@ def assign_shards(
 
     sharded = ordered.withColumn("shard", count_up_to(starts, F.col("position")) - 1)
     slot = F.col("position") - starts[F.col("shard")]
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
+    row = F.col("row").withField("slot", slot).withField("shard", F.col("shard"))
     return sharded.select(row.alias("row")).select("row.*")
 
 
