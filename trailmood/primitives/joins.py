@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from trailmood.primitives.skew import cut_points
+from trailmood.primitives.skew import QUICKLY_READ_BYTES, bytes_behind, cut_points
 from trailmood.scratch import materialize
 from trailmood.settings import JOIN_BLOCK_ROWS, broadcast_limit, n_tasks
 
@@ -116,7 +116,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
         F.lit(_WORD_BYTES),
     )
     limit = broadcast_limit(frame.sparkSession)
-    return limit >= 0 and (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    if limit < 0:
+        return False
+    if bytes_behind(frame) <= QUICKLY_READ_BYTES:
+        return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    # A row takes two words at least, so this many are sure not to fit. Spark looks for them in
+    # ever more partitions at a time, and stops as soon as it has them.
+    head = frame.select(row_bytes).limit(limit // (2 * _WORD_BYTES) + 1).toArrow()
+    return bool(head.column(0).to_numpy().sum() <= limit)
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -16,7 +16,7 @@ from trailmood.settings import MIN_PIECE_ROWS, n_tasks
 MAX_PIECES = 16_384
 _SAMPLES_PER_PIECE = 32
 _PIECES_PER_TASK = 16
-_QUICKLY_COUNTED_BYTES = 16 * 1024 * 1024
+QUICKLY_READ_BYTES = 16 * 1024 * 1024
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -28,7 +28,7 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     spark = rows.sparkSession
     min_rows = MIN_PIECE_ROWS.of(spark)
-    if _estimated_bytes(rows) <= _QUICKLY_COUNTED_BYTES and rows.count() < 2 * min_rows:
+    if bytes_behind(rows) <= QUICKLY_READ_BYTES and rows.count() < 2 * min_rows:
         return None
 
     # One pass samples densely enough for the smallest pieces. The sample then tells the number of
@@ -51,7 +51,7 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return spark.createDataFrame(table, cuts.schema) if table.num_rows else None
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def bytes_behind(rows: DataFrame) -> int:
     """The size of the tables behind the rows, as far as Spark knows it without reading them."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
