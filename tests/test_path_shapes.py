@@ -74,7 +74,7 @@ def test_matching_paths_equal_brute_force_across_the_antimeridian(spark, tile_po
     tracks |= {name: [(0, 0), (0, 1), (0, 0), (0, 2)] for name in ("three places", "three too")}
     matches = matching_paths(checkins_of(spark, tracks), tile_points=tile_points)
     found = {(a, b): km for a, b, km in tuples(matches)}
-    assert found == pytest.approx(expected)
+    assert found == pytest.approx(expected) and matches.count() == len(found)
     assert found["s0", "same"] == 0 and 50 < len(found) < 450
 
 

@@ -61,13 +61,15 @@ def frechet_edges(
     """The discrete Fréchet recurrence over one tile, for its cells within ``limit``.
 
     ``seeds`` are the values in row -1 and column -1 as (row, column, value). Returns those that can
-    be reached in the last row and the last column.
+    be reached in the last row and the last column. That column starts at row -1, which is the
+    corner of the next tile.
     """
     rows: dict[int, dict[int, float]] = defaultdict(dict)
     for row, column, value in seeds:
         rows[row][column] = value
     close = np.nonzero(separations <= limit)
-    edges, (n_rows, n_columns) = [], separations.shape
+    n_rows, n_columns = separations.shape
+    edges = [(-1, column, value) for column, value in rows[-1].items() if column == n_columns - 1]
     for row, column, separation in zip(*[part.tolist() for part in (*close, separations[close])]):
         above, here = rows[row - 1], rows[row]
         before = (above, column), (above, column - 1), (here, column - 1)

@@ -114,7 +114,7 @@ def _walk_tiles(pairs: DataFrame, parts: DataFrame, max_km: float, tile_points:
             edges = edges.withColumn(f"step_{side}", F.explode(steps))
         onward = [(tile[side] + F.col(f"step_{side}")).alias(f"tile_{side}") for side in at]
         seed = F.struct(*[at[side] - tile_points * F.col(f"step_{side}") for side in at], "km")
-        tiles = edges.where("step_a + step_b > 0").groupBy(*_PAIR, *onward)
+        tiles = edges.where("step_a + step_b = 1").groupBy(*_PAIR, *onward)
         tiles = tiles.agg(F.collect_list(seed).cast(_CELLS).alias("seeds"))
 
 
