@@ -30,7 +30,7 @@ from trailmood.llm.tokenizer import TextEncoder
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(vocabulary):
     draw = random.Random(0)
-    parts = [*"aZs't 1.!\n\t\r\x0b\x0c\x1c\x85\xa0é汉😀\0", "'ll", "'re", "  ", "<|endoftext|>"]
+    parts = [*"aZs't 1.!\n\t\r\x0b\x0c\x1c\x85\xa0é×汉😀\0", "'ll", "'re", "  ", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(5000)]
     texts += filter(None, ODD_TEXTS)
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
@@ -39,6 +39,11 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(vocabulary):
     assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == [[*e.ids, 2] for e in expected]
 
 
+def test_a_batch_of_empty_texts_is_only_end_ids():
+    ids, offsets = TextEncoder().encode(pa.array(["", ""]), 2)
+    assert (ids.tolist(), offsets.tolist()) == ([2, 2], [0, 1, 2])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)))
 def test_any_values_round_trip(values):

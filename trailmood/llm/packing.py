@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +62,13 @@ def pack_documents(
     """
     if max_length < 1:
         raise ValueError(f"a sequence must have room for a token, not {max_length}")
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
-    sentences = _SentenceEnds(encoder.value.spellings())
+    encoder = docs.sparkSession.sparkContext.broadcast(_SentenceEncoder(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
         for run in by_text_bytes(batches, run_bytes * 5 // 4):
             tokens = encoder.value.encode(run["text"], end_id)
-            positions, penalties = _boundaries(tokens, sentences, costs, max_length)
+            positions, penalties = _boundaries(tokens, encoder.value, costs, max_length)
             cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), max_length))
             yield _pieces(run["doc_id"].to_numpy(), tokens, cuts, n_sequences)
             n_sequences += len(cuts) - 1
@@ -121,26 +121,28 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], max_length
     return [positions[index] for index in reversed(path)]
 
 
-class _SentenceEnds:
-    """Finds sentence ends among token ids: a line break, or a closing mark before a space."""
+class _SentenceEncoder(TextEncoder):
+    """Also finds sentence ends among token ids: a line break, or a closing mark before a space."""
 
-    def __init__(self, spellings: Sequence[str]):
-        self._ends_line = np.array([text.endswith("\n") for text in spellings])
-        self._closes = np.array([t.rstrip(_CLOSERS).endswith(_SENTENCE_MARKS) for t in spellings])
-        self._opens = np.array([text.startswith(" ") for text in spellings])
-
-    def between(self, ids: np.ndarray) -> np.ndarray:
+    def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
         """For each id but the last, whether a sentence ends after it."""
-        ids = np.minimum(ids, len(self._closes) - 1)
-        return self._ends_line[ids[:-1]] | (self._closes[ids[:-1]] & self._opens[ids[1:]])
+        ends_line, closes, opens = self._traits.take(ids, axis=1, mode="clip")
+        return ends_line[:-1] | (closes[:-1] & opens[1:])
+
+    @cached_property
+    def _traits(self) -> np.ndarray:
+        texts = self.spellings()
+        ends_line = [text.endswith("\n") for text in texts]
+        closes = [text.rstrip(_CLOSERS).endswith(_SENTENCE_MARKS) for text in texts]
+        return np.array([ends_line, closes, [text.startswith(" ") for text in texts]])
 
 
 def _boundaries(
-    tokens: Ragged, sentences: _SentenceEnds, costs: CutCosts, max_length: int
+    tokens: Ragged, encoder: _SentenceEncoder, costs: CutCosts, max_length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions at which a sequence may end, and the penalty of each."""
     penalties = np.full(len(tokens.values) + 1, -1, np.int32)
-    penalties[1:-1][sentences.between(tokens.values)] = costs.sentence
+    penalties[1:-1][encoder.ends_sentence(tokens.values)] = costs.sentence
     penalties[tokens.offsets[1:] - 1] = -1
     penalties[tokens.offsets] = 0
 

@@ -4,50 +4,38 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from trailmood.llm.batches import Ragged, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
+_WORDS_PER_CALL = 100
 _BYTES_PER_CALL = 1 << 12
-_REMEMBERED_BYTES = 48 << 20
 
-# The byte-level pattern always splits where this grade falls but stays above 0: after an ASCII
-# letter that no letter follows, and before white space that follows a visible character.
-_GRADES = np.zeros(256, np.uint8)
-_GRADES[list(string.whitespace.encode())] = 1
-_GRADES[list((string.digits + string.punctuation).encode())] = 2
-_GRADES[list(string.ascii_letters.encode())] = 3
+# Grades of characters. The byte-level pattern always splits where the grade falls to a known one.
+_UNKNOWN, _WHITESPACE, _VISIBLE, _LETTER = range(4)
 
 
 class TextEncoder:
-    """A tokenizer that is read where the job starts and travels to the tasks.
+    """A vocabulary file that is read where the job starts and loaded where it is first used.
 
-    ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. Sent as
-    a broadcast variable, which is as large as that file, it remembers words from task to task.
+    ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. As a
+    broadcast variable it is as large as that file, and each worker loads it once.
     """
 
     def __init__(self, path: str | None = None):
         path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        self._tokenizer = Tokenizer.from_file(str(path))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
-        splitter = self._tokenizer.pre_tokenizer
-        self._splits_at_words = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
+        self._definition = Path(path).read_text(encoding="utf-8")
 
     def spellings(self) -> list[str]:
         """The text of each token, by id."""
@@ -57,7 +45,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The library's ids for each text, with no special tokens added, followed by ``end_id``.
 
-        Most words recur, so each distinct one goes through the library only once.
+        Most words recur, so with a byte-level vocabulary each distinct one is encoded only once.
         """
         data, offsets = Ragged.of_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
@@ -67,37 +55,103 @@ class TextEncoder:
         ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype(ID_TYPE, copy=False)
         return Ragged(ids, ends + np.arange(len(ends)))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives each task one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _word_tokenizer(self) -> Tokenizer | None:
+        """The model without its costly splitting pattern, for single words separated by NUL.
+
+        There is none unless the tokenizer is plain byte-level BPE in which NUL never merges.
+        """
+        whole = self._tokenizer
+        splitter, model = whole.pre_tokenizer, whole.model
+        if not (isinstance(splitter, pre_tokenizers.ByteLevel) and isinstance(model, models.BPE)):
+            return None
+        extras = [whole.normalizer is not None, splitter.add_prefix_space, model.ignore_merges]
+        extras += [model.continuing_subword_prefix, model.end_of_word_suffix, model.dropout]
+        with_nul = [text for text in self.spellings() if "\0" in text]
+        if any(extras) or not splitter.use_regex or with_nul != ["\0"]:
+            return None
+        tokenizer = Tokenizer(model)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Byte positions that no token can cross."""
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_words:
-            grades = np.frombuffer(data.tobytes().translate(_GRADES), np.uint8)
-            is_cut[1:-1] = (grades[:-1] > grades[1:]) & (grades[1:] > 0)
+        if self._word_tokenizer:
+            grades = _grades(data)
+            is_cut[1:-1] = (grades[:-1] > grades[1:]) & (grades[1:] != _UNKNOWN)
+            # White space just before a visible character stands alone, unless it is a space.
+            alone = (grades[:-1] == _WHITESPACE) & (grades[1:] >= _VISIBLE) & (data[:-1] != 0x20)
+            alone[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+            is_cut[:-2] |= alone
+            is_cut[1:-1] |= alone
             for added in self._tokenizer.get_added_tokens_decoder().values():
                 for row in pc.indices_nonzero(pc.match_substring(texts, added.content)).to_pylist():
                     is_cut[offsets[row] : offsets[row + 1]] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The first words seen, and so the common ones, are kept."""
-        known = self._known.filter(pc.is_in(self._known["word"], words))
-        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        new = pa.table([unknown, self._encode_each(unknown)], schema=known.schema)
-        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._known = pa.concat_tables([self._known, new])
-        both = pa.concat_tables([known, new])
-        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        # Spark gives each task one core, so the library must not start threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of non-empty pieces of text. Letters after an optional space are one word."""
+        data, offsets = Ragged.of_bytes(pieces)
+        fits = _grades(data) == _LETTER
+        fits[offsets[:-1]] |= data[offsets[:-1]] == 0x20
+        is_word = np.logical_and.reduceat(fits, offsets[:-1]) & bool(self._word_tokenizer)
+        words, others = (pieces.filter(part).cast(pa.string()) for part in (is_word, ~is_word))
+        if not len(words):
+            return self._encode_each(others)
+        both = pa.concat_arrays([self._encode_words(words), self._encode_each(others)])
+        return both.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        def encoded(text: str) -> np.ndarray:
+            return np.array(self._word_tokenizer.encode_batch_fast([text])[0].ids, ID_TYPE)
+
+        texts = words.to_numpy(zero_copy_only=False)
+        groups = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
+        ids = np.concatenate([encoded("\0".join(group) + "\0") for group in groups])
+        ends = np.flatnonzero(ids == encoded("\0"))
+        lengths = np.diff(ends, prepend=-1) - 1
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.delete(ids, ends))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, lengths = [np.empty(0, ID_TYPE)], []
-        step = max(1, _BYTES_PER_CALL * len(words) // max(words.nbytes, 1))
-        for first in range(0, len(words), step):
-            some = words[first : first + step].cast(pa.string()).to_numpy(zero_copy_only=False)
-            encodings = self._tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
+        step = max(1, _BYTES_PER_CALL * len(texts) // max(texts.nbytes, 1))
+        for first in range(0, len(texts), step):
+            some = texts[first : first + step].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
             lengths += map(len, lists)
         return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+
+
+def _grades(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, the grade of its character."""
+    by_byte = bytes(_grade(chr(byte)) for byte in range(128)).ljust(256, b"\0")
+    grades = np.frombuffer(bytearray(data).translate(by_byte), np.uint8)
+    wide = np.flatnonzero(data >= 0x80)
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    by_point = np.bincount(points)
+    present = np.flatnonzero(by_point)
+    by_point[present] = [_grade(chr(point)) for point in present]
+    grades[wide] = by_point[points][np.cumsum(data[wide] >= 0xC0) - 1]
+    return grades
+
+
+def _grade(character: str) -> int:
+    # The library has its own version of Unicode, so only long-standing letters count as such.
+    if character.isalpha() and unicodedata.ucd_3_2_0.category(character).startswith("L"):
+        return _LETTER
+    if character in string.digits + string.punctuation:
+        return _VISIBLE
+    return _WHITESPACE if character in string.whitespace else _UNKNOWN
