@@ -128,16 +128,35 @@ def _degrees_in_crowds(stays: DataFrame, users: DataFrame, window_seconds: int)
         return counts.toDF("user_id", "count").groupBy("user_id").agg(F.sum("count").alias("count"))
 
     lesser = typical.join(busiest, ["user_id", "company"], "left_anti")
-    in_crowds = totals(busiest.select("user_id", "n_met").union(further(lesser, busiest)))
+    met_twice = _returns_within(busiest, visits, window_seconds).select("user_id", F.lit(-1))
+    at_busiest = busiest.select("user_id", "n_met").union(met_twice)
+    in_crowds = totals(at_busiest.union(further(lesser, busiest)))
     in_crowds = materialize(in_crowds.toDF("stand_in", "count"), "crowd-degrees")
     in_crowds = join_lookup(members, in_crowds, ["stand_in"]).select("user_id", "count")
     return totals(in_crowds.union(further(own.where(~is_crowded), crowded)))
 
 
+def _returns_within(spans: DataFrame, visits: DataFrame, window_seconds: int) -> DataFrame:
+    """A span's row for each time that it meets both a visit of some user and their next one."""
+    back = F.lead("start_time").over(Window.partitionBy("user_id", *PLACE).orderBy("start_time"))
+    window = seconds_interval(window_seconds)
+    absences = visits.select(
+        *PLACE, (F.col("end_time") + window).alias("gone"), (back - window).alias("back")
+    )
+    absences = absences.where("back IS NOT NULL")
+    absences = absences.withColumn("slot", time_bucket("gone", window_seconds))
+    lasting = _in_slots_around(spans.where("end_time > start_time"), window_seconds)
+    return join_in_blocks(lasting, absences, SLOT).where("start_time <= gone AND back <= end_time")
+
+
+def _in_slots_around(spans: DataFrame, window_seconds: int) -> DataFrame:
+    first, last = (time_bucket(end, window_seconds) for end in ("start_time", "end_time"))
+    return spans.withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+
+
 def _partners(spans: DataFrame, stays: DataFrame, window_seconds: int) -> DataFrame:
     """The distinct ``user_id`` and ``other_user_id`` of all meetings of some stays or visits."""
-    first, last = (time_bucket(end, window_seconds) for end in ("start_time", "end_time"))
-    probes = spans.withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+    probes = _in_slots_around(spans, window_seconds)
     joined = join_in_blocks(probes, as_other(stays, window_seconds), SLOT)
     return joined.where(is_meeting()).select("user_id", "other_user_id").distinct()
 
