@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, smallest_reachable
 from trailmood.llm.embedding_dedup import embedding_duplicates
@@ -61,5 +62,12 @@ def test_vectors_without_a_direction_link_with_nothing(spark):
     assert found == alone | {20: (1, 20, True), 21: (1, 20, False)}
 
 
+def test_only_vectors_of_one_group_are_compared_if_asked(spark):
+    rows = [(n, [1.0, n // 2 / 100], label) for n, label in enumerate([1, None, 1, None, 2])]
+    schema = "vec_id long, embedding array<double>, label int"
+    found = grouped(spark, rows, schema, within=F.col("label"))
+    assert [found[n][:2] for n in range(5)] == [(1, 0), (1, 1), (1, 0), (1, 1), (0, 4)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert grouped(spark, []) == {}

@@ -21,12 +21,18 @@ from trailmood.llm.int8_tiles import code_type, possible_pairs, quantise, rescal
 from trailmood.primitives.graphs import component_labels, smallest_linked
 from trailmood.primitives.joins import join_lookup, with_group_totals
 
-_MEETING = ["n_dimensions", "low", "high"]
+_VECTOR = ["scope", "embedding"]
+_SPACE, _SPACE_SCHEMA = ["scope", "n_dimensions"], "scope string, n_dimensions int"
+_MEETING = [*_SPACE, "low", "high"]
 _VALUES_PER_RECHECK = 1 << 18
 
 
 def embedding_duplicates(
-    vectors: DataFrame, *, threshold: float = 0.95, block_vectors: int = 8192
+    vectors: DataFrame,
+    *,
+    threshold: float = 0.95,
+    within: Column | None = None,
+    block_vectors: int = 8192,
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -34,28 +40,33 @@ def embedding_duplicates(
     ``component_id`` is the smallest id that links lead to, and that vector is kept. A vector that
     is null, empty or zero, or holds a null or non-finite value, links with nothing, and neither do
     vectors of different lengths. Rows without an id are left out; rows that share one count once.
+
+    With ``within``, such as a cluster id, only vectors with the same value of it are compared, and
+    the work grows with the squares of those groups instead.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine cannot be {threshold}")
-    vectors = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-    vectors = one_row_per_id(vectors, "vec_id", "embedding")
+    scope = F.lit("") if within is None else F.to_json(F.array(within))
+    vectors = one_row_per_id(vectors, "vec_id", "embedding").select(
+        F.col("vec_id").cast("bigint").alias("vec_id"), scope.alias("scope"), "embedding"
+    )
     usable = _has_direction(F.col("embedding"))
-    distinct = vectors.where(usable).groupBy("embedding")
+    distinct = vectors.where(usable).groupBy(*_VECTOR)
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
     distinct = store(distinct.withColumn("n_dimensions", F.size("embedding")), "distinct-vectors")
 
     suspects = store(_screen(_blocks(distinct, block_vectors), threshold), "suspects")
-    links = store(_recheck(suspects.join(distinct, ["node", "n_dimensions"]), threshold), "links")
+    links = store(_recheck(suspects.join(distinct, ["node", *_SPACE]), threshold), "links")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     forest = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     outcomes = distinct.join(counts, "node", "left").join(component_labels(forest), "node", "left")
     outcomes = outcomes.select(
-        "embedding",
+        *_VECTOR,
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
 
-    linked = join_lookup(vectors.where(usable), store(outcomes, "outcomes"), ["embedding"])
+    linked = join_lookup(vectors.where(usable), store(outcomes, "outcomes"), _VECTOR)
     unusable = vectors.where(~usable).select("vec_id", F.lit(0), "vec_id")
     every = linked.select("vec_id", "n_links", "component_id").union(unusable)
     return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -67,18 +78,18 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _blocks(distinct: DataFrame, block_vectors: int) -> DataFrame:
-    """One row per block of equally long vectors, with their ``nodes`` and packed ``codes``."""
+    """One row per block of comparable vectors, with their ``nodes`` and packed ``codes``."""
 
     def pack(rows: pa.Table) -> pa.Table:
-        block = rows.select(["n_dimensions", "n_blocks", "block"]).slice(0, 1)
+        block = rows.select([*_SPACE, "n_blocks", "block"]).slice(0, 1)
         block = block.append_column("nodes", [[rows["node"].to_numpy().tobytes()]])
         return block.append_column("codes", [[quantise(_matrix(rows)).tobytes()]])
 
     n_blocks = F.ceil(F.count("*") / block_vectors)
-    dealt = with_group_totals(distinct, ["n_dimensions"], n_blocks=n_blocks)
+    dealt = with_group_totals(distinct, _SPACE, n_blocks=n_blocks)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    schema = "n_dimensions int, n_blocks bigint, block bigint, nodes binary, codes binary"
-    return dealt.groupBy("n_dimensions", "block").applyInArrow(pack, schema)
+    schema = f"{_SPACE_SCHEMA}, n_blocks bigint, block bigint, nodes binary, codes binary"
+    return dealt.groupBy(*_SPACE, "block").applyInArrow(pack, schema)
 
 
 def _screen(blocks: DataFrame, threshold: float) -> DataFrame:
@@ -98,7 +109,7 @@ def _screen(blocks: DataFrame, threshold: float) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     meetings = blocks.withColumn("other", other).withColumns(ends).groupBy(*_MEETING)
-    schema = "n_dimensions int, low bigint, high bigint, block bigint, node bigint"
+    schema = f"{_SPACE_SCHEMA}, low bigint, high bigint, block bigint, node bigint"
     return meetings.applyInArrow(screen, schema)
 
 
