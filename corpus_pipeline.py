@@ -7,6 +7,8 @@ empty table passes through every stage, and texts are read whole however long th
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.llm.corpus import read_documents, store
@@ -16,6 +18,8 @@ from trailmood.llm.language_id import fit_language_model, keep_languages
 from trailmood.llm.mixing import sample_documents, tempered_margins
 from trailmood.llm.packing import pack_documents
 from trailmood.llm.partenum import Similarity
+from trailmood.scratch import discard, scratch_scope
+from trailmood.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,5 +77,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each is written as Parquet and read back."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, store(stage(spark, docs, sf_dir), name)
+        discard(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Pack raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
