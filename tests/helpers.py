@@ -111,9 +111,9 @@ def sql_of(query):
     return getattr(module, query.__name__.upper(), None)
 
 
-def run_side_by_side(spark, data_dir, names):
+def run_side_by_side(spark, data_dir, names, catalog=all_queries):
     """Finished futures of the named queries' Arrow tables; alone, each would leave cores idle."""
-    queries = all_queries()
+    queries = catalog()
     with ThreadPoolExecutor(6) as pool:
         return {n: pool.submit(lambda q: q(spark, data_dir).toArrow(), queries[n]) for n in names}
 

@@ -6,7 +6,6 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailmood.functions.clock import time_bucket
 from trailmood.jobs.stores import SentimentStore
