@@ -40,6 +40,7 @@ def embedding_duplicates(
     ``component_id`` is the smallest id that links lead to, and that vector is kept. A vector that
     is null, empty or zero, or holds a null or non-finite value, links with nothing, and neither do
     vectors of different lengths. Rows without an id are left out; rows that share one count once.
+    Other columns play no part, and no rows give no rows.
 
     With ``within``, such as a cluster id, only vectors with the same value of it are compared, and
     the work grows with the squares of those groups instead.

@@ -35,6 +35,7 @@ def exact_duplicates(
     Documents are copies when their normalized texts are identical. The one with the most code
     points in its original text stays, and of those the smallest id. Null, empty and blank texts
     are copies of each other. Rows without an id are left out; rows that share one count once.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
 
     Copies are combined three times, always on their full content: within each input partition,
     then per digest and salt, then per digest. So a group of any size reaches the second step as

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,7 +89,11 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row, repeated or without an id: ``doc_id``, ``lang_pred`` and ``score``. No shuffle."""
+    """Per row: ``doc_id``, ``lang_pred`` and ``score``, as in ``LanguageModel.predict``.
+
+    A null or empty text is ``und``. Every row is judged, even if repeated or without an id.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
+    """
     predicted = docs.select("doc_id", model.predict(whole_text()).alias("best"))
     return predicted.select("doc_id", F.col("best.lang").alias("lang_pred"), "best.score")
 

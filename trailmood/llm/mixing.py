@@ -105,6 +105,7 @@ def mix_documents(
     If the margins cannot be met together, there is a warning and the last fit is used. Null is a
     value like any other. A document without tokens has rate 0. Rows without an id are left out;
     rows that share one count once.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     if not margins or token_share <= 0:
         raise ValueError("mixing needs a margin and a positive share of the tokens")

@@ -59,6 +59,7 @@ def pack_documents(
     The corpus is divided at document boundaries into runs of about ``run_bytes`` of text, the same
     on any cluster. In each run, the cuts minimise padding plus ``costs`` exactly. A null or empty
     text is just the end id. Rows without an id are left out; rows that share one are packed once.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     if max_length < 1:
         raise ValueError(f"a sequence must have room for a token, not {max_length}")

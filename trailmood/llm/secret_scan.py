@@ -56,8 +56,8 @@ def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> Data
     ``false_discovery_rate``. It runs over the whole corpus, apart for each encoding and doubling of
     length, so that many certain long keys do not lower the bar for short, doubtful tokens.
 
-    A null or empty text has no spans. Every row is scanned, repeated ones and those without an id
-    too.
+    A null or empty text has no spans. Every row is scanned, even if repeated or without an id.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     text = F.col("text")
     known = [_pattern_spans(text, kind, pattern) for kind, pattern in PATTERNS.items()]

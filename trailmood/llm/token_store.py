@@ -54,6 +54,7 @@ def write_token_store(
     ``path`` must be new or empty, on a file system that both Spark and PyArrow can write. A file
     holds about ``segment_bytes`` of text, and never part of a document. A null or empty text is
     just the end id. Rows without an id are left out; rows that share one are stored once.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     spark = docs.sparkSession
     if Location(spark, path).names():
