@@ -1,14 +1,15 @@
 """A k-way merge of sorted strings that never compares a prefix it already knows.
 
 Follows Bingmann, Eberle and Sanders, "Engineering parallel string sorting". Every node of the tree
-keeps its loser and how many bytes that shares with the string that beat it. On the path of the
-string just put out, all those counts refer to that string, so the contender that shares more with
-it is the smaller. Bytes are read only on a tie, and only past the shared ones.
+keeps its loser and a code: how many bytes that shares with the string that beat it, and its first
+byte after them. On the path of the string just put out, all codes refer to that string, so the
+contender with the higher code is the smaller. Strings are read only on a tie, past the known bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 _EXHAUSTED = -1
 
@@ -22,40 +23,52 @@ def merge_runs(
     ``shared`` counts each row's common prefix with the row before it in its run. Those bytes are
     never read, so front-coded runs need not be decoded.
     """
-    n_runs = len(run_starts) - 1
-    n_leaves = 1 << max(n_runs - 1, 0).bit_length()
-    unused = [0] * (n_leaves - n_runs)
-    ends = [*run_starts[1:], *unused]
-    paths = [
-        [(n_leaves + run) >> level for level in range(1, n_leaves.bit_length())]
-        for run in range(n_leaves)
+    n_rows, equal = run_starts[-1], width << 8
+    n_leaves = 1 << max(len(run_starts) - 2, 0).bit_length()
+    bounds = [*run_starts, *[n_rows] * (n_leaves + 1 - len(run_starts))]
+    codes = [
+        equal if count == width else count << 8 | 255 - strings[row * width + count]
+        for row, count in enumerate(shared)
     ]
 
-    # Each run opens with the same imagined smallest string, so the tree starts out settled.
-    heads = [start - 1 for start in [*run_starts[:-1], *unused]]
-    losers, loser_shares = [0] * n_leaves, [width] * n_leaves
-    for run in range(1, n_leaves):
-        losers[paths[run][(run & -run).bit_length() - 1]] = run
+    # Each run opens with the same imagined smallest string, so the tree starts out settled. These
+    # strings are the rows after ``n_rows``, which itself stands for the end of any run.
+    codes.append(_EXHAUSTED)
+    successors = [*range(1, n_rows + 2), *bounds[:-1]]
+    paths = [()] * len(successors)
+    losers, loser_codes = [0] * n_leaves, [equal] * n_leaves
+    for run, (start, end) in enumerate(pairwise(bounds)):
+        opener = n_rows + 1 + run
+        paths[opener] = [(n_leaves + run) >> level for level in range(1, n_leaves.bit_length())]
+        paths[start:end] = [paths[opener]] * (end - start)
+        successors[end - 1 if end > start else opener] = n_rows
+        if run:
+            losers[paths[opener][(run & -run).bit_length() - 1]] = opener
 
     order, merged_shares = [], []
-    winner = 0
-    for _ in range(n_leaves - 1 + run_starts[-1]):
-        row = heads[winner] = heads[winner] + 1
-        known = shared[row] if row < ends[winner] else _EXHAUSTED
-        for node in paths[winner]:
-            other = loser_shares[node]
-            if other < known:
+    winner = n_rows + 1
+    for _ in range(n_leaves - 1 + n_rows):
+        path, winner = paths[winner], successors[winner]
+        code = codes[winner]
+        for node in path:
+            other = loser_codes[node]
+            if other < code:
                 continue
-            if other > known:
+            if other > code:
                 winner, losers[node] = losers[node], winner
-                known, loser_shares[node] = other, known
-            elif known != _EXHAUSTED:
-                ours, theirs = heads[winner] * width, heads[losers[node]] * width
-                while other < width and strings[ours + other] == strings[theirs + other]:
-                    other += 1
-                if other < width and strings[theirs + other] < strings[ours + other]:
-                    winner, losers[node] = losers[node], winner
-                loser_shares[node] = other
-        order.append(heads[winner])
-        merged_shares.append(known)
+                code, loser_codes[node] = other, code
+            elif code != _EXHAUSTED:
+                ours, theirs, at = winner * width, losers[node] * width, (code >> 8) + 1
+                while at < width:
+                    lower, higher = strings[ours + at], strings[theirs + at]
+                    if lower != higher:
+                        if higher < lower:
+                            winner, losers[node], higher = losers[node], winner, lower
+                        loser_codes[node] = at * 256 + 255 - higher
+                        break
+                    at += 1
+                else:
+                    loser_codes[node] = equal
+        order.append(winner)
+        merged_shares.append(code >> 8)
     return order[n_leaves - 1 :], merged_shares[n_leaves - 1 :]

@@ -13,23 +13,26 @@ Hashes only route the work. Every match is established on the bytes themselves.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trailmood.llm.batches import Ragged, offsets_of
+from trailmood.llm.batches import Ragged, by_text_bytes, offsets_of
 from trailmood.llm.corpus import identified_texts, store
 from trailmood.llm.suffix_runs import SPAN, SuffixRun
 from trailmood.llm.suffix_sampling import SuffixSampler
 
 # ``spans`` are repeats found on the way, which ride along evenly spread.
-_SLICES = "bucket bigint, lane bigint, suffixes binary, spans binary"
+_SLICES = "merge int, suffixes binary, spans binary"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, "
     "spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -38,10 +41,12 @@ _RESULT = (
 # The hot anchors travel with the tasks, at eight bytes each. One left off is only merged slower.
 _MAX_HOT_ANCHORS = 250_000
 _SAMPLES_PER_HOT_ANCHOR = 64
+_MAX_TASKS = 65_536
+_TEXT_BYTES_PER_BATCH = 2 << 20
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, min_bytes: int = 50, run_records: int = 300_000, fan_out: int = 256
+    docs: DataFrame, *, min_bytes: int = 50, run_records: int = 150_000, fan_out: int = 1024
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and ``kept``.
 
@@ -53,30 +58,59 @@ def remove_repeated_passages(
     Null, empty and short texts stay as they are. Rows without an id are left out; rows that share
     one count once. ``run_records`` and ``fan_out`` size the tasks and never change the result.
     """
-    texts = identified_texts(docs)
-    spans = store(_repeated_spans(texts, SuffixSampler(min_bytes), run_records, fan_out), "repeats")
-    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    texts, sampler = identified_texts(docs), SuffixSampler(min_bytes)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_runs = n_bytes / sampler.bytes_per_record / run_records
+    shape = _SortShape.of(max(n_runs, docs.sparkSession.sparkContext.defaultParallelism), fan_out)
+    hot_routes = _hot_routes(texts, sampler, min_records=max(run_records // 2, 2))
+    passes = [
+        store(_sort_pass(texts, sampler, hot_routes, run_records, shape, number), "repeats")
+        for number in range(shape.n_passes)
+    ]
+    cuts = F.collect_list(F.struct("start", "end")).alias("cuts")
+    by_document = reduce(DataFrame.union, passes).groupBy("doc_id").agg(cuts)
     return texts.join(by_document, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
 
 
-def _repeated_spans(
-    texts: DataFrame, sampler: SuffixSampler, run_records: int, max_fan_out: int
+class _SortShape(NamedTuple):
+    """Each pass sorts its share of the suffixes through all levels, and then frees its files.
+
+    With more passes than levels, the files never add up to one whole copy of the runs.
+    """
+
+    n_passes: int
+    n_levels: int
+    fan_out: int
+
+    @classmethod
+    def of(cls, n_runs: float, max_fan_out: int) -> _SortShape:
+        n_levels = next(n for n in itertools.count(1) if (n + 1) * max_fan_out**n >= n_runs)
+        return cls(n_levels + 1, n_levels, math.ceil((n_runs / (n_levels + 1)) ** (1 / n_levels)))
+
+
+def _sort_pass(
+    texts: DataFrame,
+    sampler: SuffixSampler,
+    hot_routes: np.ndarray,
+    run_records: int,
+    shape: _SortShape,
+    pass_number: int,
 ) -> DataFrame:
-    """Overlapping spans ``doc_id``, ``start``, ``end`` that cover exactly the bytes to remove."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_runs = n_bytes / sampler.bytes_per_record / run_records
-    n_runs = max(n_runs, texts.sparkSession.sparkContext.defaultParallelism, 2)
-    n_levels = math.ceil(math.log(n_runs, max_fan_out))
-    fan_out = math.ceil(n_runs ** (1 / n_levels))
-    hot_routes = _hot_routes(texts, sampler, min_records=max(run_records // 4, 2))
+    """Spans ``doc_id``, ``start``, ``end`` of the repeated windows that fall to one pass."""
+    n_passes, n_levels, fan_out = shape
+
+    def own_records(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for records in _sampled(batches, sampler, pass_number, n_passes):
+            yield sampler.split_up(records, hot_routes)
 
-    def deal(run: SuffixRun, carried: bytes, level: int, lane: int) -> pa.RecordBatch:
-        return _deal(run, carried, fan_out**level, lane % fan_out ** (n_levels - level))
+    def deal(run: SuffixRun, carried: bytes, level: int, origin: int) -> pa.RecordBatch:
+        # Until the last level, a bucket is too large for one merge and is shared by several.
+        n_merges = fan_out ** (n_levels - level)
+        return _deal(run, carried, fan_out**level, first_merge=origin % n_merges * fan_out**level)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (sampler.split_up(records, hot_routes) for records in _sampled(batches, sampler))
         task = TaskContext.get().partitionId()
-        for number, held in enumerate(_gathered(parts, run_records)):
+        for number, held in enumerate(_gathered(own_records(batches), run_records)):
             yield deal(SuffixRun.sort(sampler, sampler.join(held)), b"", 1, hash((task, number)))
 
     def merged(slices: pa.Table) -> tuple[SuffixRun, bytes]:
@@ -84,10 +118,11 @@ def _repeated_spans(
         coded, spans = (sorted(slices[name].to_pylist()) for name in ("suffixes", "spans"))
         return SuffixRun.merge([SuffixRun.decode(sampler, run) for run in coded]), b"".join(spans)
 
-    def merge_into(level: int):
+    def merge_into(level: int) -> Callable[[pa.Table], pa.Table]:
         def merge(slices: pa.Table) -> pa.Table:
             run, carried = merged(slices)
-            return pa.table(deal(run.restored(), carried, level, slices["lane"][0].as_py()))
+            origin = slices["merge"][0].as_py() // fan_out ** (level - 1)
+            return pa.table(deal(run.restored(), carried, level, origin))
 
         return merge
 
@@ -96,10 +131,13 @@ def _repeated_spans(
         spans = np.frombuffer(run.repeats()[0].tobytes() + carried, SPAN)
         return pa.table({name: spans[name].copy() for name in SPAN.names})
 
+    def by_merge(slices: DataFrame) -> GroupedData:
+        return slices.repartitionById(min(fan_out**n_levels, _MAX_TASKS), "merge").groupBy("merge")
+
     slices = texts.sortWithinPartitions("doc_id").mapInArrow(sort_runs, _SLICES)
     for level in range(2, n_levels + 1):
-        slices = slices.groupBy("bucket", "lane").applyInArrow(merge_into(level), _SLICES)
-    return slices.groupBy("bucket").applyInArrow(merge_last, "doc_id bigint, start int, end int")
+        slices = by_merge(slices).applyInArrow(merge_into(level), _SLICES)
+    return by_merge(slices).applyInArrow(merge_last, "doc_id bigint, start int, end int")
 
 
 def _hot_routes(texts: DataFrame, sampler: SuffixSampler, min_records: int) -> np.ndarray:
@@ -117,9 +155,12 @@ def _hot_routes(texts: DataFrame, sampler: SuffixSampler, min_records: int) -> n
     return np.sort(hottest["route"].to_numpy().view(np.uint64))
 
 
-def _sampled(batches: Iterable[pa.RecordBatch], sampler: SuffixSampler) -> Iterator[np.ndarray]:
-    for batch in batches:
-        yield from sampler.records(batch["doc_id"].to_numpy(), Ragged.of_bytes(batch["text"]))
+def _sampled(
+    batches: Iterable[pa.RecordBatch], sampler: SuffixSampler, share: int = 0, n_shares: int = 1
+) -> Iterator[np.ndarray]:
+    for batch in by_text_bytes(batches, _TEXT_BYTES_PER_BATCH):
+        texts = Ragged.of_bytes(batch["text"])
+        yield from sampler.records(batch["doc_id"].to_numpy(), texts, share, n_shares)
 
 
 def _gathered(parts: Iterable[np.ndarray], n_records: int) -> Iterator[list[np.ndarray]]:
@@ -134,7 +175,7 @@ def _gathered(parts: Iterable[np.ndarray], n_records: int) -> Iterator[list[np.n
         yield held
 
 
-def _deal(run: SuffixRun, carried: bytes, n_buckets: int, lane: int) -> pa.RecordBatch:
+def _deal(run: SuffixRun, carried: bytes, n_buckets: int, first_merge: int) -> pa.RecordBatch:
     """The run's open records as one front-coded run per bucket, with the spans found so far."""
     spans, is_open = run.repeats()
     records = run.records.compress(is_open)
@@ -143,8 +184,7 @@ def _deal(run: SuffixRun, carried: bytes, n_buckets: int, lane: int) -> pa.Recor
     parts = np.split(records.take(np.argsort(buckets, kind="stable")), offsets_of(sizes)[1:-1])
     spans = np.frombuffer(spans.tobytes() + carried, SPAN)
     columns = {
-        "bucket": numbers,
-        "lane": np.full(len(numbers), lane),
+        "merge": (first_merge + numbers).astype(np.int32),
         "suffixes": [SuffixRun.of_sorted(run.sampler, part).front_coded() for part in parts],
         "spans": [share.tobytes() for share in np.array_split(spans, len(numbers))],
     }
@@ -152,7 +192,7 @@ def _deal(run: SuffixRun, carried: bytes, n_buckets: int, lane: int) -> pa.Recor
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_bytes(batches, _TEXT_BYTES_PER_BATCH):
         data, offsets = Ragged.of_bytes(batch["text"])
         owners, starts, ends = _maximal_spans(batch["cuts"], offsets)
         n_removed = np.bincount(owners, ends - starts, len(batch)).astype(np.int64)

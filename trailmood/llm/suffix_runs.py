@@ -56,7 +56,7 @@ class SuffixRun:
 
     def front_coded(self) -> bytes:
         """The run without its shared prefixes and unused bytes, compressed."""
-        sampler, compressor = self.sampler, zstandard.ZstdCompressor()
+        sampler, compressor = self.sampler, zstandard.ZstdCompressor(level=1)
         headers = sampler.as_bytes(self.records)[:, : sampler.header_bytes]
         numbers = compressor.compress(np.vstack([self.shared, headers.T]).tobytes())
         text = compressor.compress(sampler.contexts(self.records)[self._bytes_sent()].tobytes())

@@ -15,7 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from trailmood.llm.batches import Ragged, ranks_within, scramble
 
-_WINDOWS_PER_STEP = 1 << 16
+_WINDOWS_PER_STEP = 1 << 15
+_POSITIONS_PER_KEY = 2 * _WINDOWS_PER_STEP
 
 
 class SuffixSampler:
@@ -49,8 +50,13 @@ class SuffixSampler:
         )
         self.header_bytes = self.record.itemsize - self.reach - length
 
-    def records(self, doc_ids: np.ndarray, texts: Ragged) -> Iterator[np.ndarray]:
-        """Records that together stand for every window of the texts once, a few at a time."""
+    def records(
+        self, doc_ids: np.ndarray, texts: Ragged, share: int = 0, n_shares: int = 1
+    ) -> Iterator[np.ndarray]:
+        """Records that together stand for every window of the texts once, a few at a time.
+
+        They can be asked for in ``n_shares`` parts; equal windows are always in the same.
+        """
         data, offsets = texts
         in_one_text = np.ones(len(data) + self.length, bool)
         in_one_text[offsets[1:, None] + np.arange(1, self.length)] = False
@@ -60,15 +66,18 @@ class SuffixSampler:
 
         for first in range(0, len(data), _WINDOWS_PER_STEP):
             valid = in_one_text[first : first + _WINDOWS_PER_STEP]
-            picks = np.where(valid, self._picks(padded[self.reach + first :], len(valid)), -1)
-            edges = np.flatnonzero(np.diff(picks, prepend=-2, append=-2))
-            starts, ends = edges[:-1][valid[edges[:-1]]], edges[1:][valid[edges[:-1]]]
-            anchors = first + picks[starts]
+            keys = self._least_keys(padded[self.reach + first :], len(valid))
+            changes = (keys[1:] != keys[:-1]) | (valid[1:] != valid[:-1])
+            edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+            hashes, picks = np.divmod(keys[edges[:-1]], _POSITIONS_PER_KEY)
+            wanted = valid[edges[:-1]] & (hashes % n_shares == share)
+            starts, ends, picks = edges[:-1][wanted], edges[1:][wanted], picks[wanted].astype(int)
+            anchors = first + picks
             owners = np.searchsorted(offsets, anchors, "right") - 1
 
             found = np.zeros(len(anchors), self.record)
             found["doc_id"], found["position"] = doc_ids[owners], anchors - offsets[owners]
-            found["near"], found["far"] = picks[starts] - ends + 1, picks[starts] - starts
+            found["near"], found["far"] = picks - ends + 1, picks - starts
             self.contexts(found)[:] = contexts[anchors] * self.used_bytes(found)
             if len(found):
                 yield self._fold_echoes(found)
@@ -115,8 +124,8 @@ class SuffixSampler:
         from_first = (place >= -back).take(records["far"], axis=0)
         return from_first & (place < self.length - back).take(records["near"], axis=0)
 
-    def _picks(self, data: np.ndarray, n_windows: int) -> np.ndarray:
-        """The position of the anchor of each of the first windows of ``data``."""
+    def _least_keys(self, data: np.ndarray, n_windows: int) -> np.ndarray:
+        """For each of the first windows of ``data``, its anchor's hash and position in one."""
         n_anchors = n_windows + self.reach
         keys = np.zeros(n_anchors, np.uint64)
         for offset in range(0, self.anchor, 8):
@@ -125,13 +134,13 @@ class SuffixSampler:
             keys ^= keys >> np.uint64(29)
             keys *= np.uint64(0x9E3779B97F4A7C15)
         # With the position in the low bits, a sliding minimum finds the leftmost least hash.
-        position_mask = np.uint64(2 * _WINDOWS_PER_STEP - 1)
-        keys = (keys & ~position_mask) | np.arange(n_anchors, dtype=np.uint64)
+        keys &= ~np.uint64(_POSITIONS_PER_KEY - 1)
+        keys |= np.arange(n_anchors, dtype=np.uint64)
         covered = 1
         while covered <= self.reach:
             step = min(covered, self.reach + 1 - covered)
             keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        return (keys & position_mask).view(np.int64)
+        return keys
 
     def _fold_echoes(self, records: np.ndarray) -> np.ndarray:
         """Fold each record that repeats the one just before it into that one's ``echo``."""
