@@ -53,6 +53,9 @@ class TextEncoder:
         encoded = self._ids_of(words.dictionary).take(words.indices)
         ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype(ID_TYPE, copy=False)
+        # The worker outlives this task, and Arrow would keep the freed memory for as long.
+        del words, encoded
+        pa.default_memory_pool().release_unused()
         return Ragged(ids, ends + np.arange(len(ends)))
 
     @cached_property
