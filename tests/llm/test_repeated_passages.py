@@ -97,12 +97,15 @@ def test_the_loser_tree_merges_without_reading_known_prefixes(runs):
     runs = [sorted(text.encode() for text in run) for run in runs]
     strings = [string for run in runs for string in run]
     shared = [count for run in runs for count in shared_prefixes(run)]
-    # Reading a byte that front coding leaves out raises a KeyError.
-    tails = {5 * row + at: s[at] for row, s in enumerate(strings) for at in range(shared[row], 5)}
-    order, merged = merge_runs(tails, 5, shared, offsets_of([len(run) for run in runs]).tolist())
+    rows = np.frombuffer(bytearray(b"".join(strings)), np.uint8).reshape(-1, 5)
+    # Noise takes the place of the bytes that front coding leaves out.
+    left_out = np.arange(5) < np.array(shared)[:, None]
+    rows[left_out] = np.random.default_rng(0).integers(0, 256, left_out.sum())
+    run_starts = offsets_of([len(run) for run in runs]).tolist()
+    order, merged = merge_runs(rows, np.array(shared, np.uint8), run_starts)
     assert sorted(order) == list(range(len(strings)))
     assert [strings[row] for row in order] == sorted(strings)
-    assert merged == shared_prefixes(sorted(strings))
+    assert merged.tolist() == shared_prefixes(sorted(strings))
 
 
 def test_front_coding_round_trips():

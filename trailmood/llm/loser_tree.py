@@ -11,43 +11,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
+import numpy as np
+
 _EXHAUSTED = -1
 
+# Strings that agree this far are mostly copies, so their whole rests are compared first.
+_FAR = 16
+
 
 def merge_runs(
-    strings: Sequence[int], width: int, shared: Sequence[int], run_starts: Sequence[int]
-) -> tuple[list[int], list[int]]:
+    strings: np.ndarray, shared: np.ndarray, run_starts: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
     """The rows in merged order, and how many bytes each shares with the one before it.
 
-    ``strings`` holds rows of ``width`` bytes, in sorted runs that lie between the ``run_starts``.
+    ``strings`` has a row of bytes per string, in sorted runs that lie between the ``run_starts``.
     ``shared`` counts each row's common prefix with the row before it in its run. Those bytes are
     never read, so front-coded runs need not be decoded.
     """
-    n_rows, equal = run_starts[-1], width << 8
-    n_leaves = 1 << max(len(run_starts) - 2, 0).bit_length()
-    bounds = [*run_starts, *[n_rows] * (n_leaves + 1 - len(run_starts))]
-    codes = [
-        equal if count == width else count << 8 | 255 - strings[row * width + count]
-        for row, count in enumerate(shared)
-    ]
+    (n_rows, width), n_runs = strings.shape, len(run_starts) - 1
+    text, equal = strings.tobytes(), width * 256
+    differing, codes = np.flatnonzero(shared < width), shared.astype(np.int32) * 256
+    codes[differing] += 255 - strings[differing, shared[differing]]
 
     # Each run opens with the same imagined smallest string, so the tree starts out settled. These
     # strings are the rows after ``n_rows``, which itself stands for the end of any run.
-    codes.append(_EXHAUSTED)
-    successors = [*range(1, n_rows + 2), *bounds[:-1]]
+    codes = [*codes.tolist(), _EXHAUSTED]
+    successors = [*range(1, n_rows + 2), *run_starts[:-1]]
     paths = [()] * len(successors)
-    losers, loser_codes = [0] * n_leaves, [equal] * n_leaves
-    for run, (start, end) in enumerate(pairwise(bounds)):
-        opener = n_rows + 1 + run
-        paths[opener] = [(n_leaves + run) >> level for level in range(1, n_leaves.bit_length())]
+    openers = range(n_rows + 1, len(successors))
+    for leaf, opener, (start, end) in zip(range(n_runs, 2 * n_runs), openers, pairwise(run_starts)):
+        paths[opener] = [leaf >> level for level in range(1, leaf.bit_length())]
         paths[start:end] = [paths[opener]] * (end - start)
         successors[end - 1 if end > start else opener] = n_rows
-        if run:
-            losers[paths[opener][(run & -run).bit_length() - 1]] = opener
+    winners, losers, loser_codes = [*[0] * n_runs, *openers], [0] * n_runs, [equal] * n_runs
+    for node in reversed(range(1, n_runs)):
+        winners[node], losers[node] = winners[2 * node : 2 * node + 2]
 
-    order, merged_shares = [], []
-    winner = n_rows + 1
-    for _ in range(n_leaves - 1 + n_rows):
+    winner, n_steps = winners[1], n_runs - 1 + n_rows
+    order, final_codes = [0] * n_steps, [0] * n_steps
+    for step in range(n_steps):
         path, winner = paths[winner], successors[winner]
         code = codes[winner]
         for node in path:
@@ -59,8 +61,10 @@ def merge_runs(
                 code, loser_codes[node] = other, code
             elif code != _EXHAUSTED:
                 ours, theirs, at = winner * width, losers[node] * width, (code >> 8) + 1
+                if at > _FAR and text.startswith(text[ours + at : ours + width], theirs + at):
+                    at = width
                 while at < width:
-                    lower, higher = strings[ours + at], strings[theirs + at]
+                    lower, higher = text[ours + at], text[theirs + at]
                     if lower != higher:
                         if higher < lower:
                             winner, losers[node], higher = losers[node], winner, lower
@@ -69,6 +73,6 @@ def merge_runs(
                     at += 1
                 else:
                     loser_codes[node] = equal
-        order.append(winner)
-        merged_shares.append(code >> 8)
-    return order[n_leaves - 1 :], merged_shares[n_leaves - 1 :]
+        order[step], final_codes[step] = winner, code
+    order, final_codes = np.array([order, final_codes], np.intp)[:, n_runs - 1 :]
+    return order, (final_codes >> 8).astype(shared.dtype)

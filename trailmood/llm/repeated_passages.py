@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from trailmood.llm.batches import Ragged, by_text_bytes, offsets_of
 from trailmood.llm.corpus import identified_texts, store
 from trailmood.llm.suffix_runs import SPAN, SuffixRun
-from trailmood.llm.suffix_sampling import SuffixSampler
+from trailmood.llm.suffix_sampling import SuffixSampler, hash_rows
 
 # ``spans`` are repeats found on the way, which ride along evenly spread.
 _SLICES = "merge int, suffixes binary, spans binary"
@@ -57,6 +57,7 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are. Rows without an id are left out; rows that share
     one count once. ``run_records`` and ``fan_out`` size the tasks and never change the result.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     texts, sampler = identified_texts(docs), SuffixSampler(min_bytes)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -141,15 +142,20 @@ def _sort_pass(
 
 
 def _hot_routes(texts: DataFrame, sampler: SuffixSampler, min_records: int) -> np.ndarray:
-    """The anchors that would overload a bucket, from a sample; it only balances the work."""
+    """The anchors that would overload a bucket, from a sample; it only balances the work.
+
+    They are those with many different surroundings, since copies are dropped on the way.
+    """
     one_in = max(1, min_records // _SAMPLES_PER_HOT_ANCHOR)
 
     def list_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _sampled(batches, sampler):
-            yield pa.record_batch({"route": sampler.routes(records).view(np.int64)})
+            hashes = sampler.routes(records), hash_rows(sampler.contexts(records))
+            yield pa.record_batch([part.view(np.int64) for part in hashes], ["route", "context"])
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    counts = sample.mapInArrow(list_routes, "route bigint").groupBy("route").count()
+    contexts = sample.mapInArrow(list_routes, "route bigint, context bigint").distinct()
+    counts = contexts.groupBy("route").count()
     hot = counts.where(F.col("count") * one_in >= min_records)
     hottest = hot.orderBy(F.desc("count"), "route").limit(_MAX_HOT_ANCHORS).toArrow()
     return np.sort(hottest["route"].to_numpy().view(np.uint64))

@@ -46,13 +46,10 @@ class SuffixRun:
         """Several runs as one, by a loser tree."""
         sampler = runs[0].sampler
         records = sampler.join([run.records for run in runs])
-        order, shared = merge_runs(
-            np.ascontiguousarray(records["suffix"]).tobytes(),
-            sampler.length,
-            b"".join(run.shared.tobytes() for run in runs),
-            offsets_of([len(run.records) for run in runs]).tolist(),
-        )
-        return cls(sampler, records.take(np.array(order, np.intp)), np.array(shared, np.uint8))
+        shared = np.concatenate([run.shared for run in runs])
+        run_starts = offsets_of([len(run.records) for run in runs]).tolist()
+        order, shared = merge_runs(np.ascontiguousarray(records["suffix"]), shared, run_starts)
+        return cls(sampler, records.take(order), shared)
 
     def front_coded(self) -> bytes:
         """The run without its shared prefixes and unused bytes, compressed."""

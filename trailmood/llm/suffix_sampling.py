@@ -3,7 +3,7 @@
 Each window of the text picks an anchor inside itself: the leftmost short substring with the least
 hash (a minimizer, after Roberts et al.). The pick depends on the window's bytes alone, so equal
 windows pick the same offset and no repeat is missed, while neighbouring windows mostly share their
-anchor. For 50 bytes, one suffix in eighteen stands for all windows.
+anchor. For 50 bytes, one suffix in twenty stands for all windows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from trailmood.llm.batches import Ragged, ranks_within, scramble
 
 _WINDOWS_PER_STEP = 1 << 15
-_POSITIONS_PER_KEY = 2 * _WINDOWS_PER_STEP
+_POSITIONS_PER_KEY = 1 << 16
+_FRAGMENT_BYTES = 4
 
 
 class SuffixSampler:
@@ -35,7 +36,7 @@ class SuffixSampler:
         self.length = length
         self.anchor = max(1, length // 3)
         self.reach = length - self.anchor
-        self.bytes_per_record = 1 + self.reach / 2
+        self.bytes_per_record = 1 + 0.57 * self.reach
         self.record = np.dtype(
             [
                 ("doc_id", "<i8"),
@@ -84,8 +85,8 @@ class SuffixSampler:
 
     def routes(self, records: np.ndarray) -> np.ndarray:
         """A hash that all records with an equal window share."""
-        routes = _hash_rows(records["suffix"][:, : self.anchor])
-        routes[records["alone"]] = _hash_rows(records["suffix"][records["alone"]])
+        routes = hash_rows(records["suffix"][:, : self.anchor])
+        routes[records["alone"]] = hash_rows(records["suffix"][records["alone"]])
         return routes
 
     def split_up(self, records: np.ndarray, hot_routes: np.ndarray) -> np.ndarray:
@@ -127,20 +128,23 @@ class SuffixSampler:
     def _least_keys(self, data: np.ndarray, n_windows: int) -> np.ndarray:
         """For each of the first windows of ``data``, its anchor's hash and position in one."""
         n_anchors = n_windows + self.reach
-        keys = np.zeros(n_anchors, np.uint64)
+        keys = np.zeros(n_anchors, "<u8")
         for offset in range(0, self.anchor, 8):
             words = np.ndarray(n_anchors, "<u8", data, offset, strides=(1,))
             keys += words & np.uint64(256 ** min(8, self.anchor - offset) - 1)
             keys ^= keys >> np.uint64(29)
             keys *= np.uint64(0x9E3779B97F4A7C15)
+        # Anchors whose least fragment lies in their middle (open syncmers) come first. They keep
+        # their distance from each other, so fewer of them are needed.
+        n_fragments = self.anchor - _FRAGMENT_BYTES + 1
+        if n_fragments > 1:
+            fragments = np.ndarray(n_anchors + n_fragments - 1, "<u4", data, strides=(1,))
+            fragments = fragments * np.uint32(0x9E3779B1)
+            middles = fragments[n_fragments // 2 :][:n_anchors]
+            keys.view(np.uint8)[7::8] = _sliding_min(fragments, n_fragments) != middles
         # With the position in the low bits, a sliding minimum finds the leftmost least hash.
-        keys &= ~np.uint64(_POSITIONS_PER_KEY - 1)
-        keys |= np.arange(n_anchors, dtype=np.uint64)
-        covered = 1
-        while covered <= self.reach:
-            step = min(covered, self.reach + 1 - covered)
-            keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        return keys
+        keys.view("<u2")[::4] = np.arange(n_anchors, dtype=np.uint16)
+        return _sliding_min(keys, self.reach + 1)
 
     def _fold_echoes(self, records: np.ndarray) -> np.ndarray:
         """Fold each record that repeats the one just before it into that one's ``echo``."""
@@ -158,7 +162,16 @@ class SuffixSampler:
         return folded
 
 
-def _hash_rows(rows: np.ndarray) -> np.ndarray:
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def hash_rows(rows: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each row of bytes."""
     words = np.zeros((len(rows), -(-rows.shape[1] // 8)), "<u8")
     words.view(np.uint8)[:, : rows.shape[1]] = rows
     hashes = np.zeros(len(rows), np.uint64)
