@@ -26,7 +26,7 @@ SYLLABLES = {
 
 # Names that the operators use inside or in their results.
 CLASHING_NAMES = (
-    "row best content digest salt kept kept_id keep_id shard slot position block curve weight key "
+    "row best content digest salt kept kept_id keep_id shard slot position block place size key "
     "count cell n_tokens n_copies rate spans node component_id n_shingles score part ids col _rank"
 ).split() + ["a.b"]
 

@@ -43,7 +43,8 @@ def test_a_filter_on_either_dimension_skips_most_shards_despite_a_hot_cell(spark
     rows = [(n, "x" * draw.randint(1, 400), None, f"s{draw.randrange(40):02}") for n in range(2000)]
     rows += [(n, "x" * 200, None, "s20") for n in range(2000, 3001)]
     dimensions = ["source", "n_chars"]
-    sharded = assign_shards(documents(spark, rows), 64, dimensions=dimensions, balance="rows")
+    options = {"dimensions": dimensions, "balance": "rows", "range_bytes": 50_000}
+    sharded = assign_shards(documents(spark, rows), 64, **options)
     assert {len(slots) for slots in slots_by_shard(sharded.collect()).values()} == {46, 47}
     bounds = shard_bounds(sharded, dimensions).collect()
     assert sum(b.source.min <= "s07" <= b.source.max for b in bounds) <= 16

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.columns import count_leading, long_array
 from trailmood.llm.corpus import identified_texts, store
+from trailmood.scratch import discard
 
 # The cuts travel inside the query plan. Beyond this many ranges, the ranges grow instead.
 MAX_RANGES = 65_536
@@ -27,6 +28,7 @@ class KeyWeights:
         weights = store(weights.agg(F.sum("weight").alias("weight")), "key-weights")
         placed = weights.repartitionByRange("key").withColumn("block", F.spark_partition_id())
         self._placed = store(placed, "ordered-weights")
+        discard(weights)
         *self._block_starts, self.total = block_starts(self._placed, "block", F.sum("weight"))
 
     def cut(self, n_ranges: int) -> dict[int, Any]:
@@ -43,13 +45,16 @@ class KeyWeights:
         return dict(sorted(map(tuple, firsts.collect())))
 
 
+def in_ranges(rows: DataFrame, key: str, size: Column, range_size: int) -> DataFrame:
+    """The rows in partitions of about ``range_size``, which are ascending ranges of an integer."""
+    sizes = KeyWeights(rows, F.col(key), size)
+    cuts = list(sizes.cut(min(sizes.total // range_size + 1, MAX_RANGES)).values())[1:]
+    return rows.repartitionById(len(cuts) + 1, count_up_to(long_array(cuts), F.col(key)))
+
+
 def texts_in_id_order(docs: DataFrame, range_bytes: int) -> DataFrame:
     """``identified_texts``, sorted by id, in partitions of about ``range_bytes`` of text."""
-    texts = identified_texts(docs)
-    sizes = KeyWeights(texts, F.col("doc_id"), F.octet_length("text") + 1)
-    n_ranges = min(sizes.total // range_bytes + 1, MAX_RANGES)
-    cuts = list(sizes.cut(n_ranges).values())[1:]
-    ranged = texts.repartitionById(len(cuts) + 1, count_up_to(long_array(cuts), F.col("doc_id")))
+    ranged = in_ranges(identified_texts(docs), "doc_id", F.octet_length("text") + 1, range_bytes)
     return ranged.sortWithinPartitions("doc_id")
 
 

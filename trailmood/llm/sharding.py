@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.columns import long_array
 from trailmood.llm.corpus import store, whole_text
-from trailmood.llm.ranges import KeyWeights, block_starts, count_up_to
+from trailmood.llm.ranges import KeyWeights, block_starts, count_up_to, in_ranges
 
 DEFAULT_DIMENSIONS = ("source", "lang", "n_chars")
 ROW_OVERHEAD_BYTES = 16
@@ -36,29 +36,36 @@ def assign_shards(
     dimensions: Sequence[str] = DEFAULT_DIMENSIONS,
     bits: int = 8,
     balance: str = "bytes",
+    range_bytes: int = 16 << 20,
 ) -> DataFrame:
     """All rows and columns, with a ``shard`` from 0 and a gapless ``slot`` from 0 within it.
 
     Each dimension is quantised to ``2 ** bits`` levels by its rank among all rows, so any orderable
     type and any skew will do. Null is the lowest level. The rows are sorted by their cell's place
-    on the curve, then by id and text, and that order is cut into runs. A cell may span shards.
+    on the curve, then by a hash, and that order is cut into runs. A cell may span shards.
 
     With ``balance="bytes"`` a shard is within one document of the mean ``stored_size``; with
     ``"rows"`` the counts are at most one apart. No shard is empty unless there are fewer rows than
     shards. Every row gets a slot, repeated ones and those without an id too. Input columns called
-    ``shard`` or ``slot`` are replaced.
+    ``shard`` or ``slot`` are replaced, and any others pass through. A null text has no bytes, and
+    no rows give no rows. ``range_bytes`` only sizes the tasks.
     """
     if balance not in ("bytes", "rows"):
         raise ValueError(f"shards are balanced by bytes or rows, not by {balance}")
-    cell = [_level(docs, F.col(name), bits) for name in dimensions]
+    curve = hilbert_index([_level(docs, F.col(name), bits) for name in dimensions], bits)
+    # The bits that the curve leaves free hold a hash, by which a crowded cell is divided.
+    n_curve_bits = bits * len(dimensions)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 1)
     rows = docs.drop(*{"shard", "slot"} - set(dimensions)).select(
         F.struct("*").alias("row"),
-        hilbert_index(cell, bits).alias("curve"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-        (stored_size() if balance == "bytes" else F.lit(1)).alias("weight"),
+        (F.shiftleft(curve, 63 - n_curve_bits) + F.shiftright(draw, n_curve_bits)).alias("place"),
+        stored_size().alias("size"),
     )
-    ordered, n_rows = _numbered(rows.orderBy("curve", "row.doc_id", "text_hash"))
-    cuts = KeyWeights(ordered, F.col("position"), F.col("weight")).cut(n_shards)
+    # Long texts lie together on the curve, so the tasks are balanced by bytes and not by rows.
+    ranged = in_ranges(rows, "place", F.col("size"), range_bytes)
+    ordered, n_rows = _numbered(ranged.sortWithinPartitions("place", "row.doc_id"))
+    weight = F.col("size") if balance == "bytes" else F.lit(1)
+    cuts = KeyWeights(ordered, F.col("position"), weight).cut(n_shards)
     starts = long_array(_shard_starts(cuts, n_shards, n_rows))
 
     sharded = ordered.withColumn("shard", count_up_to(starts, F.col("position")) - 1)
