@@ -24,6 +24,7 @@ from trailmood.llm.corpus import identified_texts, keep_documents, store
 from trailmood.llm.partenum import Signer, Similarity, shingle_set
 from trailmood.primitives.graphs import component_labels, smallest_linked
 from trailmood.primitives.joins import join_lookup
+from trailmood.scratch import discard
 
 # One row per document and band. Only the row of its own band has the ``digest`` of its set.
 _SIGNED = pa.schema(
@@ -41,7 +42,7 @@ _SIGNED_DDL = (
     "signatures array<bigint>"
 )
 _TEXT_BYTES_PER_BATCH = 4 << 20
-_DOCUMENTS_PER_BLOCK = 512
+_DOCUMENTS_PER_BLOCK = 128
 _CELLS_PER_PRODUCT = 1 << 22
 
 
@@ -60,6 +61,7 @@ def similar_documents(
     documents = store(_with_representatives(signed), "representatives")
     distinct = documents.where("doc_id = node AND n_shingles > 0").select("doc_id")
     followers = store(_followers(_telling_signatures(signed, distinct)), "followers")
+    discard(signed)
 
     involved = followers.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
     sets = store(_shingle_sets(texts.join(involved, "doc_id", "left_semi"), similarity), "sets")
@@ -67,6 +69,7 @@ def similar_documents(
     missed = store(_links_among(followers, groups, sets, similarity, block_shingles), "links")
     if not missed.isEmpty():
         groups = component_labels(groups.toDF("a", "b").union(missed))
+    discard(followers, sets, missed)
     component = F.coalesce("component", "node").alias("component_id")
     return join_lookup(documents, groups, ["node"], "left").select("doc_id", "n_shingles", component)
 
@@ -123,7 +126,9 @@ def _telling_signatures(signed: DataFrame, distinct: DataFrame) -> DataFrame:
         .join(needs, ["doc_id", "parity"])
         .select("doc_id", F.explode(F.slice("ranked", 1, n_needed)).alias("signature"))
     )
-    return store(telling, "telling-signatures")
+    telling = store(telling, "telling-signatures")
+    discard(counts, shared)
+    return telling
 
 
 def _followers(entries: DataFrame) -> DataFrame:
