@@ -55,6 +55,7 @@ def similar_documents(
     ``component_id`` is the smallest id that links lead to. Shingles are compared by 64-bit hashes.
     A text that is null or has no word has no shingles and no links. Rows without an id are left
     out; rows that share one count once. ``block_shingles`` only sizes the tasks of the last step.
+    Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     texts = identified_texts(docs)
     signed = store(_sign(texts, similarity), "signatures")
@@ -71,11 +72,12 @@ def similar_documents(
         groups = component_labels(groups.toDF("a", "b").union(missed))
     discard(followers, sets, missed)
     component = F.coalesce("component", "node").alias("component_id")
-    return join_lookup(documents, groups, ["node"], "left").select("doc_id", "n_shingles", component)
+    grouped = join_lookup(documents, groups, ["node"], "left")
+    return grouped.select("doc_id", "n_shingles", component)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group of ``similar_documents``, the one with the smallest id, with all its columns."""
+    """Of each group of ``similar_documents``, the whole row with the smallest id."""
     return keep_documents(docs, similar_documents(docs, similarity).where("doc_id = component_id"))
 
 
@@ -91,7 +93,8 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_bytes(batches, _TEXT_BYTES_PER_BATCH):
-            documents = zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
+            contents = batch["text"].cast(pa.binary()).to_pylist()
+            documents = zip(batch["doc_id"].to_pylist(), contents)
             rows = [row for document in documents for row in rows_of(*document)]
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_SIGNED)
 
@@ -111,7 +114,7 @@ def _telling_signatures(signed: DataFrame, distinct: DataFrame) -> DataFrame:
     """``doc_id`` and ``signature``, such that any two similar documents still share one.
 
     Partners share at least ``n_shared`` signatures. The rarest of those is not among the
-    ``n_shared`` - 1 commonest of either, and a signature that only one document has is never needed.
+    ``n_shared`` - 1 commonest of either, and one that only a single document has is never needed.
     """
     entries = signed.select("doc_id", F.explode("signatures").alias("signature"))
     counts = store(entries.groupBy("signature").count().where("count > 1"), "signature-counts")
@@ -132,8 +135,9 @@ def _telling_signatures(signed: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _followers(entries: DataFrame) -> DataFrame:
-    """``pivot`` and ``doc_id``. Two documents that share a signature follow one pivot, or are it."""
-    pivots = entries.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
+    """``pivot`` and ``doc_id``. Documents that share a signature follow one pivot, or are it."""
+    pivots = entries.groupBy("signature")
+    pivots = pivots.agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
     pivots = store(pivots.where("n > 1").drop("n"), "pivots")
     led = join_lookup(entries, pivots, ["signature"]).where(F.col("doc_id") != F.col("pivot"))
     return led.select("pivot", "doc_id").distinct()
