@@ -1,8 +1,9 @@
 """Near-duplicate groups against all pairs of real shingle sets, and the signatures' guarantee."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from trailmood.llm.partenum import Signer, Similarity
 STRICT = Similarity(threshold=0.9, shingle_words=3, n_subparts=3)
 
 
-def brute_force(texts, similarity):
+def sets_and_links(texts, similarity):
     sets, n = [], similarity.shingle_words
     for text in texts:
         words = (text or "").encode().lower().split()
@@ -26,6 +27,11 @@ def brute_force(texts, similarity):
         if (common := len(x & y))
         and Fraction(common, len(x) + len(y) - common) >= Fraction(str(similarity.threshold))
     ]
+    return sets, links
+
+
+def brute_force(texts, similarity):
+    sets, links = sets_and_links(texts, similarity)
     component = smallest_reachable(range(len(texts)), links)
     return {number: (len(sets[number]), component[number]) for number in range(len(texts))}
 
@@ -77,3 +83,17 @@ def test_matches_brute_force_with_crowds_chains_and_boilerplate(spark, either_sc
     draw.shuffle(texts)
     found = similar_documents(documents(spark, texts), similarity, block_shingles=4000)
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, similarity)
+
+
+def test_link_counts_match_brute_force_over_copies_and_many_blocks(spark):
+    draw, base = random.Random(1), prose("base", 150)
+    texts = [edited(base, draw.randint(0, 4), draw) for _ in range(120)]
+    texts += [*texts[:15], *ODD_TEXTS, None, prose("pair", 90), prose("pair", 91)]
+    draw.shuffle(texts)
+    n_links = Counter(chain.from_iterable(sets_and_links(texts, Similarity())[1]))
+    found = similar_documents(documents(spark, texts), count_links=True, block_shingles=3000)
+    assert by_id(found, "n_links") == {number: n_links[number] for number in range(len(texts))}
+
+
+def test_no_documents_have_no_link_counts(spark):
+    assert by_id(similar_documents(documents(spark, []), count_links=True), "n_links") == {}

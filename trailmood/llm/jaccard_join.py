@@ -7,6 +7,7 @@
    That joins a crowd of near copies with one comparison each.
 4. Where a pivot's followers still lie in different groups, they are compared block by block, except
    within their largest group. A task reports a spanning forest, never a list of all pairs.
+5. On request, links are counted. They all lie within the groups, whose blocks meet once more.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,7 +24,7 @@ from trailmood.llm.batches import by_text_bytes
 from trailmood.llm.corpus import identified_texts, keep_documents, store
 from trailmood.llm.partenum import Signer, Similarity, shingle_set
 from trailmood.primitives.graphs import component_labels, smallest_linked
-from trailmood.primitives.joins import join_lookup
+from trailmood.primitives.joins import join_lookup, with_group_totals
 from trailmood.scratch import discard
 
 # One row per document and band. Only the row of its own band has the ``digest`` of its set.
@@ -47,15 +48,22 @@ _CELLS_PER_PRODUCT = 1 << 22
 
 
 def similar_documents(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, block_shingles: int = 1 << 18
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    count_links: bool = False,
+    block_shingles: int = 1 << 18,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold, and
     ``component_id`` is the smallest id that links lead to. Shingles are compared by 64-bit hashes.
     A text that is null or has no word has no shingles and no links. Rows without an id are left
-    out; rows that share one count once. ``block_shingles`` only sizes the tasks of the last step.
+    out; rows that share one count once. ``block_shingles`` only sizes the tasks of the last steps.
     Texts of any length are read whole, other columns play no part, and no rows give no rows.
+
+    ``count_links`` adds ``n_links``, the other documents that each is linked with directly, copies
+    included. Copies cost nothing, but the work grows with the square of a group's different sets.
     """
     texts = identified_texts(docs)
     signed = store(_sign(texts, similarity), "signatures")
@@ -70,10 +78,14 @@ def similar_documents(
     missed = store(_links_among(followers, groups, sets, similarity, block_shingles), "links")
     if not missed.isEmpty():
         groups = component_labels(groups.toDF("a", "b").union(missed))
-    discard(followers, sets, missed)
-    component = F.coalesce("component", "node").alias("component_id")
     grouped = join_lookup(documents, groups, ["node"], "left")
-    return grouped.select("doc_id", "n_shingles", component)
+    columns = ["doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")]
+    if count_links:
+        counts = _link_counts(documents, groups, sets, similarity, block_shingles)
+        grouped = join_lookup(grouped, counts, ["node"], "left")
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    discard(followers, sets, missed)
+    return grouped.select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -175,16 +187,9 @@ def _links_among(
     block_shingles: int,
 ) -> DataFrame:
     """Edges ``a``, ``b`` between the groups that two followers of one pivot link."""
-    sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).alias("size"))
+    sizes = sets.select("doc_id", _load(block_shingles).alias("load"))
     members = followers.join(sizes, "doc_id").join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    load = F.greatest(F.col("size") / block_shingles, F.lit(1 / _DOCUMENTS_PER_BLOCK))
-    members = members.select(
-        "pivot",
-        "doc_id",
-        F.coalesce("group", "doc_id").alias("group"),
-        F.least(load, F.lit(1.0)).alias("load"),
-    )
-    members = store(members, "members")
+    members = store(members.withColumn("group", F.coalesce("group", "doc_id")), "members")
 
     loads = members.groupBy("pivot", "group").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("pivot").agg(
@@ -212,8 +217,56 @@ def _links_among(
     return meetings.applyInArrow(lambda rows: _forest(rows, similarity), "a bigint, b bigint")
 
 
+def _link_counts(
+    documents: DataFrame,
+    groups: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+) -> DataFrame:
+    """A stored table of ``n_links`` for each ``node`` whose documents have any."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        blocks = rows["block"].to_numpy()
+        sides = np.arange(len(rows)) if rows["low"][0] == rows["high"][0] else blocks
+        linked = _similar_rows(rows, similarity) & (sides[:, None] != sides)
+        return pa.table({"node": rows["node"], "n_links": linked @ rows["n_copies"].to_numpy()})
+
+    copies = documents.groupBy("node").agg(F.count("*").alias("n_copies"))
+    members = groups.join(sets.toDF("node", "shingles"), "node").join(copies, "node")
+    members = store(members, "group-members")
+    n_blocks = F.ceil(F.sum(_load(block_shingles)))
+    meetings = (
+        with_group_totals(members, ["component"], n_blocks=n_blocks)
+        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+        .groupBy("component", "low", "high")
+    )
+    with_others = meetings.applyInArrow(count, "node bigint, n_links bigint")
+    with_copies = copies.where("n_copies > 1").select("node", F.col("n_copies") - 1)
+    counts = with_others.union(with_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    counts = store(counts, "link-counts")
+    discard(members)
+    return counts
+
+
+def _load(block_shingles: int) -> Column:
+    """The share of a block that a row's ``shingles`` take up."""
+    by_size = F.octet_length("shingles") / 8 / block_shingles
+    return F.least(F.greatest(by_size, F.lit(1 / _DOCUMENTS_PER_BLOCK)), F.lit(1.0))
+
+
 def _forest(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    """Edges that join the groups of all similar rows. Intersections are one 0/1 matrix product."""
+    """Edges that join the groups of all similar rows."""
+    a, b = np.nonzero(np.triu(_similar_rows(rows, similarity), 1))
+    groups, group_of = np.unique(rows["group"].to_numpy(), return_inverse=True)
+    roots = groups[smallest_linked(len(groups), group_of[a], group_of[b])]
+    return pa.table({"a": roots, "b": groups}).filter(roots != groups)
+
+
+def _similar_rows(rows: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Whether each row is similar to each. Intersections are one 0/1 matrix product."""
     sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in rows["shingles"]]
     sizes, shingles = np.array([len(hashes) for hashes in sets]), np.concatenate(sets)
     order = np.argsort(shingles)
@@ -230,8 +283,4 @@ def _forest(rows: pa.Table, similarity: Similarity) -> pa.Table:
         has = np.zeros((len(sets), width), np.float32)
         has[owners[part], columns[part] - first] = 1
         n_common += (has @ has.T).astype(np.int64)
-
-    a, b = np.nonzero(np.triu(similarity.holds(n_common, sizes[:, None], sizes), 1))
-    groups, group_of = np.unique(rows["group"].to_numpy(), return_inverse=True)
-    roots = groups[smallest_linked(len(groups), group_of[a], group_of[b])]
-    return pa.table({"a": roots, "b": groups}).filter(roots != groups)
+    return similarity.holds(n_common, sizes[:, None], sizes)
