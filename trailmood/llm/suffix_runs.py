@@ -75,9 +75,12 @@ class SuffixRun:
 
     def restored(self) -> SuffixRun:
         """The run with every shared prefix copied back in."""
-        records, rows = self.records.copy(), np.arange(len(self.records))
+        records, lacking = self.sampler.join([self.records]), np.arange(len(self.records))
         for depth, column in enumerate(records["suffix"].T):
-            column[:] = column[np.maximum.accumulate(np.where(self.shared <= depth, rows, 0))]
+            # A stretch of rows that lack this byte takes it from the row before the stretch.
+            lacking = lacking[self.shared[lacking] > depth]
+            opens = self.shared[lacking - 1] <= depth
+            column[lacking] = column[np.maximum.accumulate((lacking - 1) * opens)]
         return SuffixRun(self.sampler, records, self.shared)
 
     def repeats(self) -> tuple[np.ndarray, np.ndarray]:
