@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, smallest_reachable
-from trailmood.llm.embedding_dedup import embedding_duplicates
+from trailmood.llm.embedding_dedup import block_count, embedding_duplicates
 from trailmood.llm.int8_tiles import possible_pairs, quantise
 
 
@@ -71,3 +71,9 @@ def test_only_vectors_of_one_group_are_compared_if_asked(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert grouped(spark, []) == {}
+
+
+def test_blocks_grow_before_their_number_does_and_always_fit_in_memory(spark):
+    tables = [(100, 64), (40_000, 64), (200_000, 64), (800_000, 64), (10**7, 64), (8192, 4096)]
+    counts = [block_count(F.lit(n), F.lit(width), 8, 8192, 1 << 23) for n, width in tables]
+    assert spark.range(1).select(F.array(*counts)).first()[0] == [1, 5, 8, 8, 96, 5]

@@ -7,10 +7,13 @@
    A task reports link counts and a spanning forest, so a crowd of near copies is never listed.
 
 The meetings of step 2 grow with the square of the blocks; that is the price of missing nothing.
+Every block travels to every other, so there are only as few as memory and the cluster's size allow.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,11 +23,17 @@ from trailmood.llm.corpus import one_row_per_id, store
 from trailmood.llm.int8_tiles import code_type, possible_pairs, quantise, rescaled
 from trailmood.primitives.graphs import component_labels, smallest_linked
 from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.scratch import discard
+from trailmood.settings import n_tasks
 
 _VECTOR = ["scope", "embedding"]
 _SPACE, _SPACE_SCHEMA = ["scope", "n_dimensions"], "scope string, n_dimensions int"
 _MEETING = [*_SPACE, "low", "high"]
 _VALUES_PER_RECHECK = 1 << 18
+_MEETINGS_PER_TASK = 4
+
+# What a vector's ids and counts take up in a task, in values.
+_OVERHEAD_VALUES = 16
 
 
 def embedding_duplicates(
@@ -33,6 +42,7 @@ def embedding_duplicates(
     threshold: float = 0.95,
     within: Column | None = None,
     block_vectors: int = 8192,
+    max_block_values: int = 1 << 23,
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -44,6 +54,9 @@ def embedding_duplicates(
 
     With ``within``, such as a cluster id, only vectors with the same value of it are compared, and
     the work grows with the squares of those groups instead.
+
+    ``block_vectors`` and ``max_block_values`` size the tasks, see ``block_count``, and never change
+    the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine cannot be {threshold}")
@@ -56,7 +69,9 @@ def embedding_duplicates(
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
     distinct = store(distinct.withColumn("n_dimensions", F.size("embedding")), "distinct-vectors")
 
-    suspects = store(_screen(_blocks(distinct, block_vectors), threshold), "suspects")
+    sizing = n_tasks(vectors.sparkSession), block_vectors, max_block_values
+    n_blocks = block_count(F.count("*"), F.col("n_dimensions"), *sizing)
+    suspects = store(_screen(_blocks(distinct, n_blocks), threshold), "suspects")
     links = store(_recheck(suspects.join(distinct, ["node", *_SPACE]), threshold), "links")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     forest = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -66,19 +81,35 @@ def embedding_duplicates(
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
+    outcomes = store(outcomes, "outcomes")
+    discard(distinct, suspects, links)
 
-    linked = join_lookup(vectors.where(usable), store(outcomes, "outcomes"), _VECTOR)
+    linked = join_lookup(vectors.where(usable), outcomes, _VECTOR)
     unusable = vectors.where(~usable).select("vec_id", F.lit(0), "vec_id")
     every = linked.select("vec_id", "n_links", "component_id").union(unusable)
     return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def block_count(
+    n_vectors: Column, n_dimensions: Column, tasks: int, block_vectors: int, max_block_values: int
+) -> Column:
+    """Into how many blocks vectors are dealt, which is also how often their codes are shuffled.
+
+    Blocks hold ``block_vectors`` until their meetings keep all ``tasks`` busy. From there on the
+    blocks grow instead of their number, but never beyond about ``max_block_values`` components.
+    """
+    enough = math.isqrt(2 * _MEETINGS_PER_TASK * tasks)
+    for_speed = F.least(F.ceil(n_vectors / block_vectors), F.lit(enough))
+    for_memory = F.ceil(n_vectors / max_block_values * (n_dimensions + _OVERHEAD_VALUES))
+    return F.greatest(for_speed, for_memory)
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _blocks(distinct: DataFrame, block_vectors: int) -> DataFrame:
+def _blocks(distinct: DataFrame, n_blocks: Column) -> DataFrame:
     """One row per block of comparable vectors, with their ``nodes`` and packed ``codes``."""
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -86,7 +117,6 @@ def _blocks(distinct: DataFrame, block_vectors: int) -> DataFrame:
         block = block.append_column("nodes", [[rows["node"].to_numpy().tobytes()]])
         return block.append_column("codes", [[quantise(_matrix(rows)).tobytes()]])
 
-    n_blocks = F.ceil(F.count("*") / block_vectors)
     dealt = with_group_totals(distinct, _SPACE, n_blocks=n_blocks)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
     schema = f"{_SPACE_SCHEMA}, n_blocks bigint, block bigint, nodes binary, codes binary"

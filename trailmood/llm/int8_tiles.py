@@ -25,12 +25,14 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
 
 def quantise(vectors: np.ndarray) -> np.ndarray:
     """Finite, non-zero vectors as records of ``code_type``."""
-    units = rescaled(vectors)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    coded = np.empty(len(units), code_type(units.shape[1]))
-    coded["scale"] = np.abs(units).max(axis=1) / 127
-    coded["codes"] = np.rint(units / coded["scale"][:, None])
-    coded["error"] = np.linalg.norm(units - coded["scale"][:, None] * coded["codes"], axis=1)
+    coded = np.empty(len(vectors), code_type(vectors.shape[1]))
+    for first in range(0, len(vectors), _TILE_ROWS):
+        rows = slice(first, first + _TILE_ROWS)
+        units, tile = rescaled(vectors[rows]), coded[rows]
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        tile["scale"] = np.abs(units).max(axis=1) / 127
+        tile["codes"] = np.rint(units / tile["scale"][:, None])
+        tile["error"] = np.linalg.norm(units - tile["scale"][:, None] * tile["codes"], axis=1)
     return coded
 
 
