@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import DEGREE_KM, MONDAY_EPOCH, tuples, write_files, written_lines
+from tests.outages import lost_executors
 from trailmood import cli
 from trailmood.jobs import checkin_files, intake, tweet_files
 from trailmood.settings import spark_settings
+from trailmood.sinks.files import write_first_rows
 from trailmood.sinks.reports import read_session_lists, write_session_lists
 
 # Longitudes along the equator, in input order.
@@ -217,3 +219,26 @@ def test_the_command_line_saves_and_lists(spark, checkins, output, capsys):
     assert tuples(spark.read.parquet(output), "session_id") == [("d",)]
     cli.main(["list"])
     assert "city_weekday_sentiment" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("n", [0, 3])
+def test_the_first_rows_of_any_table_keep_ties_copies_and_nulls(spark, output, n):
+    rows = [(10, "b"), (9, None), (10, "a"), (9, None), (11, "")]
+    write_first_rows(spark.createDataFrame(rows, "seq int, line string"), output, n)
+    assert written_lines(output) == ["9\t", "9\t", "10\ta", "10\tb", "11\t"][: n or None]
+
+
+def test_the_command_line_exports_the_head_of_a_query(spark, data_root, output):
+    data_dir = str(data_root / "sf0.001")
+    options = ["--first", "5", "--order-by", "n_checkins", "--descending"]
+    cli.main(["export-query", "session_sizes", data_dir, output, *options])
+    sizes = tuples(cli.run_query(spark, "session_sizes", data_dir), "session_id", "n_checkins")
+    largest = sorted(sizes, key=lambda size: (-size[1], size[0]))[:5]
+    assert written_lines(output) == [f"{session}\t{n}" for session, n in largest]
+
+
+def test_the_session_export_survives_lost_executors(spark, checkins, output, tmp_path):
+    checkin_files.export_top_sessions(spark, checkins, output)
+    with lost_executors(spark):
+        checkin_files.export_top_sessions(spark, checkins, str(tmp_path / "again"))
+    assert written_lines(str(tmp_path / "again")) == written_lines(output)

@@ -7,12 +7,13 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmood.jobs import checkin_files, deliveries, intake, publishing, tweet_files
 from trailmood.plans.catalog import all_queries
 from trailmood.scratch import scratch_scope
 from trailmood.session import build_session
-from trailmood.sinks.files import write_parquet
+from trailmood.sinks.files import require_apart, write_first_rows, write_parquet
 from trailmood.streaming.runner import run_stream
 
 
@@ -24,6 +25,28 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
+def export_query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str,
+    *,
+    first: int = 0,
+    order_by: str | None = None,
+    descending: bool = False,
+    n_files: int | None = None,
+) -> None:
+    """Write the ``first`` rows of a ready-made query as text, or all of them if that is 0.
+
+    ``order_by`` names columns, separated by commas, and ``descending`` reverses their order.
+    """
+    require_apart(spark, output, data_dir)
+    direction = F.desc if descending else F.asc
+    order = [direction(column) for column in order_by.split(",")] if order_by else []
+    rows = run_query(spark, name, data_dir)
+    write_first_rows(rows, output, first, order_by=order, n_files=n_files)
+
+
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "sentiment-report": tweet_files.report_sentiment,
     "author-weekdays": tweet_files.list_author_weekdays,
@@ -44,6 +67,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "venue-catalog": publishing.catalog_venues,
     "stream": run_stream,
     "query": run_query,
+    "export-query": export_query,
 }
 
 _OPTION_TYPES = {"int": int, "float": float, "str": str}

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from trailmood.filesystem import Location
 from trailmood.functions.columns import ColumnOrName
+from trailmood.functions.fields import join_fields
+from trailmood.primitives.ranking import leading_rows
+from trailmood.scratch import materialize
 
 # Part files, partition folders and Spark's own markers.
 _OUTPUT_NAME = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
@@ -41,6 +44,23 @@ def write_lines(
     rows.select(F.coalesce(F.concat(mark, "line"), "line")).write.mode("overwrite").text(path)
 
 
+def write_first_rows(
+    rows: DataFrame,
+    path: str,
+    n: int,
+    *,
+    order_by: Sequence[ColumnOrName] = (),
+    n_files: int | None = None,
+) -> None:
+    """Write the first ``n`` rows of any table, or all if ``n`` is 0, as tab-separated lines.
+
+    Rows follow ``order_by`` and then their columns from left to right. A null is an empty field.
+    """
+    chosen = leading_rows(materialize(rows, "export"), [*order_by, *rows.columns], n, "_line_no")
+    lines = chosen.select("_line_no", join_fields(*rows.columns).alias("line"))
+    write_lines(lines, path, order_by=["_line_no"], n_files=n_files)
+
+
 def write_stretches(
     rows_by_ending: Mapping[str, DataFrame], path: str, order: Callable[[str], Any]
 ) -> None:
