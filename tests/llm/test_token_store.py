@@ -1,7 +1,10 @@
 """Token ids against the tokenizer library, and their codes and files by round trip."""
 
 import os
+import pickle
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -24,7 +27,7 @@ from tests.llm.corpora import (
 from trailmood.llm import queries
 from trailmood.llm.addressable_codes import AddressableCodes, encode
 from trailmood.llm.token_store import TokenStore, write_token_store
-from trailmood.llm.tokenizer import TextEncoder
+from trailmood.llm.tokenizer import TextEncoder, WithCode
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -39,6 +42,16 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(vocabulary):
     assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == [[*e.ids, 2] for e in expected]
 
 
+def test_a_broadcast_encoder_works_where_the_package_is_not_installed():
+    worker = (
+        "import pickle, sys, pyarrow; sys.modules['trailmood'] = None; "
+        "print(*pickle.load(sys.stdin.buffer).encode(pyarrow.array(['two words']), 2).values)"
+    )
+    sent = pickle.dumps(WithCode(TextEncoder()))
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=sent)
+    assert list(map(int, printed.split())) == token_ids("two words", 2)
+
+
 def test_a_batch_of_empty_texts_is_only_end_ids():
     ids, offsets = TextEncoder().encode(pa.array(["", ""]), 2)
     assert (ids.tolist(), offsets.tolist()) == ([2, 2], [0, 1, 2])

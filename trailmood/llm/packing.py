@@ -16,7 +16,7 @@ from trailmood.functions.columns import long_array
 from trailmood.llm.batches import Ragged, by_text_bytes, ranks_within
 from trailmood.llm.corpus import store
 from trailmood.llm.ranges import block_starts, texts_in_id_order
-from trailmood.llm.tokenizer import ID_TYPE, TextEncoder
+from trailmood.llm.tokenizer import ID_TYPE, TextEncoder, WithCode
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -63,7 +63,7 @@ def pack_documents(
     """
     if max_length < 1:
         raise ValueError(f"a sequence must have room for a token, not {max_length}")
-    encoder = docs.sparkSession.sparkContext.broadcast(_SentenceEncoder(tokenizer_path))
+    encoder = docs.sparkSession.sparkContext.broadcast(WithCode(_SentenceEncoder(tokenizer_path)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0

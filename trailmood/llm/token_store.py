@@ -28,7 +28,7 @@ from trailmood.llm.addressable_codes import AddressableCodes, encode
 from trailmood.llm.batches import Ragged, by_text_bytes
 from trailmood.llm.corpus import store
 from trailmood.llm.ranges import block_starts, texts_in_id_order
-from trailmood.llm.tokenizer import TextEncoder
+from trailmood.llm.tokenizer import TextEncoder, WithCode
 from trailmood.primitives.joins import join_lookup
 from trailmood.settings import n_tasks
 
@@ -60,7 +60,7 @@ def write_token_store(
     if Location(spark, path).names():
         raise FileExistsError(f"{path} is not empty")
     folder = _segment_folder(spark, path)
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = spark.sparkContext.broadcast(WithCode(TextEncoder(tokenizer_path)))
     Location(spark, f"{path}/segments").make_folder()
 
     def write_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

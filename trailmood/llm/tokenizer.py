@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import string
 import unicodedata
 from functools import cached_property
@@ -12,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from trailmood.llm.batches import Ragged, offsets_of
@@ -26,6 +28,19 @@ _BYTES_PER_CALL = 1 << 12
 _UNKNOWN, _WHITESPACE, _VISIBLE, _LETTER = range(4)
 
 
+class WithCode:
+    """Wraps a value for a broadcast, so that it arrives as itself together with its class.
+
+    Spark pickles a broadcast by class name, which a worker without this package could not load.
+    """
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class TextEncoder:
     """A vocabulary file that is read where the job starts and loaded where it is first used.
 
