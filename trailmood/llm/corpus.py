@@ -26,6 +26,11 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id`` and ``text`` of a data folder's evaluation items."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
