@@ -1,5 +1,6 @@
 """Every text operator and pipeline stage on nulls, repeats, clashing names and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose
+from trailmood.llm.byte_bpe import RankVocabulary, decode_documents, encode_documents
 from trailmood.llm.exact_dedup import exact_duplicates
+from trailmood.llm.fill_in_middle import fill_in_middle
 from trailmood.llm.jaccard_join import similar_documents
 from trailmood.llm.language_id import fit_language_model, identify_languages
 from trailmood.llm.mixing import mix_documents, tempered_margins
+from trailmood.llm.queries import MULTILINGUAL_RANKS
 from trailmood.llm.repeated_passages import remove_repeated_passages
 from trailmood.llm.secret_scan import find_secrets
 from trailmood.llm.sharding import write_shards
@@ -28,6 +32,11 @@ def new_folder(docs):
     return scratch_path(docs.sparkSession, "output")
 
 
+def round_trip(docs):
+    vocabulary = RankVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary)
+
+
 OPERATORS = {
     "passages": remove_repeated_passages,
     "tokens": lambda docs: write_token_store(docs, new_folder(docs), end_id=2).documents(),
@@ -37,6 +46,8 @@ OPERATORS = {
     "languages": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "secrets": find_secrets,
     "groups": similar_documents,
+    "infilling": fill_in_middle,
+    "round_trip": round_trip,
 }
 OPERATORS |= {name: lambda docs, run=run: run(docs.sparkSession, docs, "") for name, run in STAGES}
 
@@ -45,6 +56,8 @@ EXPECTED_IDS = {
     "shards": EVERY_ROW,
     "languages": EVERY_ROW,
     "secrets": EVERY_ROW,
+    "infilling": EVERY_ROW,
+    "round_trip": EVERY_ROW,
     "language_id": [row[0] for row in ROWS if any(map(str.isalpha, row[1] or ""))],
     "exact_dedup": [doc_id for doc_id in EVERY_ID if doc_id not in (0, 1, 10)],
     "jaccard_join": [doc_id for doc_id in EVERY_ID if doc_id != 10],

@@ -8,14 +8,21 @@ from trailmood.llm import queries
 
 
 @pytest.mark.parametrize(
-    "query", [queries.exact_copies, queries.similar_embeddings, queries.near_duplicate_groups]
+    "query",
+    [
+        queries.exact_copies,
+        queries.similar_embeddings,
+        queries.near_duplicate_groups,
+        queries.benchmark_matches,
+        queries.infilling_examples,
+    ],
 )
 def test_query_matches_its_sql(spark, data_root, query):
     folder, connection = data_root / "sf0.01", duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark"):
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     actual = query(spark, str(folder)).toArrow()
     expected = connection.sql(sql_of(query)).to_arrow_table()
     assert actual.schema.types == expected.schema.types
-    key = actual.schema.names[0]
+    key = [(name, "ascending") for name in actual.schema.names[:2]]
     assert actual.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmood.llm.corpus import read_documents, read_embeddings, whole_text
+from trailmood.llm.byte_bpe import RankVocabulary, decode_documents, encode_documents
+from trailmood.llm.corpus import read_benchmark, read_documents, read_embeddings, whole_text
 from trailmood.llm.embedding_dedup import embedding_duplicates
 from trailmood.llm.exact_dedup import exact_duplicates
+from trailmood.llm.fill_in_middle import fill_in_middle, restored
 from trailmood.llm.jaccard_join import similar_documents
 from trailmood.llm.language_id import fit_language_model, identify_languages
+from trailmood.llm.lexical_search import search_documents
 from trailmood.llm.mixing import mix_documents, tempered_margins
 from trailmood.llm.packing import pack_documents
 from trailmood.llm.partenum import Similarity
@@ -19,6 +24,8 @@ from trailmood.llm.sharding import stored_size, write_shards
 from trailmood.llm.token_store import write_token_store
 from trailmood.scratch import scratch_path
 
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
@@ -113,3 +120,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group by three-word shingles and a Jaccard similarity of 0.9."""
     similarity = Similarity(threshold=0.9, shingle_words=3, n_subparts=3)
     return similar_documents(read_documents(spark, data_dir), similarity)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, by BM25."""
+    return search_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with some lines from its middle moved to its end, and put back again."""
+    examples = fill_in_middle(read_documents(spark, data_dir), unit="line", seed=7)
+    digests = {
+        "output_sha256": F.sha2("output", 256),
+        "restored_sha256": F.sha2(restored(F.col("output"), F.col("form")), 256),
+    }
+    return examples.withColumns(digests).drop("output")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ids in a multilingual byte-level vocabulary, and the bytes they decode to."""
+    vocabulary = RankVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    encoded = encode_documents(read_documents(spark, data_dir), vocabulary).withColumns(
+        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)}
+    )
+    decoded = decode_documents(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
