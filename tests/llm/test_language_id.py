@@ -1,22 +1,53 @@
 """The network's gradients, its accuracy on held-out texts, and the filter built on it."""
 
+import random
+import string
 import zlib
+from collections import Counter
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import filter_languages
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
 from trailmood.llm import queries
-from trailmood.llm.byte_gru import PAD, Weights, gradients, initial_weights, label_probabilities
-from trailmood.llm.language_id import fit_language_model, identify_languages, keep_languages
+from trailmood.llm.batches import Ragged
+from trailmood.llm.byte_gru import (
+    PAD,
+    Weights,
+    gradients,
+    initial_weights,
+    label_probabilities,
+    mean_loss,
+    train,
+)
+from trailmood.llm.corpus import read_documents
+from trailmood.llm.language_examples import sample_examples
+from trailmood.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    keep_languages,
+    pooled_probabilities,
+)
+
+
+def invented(language, seed, n_words):
+    """A text in one of any number of made-up languages that share one alphabet."""
+    letters = random.Random(f"language {language}")
+    syllables = ["".join(letters.choices(string.ascii_lowercase, k=k)) for k in [2, 2, 3] * 10]
+    draw = random.Random(f"{language} {seed}")
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(number, 80, lang), lang) for number in range(20) for lang in SYLLABLES]
     rows += [(1, "123", "xx"), (2, "no label")]
-    return fit_language_model(documents(spark, rows), n_steps=60)
+    return fit_language_model(documents(spark, rows))
 
 
 def test_backpropagation_matches_finite_differences():
@@ -72,3 +103,94 @@ def test_without_labels_nothing_is_learned_and_no_readable_text_is_lost(spark):
     model = fit_language_model(docs)
     assert by_id(identify_languages(docs, model), "lang_pred") == {0: "und", 1: "und"}
     assert by_id(keep_languages(docs, model), "text") == {0: "some words"}
+
+
+def test_pooling_matches_the_textbook_recurrence_byte_by_byte():
+    draw = np.random.default_rng(0)
+    start = initial_weights(3, 5, draw)
+    weights = Weights(*[part + draw.normal(0, 0.4, part.shape) for part in start])
+
+    def states(side, window):
+        state = np.zeros(5)
+        for byte in window:
+            given, fed_back = weights.inputs[side, :, byte], state @ weights.recurrent[side]
+            update, reset = 1 / (1 + np.exp(-2 * (given[:2] + fed_back[:2])))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * fed_back[2])
+            yield state
+
+    def labelled(window):
+        for forward, backward in zip(states(0, window), [*states(1, window[::-1])][::-1]):
+            scores = weights.outputs[0] @ forward + weights.outputs[1] @ backward + weights.bias
+            yield np.exp(scores) / np.exp(scores).sum()
+
+    texts = [prose(n_words, n_words, "fr").encode() for n_words in (1, 12, 60)]
+    expected = [
+        np.mean([p for at in range(0, len(text), 64) for p in labelled(text[at : at + 64])], axis=0)
+        for text in texts
+    ]
+    assert np.allclose(pooled_probabilities(weights, Ragged.of_bytes(pa.array(texts))), expected)
+
+
+def test_training_ends_by_itself_and_goes_on_longer_if_there_is_something_to_learn():
+    def steps_and_loss(label_of):
+        draw, steps = np.random.default_rng(0), count()
+
+        def batch(size):
+            windows = draw.integers(0, 12, (2, size))
+            return windows, label_of(windows, draw)
+
+        validation = batch(2000)
+        weights = train(initial_weights(6, 24, draw), (batch(64) for _ in steps), validation)
+        return next(steps), mean_loss(weights, *validation)
+
+    on_noise, _ = steps_and_loss(lambda windows, draw: draw.integers(0, 6, windows.shape[1]))
+    on_a_rule, loss = steps_and_loss(lambda windows, _: windows.sum(axis=0) // 4)
+    assert on_noise <= 250 < on_a_rule and loss < 0.05
+
+
+def test_the_sample_has_every_usable_text_up_to_the_bounds(spark):
+    rows = [(n, prose(n, 5), "en") for n in range(60)] + [(1, prose("long", 9000, "de"), "de")]
+    rows += [(2, text, "de") for text in ["eins", "zwei", *[None, "", "123", "ja"] * 500]]
+    docs = documents(spark, rows)
+    found = sample_examples(docs, 10, 100, seed=0).collect()
+    assert Counter(row.lang for row in found) == {"en": 10, "de": 4}
+    assert {row.text for row in found if row.lang == "de"} == {rows[60][1], "eins", "zwei", "ja"}
+    assert Counter(row.lang for row in sample_examples(docs, 10, 9, 0).collect())["de"] == 4
+
+
+def test_a_flood_of_null_and_repeated_texts_costs_no_language_its_accuracy(spark, data_root):
+    docs = read_documents(spark, str(data_root / "sf0.01"))
+    flood = spark.range(1_200_000).select(
+        F.when(F.col("id") % 2 == 0, "hola").alias("text"), F.lit("es").alias("lang")
+    )
+    model = fit_language_model(docs.where("doc_id % 2 = 0").select("text", "lang").union(flood))
+    right = model.predict(F.col("text")).lang == F.col("lang")
+    accuracy = docs.where("doc_id % 2 = 1").groupBy("lang").agg(F.avg(right.cast("int")))
+    assert len(found := dict(accuracy.collect())) == 4 and min(found.values()) >= 0.97
+
+
+def test_all_of_a_long_text_is_learned_from(spark):
+    dialects = {"one": range(4), "two": range(4, 8)}
+    rows = [
+        (0, " ".join(invented(dialect, 0, 3000) for dialect in own), language)
+        for language, own in dialects.items()
+    ]
+    model = fit_language_model(documents(spark, rows))
+    unseen = documents(spark, [invented(dialect, 1, 200) for dialect in range(8)])
+    found = by_id(identify_languages(unseen, model), "lang_pred")
+    assert found == {dialect: language for language, own in dialects.items() for dialect in own}
+
+
+@pytest.mark.parametrize("n_languages", [4, 40])
+def test_the_stage_keeps_clean_texts_and_drops_mixed_ones(spark, n_languages):
+    draw, languages = random.Random(0), list(range(n_languages))
+    clean = [
+        (number, invented(language, number, draw.randint(8, 120)), f"l{language}")
+        for number, language in enumerate(languages * 60)
+    ]
+    mixed = [
+        (-number, " ".join(invented(language, 0, 80) for language in draw.sample(languages, 3)))
+        for number in range(1, 50)
+    ]
+    kept = by_id(filter_languages(spark, documents(spark, clean + mixed), ""), "lang")
+    assert min(kept) >= 0 and len(kept) >= 0.98 * len(clean)

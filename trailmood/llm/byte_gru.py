@@ -1,12 +1,13 @@
 """A bidirectional gated recurrent network that labels every byte of a text, in NumPy.
 
 Texts are laid out as windows of bytes, one window per column, so each step of the recurrence is a
-few array operations over many windows at once.
+few array operations over many windows at once. Matrix products are taken step by step too: larger
+ones would be spread over threads, which on a busy machine makes them many times slower.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,12 @@ _SHUT = -30.0
 _UPDATE, _RESET, _CANDIDATE = range(3)
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
+_STEPS_PER_VALIDATION = 50
+_WINDOWS_PER_SWEEP = 192
+# A validation that lowers the loss by less than this share of it, or these nats, is a plateau.
+_LEAST_SHARE, _LEAST_NATS = 0.01, 0.003
+_N_PLATEAUS, _SLOWDOWN = 3, 3
+
 
 class Weights(NamedTuple):
     """The parameters, or their gradients. The first axis of all but ``bias`` is the direction."""
@@ -63,25 +70,48 @@ def gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> Weig
     return Weights(*map(np.stack, zip(*sides)), errors.sum(axis=(1, 2)))
 
 
+def mean_loss(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> float:
+    """The mean cross-entropy per byte."""
+    total = 0.0
+    for first in range(0, len(labels), _WINDOWS_PER_SWEEP):
+        some = slice(first, first + _WINDOWS_PER_SWEEP)
+        probabilities = label_probabilities(weights, windows[:, some])
+        right = np.take_along_axis(probabilities, labels[None, None, some], axis=0)[0]
+        total -= np.log(right[windows[:, some] != PAD].clip(1e-30)).sum(dtype=np.float64)
+    return total / np.count_nonzero(windows != PAD)
+
+
 def train(
     weights: Weights,
-    next_batch: Callable[[], tuple[np.ndarray, np.ndarray]],
-    n_steps: int,
+    batches: Iterable[tuple[np.ndarray, np.ndarray]],
+    validation: tuple[np.ndarray, np.ndarray],
     learning_rate: float = 0.03,
 ) -> Weights:
-    """Adam with clipped gradients and a linearly falling rate, on batches of (windows, labels)."""
+    """Adam with clipped gradients on batches of (windows, labels), for as long as it helps.
+
+    Each time the loss on ``validation`` reaches a plateau the rate is lowered, and after the third
+    the best weights are returned. The loss cannot fall forever, so no limit on steps is needed.
+    """
+    best, best_loss, n_plateaus = weights, mean_loss(weights, *validation), 0
     weights = Weights(*[part.copy() for part in weights])
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
-    for step in range(1, n_steps + 1):
-        slopes = gradients(weights, *next_batch())
+    for step, batch in enumerate(batches, 1):
+        slopes = gradients(weights, *batch)
         norm = max(1.0, sum(float((slope**2).sum()) for slope in slopes) ** 0.5)
         unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        rate = learning_rate * (1 - (step - 1) / n_steps) * unbiasing
+        rate = learning_rate / _SLOWDOWN**n_plateaus * unbiasing
         for part, slope, mean, square in zip(weights, slopes, means, squares):
             mean += 0.1 * (slope / norm - mean)
             square += 0.01 * ((slope / norm) ** 2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-8)
-    return weights
+        if step % _STEPS_PER_VALIDATION == 0:
+            loss = mean_loss(weights, *validation)
+            n_plateaus += not loss < best_loss - max(_LEAST_SHARE * best_loss, _LEAST_NATS)
+            if loss < best_loss:
+                best, best_loss = Weights(*[part.copy() for part in weights]), loss
+            if n_plateaus == _N_PLATEAUS:
+                break
+    return best
 
 
 def _sweep(
@@ -120,7 +150,8 @@ def _sweep_back(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One direction's gradients of ``inputs``, ``recurrent`` and ``outputs``."""
     recurrent = weights.recurrent[side]
-    from_output = np.tensordot(errors, weights.outputs[side], (0, 0))
+    errors = np.ascontiguousarray(errors.swapaxes(0, 1))
+    from_output = errors.swapaxes(1, 2) @ weights.outputs[side]
     d_gates = np.empty((3, *states.shape), states.dtype)
     d_recurrent, d_state = np.zeros_like(recurrent), np.zeros_like(states[0])
     for step in reversed(range(len(symbols))):
@@ -134,18 +165,17 @@ def _sweep_back(
         d_recurrent += before.T @ d_feedback
         d_state = d_state * (1 - update) + (d_feedback @ recurrent.swapaxes(1, 2)).sum(axis=0)
 
-    one_hot = np.zeros((PAD + 1, symbols.size), states.dtype)
-    one_hot[symbols.ravel(), np.arange(symbols.size)] = 1
-    d_inputs = one_hot @ d_gates.reshape(3, symbols.size, -1)
-    return d_inputs, d_recurrent, np.tensordot(errors, states, 2)
+    order = np.argsort(symbols.ravel().astype(np.uint16), kind="stable")
+    present, firsts = np.unique(symbols.ravel()[order], return_index=True)
+    by_symbol = d_gates.reshape(3, symbols.size, -1).take(order, axis=1)
+    d_inputs = np.zeros_like(weights.inputs[side])
+    d_inputs[:, present] = np.add.reduceat(by_symbol, firsts, axis=1)
+    return d_inputs, d_recurrent, (errors @ states).sum(axis=0)
 
 
 def _read_out(weights: Weights, states: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
-    forward, backward = (
-        (outputs @ state.reshape(windows.size, -1).T).reshape(-1, *windows.shape)
-        for outputs, state in zip(weights.outputs, states)
-    )
-    scores = forward + backward[:, ::-1] + weights.bias[:, None, None]
+    forward, backward = (w @ state.swapaxes(1, 2) for w, state in zip(weights.outputs, states))
+    scores = (forward + backward[::-1] + weights.bias[:, None]).swapaxes(0, 1)
     scores -= scores.max(axis=0)
     np.exp(scores, out=scores)
     scores *= (windows != PAD) / scores.sum(axis=0)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,44 +13,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.llm.batches import Ragged, ranks_within
-from trailmood.llm.byte_gru import PAD, Weights, initial_weights, label_probabilities, train
-from trailmood.llm.corpus import store, whole_text
-from trailmood.primitives.joins import join_lookup
-from trailmood.primitives.ranking import top_per_group
+from trailmood.llm.byte_gru import Weights, initial_weights, label_probabilities, train
+from trailmood.llm.corpus import whole_text
+from trailmood.llm.language_examples import (
+    WINDOW_BYTES,
+    as_columns,
+    draw_windows,
+    has_letter,
+    sample_examples,
+)
+from trailmood.scratch import discard
 
 UNDETERMINED = "und"
 
-WINDOW_BYTES = 64
-EXCERPT_BYTES = 1024
-_WINDOWS_PER_UPDATE = 64
+_WINDOWS_PER_DRAW = 1 << 15
 _WINDOWS_PER_SWEEP = 1024
+_VALIDATION_WINDOWS = 4096
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages and the network's weights, which are some tens of kilobytes."""
+    """The learned languages and the network's weights, which are some tens of kilobytes.
+
+    ``typical`` is each language's pooled probability in an ordinary text that is wholly in it. It
+    falls as languages are added, since a few bytes then fit more of them.
+    """
 
     languages: Sequence[str]
     weights: Weights
+    typical: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """A struct of the text's most probable ``lang`` and that probability as its ``score``.
+        """A struct of the text's most probable ``lang`` and a ``score`` from 0 to 1.
 
         The network labels every byte of the text, window by window, and the bytes' probabilities
-        are averaged. Ties go to the first language in sort order. A text that is null or has no
-        letter is ``und`` with score 0, as is every text if no language was learned.
+        are averaged. The score is that mean over the ``typical`` one, so it estimates the share of
+        the text that is in the language, however many were learned. Ties go to the first language
+        in sort order. A text that is null or has no letter is ``und`` with score 0, as is every
+        text if no language was learned.
         """
-        names, weights = np.array([*self.languages, UNDETERMINED]), self.weights
+        names, weights = np.array([*self.languages, UNDETERMINED], object), self.weights
+        typical = np.append(self.typical, 1.0)
 
         @F.arrow_udf("lang string, score double")
         def most_probable(texts: pa.Array) -> pa.Array:
-            shares = _mean_probabilities(weights, Ragged.of_bytes(texts))
-            shares = np.column_stack([shares, np.zeros(len(shares))])
-            scores = shares.max(axis=1).clip(0, 1)
-            chosen = names[np.where(scores > 0, shares.argmax(axis=1), -1)]
-            return pa.StructArray.from_arrays([chosen.tolist(), scores], ["lang", "score"])
+            pooled = pooled_probabilities(weights, Ragged.of_bytes(texts))
+            pooled = np.column_stack([pooled, np.zeros(len(pooled))])
+            chosen = np.where(pooled.any(axis=1), pooled.argmax(axis=1), -1)
+            scores = (pooled.max(axis=1) / typical[chosen]).clip(0, 1)
+            return pa.StructArray.from_arrays([names[chosen].tolist(), scores], ["lang", "score"])
 
-        readable = _has_letter(text) & F.lit(bool(self.languages))
+        readable = has_letter(text) & F.lit(bool(self.languages))
         return most_probable(F.when(readable, text).otherwise(""))
 
 
@@ -57,35 +72,32 @@ def fit_language_model(
     *,
     examples_per_language: int = 1000,
     max_examples: int = 50_000,
-    n_hidden: int = 12,
-    n_steps: int = 250,
+    n_hidden: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
-    The network is fitted on a bounded sample, chosen by a hash of the text: at most
-    ``examples_per_language`` rows of each language and ``max_examples`` in all, and of each an
-    excerpt of up to ``EXCERPT_BYTES`` from anywhere in it. Every language weighs the same.
+    The network is fitted on a bounded sample of whole texts: ``examples_per_language`` of each
+    language, or all it has, and at most ``max_examples`` in all. Repeated rows and copies of a text
+    count once, and rows without a letter not at all. Every language with twenty texts or more
+    weighs the same. A fifth of the sample is set aside: training ends when the loss on it stops
+    falling, and scores are calibrated on it. By default ``n_hidden`` grows with the languages.
+
+    An empty table, or one without a usable row, gives a model that knows no language. Ids and other
+    columns play no part.
     """
-    examples = _sample_excerpts(docs, examples_per_language, max_examples, seed)
-    named = np.array(examples["lang"].to_pylist(), object)
-    languages, labels = np.unique(named, return_inverse=True)
-    random = np.random.default_rng(seed)
-    weights = initial_weights(len(languages), n_hidden, random)
+    examples = sample_examples(docs, examples_per_language, max_examples, seed)
+    languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
+    n_hidden = n_hidden or 4 * math.ceil(1.5 * math.log2(max(len(languages), 4)))
+    weights = initial_weights(len(languages), n_hidden, np.random.default_rng(seed))
+    model = LanguageModel(languages, weights, np.ones(len(languages)))
     if len(languages) > 1:
-        data, offsets = Ragged.of_bytes(examples["excerpt"].combine_chunks())
-        chances = 1 / np.bincount(labels)[labels] / len(languages)
-
-        def next_batch() -> tuple[np.ndarray, np.ndarray]:
-            chosen = random.choice(len(labels), _WINDOWS_PER_UPDATE, p=chances)
-            # Some windows are short, as are short texts and the last window of any text.
-            lengths = random.integers(4, 4 * WINDOW_BYTES, len(chosen)).clip(max=WINDOW_BYTES)
-            lengths = np.minimum(lengths, np.diff(offsets)[chosen])
-            starts = random.integers(offsets[chosen], offsets[chosen + 1] - lengths + 1)
-            return _windows(data, starts, starts + lengths), labels[chosen]
-
-        weights = train(weights, next_batch, n_steps)
-    return LanguageModel(languages.tolist(), weights)
+        aside = examples.where("validates")
+        validation = draw_windows(aside, languages, _VALIDATION_WINDOWS, turn=0)
+        weights = train(weights, _batches(examples.where("trains"), languages), validation)
+        model = _calibrated(replace(model, weights=weights), aside)
+    discard(examples)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,36 +123,15 @@ def keep_languages(
     learned nothing has no grounds to reject any other.
     """
     if not model.languages:
-        return docs.where(_has_letter(whole_text()))
+        return docs.where(has_letter(whole_text()))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     judged = docs.select(F.struct("*").alias("row"), model.predict(whole_text()).alias("best"))
     accepted = F.col("best.lang").isin(*sorted(wanted)) & (F.col("best.score") >= min_score)
     return judged.where(accepted).select("row.*")
 
 
-def _has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
-
-
-def _sample_excerpts(docs: DataFrame, per_language: int, in_all: int, seed: int) -> pa.Table:
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = store(labelled.groupBy("lang").count(), "language-sizes")
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1)
-    n_starts = F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1
-    start = (draw % n_starts).cast("int") + 1
-    excerpt = F.substring(F.col("text").cast("binary"), start, EXCERPT_BYTES)
-
-    # Only about twice the wanted rows are shuffled, and copies of a text count once.
-    is_drawn = draw / 2.0**63 < 2 * per_language / F.col("count")
-    drawn = join_lookup(labelled, sizes, ["lang"]).where(is_drawn & _has_letter(F.col("text")))
-    drawn = drawn.select("lang", draw.alias("draw"), excerpt.alias("excerpt")).distinct()
-    ranked = top_per_group(drawn, ["lang"], ["draw"], per_language, "rank")
-    return ranked.orderBy("rank", "lang").limit(in_all).select("lang", "excerpt").toArrow()
-
-
-def _mean_probabilities(weights: Weights, texts: Ragged) -> np.ndarray:
-    """Per text and language, the mean over all the text's bytes."""
+def pooled_probabilities(weights: Weights, texts: Ragged) -> np.ndarray:
+    """Per text and language, the mean probability over all the text's bytes."""
     lengths = np.diff(texts.offsets)
     n_windows = -(-lengths // WINDOW_BYTES)
     owners = np.repeat(np.arange(len(lengths)), n_windows)
@@ -148,12 +139,23 @@ def _mean_probabilities(weights: Weights, texts: Ragged) -> np.ndarray:
     sums = np.zeros((len(lengths), len(weights.bias)))
     for first in range(0, len(owners), _WINDOWS_PER_SWEEP):
         some = slice(first, first + _WINDOWS_PER_SWEEP)
-        windows = _windows(texts.values, starts[some], texts.offsets[owners[some] + 1])
+        windows = as_columns(texts.values, starts[some], texts.offsets[owners[some] + 1])
         np.add.at(sums, owners[some], label_probabilities(weights, windows).sum(axis=1).T)
     return sums / np.maximum(lengths, 1)[:, None]
 
 
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One column per start: the next ``WINDOW_BYTES`` bytes, padded from its end on."""
-    at = starts + np.arange(WINDOW_BYTES)[:, None]
-    return np.where(at < ends, data.take(at, mode="clip").astype(np.intp), PAD)
+def _batches(examples: DataFrame, languages: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Fresh windows and labels without end, in batches that hold each language a few times."""
+    size = min(max(64, 3 * len(languages)), 512)
+    for turn in count(1):
+        windows, labels = draw_windows(examples, languages, _WINDOWS_PER_DRAW, turn)
+        for first in range(0, len(labels) - size + 1, size):
+            yield windows[:, first : first + size], labels[first : first + size]
+
+
+def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
+    """The model with each language's median probability among the examples that it wins."""
+    won = examples.select(model.predict(F.col("text")).alias("best")).groupBy("best.lang")
+    medians = dict(won.agg(F.median("best.score")).collect())
+    overall = np.median(list(medians.values()))
+    return replace(model, typical=np.array([medians.get(n, overall) for n in model.languages]))
