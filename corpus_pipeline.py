@@ -25,7 +25,8 @@ from trailmood.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not mostly in one learned language.
 
-    The languages are learned from the rows that have a ``lang``; the others are judged alike.
+    The languages are learned from the rows that have a ``lang``; the others are judged alike. The
+    score estimates the share of a text in its language, so "mostly" holds for any number of them.
     Repeated rows and rows without an id are judged by their text like any other.
     """
     return keep_languages(docs, fit_language_model(docs), min_score=0.5)
