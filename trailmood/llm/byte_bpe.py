@@ -103,23 +103,30 @@ class RankVocabulary:
         return PairRanks(self._ranks)
 
 
-def encode_documents(docs: DataFrame, vocabulary: RankVocabulary) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: RankVocabulary, *, round_trip: bool = False
+) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its text, without special tokens.
 
     Of pairs that tie in rank the leftmost is merged first. A null or empty text has no ids. Every
     row is encoded, even if repeated or without an id. Texts of any length are read whole, and a
     piece of n bytes takes time n log n. Other columns play no part, and no rows give no rows.
+
+    ``round_trip`` adds what ``decode_documents`` would make of the ids, without a second worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(WithCode(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_bytes(batches, _TEXT_BYTES_PER_BATCH):
-            ids = shared.value.encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            columns = {"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])}
+            if round_trip:
+                columns["decoded"] = shared.value.decode(columns["ids"])
             pa.default_memory_pool().release_unused()
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>"
+    return texts.mapInArrow(encode, f"{schema}, decoded binary" if round_trip else schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: RankVocabulary) -> DataFrame:

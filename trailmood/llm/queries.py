@@ -140,9 +140,9 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ids in a multilingual byte-level vocabulary, and the bytes they decode to."""
     vocabulary = RankVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    encoded = encode_documents(read_documents(spark, data_dir), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)}
+    return encode_documents(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode_documents(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
