@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, smallest_reachable
+from trailmood.llm.crowds import Comparisons
 from trailmood.llm.jaccard_join import similar_documents
 from trailmood.llm.partenum import Signer, Similarity
 
@@ -97,3 +98,38 @@ def test_link_counts_match_brute_force_over_copies_and_many_blocks(spark):
 
 def test_no_documents_have_no_link_counts(spark):
     assert by_id(similar_documents(documents(spark, []), count_links=True), "n_links") == {}
+
+
+def template_pages(n_pages, n_own_words):
+    template = prose("template", 200)
+    own = [" ".join(f"w{page}x{n}" for n in range(n_own_words)) for page in range(n_pages)]
+    return [f"{template} {words}" for words in own]
+
+
+@pytest.mark.parametrize("similarity, n_own_words", [(STRICT, 15), (Similarity(), 30)])
+def test_links_planted_among_template_pages_are_all_found(spark, similarity, n_own_words):
+    draw, texts = random.Random(2), template_pages(300, n_own_words)
+    texts += [f"{text} and more" for text in texts[:20]]
+    texts += [text.rsplit(" ", draw.randint(1, 4))[0] + " other end" for text in texts[20:80]]
+    form = prose("form", 200).split()
+    for number in range(400):
+        slots = draw.sample(range(5, 200, 5), 3)
+        texts.append(" ".join(f"v{number}" if n in slots else word for n, word in enumerate(form)))
+    draw.shuffle(texts)
+    expected = brute_force(texts, similarity)
+    assert 300 < len({component for _, component in expected.values()}) < 720
+    found = similar_documents(documents(spark, texts), similarity, block_shingles=1000)
+    assert by_id(found, "n_shingles", "component_id") == expected
+
+
+def test_template_pages_that_cannot_link_never_meet_in_blocks(spark, monkeypatch):
+    compare, n_members = Comparisons._links_in_blocks, []
+
+    def count_and_compare(comparisons, members):
+        n_members.append(members.count())
+        return compare(comparisons, members)
+
+    monkeypatch.setattr(Comparisons, "_links_in_blocks", count_and_compare)
+    found = similar_documents(documents(spark, template_pages(5000, 15)), STRICT)
+    assert found.where("doc_id != component_id").isEmpty()
+    assert sum(n_members) < 1000

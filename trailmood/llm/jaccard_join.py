@@ -3,10 +3,8 @@
 1. Every document is signed (``partenum``). Equal sets are reduced to one.
 2. Signatures are counted. Each document gives up as many of its commonest as it can spare, which
    removes those that only stand for boilerplate.
-3. The documents under each remaining signature are compared with the first of them, their pivot.
-   That joins a crowd of near copies with one comparison each.
-4. Where a pivot's followers still lie in different groups, they are compared block by block, except
-   within their largest group. A task reports a spanning forest, never a list of all pairs.
+3. The documents under each remaining signature follow the first of them, their pivot.
+4. Each pivot's crowd is compared exactly, by way of its template if it is large (``crowds``).
 5. On request, links are counted. They all lie within the groups, whose blocks meet once more.
 """
 
@@ -16,15 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trailmood.llm.batches import by_text_bytes
 from trailmood.llm.corpus import identified_texts, keep_documents, store
+from trailmood.llm.crowds import Comparisons
 from trailmood.llm.partenum import Signer, Similarity, shingle_set
-from trailmood.primitives.graphs import component_labels, smallest_linked
-from trailmood.primitives.joins import join_lookup, with_group_totals
+from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import discard
 
 # One row per document and band. Only the row of its own band has the ``digest`` of its set.
@@ -43,8 +41,6 @@ _SIGNED_DDL = (
     "signatures array<bigint>"
 )
 _TEXT_BYTES_PER_BATCH = 4 << 20
-_DOCUMENTS_PER_BLOCK = 128
-_CELLS_PER_PRODUCT = 1 << 22
 
 
 def similar_documents(
@@ -74,17 +70,15 @@ def similar_documents(
 
     involved = followers.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
     sets = store(_shingle_sets(texts.join(involved, "doc_id", "left_semi"), similarity), "sets")
-    groups = component_labels(_links_to_pivots(followers, sets, similarity))
-    missed = store(_links_among(followers, groups, sets, similarity, block_shingles), "links")
-    if not missed.isEmpty():
-        groups = component_labels(groups.toDF("a", "b").union(missed))
+    comparisons = Comparisons(sets, similarity, block_shingles)
+    groups = comparisons.groups(followers)
     grouped = join_lookup(documents, groups, ["node"], "left")
     columns = ["doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")]
     if count_links:
-        counts = _link_counts(documents, groups, sets, similarity, block_shingles)
+        counts = store(_link_counts(documents, groups, comparisons), "link-counts")
         grouped = join_lookup(grouped, counts, ["node"], "left")
         columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    discard(followers, sets, missed)
+    discard(followers, sets)
     return grouped.select(*columns)
 
 
@@ -164,123 +158,9 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", shingles(F.col("text").cast("binary")).alias("shingles"))
 
 
-def _links_to_pivots(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def similar(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        verdicts = []
-        for pair in zip(ours, theirs):
-            a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in pair)
-            n_common = np.count_nonzero(a.take(np.searchsorted(a, b), mode="clip") == b)
-            verdicts.append(bool(similarity.holds(n_common, len(a), len(b))))
-        return pa.array(verdicts, pa.bool_())
-
-    led = join_lookup(followers, sets.toDF("pivot", "pivot_shingles"), ["pivot"])
-    linked = led.join(sets, "doc_id").where(similar("shingles", "pivot_shingles"))
-    return linked.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-
-
-def _links_among(
-    followers: DataFrame,
-    groups: DataFrame,
-    sets: DataFrame,
-    similarity: Similarity,
-    block_shingles: int,
-) -> DataFrame:
-    """Edges ``a``, ``b`` between the groups that two followers of one pivot link."""
-    sizes = sets.select("doc_id", _load(block_shingles).alias("load"))
-    members = followers.join(sizes, "doc_id").join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    members = store(members.withColumn("group", F.coalesce("group", "doc_id")), "members")
-
-    loads = members.groupBy("pivot", "group").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("pivot").agg(
-        F.count("*").alias("n_groups"),
-        F.max(F.struct("load", "group"))["group"].alias("main"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_other"),
-        F.ceil(F.max("load")).alias("n_main"),
-    )
-    members = join_lookup(members, store(plans.where("n_groups > 1"), "block-plans"), ["pivot"])
-
-    # The main group's blocks come last. They meet all the others, but not each other.
-    in_main, draw, n_other = F.col("group") == F.col("main"), F.xxhash64("doc_id"), F.col("n_other")
-    block = F.when(in_main, n_other + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, n_other))
-    n_met = F.when(in_main, n_other).otherwise(n_other + F.col("n_main"))
-    placed = members.join(sets, "doc_id").select(
-        "pivot",
-        "group",
-        "shingles",
-        block.alias("block"),
-        F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met"),
-    )
-    # A meeting compares within its two blocks as well, so no block needs to meet itself.
-    ends = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
-    meetings = placed.where("block != met").withColumns(ends).groupBy("pivot", "low", "high")
-    return meetings.applyInArrow(lambda rows: _forest(rows, similarity), "a bigint, b bigint")
-
-
-def _link_counts(
-    documents: DataFrame,
-    groups: DataFrame,
-    sets: DataFrame,
-    similarity: Similarity,
-    block_shingles: int,
-) -> DataFrame:
-    """A stored table of ``n_links`` for each ``node`` whose documents have any."""
-
-    def count(rows: pa.Table) -> pa.Table:
-        blocks = rows["block"].to_numpy()
-        sides = np.arange(len(rows)) if rows["low"][0] == rows["high"][0] else blocks
-        linked = _similar_rows(rows, similarity) & (sides[:, None] != sides)
-        return pa.table({"node": rows["node"], "n_links": linked @ rows["n_copies"].to_numpy()})
-
+def _link_counts(documents: DataFrame, groups: DataFrame, comparisons: Comparisons) -> DataFrame:
+    """``n_links`` for each ``node`` whose documents have any."""
     copies = documents.groupBy("node").agg(F.count("*").alias("n_copies"))
-    members = groups.join(sets.toDF("node", "shingles"), "node").join(copies, "node")
-    members = store(members, "group-members")
-    n_blocks = F.ceil(F.sum(_load(block_shingles)))
-    meetings = (
-        with_group_totals(members, ["component"], n_blocks=n_blocks)
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .groupBy("component", "low", "high")
-    )
-    with_others = meetings.applyInArrow(count, "node bigint, n_links bigint")
     with_copies = copies.where("n_copies > 1").select("node", F.col("n_copies") - 1)
-    counts = with_others.union(with_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    counts = store(counts, "link-counts")
-    discard(members)
-    return counts
-
-
-def _load(block_shingles: int) -> Column:
-    """The share of a block that a row's ``shingles`` take up."""
-    by_size = F.octet_length("shingles") / 8 / block_shingles
-    return F.least(F.greatest(by_size, F.lit(1 / _DOCUMENTS_PER_BLOCK)), F.lit(1.0))
-
-
-def _forest(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    """Edges that join the groups of all similar rows."""
-    a, b = np.nonzero(np.triu(_similar_rows(rows, similarity), 1))
-    groups, group_of = np.unique(rows["group"].to_numpy(), return_inverse=True)
-    roots = groups[smallest_linked(len(groups), group_of[a], group_of[b])]
-    return pa.table({"a": roots, "b": groups}).filter(roots != groups)
-
-
-def _similar_rows(rows: pa.Table, similarity: Similarity) -> np.ndarray:
-    """Whether each row is similar to each. Intersections are one 0/1 matrix product."""
-    sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in rows["shingles"]]
-    sizes, shingles = np.array([len(hashes) for hashes in sets]), np.concatenate(sets)
-    order = np.argsort(shingles)
-    again = np.concatenate([[False], np.diff(shingles[order]) == 0, [False]])
-    in_several = again[:-1] | again[1:]
-    owners = np.repeat(np.arange(len(sets)), sizes)[order[in_several]]
-    columns = np.cumsum(~again[:-1][in_several]) - 1
-
-    n_common = np.zeros((len(sets), len(sets)), np.int64)
-    n_columns = columns.max(initial=0) + 1
-    width = min(n_columns, max(1, _CELLS_PER_PRODUCT // len(sets)))
-    for first in range(0, n_columns, width):
-        part = slice(*np.searchsorted(columns, [first, first + width]))
-        has = np.zeros((len(sets), width), np.float32)
-        has[owners[part], columns[part] - first] = 1
-        n_common += (has @ has.T).astype(np.int64)
-    return similarity.holds(n_common, sizes[:, None], sizes)
+    parts = comparisons.link_counts(groups, copies).union(with_copies)
+    return parts.groupBy("node").agg(F.sum("n_links").alias("n_links"))

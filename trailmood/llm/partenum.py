@@ -60,9 +60,14 @@ class Similarity:
         if not 0 <= self.n_errors < self.n_subparts:
             raise ValueError("a signature must keep at least one subpart")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as the exact fraction that it is written as."""
+        return Fraction(str(self.threshold))
+
     def holds(self, n_common, size_a, size_b):
         """Whether sets of these sizes are similar, exactly; for numbers or arrays of them."""
-        ratio = Fraction(str(self.threshold))
+        ratio = self.ratio
         return n_common * ratio.denominator >= (size_a + size_b - n_common) * ratio.numerator
 
 
@@ -70,7 +75,7 @@ class Signer:
     """Computes the signatures of sets. A pair meets in the size band of its smaller set."""
 
     def __init__(self, similarity: Similarity):
-        self._ratio = Fraction(str(similarity.threshold))
+        self._ratio = similarity.ratio
         self._n_subparts, self._n_errors = similarity.n_subparts, similarity.n_errors
         left_out = combinations(range(self._n_subparts), self._n_errors)
         subsets = [[subpart not in out for subpart in range(self._n_subparts)] for out in left_out]
