@@ -6,8 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, documents
-from trailmood.llm.mixing import Margin, Raking, keyword_topic, mix_documents, sample_documents
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose, token_ids
+from trailmood.llm import queries
+from trailmood.llm.mixing import (
+    Margin,
+    Raking,
+    mix_documents,
+    mixture_report,
+    sample_documents,
+    word_count,
+)
+from trailmood.llm.topics import LearnedTopics
 
 
 def tokens_by(rows, column, weight="rate"):
@@ -31,14 +40,15 @@ def test_three_margins_are_met_and_the_draw_follows_the_rates(spark):
     margins = {
         "source": Margin(F.col("source"), {"web": 2, "books": 1, "news": 1}),
         "lang": Margin(F.col("lang"), {"en": 0.4, "de": 0.3, None: 0.3}),
-        "topic": Margin(keyword_topic(), exponent=0),
+        "topic": Margin(F.substring_index("text", " ", 1), exponent=0),
     }
-    mixed = mix_documents(documents(spark, rows), margins, token_share=0.3).collect()
+    docs = documents(spark, rows)
+    mixed = mix_documents(docs, margins, token_share=0.3, n_tokens=word_count()).collect()
     budget = 0.3 * sum(len(row[1].split()) for row in rows)
     targets = {
         "source": {"web": 0.5, "books": 0.25, "news": 0.25},
         "lang": {"en": 0.4, "de": 0.3, None: 0.3},
-        "topic": {"legal": 0.5, "general": 0.5},
+        "topic": {"copyright": 0.5, "plain": 0.5},
     }
     for column, shares in targets.items():
         wanted = {value: share * budget for value, share in shares.items()}
@@ -51,7 +61,8 @@ def test_two_by_two_has_the_closed_form_by_either_route(spark, either_scale):
     cells = [("en", "a", 40), ("de", "a", 10), ("en", "b", 20), ("de", "b", 20)]
     docs = documents(spark, [(n, "w " * size, *cell) for n, (*cell, size) in enumerate(cells)])
     margins = {name: Margin(F.col(name), exponent=0) for name in ("lang", "source")}
-    mixed = mix_documents(docs, margins, token_share=0.2, raking=Raking(tolerance=1e-2))
+    raking = Raking(tolerance=1e-2)
+    mixed = mix_documents(docs, margins, token_share=0.2, n_tokens=word_count(), raking=raking)
     # The odds ratio of 4 stays, so the 18 tokens are split 6, 3, 3 and 6.
     assert by_id(mixed, "rate") == pytest.approx({0: 0.15, 1: 0.3, 2: 0.15, 3: 0.3}, rel=0.01)
 
@@ -60,8 +71,11 @@ def test_a_small_source_gives_all_it_may_and_an_unnamed_one_nothing(spark):
     sources = ["big"] * 90 + ["small"] * 5 + ["unnamed"] * 5
     docs = documents(spark, [(n, "word", "en", s) for n, s in enumerate(sources)] + [(100, None)])
     margins = {"source": Margin(F.col("source"), {"big": 1, "small": 1, "absent": 1})}
-    rates = by_id(mix_documents(docs, margins, token_share=0.5), "rate")
+    mixed = mix_documents(docs, margins, token_share=0.5)
+    rates = by_id(mixed, "rate")
     assert [rates[n] for n in (0, 90, 95, 100)] == pytest.approx([0.5, 1, 0, 0])
+    shares = by_id(mixture_report(mixed, margins), "wanted", "reached", key="value")
+    assert (shares["small"], shares["unnamed"]) == (pytest.approx((1 / 3, 0.1)), (0, 0))
 
     thrice = sample_documents(docs, margins, token_share=0.5, raking=Raking(max_epochs=3))
     assert thrice.where("source = 'small'").count() == 15
@@ -74,5 +88,64 @@ def test_conflicting_margins_warn(spark):
         "source": Margin(F.col("source"), {"a": 1, "b": 9}),
     }
     with pytest.warns(UserWarning, match="conflict"):
-        mixed = mix_documents(docs, margins, token_share=0.5)
+        mixed = mix_documents(docs, margins, token_share=0.5, n_tokens=word_count())
     assert by_id(mixed, "rate") == pytest.approx({0: 0.1, 1: 0.9})
+    assert by_id(mixed, "lang_wanted", "lang_reached")[0] == pytest.approx((0.9, 0.1))
+
+
+@pytest.mark.filterwarnings("error:the margins conflict")
+def test_a_slow_fit_is_taken_to_its_end(spark):
+    cells = [("en", "a", 10**7), ("de", "a", 10**3), ("en", "b", 10**3), ("de", "b", 10**5)]
+    rows = [(number, str(size), *cell) for number, (*cell, size) in enumerate(cells)]
+    margins = {name: Margin(F.col(name), exponent=0) for name in ("lang", "source")}
+    mixed = mix_documents(documents(spark, rows), margins, token_share=0.01, n_tokens=F.col("text"))
+    assert list(by_id(mixed, "lang_reached").values()) == pytest.approx([0.5] * 4, abs=1e-6)
+
+
+def test_tokens_are_those_of_the_tokenizer(spark):
+    margins = {"source": Margin(F.col("source"))}
+    counts = by_id(mix_documents(documents(spark, ODD_TEXTS), margins, token_share=1), "n_tokens")
+    assert counts == {n: len(token_ids(text, 0)) - 1 for n, text in enumerate(ODD_TEXTS)}
+
+
+def test_planted_topics_are_found_across_languages_and_levelled(spark):
+    draw = random.Random(0)
+    vocabularies = [[f"{draw.getrandbits(40):x}" for _ in range(150)] for _ in range(5)]
+    planted = draw.choices(range(5), weights=[10, 5, 3, 2, 1], k=3000)
+    rows = []
+    for number, topic in enumerate(planted):
+        lang, n_words = draw.choice(list(SYLLABLES)), draw.randint(80, 300)
+        words = [prose(number, n_words, lang), *draw.choices(vocabularies[topic], k=n_words // 2)]
+        rows.append((number, " ".join(words), lang))
+    margins = {"lang": Margin(F.col("lang")), "topic": Margin(LearnedTopics(5), exponent=0)}
+    mixed = mix_documents(documents(spark, rows), margins, token_share=0.2).collect()
+    agreement = Counter((planted[row.doc_id], row.topic) for row in mixed).most_common(5)
+    assert sum(count for _, count in agreement) >= 0.97 * len(rows)
+    assert len({topic for (topic, _), _ in agreement}) == 5
+    assert [row.topic_reached for row in mixed] == pytest.approx([0.2] * len(rows), abs=1e-5)
+
+
+def test_the_querys_rates_are_those_of_raking_in_plain_python(spark, data_root):
+    rows = queries.source_mixture(spark, str(data_root / "sf0.01")).where("n_tokens > 0").collect()
+    budget, weights = 0.6 * sum(row.n_tokens for row in rows), [0.3] * len(rows)
+    margins = []
+    for name in ("source", "lang", "topic"):
+        tokens = Counter()
+        for row in rows:
+            tokens[row[name]] += row.n_tokens
+        total = sum(count**0.7 for count in tokens.values())
+        wanted = {value: count**0.7 / total for value, count in tokens.items()}
+        assert all(row[f"{name}_wanted"] == pytest.approx(wanted[row[name]]) for row in rows)
+        scale = budget
+        for _ in range(100):
+            goals = {value: min(scale * wanted[value], tokens[value]) for value in tokens}
+            scale *= budget / sum(goals.values())
+        margins.append(([row[name] for row in rows], goals))
+
+    sizes = [row.n_tokens for row in rows]
+    for values, goals in margins * 600:
+        drawn = Counter()
+        for value, size, weight in zip(values, sizes, weights):
+            drawn[value] += size * min(weight, 1)
+        weights = [weight * goals[value] / drawn[value] for value, weight in zip(values, weights)]
+    assert [row.rate for row in rows] == pytest.approx([min(w, 1) for w in weights], abs=1e-3)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -69,3 +69,9 @@ def by_text_bytes(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[p
             room -= ends[-1] - ends[first]
     if held:
         yield pa.concat_batches(held)
+
+
+def map_texts(function: Callable[[pa.Array], pa.Array], texts: pa.Array, n_bytes: int) -> pa.Array:
+    """``function`` of one or more texts, given only about ``n_bytes`` of them at a time."""
+    parts = by_text_bytes([pa.record_batch({"text": texts})], n_bytes)
+    return pa.concat_arrays([function(part["text"]) for part in parts])

@@ -8,19 +8,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmood.llm.batches import map_texts
 from trailmood.llm.corpus import one_row_per_id, store, whole_text
+from trailmood.llm.tokenizer import TextEncoder, WithCode
+from trailmood.llm.topics import LearnedTopics
 from trailmood.primitives.joins import fits_broadcast, join_lookup, with_group_totals
+from trailmood.scratch import discard
 
-# Lower-case phrases that mark a topic, for corpora that come without topic labels.
-TOPIC_KEYWORDS = {
-    "legal": ("copyright", "license", "licence", "rights reserved", "privacy policy", "terms of"),
-    "computing": ("http://", "https://", "password", "token", "api_key", "function"),
-    "contact": ("@", "phone", "e-mail"),
-}
-NO_TOPIC = "general"
+_TEXT_BYTES_PER_BATCH = 12 << 20
 
 # Weights of cells whose targets conflict drift apart without end; this keeps them finite.
 _WEIGHT_RANGE = (1e-12, 1e12)
@@ -30,19 +28,20 @@ _WEIGHT_RANGE = (1e-12, 1e12)
 class Margin:
     """A dimension and the shares of the sampled tokens that its values should get.
 
-    ``shares`` gives relative weights by value, as text or None; a value that it leaves out gets
-    nothing. Without it, a value's weight is its tokens to the power ``exponent``: 1 keeps the
-    corpus's proportions and 0 levels them.
+    ``value`` is a column of the documents, or topics to be learned from them. ``shares`` gives
+    relative weights by value, as text or None; a value that it leaves out gets nothing. Without it,
+    a value's weight is its tokens to the power ``exponent``: 1 keeps the corpus's proportions and 0
+    levels them.
     """
 
-    value: Column
+    value: Column | LearnedTopics
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
 
     def weight(self, value: Column, n_tokens: Column) -> Column:
         """The relative weight of a value that has this many tokens."""
         if self.shares is None:
-            return F.pow(n_tokens, self.exponent)
+            return F.when(n_tokens > 0, F.pow(n_tokens, self.exponent)).otherwise(0.0)
         named = [F.lit(x) for k, v in self.shares.items() if k is not None for x in (k, float(v))]
         share = F.try_element_at(F.create_map(*named).cast("map<string, double>"), value)
         return F.coalesce(F.when(value.isNull(), self.shares.get(None)), share, F.lit(0.0))
@@ -53,12 +52,20 @@ class Raking:
     """How far weights may go, and when the fitting stops.
 
     No document is drawn more than ``max_epochs`` times. The fit is done when no value misses its
-    target by more than ``tolerance`` of the sample's tokens.
+    target by more than ``tolerance`` of the sample's tokens. It takes as many sweeps as that needs,
+    and gives up only if ``patience`` sweeps together lower the miss by less than a hundredth.
     """
 
     max_epochs: float = 1.0
     tolerance: float = 1e-6
-    max_sweeps: int = 200
+    patience: int = 100
+
+    def goes_on(self, misses: Sequence[float]) -> bool:
+        """Whether to sweep again after sweeps with these misses, as shares of the sample."""
+        recent, earlier = misses[-self.patience :], misses[: -self.patience]
+        if recent and recent[-1] <= self.tolerance:
+            return False
+        return not earlier or min(recent) < 0.99 * min(earlier)
 
 
 def word_count() -> Column:
@@ -66,21 +73,23 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"\S+"))
 
 
-def keyword_topic(keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """The topic with the most of its keywords in ``text``; ties go to the first listed."""
-    text = F.lower(whole_text())
-    hits = {NO_TOPIC: F.lit(0)}
-    hits |= {name: sum(text.contains(w).cast("int") for w in ws) for name, ws in keywords.items()}
-    entries = [
-        F.struct(count.alias("hits"), F.lit(-rank).alias("precedence"), F.lit(name).alias("topic"))
-        for rank, (name, count) in enumerate(hits.items())
-    ]
-    return F.array_max(F.array(*entries))["topic"]
+def token_count(spark: SparkSession, tokenizer_path: str | None = None) -> Column:
+    """The number of ids that a tokenizer, by default that of ``TextEncoder``, gives ``text``."""
+    encoder = spark.sparkContext.broadcast(WithCode(TextEncoder(tokenizer_path)))
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        def lengths(some: pa.Array) -> pa.Array:
+            return pa.array(np.diff(encoder.value.encode(some, end_id=0).offsets) - 1, pa.int64())
+
+        return map_texts(lengths, texts, _TEXT_BYTES_PER_BATCH)
 
+    return count(whole_text())
 
-def tempered_margins(exponent: float = 0.7) -> dict[str, Margin]:
-    """Margins for ``source``, ``lang`` and keyword topic that favour their smaller values."""
-    values = {"source": F.col("source"), "lang": F.col("lang"), "topic": keyword_topic()}
+
+def tempered_margins(exponent: float = 0.7, n_topics: int = 8) -> dict[str, Margin]:
+    """Margins for ``source``, ``lang`` and learned topic that favour their smaller values."""
+    values = {"source": F.col("source"), "lang": F.col("lang"), "topic": LearnedTopics(n_topics)}
     return {name: Margin(value, exponent=exponent) for name, value in values.items()}
 
 
@@ -96,37 +105,59 @@ def mix_documents(
     """Per document: ``doc_id``, its value per margin, ``n_tokens``, ``rate`` and ``n_copies``.
 
     The sample should hold ``token_share`` of the corpus's tokens, counted by ``n_tokens`` or else
-    as words. Documents alike in all margins form a cell. Iterative proportional fitting scales the
-    cells' weights to each margin in turn until all are met, which keeps the associations between
-    the dimensions. ``rate`` is the calibrated weight: the expected number of copies, and so a
-    probability unless ``max_epochs`` exceeds 1. ``n_copies`` is drawn by a hash of id and seed.
+    by ``token_count``. Documents alike in all margins form a cell. Iterative proportional fitting
+    scales the cells' weights to each margin in turn until all are met, which keeps the associations
+    between the dimensions. ``rate`` is the calibrated weight: the expected number of copies, and so
+    a probability unless ``max_epochs`` exceeds 1. ``n_copies`` is drawn by a hash of id and seed.
 
     A value that has too few tokens for its share gives all it has, and the others make up for it.
-    If the margins cannot be met together, there is a warning and the last fit is used. Null is a
-    value like any other. A document without tokens has rate 0. Rows without an id are left out;
-    rows that share one count once.
+    If the margins cannot be met together, there is a warning and the later margins prevail. Either
+    shows in ``<margin>_wanted`` and ``<margin>_reached``, the shares of the sample that the
+    document's value should get and is expected to; see also ``mixture_report``.
+
+    Null is a value like any other. A document without tokens has rate 0. Rows without an id are
+    left out; rows that share one count once.
     Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     if not margins or token_share <= 0:
         raise ValueError("mixing needs a margin and a positive share of the tokens")
-    # Inside a struct, null equals null, so cells and margins can be joined on.
-    values = [F.struct(m.value.cast("string").alias("value")).alias(n) for n, m in margins.items()]
-    size = F.greatest((word_count() if n_tokens is None else n_tokens).cast("bigint"), F.lit(0))
-    sized = one_row_per_id(docs).select(
-        "doc_id", F.struct(*values).alias("cell"), size.alias("n_tokens")
-    )
-    sized = store(sized, "document-sizes")
+    size = token_count(docs.sparkSession) if n_tokens is None else n_tokens
+    sized = _cells_and_sizes(one_row_per_id(docs), margins, size)
     rates = _calibrate(sized, margins, token_share, raking)
 
-    rate = F.when(F.col("n_tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
+    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
-    return join_lookup(sized, rates, ["cell"], "left").select(
+    return join_lookup(sized, rates, ["cell"]).select(
         "doc_id",
         *[F.col("cell")[name]["value"].alias(name) for name in margins],
         "n_tokens",
         rate.alias("rate"),
         (F.floor(rate) + (draw < rate % 1).cast("int")).alias("n_copies"),
+        *[f"{name}_{share}" for name in margins for share in ("wanted", "reached")],
+    )
+
+
+def mixture_report(mixed: DataFrame, margins: Mapping[str, Margin]) -> DataFrame:
+    """Per ``margin`` and ``value`` of ``mix_documents``: its tokens, and its shares of the sample.
+
+    ``wanted`` is the target, ``reached`` what the rates lead one to expect and ``drawn`` what the
+    draw gave. The last is null if nothing was drawn at all.
+    """
+    entries = [
+        F.struct(
+            F.lit(name).alias("margin"),
+            F.col(name).alias("value"),
+            *[F.col(f"{name}_{share}").alias(share) for share in ("wanted", "reached")],
+        )
+        for name in margins
+    ]
+    values = (
+        mixed.select("n_tokens", "n_copies", F.inline(F.array(*entries)))
+        .groupBy("margin", "value", "wanted", "reached")
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.expr("sum(n_tokens * n_copies)").alias("drawn"))
     )
+    values = with_group_totals(store(values, "shares"), ["margin"], total=F.sum("drawn"))
+    return values.withColumn("drawn", F.try_divide("drawn", "total")).drop("total")
 
 
 def sample_documents(docs: DataFrame, margins: Mapping[str, Margin], **options) -> DataFrame:
@@ -137,29 +168,72 @@ def sample_documents(docs: DataFrame, margins: Mapping[str, Margin], **options)
     return wrapped.join(drawn.select("doc_id", copies), "doc_id").select("row.*")
 
 
+def _cells_and_sizes(docs: DataFrame, margins: Mapping[str, Margin], size: Column) -> DataFrame:
+    """A stored table of ``doc_id``, ``cell`` and ``n_tokens``, from one pass over the texts."""
+    learned = {n: m.value for n, m in margins.items() if isinstance(m.value, LearnedTopics)}
+    given = [(m.value.features() if n in learned else m.value).alias(n) for n, m in margins.items()]
+    size = F.greatest(size.cast("bigint"), F.lit(0)).alias("n_tokens")
+    profiles = store(docs.select("doc_id", F.struct(*given).alias("given"), size), "profiles")
+    values = {name: F.col("given")[name] for name in margins}
+    values |= {name: topics.fit(profiles, values[name]) for name, topics in learned.items()}
+    # Inside a struct, null equals null, so cells and margins can be joined on.
+    cell = [F.struct(value.cast("string").alias("value")).alias(n) for n, value in values.items()]
+    sized = store(profiles.select("doc_id", F.struct(*cell).alias("cell"), "n_tokens"), "sizes")
+    discard(profiles)
+    return sized
+
+
 def _calibrate(
     sized: DataFrame, margins: Mapping[str, Margin], token_share: float, raking: Raking
+) -> DataFrame:
+    """A stored table of each ``cell``'s ``rate``, and the shares that its values want and reach."""
+    keys = {name: f"key_{number}" for number, name in enumerate(margins)}
+    cells = sized.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
+    cells = store(cells.withColumns({key: F.col("cell")[n] for n, key in keys.items()}), "cells")
+    rates = _rates(cells, {keys[name]: margins[name] for name in margins}, token_share, raking)
+    rated = store(cells.join(rates, "cell", "left").fillna({"rate": 0.0}), "cell-rates")
+
+    described, expected = rated, F.sum(F.col("rate") * F.col("n_tokens"))
+    for name, margin in margins.items():
+        weight = margin.weight(F.col(keys[name])["value"], F.sum("n_tokens"))
+        values = rated.groupBy(keys[name]).agg(weight.alias("weight"), expected.alias("expected"))
+        all_weights, all_expected = values.agg(F.sum("weight"), F.sum("expected")).first()
+        all_weights = sum(margin.shares.values()) if margin.shares else all_weights
+        shares = values.select(
+            keys[name],
+            F.round(values.weight / (all_weights or 1), 9).alias(f"{name}_wanted"),
+            F.round(values.expected / (all_expected or 1), 9).alias(f"{name}_reached"),
+        )
+        described = join_lookup(described, shares, [keys[name]])
+    described = store(described.drop("n_tokens", *keys.values()), "cell-shares")
+    discard(cells, rated)
+    return described
+
+
+def _rates(
+    cells: DataFrame, margins: Mapping[str, Margin], token_share: float, raking: Raking
 ) -> DataFrame:
     """``rate`` per ``cell``, for the cells that have tokens and that no margin excludes."""
-    keys = [f"key_{number}" for number in range(len(margins))]
-    cells = sized.where("n_tokens > 0").groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
-    cells = store(cells.withColumns({k: F.col("cell")[n] for k, n in zip(keys, margins)}), "cells")
     wanted = token_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
-    for key, margin in zip(keys, margins.values()):
+    cells = cells.where("n_tokens > 0")
+    for key, margin in margins.items():
         cells = cells.where(margin.weight(F.col(key)["value"], F.col("n_tokens")) > 0)
     budget = min(wanted, raking.max_epochs * (cells.agg(F.sum("n_tokens")).first()[0] or 0))
     if not budget:
         return cells.select("cell", F.lit(0.0).alias("rate"))
 
     aimed = cells.withColumn("weight", F.lit(min(token_share, raking.max_epochs) / 2))
-    for key, margin in zip(keys, margins.values()):
+    for key, margin in margins.items():
         aimed = join_lookup(aimed, _goals(cells, key, margin, budget, raking.max_epochs), [key])
     aimed = store(aimed, "cell-goals")
     rake = _rake_in_memory if fits_broadcast(aimed) else _rake_in_spark
-    raked, miss = rake(aimed, keys, raking, raking.tolerance * budget)
-    if miss > raking.tolerance * budget:
-        warnings.warn(f"the margins conflict: one is missed by {miss / budget:.4%} of the tokens")
-    return raked.select("cell", F.least("weight", F.lit(float(raking.max_epochs))).alias("rate"))
+    raked, miss = rake(aimed, list(margins), raking, budget)
+    discard(aimed)
+    if miss > raking.tolerance:
+        warnings.warn(f"the margins conflict: no sweep lowers a miss of {miss:.4%} of the tokens")
+    # Rounding hides the order in which the cells were added up.
+    rate = F.round(F.least("weight", F.lit(float(raking.max_epochs))), 10)
+    return raked.select("cell", rate.alias("rate"))
 
 
 def _goals(
@@ -183,7 +257,7 @@ def _goals(
 
 
 def _rake_in_memory(
-    cells: DataFrame, keys: Sequence[str], raking: Raking, allowed_miss: float
+    cells: DataFrame, keys: Sequence[str], raking: Raking, budget: float
 ) -> tuple[DataFrame, float]:
     """The fitted ``weight`` of each cell and the largest miss, for a table measured to be small.
 
@@ -196,7 +270,8 @@ def _rake_in_memory(
         values = table[key].combine_chunks().field("value").dictionary_encode("encode")
         margins.append((values.indices.to_numpy(), table[f"goal_{key}"].to_numpy()))
 
-    for _ in range(raking.max_sweeps):
+    misses: list[float] = []
+    while raking.goes_on(misses):
         miss = 0.0
         for value, goal in margins:
             drawn = tokens * np.minimum(weights, raking.max_epochs)
@@ -205,32 +280,32 @@ def _rake_in_memory(
             base = np.where((total < goal) & (free > 0), free, total)
             weights = (weights * (1 + (goal - total) / base)).clip(*_WEIGHT_RANGE)
             miss = max(miss, np.abs(goal - total).max())
-        if miss <= allowed_miss:
-            break
+        misses.append(miss / budget)
     raked = pa.table({"cell": table["cell"], "weight": weights})
-    return cells.sparkSession.createDataFrame(raked), miss
+    return cells.sparkSession.createDataFrame(raked), misses[-1]
 
 
 def _rake_in_spark(
-    cells: DataFrame, keys: Sequence[str], raking: Raking, allowed_miss: float
+    cells: DataFrame, keys: Sequence[str], raking: Raking, budget: float
 ) -> tuple[DataFrame, float]:
     """The same steps as ``_rake_in_memory`` for any number of cells, such as one per web site."""
     weight, total, free = F.col("weight"), F.col("total"), F.col("free")
     drawn = F.col("n_tokens") * F.least(weight, F.lit(raking.max_epochs))
     sums = {"total": F.sum(drawn), "free": F.sum(F.when(weight < raking.max_epochs, drawn))}
     lowest, highest = map(F.lit, _WEIGHT_RANGE)
-    for _ in range(raking.max_sweeps):
-        cells = cells.withColumn("miss", F.lit(0.0))
+    misses: list[float] = []
+    while raking.goes_on(misses):
+        miss = F.lit(0.0)
         for key in keys:
             lack = F.col(f"goal_{key}") - total
             scaled = weight * (1 + lack / F.when((lack > 0) & (free > 0), free).otherwise(total))
             step = {
                 "weight": F.least(F.greatest(scaled, lowest), highest),
-                "miss": F.greatest("miss", F.abs(lack)),
+                "miss": F.greatest(miss, F.abs(lack)),
             }
-            cells = with_group_totals(cells, [key], **sums).withColumns(step).drop(*sums)
-            cells = store(cells, "raked")
-        miss = cells.agg(F.max("miss")).first()[0]
-        if miss <= allowed_miss:
-            break
-    return cells, miss
+            totals = store(cells.groupBy(key).agg(*[sums[n].alias(n) for n in sums]), "totals")
+            raked = store(join_lookup(cells, totals, [key]).withColumns(step).drop(*sums), "raked")
+            discard(cells, totals)
+            cells, miss = raked, F.col("miss")
+        misses.append(cells.agg(F.max("miss")).first()[0] / budget)
+    return cells, misses[-1]
