@@ -20,14 +20,12 @@ from trailmood.llm.corpus import store, whole_text
 from trailmood.primitives.joins import join_lookup
 from trailmood.primitives.ranking import first_per_group, top_per_group
 from trailmood.scratch import discard
-from trailmood.settings import spark_settings
 
 WINDOW_BYTES = 64
 
 _VALIDATE_EVERY = 5
 # A label with fewer texts than this weighs less, since it may well be a stray one.
 _TEXTS_FOR_FULL_WEIGHT = 20
-_TRIMMED_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def has_letter(text: Column) -> Column:
@@ -45,9 +43,10 @@ def sample_examples(docs: DataFrame, per_language: int, in_all: int, seed: int)
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    usable = usable.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    draws = usable.select("lang", "draw").distinct()
-    chosen = top_per_group(draws, ["lang"], ["draw"], per_language, "rank")
+    usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
+    draws = store(usable.select("lang", "draw").distinct(), "text-draws")
+    contenders = _smallest_steps(draws, per_language)
+    chosen = top_per_group(contenders, ["lang"], ["draw"], per_language, "rank")
     chosen = chosen.orderBy("rank", "lang").limit(in_all)
     n_texts = F.count("*").over(Window.partitionBy("lang"))
     is_aside = F.col("rank") % _VALIDATE_EVERY == 0
@@ -58,11 +57,10 @@ def sample_examples(docs: DataFrame, per_language: int, in_all: int, seed: int)
         (~is_aside).alias("trains"),
         (is_aside | (n_texts < _VALIDATE_EVERY)).alias("validates"),
     )
-    with spark_settings(docs.sparkSession, {_TRIMMED_BEFORE_SHUFFLE: max(per_language, 1000)}):
-        chosen = store(chosen, "chosen-texts")
+    chosen = store(chosen, "chosen-texts")
     texts = join_lookup(usable, chosen, ["lang", "draw"])
     examples = store(first_per_group(texts, ["lang", "draw"], ["text"]), "language-examples")
-    discard(chosen)
+    discard(draws, chosen)
     return examples
 
 
@@ -108,3 +106,12 @@ def as_columns(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """One column per start: the next ``WINDOW_BYTES`` bytes, padded from its end on."""
     at = starts + np.arange(WINDOW_BYTES)[:, None]
     return np.where(at < ends, data.take(at, mode="clip").astype(np.intp), PAD)
+
+
+def _smallest_steps(draws: DataFrame, n: int) -> DataFrame:
+    """Each language's ``n`` smallest draws and about a fifth more, found without ranking all."""
+    stepped = draws.withColumn("step", F.floor(4 * F.log2(F.col("draw") + 1.0)))
+    n_before = F.sum("count").over(Window.partitionBy("lang").orderBy("step")) - F.col("count")
+    steps = stepped.groupBy("lang", "step").count().withColumn("n_before", n_before)
+    needed = store(steps.where(F.col("n_before") < n), "draw-steps")
+    return join_lookup(stepped, needed, ["lang", "step"], "left_semi")
