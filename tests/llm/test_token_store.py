@@ -1,5 +1,6 @@
 """Token ids against the tokenizer library, and their codes and files by round trip."""
 
+import io
 import os
 import pickle
 import random
@@ -26,7 +27,8 @@ from tests.llm.corpora import (
 )
 from trailmood.llm import queries
 from trailmood.llm.addressable_codes import AddressableCodes, encode
-from trailmood.llm.token_store import TokenStore, write_token_store
+from trailmood.llm.batches import Ragged
+from trailmood.llm.token_store import Segment, TokenStore, write_token_store
 from trailmood.llm.tokenizer import TextEncoder, WithCode
 
 
@@ -107,3 +109,33 @@ def test_the_query_reports_what_the_files_hold(spark, data_root):
         start += len(ids)
     result = queries.stored_token_ids(spark, str(data_root / "sf0.001"))
     assert by_id(result, "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_one_token_of_a_remote_file_takes_a_few_pages(tmp_path):
+    class CountingFile(io.BytesIO):
+        n_bytes = 0
+
+        def read(self, size):
+            self.n_bytes += size
+            return super().read(size)
+
+    draw = np.random.default_rng(0)
+    ids = np.minimum(draw.zipf(1.2, 3_000_000), 50_000).astype("<u4")
+    path = tmp_path / "segment.dac"
+    Segment.write(path.as_uri(), np.arange(30_000), Ragged(ids, np.arange(30_001) * 100))
+    remote, position = CountingFile(path.read_bytes()), 2_000_000 + ids[2_000_000:].argmax()
+    segment = Segment(pa.PythonFile(remote, mode="r"))
+    assert segment.codes.take([position]).tolist() == [50_000]
+    assert remote.n_bytes < 0.03 * path.stat().st_size
+    assert np.array_equal(segment.read(0, len(ids)), ids) and segment.doc_ids[-1] == 29_999
+    assert remote.n_bytes <= path.stat().st_size
+
+
+def test_a_target_that_the_tasks_cannot_reach_fails_before_any_text_is_read(
+    spark, tmp_path, monkeypatch
+):
+    elsewhere = (tmp_path / "not-mounted").as_uri()
+    monkeypatch.setattr("trailmood.llm.token_store._segment_folder", lambda *_: elsewhere)
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "raise_error('read') AS text")
+    with pytest.raises(Exception, match="cannot reach"):
+        write_token_store(unreadable, str(tmp_path / "store"), end_id=2)

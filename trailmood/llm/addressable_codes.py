@@ -20,6 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from trailmood.llm.paged_files import Items, Source, items_at, read_items
+
 _SPAN_WORDS = 1024
 _VALUES_PER_STEP = 1 << 16
 _BITS_PER_MARK = 1 + 16 / 64
@@ -27,10 +29,10 @@ _BITS_PER_MARK = 1 + 16 / 64
 
 class _Level(NamedTuple):
     width: int
-    chunks: np.ndarray
-    bitmap: np.ndarray | None = None
-    span_ranks: np.ndarray | None = None
-    word_ranks: np.ndarray | None = None
+    chunks: Items
+    bitmap: Items | None = None
+    span_ranks: Items | None = None
+    word_ranks: Items | None = None
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -48,17 +50,17 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class AddressableCodes:
-    """Reads codes in place. Over a memory-mapped file, only the pages asked for are loaded."""
+    """Reads the codes from byte ``start`` on in place, touching only the pages asked for."""
 
-    def __init__(self, buffer: memoryview | bytes):
-        self._buffer, self._at = buffer, 0
-        shapes = self._next("<u8", 2 * int(self._next("<u8", 1)[0])).reshape(-1, 2).tolist()
+    def __init__(self, source: Source, start: int = 0):
+        n_levels = int(read_items(source, start, "<u8", 1)[0])
+        shapes = read_items(source, start + 8, "<u8", 2 * n_levels).reshape(-1, 2).tolist()
+        self._source, self._at = source, start + 8 + 16 * n_levels
         self._length = shapes[0][1]
         self._levels = []
         for level, (width, count) in enumerate(shapes):
-            packed = self._next("u1", -(-width * count // 8) + 8)
             # The eight bytes from every byte on, so that any chunk is one load and a shift.
-            chunks = np.ndarray(len(packed) - 7, "<u8", packed, strides=(1,))
+            chunks = self._next("<u8", -(-width * count // 8) + 1, stride=1)
             n_words = -(-count // 64)
             sizes = [("<u8", n_words), ("<u8", -(-n_words // _SPAN_WORDS)), ("<u2", n_words)]
             directory = [self._next(*size) for size in sizes] if level < len(shapes) - 1 else []
@@ -87,10 +89,12 @@ class AddressableCodes:
             shift += level.width
         return values
 
-    def _next(self, item_type: str, count: int) -> np.ndarray:
-        array = np.frombuffer(self._buffer, item_type, count, self._at)
-        self._at += array.nbytes + -array.nbytes % 8
-        return array
+    def _next(self, item_type: str, count: int, stride: int = 0) -> Items:
+        items = items_at(self._source, self._at, item_type, count, stride)
+        item_bytes = np.dtype(item_type).itemsize
+        n_bytes = (count - 1) * (stride or item_bytes) + item_bytes
+        self._at += n_bytes + -n_bytes % 8
+        return items
 
 
 def _best_widths(values: np.ndarray) -> list[int]:

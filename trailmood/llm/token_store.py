@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from urllib.parse import quote
 
 import numpy as np
@@ -27,6 +28,7 @@ from trailmood.functions.columns import long_array
 from trailmood.llm.addressable_codes import AddressableCodes, encode
 from trailmood.llm.batches import Ragged, by_text_bytes
 from trailmood.llm.corpus import store
+from trailmood.llm.paged_files import PagedFile, Source, read_items
 from trailmood.llm.ranges import block_starts, texts_in_id_order
 from trailmood.llm.tokenizer import TextEncoder, WithCode
 from trailmood.primitives.joins import join_lookup
@@ -62,6 +64,7 @@ def write_token_store(
     folder = _segment_folder(spark, path)
     encoder = spark.sparkContext.broadcast(WithCode(TextEncoder(tokenizer_path)))
     Location(spark, f"{path}/segments").make_folder()
+    _require_reachable(spark, folder)
 
     def write_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
@@ -95,7 +98,7 @@ class TokenStore:
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                segment = Segment(f"{folder}/{entry['file']}")
+                segment = Segment(f"{folder}/{entry['file']}", whole=True)
                 columns = {
                     "doc_id": segment.doc_ids,
                     "start": entry["start"] + segment.offsets[:-1],
@@ -135,20 +138,26 @@ class TokenStore:
 class Segment:
     """One file of a store. It needs no Spark, so a training loader can open it too.
 
-    A file on a mounted disk is memory-mapped; one in a remote store is fetched, but not decoded.
+    A file on a mounted disk is memory-mapped. One in a remote store is read by ranges, a few pages
+    for a token, unless it is wanted ``whole``, which takes one request.
     """
 
-    def __init__(self, uri: str):
-        system, path = fs.FileSystem.from_uri(uri)
-        opener = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
-        with opener(path) as file:
-            data = memoryview(file.read_buffer())
-        if bytes(data[:8]) != _MAGIC:
-            raise ValueError(f"{uri} is not a segment of a token store")
-        n_docs = int.from_bytes(data[8:16], "little")
-        index = np.frombuffer(data, "<i8", 2 * n_docs + 1, 16)
-        self.doc_ids, self.offsets = index[:n_docs], index[n_docs:]
-        self.codes = AddressableCodes(data[16 + index.nbytes :])
+    def __init__(self, file: str | pa.NativeFile, *, whole: bool = False):
+        self._source = _source_of(file, whole)
+        if read_items(self._source, 0, "u1", 8).tobytes() != _MAGIC:
+            raise ValueError(f"{file} is not a segment of a token store")
+        self._n_docs = int(read_items(self._source, 8, "<i8", 1)[0])
+        self.codes = AddressableCodes(self._source, 24 + 16 * self._n_docs)
+
+    @cached_property
+    def doc_ids(self) -> np.ndarray:
+        """The ids of the file's documents."""
+        return read_items(self._source, 16, "<i8", self._n_docs)
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """Where each document starts among the file's tokens, and where the last one ends."""
+        return read_items(self._source, 16 + 8 * self._n_docs, "<i8", self._n_docs + 1)
 
     def read(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` up to ``end``, counted within the file."""
@@ -167,5 +176,28 @@ class Segment:
             file.write(_MAGIC + index.tobytes() + encode(tokens.values))
 
 
+def _source_of(file: str | pa.NativeFile, whole: bool) -> Source:
+    if isinstance(file, str):
+        system, path = fs.FileSystem.from_uri(file)
+        opener = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
+        file = opener(path)
+    if whole or isinstance(file, pa.MemoryMappedFile):
+        with file:
+            return memoryview(file.read_buffer())
+    return PagedFile(file)
+
+
+def _require_reachable(spark: SparkSession, folder: str) -> None:
+    """Fail before any work if a task cannot see the folder; PyArrow ignores Hadoop's settings."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = fs.FileSystem.from_uri(folder)
+        if system.get_file_info(path).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"PyArrow on the executors cannot reach {folder}")
+        return batches
+
+    spark.range(1, numPartitions=1).mapInArrow(look, "id bigint").collect()
+
+
 def _segment_folder(spark: SparkSession, path: str) -> str:
     return quote(Location(spark, f"{path}/segments").uri(), safe=":/@").replace("s3a:", "s3:", 1)
