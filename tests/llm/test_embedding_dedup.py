@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, smallest_reachable
 from trailmood.llm.embedding_dedup import block_count, embedding_duplicates
-from trailmood.llm.int8_tiles import possible_pairs, quantise
+from trailmood.llm.int8_tiles import possible_pairs, quantise, unit_length
+from trailmood.llm.sphere_cells import choose_centres, place
 
 
 def cosines(vectors):
@@ -77,3 +78,36 @@ def test_blocks_grow_before_their_number_does_and_always_fit_in_memory(spark):
     tables = [(100, 64), (40_000, 64), (200_000, 64), (800_000, 64), (10**7, 64), (8192, 4096)]
     counts = [block_count(F.lit(n), F.lit(width), 8, 8192, 1 << 23) for n, width in tables]
     assert spark.range(1).select(F.array(*counts)).first()[0] == [1, 5, 8, 8, 96, 5]
+
+
+@pytest.mark.parametrize("n_dimensions, threshold", [(3, 0.95), (64, 0.95), (16, 0.5), (8, -0.2)])
+def test_of_two_linked_vectors_one_enters_the_others_cell(n_dimensions, threshold):
+    draw = np.random.default_rng(0)
+    ours = unit_length(draw.normal(size=(3000, n_dimensions)))
+    theirs = np.array([at_cosine(vector, threshold, draw) for vector in ours])
+    a, b = (place(side, ours[:200], threshold) for side in (ours, theirs))
+    our_visits, their_visits = (set(zip(side.visitor, side.cell)) for side in (a, b))
+    apart = np.flatnonzero(a.home != b.home)
+    assert len(apart) > 500
+    assert all((n, b.home[n]) in our_visits or (n, a.home[n]) in their_visits for n in apart)
+
+
+def test_clusters_keep_to_themselves_and_shapeless_vectors_get_one_cell():
+    draw = np.random.default_rng(0)
+    clusters = draw.normal(size=(50, 64))
+    units = unit_length(draw.choice(clusters, 20_000) + draw.normal(size=(20_000, 64)))
+    centres, _ = choose_centres(units[:2240], 200_000, 140, 100_000, 0.95)
+    placed = place(units, centres, 0.95)
+    residents = np.bincount(placed.home)
+    n_compared = residents[placed.home].sum() / 2 + residents[placed.cell].sum()
+    assert n_compared < 0.1 * len(units) ** 2 / 2
+
+    shapeless = unit_length(draw.normal(size=(800, 1024)))
+    assert len(choose_centres(shapeless, 200_000, 50, 8000, 0.95)[0]) == 1
+
+
+def test_a_dense_cloud_cut_by_many_cells_counts_each_link_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 5))
+    linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    found = grouped(spark, list(enumerate(vectors.tolist())), block_vectors=200)
+    assert [found[n][0] for n in range(len(vectors))] == linked.sum(axis=1).tolist()

@@ -1,34 +1,42 @@
 """Near-duplicate vectors by cosine, with no pair missed.
 
-1. Identical vectors are reduced to one. The rest are quantised to int8 and dealt into blocks.
-2. Every two blocks meet as codes alone, a quarter of the size of floats. Their tile products, with
-   each vector's error bound, rule out nearly all pairs. A task reports which vectors are left.
-3. Only those are fetched in full, and only their possible pairs are computed in double precision.
-   A task reports link counts and a spanning forest, so a crowd of near copies is never listed.
-
-The meetings of step 2 grow with the square of the blocks; that is the price of missing nothing.
-Every block travels to every other, so there are only as few as memory and the cluster's size allow.
+1. Identical vectors are reduced to one, and the rest are quantised to int8. Each has a home cell,
+   and visits only those other cells that an exact angular bound leaves open (``sphere_cells``).
+2. A cell's residents meet each other and its visitors, block by block and as codes alone. Their
+   tile products, with each vector's error bound, rule out nearly all pairs.
+3. The pairs left are cut into small parts, whose vectors are fetched in full and compared in double
+   precision. A task reports link counts and a spanning forest, never the links themselves.
+
+Vectors that fill many dimensions evenly give the bound nothing to hold on to. They stay in one
+cell, and the work on them grows with their square; that is the price of missing nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trailmood.llm.corpus import one_row_per_id, store
-from trailmood.llm.int8_tiles import code_type, possible_pairs, quantise, rescaled
+from trailmood.llm.int8_tiles import code_type, possible_pairs, quantise, rescaled, unit_length
+from trailmood.llm.sphere_cells import choose_centres, place
 from trailmood.primitives.graphs import component_labels, smallest_linked
 from trailmood.primitives.joins import join_lookup, with_group_totals
 from trailmood.scratch import discard
 from trailmood.settings import n_tasks
 
 _VECTOR = ["scope", "embedding"]
-_SPACE, _SPACE_SCHEMA = ["scope", "n_dimensions"], "scope string, n_dimensions int"
-_MEETING = [*_SPACE, "low", "high"]
+_SPACE, _SPACE_SCHEMA = ["scope", "n_dimensions"], "scope string, n_dimensions bigint"
+_CELL = [*_SPACE, "cell"]
+_MEETING = [*_CELL, "low", "high"]
+_VISIT = np.dtype([("node", "<i8"), ("cell", "<i4")])
+_SAMPLES_PER_CELL = 16
+_CELLS_PER_BLOCK = 32
+_PAIRS_PER_PART = 512
 _VALUES_PER_RECHECK = 1 << 18
 _MEETINGS_PER_TASK = 4
 
@@ -52,11 +60,10 @@ def embedding_duplicates(
     vectors of different lengths. Rows without an id are left out; rows that share one count once.
     Other columns play no part, and no rows give no rows.
 
-    With ``within``, such as a cluster id, only vectors with the same value of it are compared, and
-    the work grows with the squares of those groups instead.
+    With ``within``, such as a cluster id, only vectors with the same value of it are compared.
 
     ``block_vectors`` and ``max_block_values`` size the tasks, see ``block_count``, and never change
-    the result.
+    the result. The cells' centres are fitted on a sample of at most about ``max_block_values``.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine cannot be {threshold}")
@@ -67,11 +74,13 @@ def embedding_duplicates(
     usable = _has_direction(F.col("embedding"))
     distinct = vectors.where(usable).groupBy(*_VECTOR)
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
-    distinct = store(distinct.withColumn("n_dimensions", F.size("embedding")), "distinct-vectors")
+    distinct = distinct.withColumn("n_dimensions", F.size("embedding").cast("bigint"))
+    distinct = store(distinct, "distinct-vectors")
 
+    packets = store(_packets(distinct, threshold, block_vectors, max_block_values), "packets")
     sizing = n_tasks(vectors.sparkSession), block_vectors, max_block_values
-    n_blocks = block_count(F.count("*"), F.col("n_dimensions"), *sizing)
-    suspects = store(_screen(_blocks(distinct, n_blocks), threshold), "suspects")
+    suspects = store(_screen(_meetings(packets, *sizing), threshold), "suspects")
+    discard(packets)
     links = store(_recheck(suspects.join(distinct, ["node", *_SPACE]), threshold), "links")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     forest = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -109,65 +118,182 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _blocks(distinct: DataFrame, n_blocks: Column) -> DataFrame:
-    """One row per block of comparable vectors, with their ``nodes`` and packed ``codes``."""
+def _entry_type(n_dimensions: int) -> np.dtype:
+    return np.dtype([("node", "<i8"), ("home", "<i4"), *code_type(n_dimensions).descr])
 
-    def pack(rows: pa.Table) -> pa.Table:
-        block = rows.select([*_SPACE, "n_blocks", "block"]).slice(0, 1)
-        block = block.append_column("nodes", [[rows["node"].to_numpy().tobytes()]])
-        return block.append_column("codes", [[quantise(_matrix(rows)).tobytes()]])
 
-    dealt = with_group_totals(distinct, _SPACE, n_blocks=n_blocks)
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    schema = f"{_SPACE_SCHEMA}, n_blocks bigint, block bigint, nodes binary, codes binary"
-    return dealt.groupBy(*_SPACE, "block").applyInArrow(pack, schema)
+def _packets(
+    distinct: DataFrame, threshold: float, block_vectors: int, max_block_values: int
+) -> DataFrame:
+    """What each ``chunk`` of vectors brings to a ``cell``, as its residents or as its visitors.
 
+    A row has ``n_entries`` packed ``entries``. Residents come with the ``visits`` that they pay.
+    """
 
-def _screen(blocks: DataFrame, threshold: float) -> DataFrame:
-    """Per meeting of two blocks, the ``node`` and ``block`` of each vector in a possible pair."""
+    def fit(sample: pa.Table) -> pa.Table:
+        size = sample.select(["n_vectors", "n_cells", "capacity"]).slice(0, 1).to_pylist()[0]
+        units = unit_length(_matrix(sample.sort_by("draw")))
+        centres, n_entered = choose_centres(units, *size.values(), threshold)
+        chunk_vectors = min(block_vectors, size["capacity"] / max(1, n_entered / 4))
+        fitted = sample.select(_SPACE).slice(0, 1).append_column("centres", [[centres.tobytes()]])
+        return fitted.append_column("n_chunks", [[math.ceil(size["n_vectors"] / chunk_vectors)]])
+
+    def pack(fitted: pa.Table, rows: pa.Table) -> pa.Table:
+        chunk = fitted.drop_columns("centres").to_pylist()[0]
+        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, chunk["n_dimensions"])
+        packets = _chunk_packets(rows, centres, threshold) if len(rows) else []
+        return pa.Table.from_pylist([chunk | packet for packet in packets])
+
+    n_vectors, draw = F.col("n_vectors"), F.col("draw")
+    capacity = F.ceil(max_block_values / (F.col("n_dimensions") + _OVERHEAD_VALUES))
+    worthwhile = n_vectors * _CELLS_PER_BLOCK / block_vectors
+    n_cells = F.least(F.sqrt(n_vectors), worthwhile, capacity / _SAMPLES_PER_CELL)
+    drawn = distinct.withColumn("draw", F.xxhash64("node"))
+    sample = (
+        with_group_totals(drawn, _SPACE, n_vectors=F.count("*"), first=F.min("node"))
+        .withColumns({"n_cells": F.ceil(n_cells), "capacity": capacity})
+        .where(f"pmod(draw, n_vectors) < {_SAMPLES_PER_CELL} * n_cells OR node = first")
+    )
+    schema = f"{_SPACE_SCHEMA}, centres binary, n_chunks bigint"
+    fitted = store(sample.groupBy(*_SPACE).applyInArrow(fit, schema), "centres")
+
+    chunks = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk")
+    dealt = join_lookup(drawn, fitted.drop("centres"), _SPACE)
+    dealt = dealt.select(*_SPACE, F.pmod(draw, "n_chunks").alias("chunk"), "node", "embedding")
+    sides = fitted.select(*_SPACE, chunks, "centres"), dealt
+    left, right = (_spread(side, *_SPACE, "chunk") for side in sides)
+    schema = (
+        f"{_SPACE_SCHEMA}, chunk bigint, cell bigint, is_visitor boolean, n_entries bigint, "
+        "entries binary, visits binary"
+    )
+    return left.cogroup(right).applyInArrow(pack, schema)
+
+
+def _chunk_packets(rows: pa.Table, centres: np.ndarray, threshold: float) -> Iterator[dict]:
+    vectors = _matrix(rows)
+    home, visitor, visited = place(unit_length(vectors), centres, threshold)
+    coded, entries = quantise(vectors), np.empty(len(rows), _entry_type(vectors.shape[1]))
+    entries["node"], entries["home"] = rows["node"].to_numpy(), home
+    entries[list(coded.dtype.names)] = coded
+    visits = np.rec.fromarrays([entries["node"][visitor], visited], _VISIT)
+    paid = {cell: visits[own].tobytes() for cell, own in _by_value(home[visitor])}
+    for is_visitor, cells, members in ((False, home, entries), (True, visited, entries[visitor])):
+        for cell, own in _by_value(cells):
+            yield {
+                "cell": cell,
+                "is_visitor": is_visitor,
+                "n_entries": len(own),
+                "entries": members[own].tobytes(),
+                "visits": b"" if is_visitor else paid.get(cell, b""),
+            }
+
+
+def _meetings(packets: DataFrame, *sizing: int) -> DataFrame:
+    """Each packet once for every meeting of its ``block``. The visitors' blocks come last."""
+    is_visitor, n_home, n_away = F.col("is_visitor"), F.col("n_home"), F.col("n_away")
+
+    def n_blocks(side: Column) -> Column:
+        n_entries = F.sum(F.when(side, F.col("n_entries")).otherwise(0))
+        return block_count(n_entries, F.col("n_dimensions"), *sizing)
+
+    counts = {"n_home": n_blocks(~is_visitor), "n_away": n_blocks(is_visitor)}
+    block = F.when(is_visitor, n_home + F.col("chunk") % n_away).otherwise(F.col("chunk") % n_home)
+    n_met = F.when(is_visitor, n_home).otherwise(n_home + n_away)
+    return (
+        with_group_totals(packets, _CELL, **counts)
+        .where(n_home > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
 
-    def screen(sides: pa.Table) -> pa.Table:
-        record = code_type(sides["n_dimensions"][0].as_py())
-        coded = [np.frombuffer(codes.as_buffer(), record) for codes in sides["codes"]]
-        suspect = [np.zeros(len(side), bool) for side in coded]
-        for a, b in possible_pairs(coded[0], coded[-1], threshold):
-            suspect[0][a] = suspect[-1][b] = True
-        nodes = np.frombuffer(b"".join(sides["nodes"].to_pylist()), np.int64)
-        owners = np.repeat(np.arange(len(coded)), [side.sum() for side in suspect])
-        found = sides.select([*_MEETING, "block"]).take(owners)
-        return found.append_column("node", pa.array(nodes[np.concatenate(suspect)]))
 
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    meetings = blocks.withColumn("other", other).withColumns(ends).groupBy(*_MEETING)
-    schema = f"{_SPACE_SCHEMA}, low bigint, high bigint, block bigint, node bigint"
-    return meetings.applyInArrow(screen, schema)
+def _screen(meetings: DataFrame, threshold: float) -> DataFrame:
+    """The possible pairs: per ``part`` and ``node``, a bitmap of ``partners`` among its nodes."""
+
+    def screen(packets: pa.Table) -> pa.Table:
+        meeting, rows = packets.select(_MEETING).slice(0, 1).to_pylist()[0], []
+        for part, pairs in enumerate(_in_parts(_pairs_of_meeting(packets, threshold))):
+            nodes, places = np.unique(pairs, return_inverse=True)
+            is_pair = np.zeros((len(nodes), len(nodes)), bool)
+            is_pair[*places.reshape(pairs.shape)] = True
+            rows += [
+                meeting | {"part": part, "node": node, "partners": bitmap.tobytes()}
+                for node, bitmap in zip(nodes.tolist(), np.packbits(is_pair, axis=1))
+            ]
+        return pa.Table.from_pylist(rows)
+
+    schema = (
+        f"{_SPACE_SCHEMA}, cell bigint, low bigint, high bigint, part bigint, node bigint, "
+        "partners binary"
+    )
+    return _spread(meetings, *_MEETING).applyInArrow(screen, schema)
+
+
+def _pairs_of_meeting(packets: pa.Table, threshold: float) -> Iterator[np.ndarray]:
+    """Tile by tile, two rows of nodes: the possible pairs that no other meeting reports."""
+    meeting = packets.select(_MEETING).slice(0, 1).to_pylist()[0]
+
+    def unpacked(block: str, column: str, record: np.dtype) -> np.ndarray:
+        own = packets[column].filter(packets["block"].to_numpy() == meeting[block])
+        return np.frombuffer(b"".join(own.to_pylist()), record)
+
+    entry = _entry_type(meeting["n_dimensions"])
+    residents, visits = unpacked("low", "entries", entry), unpacked("low", "visits", _VISIT)
+    others = residents if meeting["low"] == meeting["high"] else unpacked("high", "entries", entry)
+    # Two that visit each other's cells meet in both, and are reported from the lower one.
+    by_node, visits = np.argsort(residents["node"]), visits[visits["cell"] < meeting["cell"]]
+    payers = by_node[np.searchsorted(residents["node"], visits["node"], sorter=by_node)]
+    met_before = np.sort(np.append(payers << 32 | visits["cell"], 2**62))
+    for a, b in possible_pairs(residents, others, threshold):
+        keys = a << 32 | others["home"][b]
+        is_new = met_before[np.searchsorted(met_before, keys)] != keys
+        yield np.stack([residents["node"][a[is_new]], others["node"][b[is_new]]])
+
+
+def _in_parts(tiles: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The tiles' pairs, gathered until there are ``_PAIRS_PER_PART``. A full tile stands alone."""
+    gathered = np.empty((2, 0), np.int64)
+    for pairs in tiles:
+        gathered = np.hstack([gathered, pairs])
+        if gathered.shape[1] >= _PAIRS_PER_PART:
+            yield gathered
+            gathered = gathered[:, :0]
+    if gathered.size:
+        yield gathered
 
 
 def _recheck(suspects: DataFrame, threshold: float) -> DataFrame:
-    """Per meeting and linked ``node``: its ``n_links`` there, and the ``root`` of its tree."""
+    """Per part and linked ``node``: its ``n_links`` there, and the ``root`` of its tree."""
 
     def recheck(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("block", "ascending"), ("node", "ascending")])
-        nodes, n_copies, blocks = (rows[name].to_numpy() for name in ("node", "n_copies", "block"))
+        rows = rows.sort_by("node")
+        nodes, n_copies = rows["node"].to_numpy(), rows["n_copies"].to_numpy()
+        bitmaps = np.frombuffer(b"".join(rows["partners"].to_pylist()), np.uint8)
+        a, b = np.nonzero(np.unpackbits(bitmaps.reshape(len(rows), -1), axis=1))
         vectors = rescaled(_matrix(rows))
-        coded, squares = quantise(vectors), np.einsum("ij,ij->i", vectors, vectors)
-        second = np.searchsorted(blocks, blocks[-1])
-        sides = (coded[:second], coded[second:]) if second else (coded, coded)
-
-        n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for a, b in possible_pairs(*sides, threshold):
-            b = b + second
-            close = _dot_products(vectors, a, b) / np.sqrt(squares[a] * squares[b]) >= threshold
-            a, b = a[close], b[close]
-            np.add.at(n_links, a, n_copies[b])
-            np.add.at(n_links, b, n_copies[a])
-            roots = smallest_linked(len(nodes), roots[a], roots[b])[roots]
-        found = pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]})
-        return found.filter(n_links > 0)
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        close = _dot_products(vectors, a, b) / np.sqrt(squares[a] * squares[b]) >= threshold
+        a, b, n_links = a[close], b[close], np.zeros(len(nodes), np.int64)
+        np.add.at(n_links, a, n_copies[b])
+        np.add.at(n_links, b, n_copies[a])
+        roots = nodes[smallest_linked(len(nodes), a, b)]
+        return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
     schema = "node bigint, n_links bigint, root bigint"
-    return suspects.groupBy(*_MEETING).applyInArrow(recheck, schema)
+    return _spread(suspects, *_MEETING, "part").applyInArrow(recheck, schema)
+
+
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups that are small beside the work on them, so Spark must not merge their partitions."""
+    return rows.toDF(*rows.columns).repartition(n_tasks(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the positions that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, firsts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, firsts[1:]))
 
 
 def _dot_products(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -23,13 +23,18 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The directions of finite, non-zero vectors, in double precision."""
+    vectors = rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def quantise(vectors: np.ndarray) -> np.ndarray:
     """Finite, non-zero vectors as records of ``code_type``."""
     coded = np.empty(len(vectors), code_type(vectors.shape[1]))
     for first in range(0, len(vectors), _TILE_ROWS):
         rows = slice(first, first + _TILE_ROWS)
-        units, tile = rescaled(vectors[rows]), coded[rows]
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        units, tile = unit_length(vectors[rows]), coded[rows]
         tile["scale"] = np.abs(units).max(axis=1) / 127
         tile["codes"] = np.rint(units / tile["scale"][:, None])
         tile["error"] = np.linalg.norm(units - tile["scale"][:, None] * tile["codes"], axis=1)
