@@ -3,17 +3,20 @@
 Every key, token and password here is made up for the test.
 """
 
+import base64
 import hashlib
+import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from trailmood.llm import queries
-from trailmood.llm.randomness import ENCODINGS, assess
+from trailmood.llm.randomness import ENCODINGS, TESTS, discovery_limits, with_scores
 from trailmood.llm.secret_scan import find_secrets
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -67,7 +70,8 @@ def test_the_scores_are_those_of_the_textbook_formulas(spark):
     in_classes = np.array([counts[:10].sum(), counts[10:].sum()])
     expected = np.array([10, 6]) * n / 16
     centred = values - 7.5
-    assert spark.range(1).select(assess(F.lit(token))).first()[0].asDict() == {
+    scored = with_scores(spark.createDataFrame([(token,)], "token string"))
+    assert scored.select("encoding", *TESTS).first().asDict() == {
         "encoding": "upper_hex",
         "symbols": pytest.approx(np.sqrt(2 * ((counts - n / 16) ** 2).sum() / (n / 16)) - 29**0.5),
         "classes": pytest.approx(np.sqrt(2 * ((in_classes - expected) ** 2 / expected).sum()) - 1),
@@ -86,7 +90,48 @@ def test_keys_of_every_encoding_are_found_among_ordinary_tokens(spark):
     assert len(found) >= 0.95 * len(keys)
 
 
-def test_a_doubtful_token_falls_among_many_ordinary_ones_of_its_length_only(spark):
-    doubtful, counter = "".join(random.Random(1).choices("0123456789", k=16)), "0000000000000001"
-    assert random_tokens_in(spark, [doubtful, f"{counter * 3} " * 3000]) == {doubtful}
-    assert random_tokens_in(spark, [doubtful, f"{counter} " * 3000]) == set()
+def test_the_limits_are_those_of_benjamini_hochberg_in_plain_python(spark):
+    draw, tokens = random.Random(0), []
+    for stratum in range(40):
+        length, n_ordinary = draw.choice([16, 20, 40]), draw.choice([0, 3, 100, 2000])
+        steps = [draw.gauss(38, 14) for _ in range(draw.choice([0, 1, 10, 200]))]
+        steps += [draw.gauss(draw.choice([100, 130]), 20) for _ in range(n_ordinary)]
+        tokens += [(stratum, length, min(max(math.ceil(step), 1), 101)) for step in steps]
+
+    expected = {}
+    for stratum, length in {token[:2] for token in tokens}:
+        steps = sorted(step for own, _, step in tokens if own == stratum)
+        inner, outer = (sum(low < step <= low + 20 for step in steps) for low in (80, 100))
+        power = 1 + max(math.log((outer + 15) / (inner + 10), 5.5 / 4.5), 0)
+        for rank, step in enumerate(steps, 1):
+            z = step / 20 - math.sqrt(1.4 * length + 3)
+            prior = 1 / (1 + math.exp(-1.5976 * z - 0.07056 * z**3))
+            fitted = inner * (step / 20) ** power / (5**power - 4**power)
+            p_value = (fitted + 10 * prior) / (len(steps) + 10)
+            if step <= 80 and p_value <= 0.05 * rank / len(steps):
+                expected[stratum] = step
+    table = spark.createDataFrame(tokens, "stratum int, length int, step int")
+    assert dict(discovery_limits(table, 0.05).collect()) == expected
+    assert len(set(expected.values())) > 5
+
+
+def test_a_doubtful_token_falls_among_nearly_random_ones_of_its_stratum_only(spark):
+    tokens = [(stratum, 20, 50) for stratum in "ab"] + [("a", 20, 101), ("b", 20, 90)] * 3000
+    table = spark.createDataFrame(tokens, "stratum string, length int, step int")
+    assert dict(discovery_limits(table, 0.05).collect()) == {"a": 50}
+
+
+def test_the_stated_rate_holds_on_real_source_code_and_numbers(spark):
+    draw, alphabet = random.Random(0), "".join(ENCODINGS["base62"])
+    keys = {"".join(draw.choices(alphabet, k=k)) for k in [20, 24, 32, 40] * 50}
+    code = [path.read_text() for path in sorted(Path(pyspark.__file__).parent.glob("ml*/**/*.py"))]
+    numbers = [f"{draw.random()} {draw.random() / 1e7} {draw.getrandbits(63)}" for _ in range(900)]
+    found = random_tokens_in(spark, [*code, *numbers, *sorted(keys)])
+    assert len(found - keys) <= 0.05 * len(found)
+    assert len(found & keys) >= 0.9 * len(keys)
+
+
+def test_a_token_of_two_megabytes_is_tested_to_its_end(spark):
+    key = base64.b64encode(random.Random(0).randbytes(1_500_000)).decode()
+    spoiled = key[:-3000] + "A" * 3000
+    assert random_tokens_in(spark, [f"blob {key} end", spoiled]) == {key}

@@ -1,31 +1,43 @@
-"""Tests of whether a token could be random symbols of some encoding, as Spark SQL expressions."""
+"""Tests of whether tokens could be random symbols of some encoding, in Spark SQL."""
 
 from __future__ import annotations
 
 import re
 import string
 from collections.abc import Callable
-from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The eight letters that make up two thirds of most writing in the Latin script, and the others.
+_LOWER = ["bcdfghjklmpquvwxyz", "aeinorst"]
+_UPPER = [letters.upper() for letters in reversed(_LOWER)]
+
 # Each encoding's alphabet, by class of symbol, from the narrowest alphabet to the widest.
 ENCODINGS = {
     "decimal": ["01234", "56789"],
     "hex": [string.digits, "abcdef"],
     "upper_hex": [string.digits, "ABCDEF"],
-    "base32": ["234567", string.ascii_uppercase],
-    "base36": [string.digits, string.ascii_lowercase],
-    "upper_base36": [string.digits, string.ascii_uppercase],
-    "base62": [string.ascii_uppercase, string.digits, string.ascii_lowercase],
-    "base64": [string.ascii_uppercase, string.digits, "+/", string.ascii_lowercase],
-    "base64url": [string.ascii_uppercase, string.digits, "-_", string.ascii_lowercase],
+    "base32": [*_UPPER, "234567"],
+    "base36": [string.digits, *_LOWER],
+    "upper_base36": [*_UPPER, string.digits],
+    "base62": [*_UPPER, string.digits, *_LOWER],
+    "base64": [*_UPPER, string.digits + "+/", *_LOWER],
+    "base64url": [*_UPPER, string.digits + "-_", *_LOWER],
 }
+TESTS = ("symbols", "classes", "runs", "serial")
+
+# A token's departure is the length of its four scores as a vector. That of a random token is nearly
+# always within this limit, so the tokens beyond it show what ordinary ones are like.
+RANDOM_LIMIT = 4
+STEPS_PER_UNIT = 20
+
+# Until a stratum shows otherwise, an ordinary token's squared departure is taken to grow by this
+# much per symbol, which nine in ten identifiers exceed. The belief counts as ten tokens.
+PRIOR_GROWTH, PRIOR_TOKENS = 1.4, 10
 
-# Names, paths and counters add at least about this much to the battery's statistic per symbol.
-ORDINARY_DEPARTURE = 1.0
-_TESTS = ("symbols", "classes", "runs", "serial")
+# Inside the tests, symbol number i of any alphabet is written as this string's character i.
+_NUMERALS = "".join(map(chr, range(48, 48 + 64)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,92 +45,112 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def assess(token: Column) -> Column:
-    """The battery's findings on a token of two or more symbols, or null if no encoding fits it.
+def with_scores(rows: DataFrame) -> DataFrame:
+    """Add the battery's findings on ``token``, which has two or more symbols.
 
     ``encoding`` is the narrowest that fits. ``symbols`` and ``classes`` (chi-squared uniformity),
-    ``runs`` and ``serial`` are standard scores, which are near 0 for a random token.
+    ``runs`` and ``serial`` are standard scores, which are near 0 for a random token, and make up
+    its ``departure``. All are null if the token is null or fits no encoding. Symbols are counted by
+    compiled string functions, so a token of any length costs about a microsecond per symbol.
     """
-    return let(
-        _infer_encoding(token),
-        lambda encoding: F.when(
-            encoding.isNotNull(),
-            let(_symbol_values(token, encoding.alphabet), lambda v: _battery(v, encoding)),
-        ),
+    encoding, n = F.col("_encoding"), F.octet_length("token")
+    size = F.octet_length(encoding.alphabet)
+    spellings = {
+        f"_{name}": F.call_function("translate", "token", encoding.alphabet, encoding[name])
+        for name in ("numerals", "classes", "halves")
+    }
+    by_symbol = [F.pow(_occurrences("_numerals", numeral), 2) for numeral in _NUMERALS]
+    by_class = [
+        F.zeroifnull(F.pow(_occurrences("_classes", numeral), 2) / F.get(encoding.shares, number))
+        for number, numeral in enumerate(_NUMERALS[: max(map(len, ENCODINGS.values()))])
+    ]
+    n_changes = _occurrences("_halves", "01") + _occurrences("_halves", "10")
+    scores = {
+        "symbols": _uniformity(size * sum(by_symbol), n, size),
+        "classes": _uniformity(sum(by_class), n, F.size(encoding.shares)),
+        "runs": (2 * n_changes - (n - 1)) / F.sqrt(n - 1),
+        "serial": _serial_correlation(F.col("_numerals"), size),
+    }
+    spelled = rows.withColumn("_encoding", _infer_encoding(F.col("token"))).withColumns(spellings)
+    scored = spelled.select(
+        *rows.columns,
+        encoding.label.alias("encoding"),
+        *[F.when(encoding.isNotNull(), score).alias(test) for test, score in scores.items()],
     )
+    return scored.withColumn("departure", F.sqrt(sum(F.pow(test, 2) for test in TESTS)))
+
 
+def departure_step() -> Column:
+    """``departure`` in whole steps, rounded up, with one step for all beyond the bands."""
+    step = F.ceil(F.col("departure") * STEPS_PER_UNIT)
+    return F.least(step, F.lit((RANDOM_LIMIT + 2) * STEPS_PER_UNIT + 1))
 
-def ordinary_p_value(scores: Column, length: Column) -> Column:
-    """The chance that an ordinary token of this length would look as random as these scores.
 
-    This is an equivalence test. The squared scores of an ordinary token sum to a noncentral
-    chi-squared whose noncentrality grows with its length, so a short token can never be strong
-    evidence, and a long one is by merely passing the battery.
+def discovery_limits(tokens: DataFrame, rate: float) -> DataFrame:
+    """Per ``stratum``, the last ``step`` that the Benjamini-Hochberg procedure finds random.
+
+    ``tokens`` has ``stratum``, ``length`` and ``step`` of each distinct token. A step's p-value
+    is the share of ordinary tokens that depart no further. Their number is fitted as a power of the
+    departure, on the tokens in two bands just beyond ``RANDOM_LIMIT``, and carried on inwards. A
+    small stratum leans on the prior instead, by which passing the battery is weak evidence for a
+    short token and strong evidence for a long one.
     """
-    statistic = sum(scores[test] * scores[test] for test in _TESTS)
-    z = F.sqrt(statistic) - F.sqrt(ORDINARY_DEPARTURE * length + (len(_TESTS) - 1))
+    counts = tokens.groupBy("stratum", "step").agg(F.count("*").alias("n"), F.sum("length"))
+    stratum, departure = Window.partitionBy("stratum"), F.col("step") / STEPS_PER_UNIT
+    n_tokens, edge = F.sum("n").over(stratum), RANDOM_LIMIT + 1
+    n_inner, n_outer = (
+        F.sum(F.when(F.ceil(departure) == band, F.col("n")).otherwise(0)).over(stratum)
+        for band in (edge, edge + 1)
+    )
+    # With few tokens in the bands their ratio is drawn towards 1.5, which is that of a cube.
+    ratio = (n_outer + 1.5 * PRIOR_TOKENS) / (n_inner + PRIOR_TOKENS)
+    power = 1 + F.greatest(F.log((edge + 0.5) / (edge - 0.5), ratio), F.lit(0.0))
+    n_fitted = n_inner * F.pow(departure / edge, power) / (1 - F.pow(RANDOM_LIMIT / edge, power))
+
+    length = F.sum("sum(length)").over(stratum) / n_tokens
+    z = departure - F.sqrt(PRIOR_GROWTH * length + len(TESTS) - 1)
     # The logistic approximation of the normal distribution, by Bowling et al.
-    return let(z, lambda z: 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z)))
+    prior = 1 / (1 + F.exp(-1.5976 * z - 0.07056 * F.pow(z, 3)))
+    p_value = (n_fitted + PRIOR_TOKENS * prior) / (n_tokens + PRIOR_TOKENS)
+    passes = p_value <= rate * F.sum("n").over(stratum.orderBy("step")) / n_tokens
+    passing = counts.withColumn("passes", passes & (departure <= RANDOM_LIMIT)).where("passes")
+    return passing.groupBy("stratum").agg(F.max("step").alias("step"))
 
 
 def _infer_encoding(token: Column) -> Column:
     def described(name: str, classes: list[str]) -> Column:
         alphabet = "".join(classes)
-        encoding = F.struct(
-            F.lit(name).alias("label"),
-            F.lit(alphabet).alias("alphabet"),
-            F.lit(list(accumulate(map(len, classes), initial=0))).alias("class_bounds"),
-        )
-        return F.when(token.rlike(rf"\A[{re.escape(alphabet)}]+\z"), encoding)
+        fields = {
+            "label": name,
+            "alphabet": alphabet,
+            "numerals": _NUMERALS,
+            "classes": "".join(numeral * len(own) for numeral, own in zip(_NUMERALS, classes)),
+            "halves": "".join(half * (len(alphabet) // 2) for half in "01"),
+            "shares": [len(own) / len(alphabet) for own in classes],
+        }
+        encoding = F.struct(*[F.lit(value).alias(field) for field, value in fields.items()])
+        return F.when(token.rlike(rf"\A[{re.escape(alphabet)}]++\z"), encoding)
 
     return F.coalesce(*[described(name, classes) for name, classes in ENCODINGS.items()])
 
 
-def _symbol_values(token: Column, alphabet: Column) -> Column:
-    return F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
-
-
-def _battery(values: Column, encoding: Column) -> Column:
-    size = F.length(encoding.alphabet)
-    return F.struct(
-        encoding.label.alias("encoding"),
-        _uniformity(values, F.sequence(F.lit(0), size)).alias("symbols"),
-        _uniformity(values, encoding.class_bounds).alias("classes"),
-        _runs(values, size).alias("runs"),
-        _serial_correlation(values, size).alias("serial"),
-    )
-
-
-def _uniformity(values: Column, bounds: Column) -> Column:
-    """Pearson's chi-squared over the bins between ``bounds``, as Fisher's normal score."""
-    n_bins = F.size(bounds) - 1
-
-    def term(index: Column) -> Column:
-        low, high = bounds[index - 1], bounds[index]
-        observed = F.size(F.filter(values, lambda value: (value >= low) & (value < high)))
-        expected = (high - low) / bounds[n_bins] * F.size(values)
-        return F.pow(observed - expected, 2) / expected
-
-    return F.sqrt(2 * _sum_to(n_bins, term)) - F.sqrt(2 * (n_bins - 1) - 1)
-
-
-def _runs(values: Column, size: Column) -> Column:
-    """The number of runs in the lower and the upper half of the alphabet, as a standard score."""
-    n_steps = F.size(values) - 1
+def _occurrences(spelling: str, part: str) -> Column:
+    return (F.octet_length(spelling) - F.octet_length(F.replace(spelling, F.lit(part)))) / len(part)
 
-    def changes_half(index: Column) -> Column:
-        return ((2 * values[index - 1] < size) != (2 * values[index] < size)).cast("int")
 
-    return (2 * _sum_to(n_steps, changes_half) - n_steps) / F.sqrt(n_steps)
+def _uniformity(squares: Column, n: Column, n_bins: Column) -> Column:
+    """Pearson's chi-squared as Fisher's normal score, from the bins' squared counts over shares."""
+    return F.sqrt(2 * F.greatest(squares / n - n, F.lit(0.0))) - F.sqrt(2 * (n_bins - 1) - 1)
 
 
-def _serial_correlation(values: Column, size: Column) -> Column:
+def _serial_correlation(numerals: Column, size: Column) -> Column:
     """The correlation of each symbol with the next, as a standard score."""
-    n_steps = F.size(values) - 1
-    mean, variance = (size - 1) / 2, (size * size - 1) / 12
-    products = _sum_to(n_steps, lambda index: (values[index - 1] - mean) * (values[index] - mean))
-    return products / variance / F.sqrt(n_steps)
+    n_steps, mean = F.octet_length(numerals) - 1, ord(_NUMERALS[0]) + (size - 1) / 2
 
+    def summed(values: Column) -> Column:
+        neighbours = (F.slice(values, start, n_steps) for start in (1, 2))
+        products = F.zip_with(*neighbours, lambda value, following: value * following)
+        return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
-def _sum_to(last: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(F.sequence(F.lit(1), last), F.lit(0.0), lambda sum_, i: sum_ + term(i))
+    values = let(mean, lambda m: F.transform(F.split(numerals, ""), lambda x: F.ascii(x) - m))
+    return let(values, summed) / ((size * size - 1) / 12) / F.sqrt(n_steps)

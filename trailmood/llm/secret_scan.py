@@ -1,17 +1,17 @@
 """Finds credentials in texts: by known patterns, and by how random a token looks.
 
-Everything here is a Spark SQL expression. Texts are read once and never shuffled.
+Everything here is a Spark SQL expression. Texts are read once, and only their spans are shuffled.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.llm.corpus import store, whole_text
-from trailmood.llm.randomness import assess, let, ordinary_p_value
+from trailmood.llm.randomness import departure_step, discovery_limits, let, with_scores
 
 
 class Pattern(NamedTuple):
@@ -35,41 +35,59 @@ PATTERNS = {
 }
 RANDOM = "random"
 
-_TOKEN = r"[\w+/-]{16,}"
+# The digits of a fraction or of a 64-bit integer may well be random, but they are a number.
+_NUMBER = r"(?<=\.)\d+(?:[eE][+-]?\d+)?[a-zA-Z]?\b|[+-]?(?:\d{1,20}[lL]?\b(?![+/-])|\d+\.\d)"
+_TOKEN = rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?!{_NUMBER})[\w+/-]+"
 # Words in one case or capitalised, alone or joined by separators, are writing and no encoding.
 _NOT_WORDS = r"[0-9]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 
-# P-values are counted in steps of this ratio, rounded up, which keeps the control conservative.
-_STEP_RATIO = 0.9
-_LAST_STEP = 400
-
 
 def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, its secrets as ``kind``, ``start`` and ``end``.
 
     Spans count code points, exclude their end, and are sorted by start, then kind. Each of the
     ``PATTERNS`` gives its leftmost non-overlapping matches, whole. Besides, every token of 16 or
-    more symbols of some encoding goes through the randomness battery. Those too random to be
-    ordinary are spans of the kind ``random``, whether or not a pattern found them too.
+    more symbols of some encoding goes through the randomness battery, unless it is a number. Those
+    too random to be ordinary are spans of the kind ``random``, even if a pattern found them too.
 
-    The Benjamini-Hochberg procedure holds the expected share of ordinary tokens among them to
-    ``false_discovery_rate``. It runs over the whole corpus, apart for each encoding and doubling of
-    length, so that many certain long keys do not lower the bar for short, doubtful tokens.
+    The Benjamini-Hochberg procedure aims to hold the share of ordinary tokens among the distinct
+    ones found to ``false_discovery_rate``. It runs over the whole corpus, apart for each encoding
+    and class of length, so that many certain long keys do not lower the bar for short, doubtful
+    tokens. Its p-values are estimates from the corpus's own ordinary tokens, so the rate is no
+    guarantee; see ``discovery_limits``. Checksums and encoded data are random too, and are found.
 
     A null or empty text has no spans. Every row is scanned, even if repeated or without an id.
     Texts of any length are read whole, other columns play no part, and no rows give no rows.
     """
     text = F.col("text")
     known = [_pattern_spans(text, kind, pattern) for kind, pattern in PATTERNS.items()]
-    findings = docs.select("doc_id", whole_text().alias("text")).select(
-        "doc_id", F.concat(*known).alias("known"), _tested_tokens(text).alias("tested")
+    rows = docs.select(F.monotonically_increasing_id(), "doc_id", whole_text())
+    candidates = rows.toDF("row", "doc_id", "text").select(
+        "row", "doc_id", F.posexplode_outer(F.concat(*known, _tokens(text))).alias("place", "span")
+    )
+    length = F.octet_length("token")
+    findings = with_scores(candidates.select("row", "doc_id", "place", "span.*")).select(
+        "row",
+        "doc_id",
+        F.struct("start", "place", "kind", "end").alias("span"),
+        F.concat("encoding", F.lit("/"), F.floor(4 * F.log2(length))).alias("stratum"),
+        length.alias("length"),
+        F.xxhash64("token").alias("digest"),
+        departure_step().alias("step"),
     )
     findings = store(findings, "secret-findings")
 
-    least_steps = _least_steps(findings.select(F.inline("tested")), false_discovery_rate)
-    found = F.filter("tested", lambda t: t.step >= F.try_element_at(least_steps, t.stratum))
-    spans = F.concat("known", F.transform(found, lambda token: _span(RANDOM, token)))
-    return findings.select("doc_id", _in_reading_order(spans).alias("spans"))
+    tested = findings.where("stratum IS NOT NULL").select("stratum", "length", "digest", "step")
+    # There are at most 108 strata per encoding.
+    limits = discovery_limits(tested.distinct(), false_discovery_rate).collect()
+    limits = F.create_map(*[F.lit(value) for limit in limits for value in limit])
+    is_random = F.col("step") <= F.try_element_at(limits.cast("map<string, bigint>"), "stratum")
+    found = F.when((F.col("span.kind") != RANDOM) | is_random, F.col("span"))
+    spans = F.transform(
+        F.sort_array(F.collect_list(found)),
+        lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]),
+    )
+    return findings.groupBy("row", "doc_id").agg(spans.alias("spans")).drop("row")
 
 
 def _pattern_spans(text: Column, kind: str, pattern: Pattern) -> Column:
@@ -77,40 +95,14 @@ def _pattern_spans(text: Column, kind: str, pattern: Pattern) -> Column:
         part = F.regexp_extract(match.token, pattern.regex, pattern.group)
         return F.length(part) >= pattern.min_length
 
-    return F.transform(F.filter(_matches(text, pattern.regex), counts), lambda m: _span(kind, m))
-
-
-def _tested_tokens(text: Column) -> Column:
-    """``start``, ``end``, ``stratum`` and p-value ``step`` of each token that fits an encoding."""
-
-    def tested(match: Column, scores: Column) -> Column:
-        length = match.end - match.start
-        p_value = F.greatest(ordinary_p_value(scores, length), F.lit(_STEP_RATIO**_LAST_STEP))
-        outcome = F.struct(
-            match.start.alias("start"),
-            match.end.alias("end"),
-            F.concat_ws("/", scores.encoding, F.floor(F.log2(length))).alias("stratum"),
-            F.floor(F.log(_STEP_RATIO, p_value)).alias("step"),
-        )
-        return F.when(scores.isNotNull(), outcome)
+    matches = F.filter(_matches(text, pattern.regex), counts)
+    return F.transform(matches, lambda match: _span(kind, match, F.lit(None).cast("string")))
 
-    tokens = F.filter(_matches(text, _TOKEN), lambda match: match.token.rlike(_NOT_WORDS))
-    outcomes = F.transform(tokens, lambda m: let(assess(m.token), lambda scores: tested(m, scores)))
-    return F.array_compact(outcomes)
 
-
-def _least_steps(tokens: DataFrame, rate: float) -> Column:
-    """A map from each stratum to the step of its Benjamini-Hochberg threshold, if it has one.
-
-    There are at most 27 strata per encoding, and ``_LAST_STEP`` counts in each.
-    """
-    stratum = Window.partitionBy("stratum")
-    rank_share = F.sum("count").over(stratum.orderBy(F.desc("step"))) / F.sum("count").over(stratum)
-    counts = tokens.groupBy("stratum", "step").count()
-    passing = counts.withColumn("passes", F.pow(_STEP_RATIO, "step") <= rate * rank_share)
-    thresholds = passing.where("passes").groupBy("stratum").agg(F.min("step")).collect()
-    entries = [F.lit(value) for threshold in thresholds for value in threshold]
-    return F.create_map(*entries).cast("map<string, bigint>")
+def _tokens(text: Column) -> Column:
+    """The spans that the battery is to test, each with its ``token``."""
+    matches = F.filter(_matches(text, _TOKEN), lambda match: match.token.rlike(_NOT_WORDS))
+    return F.transform(matches, lambda match: _span(RANDOM, match, match.token))
 
 
 def _matches(text: Column, regex: str) -> Column:
@@ -144,13 +136,6 @@ def _running_sums(values: Column) -> Column:
     return let(values.cast("array<int>"), summed)
 
 
-def _span(kind: str, located: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"), located.start.alias("start"), located.end.alias("end")
-    )
-
-
-def _in_reading_order(spans: Column) -> Column:
-    """Sorted by start; spans that start together keep their order."""
-    keyed = F.transform(spans, lambda span, index: F.struct(span.start, index, span.alias("span")))
-    return F.transform(F.sort_array(keyed), lambda entry: entry.span)
+def _span(kind: str, match: Column, token: Column) -> Column:
+    fields = {"kind": F.lit(kind), "start": match.start, "end": match.end, "token": token}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
