@@ -1,5 +1,6 @@
 """Committed tables, the stores built on them, and scratch space."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import DEGREE_KM, frame, tuples, write_files
 from trailmood import scratch
+from trailmood.filesystem import Location
 from trailmood.jobs import deliveries
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
 from trailmood.jobs.stores import CheckinStore, SessionStore, store_enriched_checkins
-from trailmood.sinks.commit_log import ConcurrentWriteError
+from trailmood.sinks.commit_log import CommitLog, ConcurrentWriteError
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.sources.archive import restore_files
 
@@ -87,6 +89,50 @@ def test_of_two_writers_the_later_fails_and_can_then_retry(spark, table):
     assert tuples(table.read()) == [("a", 111)]
 
 
+@pytest.mark.parametrize("step", range(5))
+def test_no_update_is_lost_wherever_a_writer_pauses(spark, table, monkeypatch, step):
+    table.replace(counts(spark, a=1), "start")
+    rival = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    publish, calls = CommitLog.publish, count()
+
+    def pausing(method):
+        def call(*arguments):
+            if next(calls) == step:
+                monkeypatch.undo()
+                rival.add(counts(spark, a=10), "theirs")
+            return method(*arguments)
+
+        return call
+
+    def publish_slowly(log, commit):
+        for name in ("create_empty_file", "move_to", "names", "exists"):
+            monkeypatch.setattr(Location, name, pausing(getattr(Location, name)))
+        publish(log, commit)
+
+    monkeypatch.setattr(CommitLog, "publish", publish_slowly)
+    try:
+        table.add(counts(spark, a=100), "ours")
+    except ConcurrentWriteError:
+        assert tuples(table.read()) == [("a", 11)]
+        table.add(counts(spark, a=100), "ours")
+    assert tuples(KeyedTable(spark, table.path, SCHEMA, ["key"]).read()) == [("a", 111)]
+
+
+def test_a_commit_counts_even_if_its_writer_dies_before_listing_it(spark, table, monkeypatch):
+    move_to = Location.move_to
+
+    def claim_and_die(draft, claim):
+        move_to(draft, claim)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Location, "move_to", claim_and_die)
+        table.add(counts(spark, a=1), "first")
+    for label in ("second", "first"):
+        KeyedTable(spark, table.path, SCHEMA, ["key"]).add(counts(spark, a=1), label)
+    assert tuples(table.read()) == [("a", 2)]
+
+
 def test_the_claim_of_a_writer_that_died_is_passed_over(spark, table):
     table.replace(counts(spark, a=1), "start")
     Path(table.path, "claims", f"{2:010d}").touch()
