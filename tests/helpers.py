@@ -34,6 +34,7 @@ LARGE_SCALE_SETTINGS = {
     settings.CROWD_USERS.key: 1,
     settings.JOIN_BLOCK_ROWS.key: 2,
     settings.UNDIVIDED_COMMIT_BYTES.key: 0,
+    settings.STATE_LIST_ROWS.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
 }
@@ -93,7 +94,7 @@ def write_files(folder, **contents):
 
 def written_lines(folder):
     """The lines of an output folder, read without Spark."""
-    text = b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*")))
+    text = b"".join(part.read_bytes() for part in sorted(Path(folder).rglob("part-*")))
     return text.decode().split("\n")[:-1]
 
 

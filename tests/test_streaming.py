@@ -11,10 +11,13 @@ from tests.helpers import DEGREE_KM, arrow_table, assert_matches_sql, at, frame,
 from trailmood.filesystem import Location
 from trailmood.operators.lexicon import Lexicon
 from trailmood.plans import streams_sql
-from trailmood.settings import INLINE_LEXICON_WORDS, spark_settings
+from trailmood.settings import INLINE_LEXICON_WORDS, STATE_LIST_ROWS, spark_settings
+from trailmood.sinks.tables import CommittedTable
 from trailmood.streaming import checkins, tweets
 from trailmood.streaming.backfill import landed_streams, landing_folder
+from trailmood.streaming.base import read_feed
 from trailmood.streaming.runner import run_stream
+from trailmood.streaming.state import FoldingJob
 
 FINAL_RESULTS = {
     "weekday-sentiment": streams_sql.STREAM_CITY_WEEKDAY_SENTIMENT,
@@ -30,12 +33,18 @@ FINAL_RESULTS = {
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, awkward_dir, tmp_path_factory):
-    """Each job's result and number of stops, if it dies after each commit of its second batch."""
-    create_marker = Location.create_empty_file
+    """Each job's result and number of stops, if it dies after each write of two of its batches."""
+    create_marker, remember, remembered = Location.create_empty_file, FoldingJob.remember, set()
+
+    def remember_and_die_once(job, states, label):
+        remember(job, states, label)
+        if label == "batch-2" and job.folder not in remembered:
+            remembered.add(job.folder)
+            raise RuntimeError("power cut")
 
     def create_marker_and_die(location):
         create_marker(location)
-        if location.uri().endswith(".batch-1"):
+        if location.uri().endswith((".batch-1", ".batch-2")):
             raise RuntimeError("power cut")
 
     def run_until_done(name, folder):
@@ -48,6 +57,7 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(FINAL_RESULTS)) as pool:
         patch.setattr(Location, "create_empty_file", create_marker_and_die)
+        patch.setattr(FoldingJob, "remember", remember_and_die_once)
         folders = {name: tmp_path_factory.mktemp(name) for name in FINAL_RESULTS}
         return {name: pool.submit(run_until_done, name, folders[name]) for name in folders}
 
@@ -59,13 +69,17 @@ def test_stops_between_commits_lose_and_repeat_nothing(interrupted_runs, awkward
     assert_matches_sql(result, FINAL_RESULTS[name], awkward_dir)
 
 
-def deliver(job, **rows_by_feed):
-    """Land one file per feed, let the job catch up and return its rows."""
+def land(job, **rows_by_feed):
     for feed in job.feeds:
         folder = Path(landing_folder(job, feed))
         folder.mkdir(parents=True, exist_ok=True)
         table = arrow_table(feed, rows_by_feed.get(feed, []))
         pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def deliver(job, **rows_by_feed):
+    """Land one file per feed, let the job catch up and return its rows."""
+    land(job, **rows_by_feed)
     job.start(*landed_streams(job)).awaitTermination()
     return tuples(job.result())
 
@@ -111,3 +125,55 @@ def test_sentiment_streams_resume_with_a_lexicon_of_any_size(spark, tmp_path, jo
             assert lexicon.is_inline == (len(words) == 1)
             rows = deliver(job_class(spark, str(tmp_path), lexicon), tweets=[us_tweet("good")])
         assert {row[2:4] for row in rows} == {(n_batches, n_batches)}
+
+
+def test_each_batch_of_one_run_sees_what_the_one_before_remembered(spark, tmp_path):
+    job = checkins.SessionDistances(spark, str(tmp_path))
+    for _ in range(3):
+        land(job, checkins=[{"session_id": "s", "lat": 0, "lon": lon} for lon in (0, 1)])
+    job.start(read_feed(spark, landing_folder(job, "checkins"), "checkins", max_files_per_batch=1))
+    assert tuples(job.result()) == [("s", 6, pytest.approx(5 * DEGREE_KM))]
+
+
+def test_a_zone_that_outgrows_its_list_moves_to_a_table_and_stays_exact(spark, tmp_path):
+    def visits(*seconds):
+        return [{"lat": 10, "lon": 10, "utc_time": at(second)} for second in seconds]
+
+    job = tweets.TweetSurroundings(spark, str(tmp_path))
+    with spark_settings(spark, {STATE_LIST_ROWS.key: 3}):
+        assert deliver(job, tweets=[us_tweet("", lat=10, lon=10)], checkins=visits(1)) == [(1, 1)]
+        assert not job.crowds.commits()
+        assert deliver(job, checkins=visits(1, 2, 3)) == [(1, 4)]
+    assert job.crowds.read().count() == 4
+    later = [us_tweet("", lat=10, lon=10, row_ord=2)]
+    assert deliver(job, tweets=later, checkins=visits(3, -5)) == [(1, 6), (2, 6)]
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [
+        checkins.CheckinDeduplication,
+        checkins.SessionDistances,
+        checkins.LongSessionAlerts,
+        checkins.PauseSessions,
+        tweets.TweetSurroundings,
+    ],
+)
+def test_a_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path, monkeypatch, job_class):
+    def catch_up(numbers):
+        ids = ("checkin_id", "user_id", "session_id")
+        rows = [
+            {**dict.fromkeys(ids, str(n)), "lat": 10, "lon": 10, "utc_time": at(86_400 * n)}
+            for n in numbers
+        ]
+        land(job, checkins=rows)
+        query = job.start(*landed_streams(job))
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0]
+
+    monkeypatch.setattr(CommittedTable, "_scan", lambda *_: pytest.fail("a table was read"))
+    job = job_class(spark, str(tmp_path))
+    catch_up(range(20_000))
+    state = catch_up(range(0, 20_000, 2000))
+    assert state.numRowsTotal >= 20_000 and 10 <= state.numRowsUpdated <= 160
+    assert 0 < state.customMetrics["rocksdbGetCount"] <= 2 * 160

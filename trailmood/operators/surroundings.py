@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailmood.functions.clock import epoch_time, seconds_interval, time_bucket
 from trailmood.functions.columns import count_leading
-from trailmood.functions.geo import chord_length, haversine_km
+from trailmood.functions.geo import AXES, chord_length, haversine_km, unit_vector
 from trailmood.operators.checkins import located
 from trailmood.primitives import proximity
 from trailmood.primitives.joins import join_in_blocks, join_lookup
@@ -24,6 +24,10 @@ NEAR_SECONDS = 1800
 MOMENT = ["lat", "lon", "utc_time"]
 _KEY = [*CELL, "bucket"]
 
+# A zone is a cube of space during a period, each twice as wide as what is near one moment.
+ZONE = [f"zone_{axis}" for axis in (*AXES, "time")]
+_ZONE_SIDE, _ZONE_SECONDS = 2 * proximity.cell_side(NEAR_KM), 4 * NEAR_SECONDS
+
 
 def tweet_moments(tweets: DataFrame) -> DataFrame:
     """``row_ord``, position and ``utc_time`` of the tweets that have a position and an epoch."""
@@ -36,6 +40,26 @@ def checkin_moments(checkins: DataFrame) -> DataFrame:
     return located(checkins, "utc_time").groupBy(*MOMENT).agg(F.count("*").alias("n_checkins"))
 
 
+def with_own_zone(moments: DataFrame) -> DataFrame:
+    """Add the ``ZONE`` that holds each moment."""
+    in_space = [F.floor(part / _ZONE_SIDE) for part in unit_vector().values()]
+    return moments.withColumns(dict(zip(ZONE, [*in_space, time_bucket("utc_time", _ZONE_SECONDS)])))
+
+
+def zones_in_reach(moments: DataFrame) -> DataFrame:
+    """For each moment, every ``ZONE`` that can hold one near it; five on average."""
+    window = seconds_interval(NEAR_SECONDS)
+    times = F.col("utc_time") - window, F.col("utc_time") + window
+    spans = [
+        F.sequence(*[F.floor(part / _ZONE_SIDE + reach) for reach in (-0.25, 0.25)])
+        for part in unit_vector().values()
+    ]
+    spans.append(F.sequence(*[time_bucket(time, _ZONE_SECONDS) for time in times]))
+    for name, span in zip(ZONE, spans):
+        moments = moments.withColumn(name, F.explode(span))
+    return moments.select(*ZONE)
+
+
 def count_nearby(
     tweets: DataFrame, checkins: DataFrame, km: float = NEAR_KM, seconds: int = NEAR_SECONDS
 ) -> DataFrame:
@@ -62,8 +86,8 @@ def count_nearby(
     parts = (part.select(*MOMENT, "n_checkins") for part in _partial_counts(probes, sites, km))
     counts = reduce(DataFrame.union, parts).groupBy(*MOMENT)
     counts = counts.agg(F.sum("n_checkins").alias("n_checkins")).where("n_checkins > 0")
-    counted = join_lookup(tweets, materialize(counts, "nearby-counts"), MOMENT)
-    return counted.select("row_ord", "n_checkins")
+    counts = materialize(counts, "nearby-counts")
+    return join_lookup(tweets.select("row_ord", *MOMENT), counts, MOMENT).drop(*MOMENT)
 
 
 def _partial_counts(probes: DataFrame, sites: DataFrame, km: float) -> Iterator[DataFrame]:

@@ -48,6 +48,9 @@ JOIN_BLOCK_ROWS = Limit("spark.trailmood.joinBlockRows", 256)
 # A table's commit of more than this size is divided by key, so that lookups can skip most of it.
 UNDIVIDED_COMMIT_BYTES = Limit("spark.trailmood.undividedCommitBytes", 4 * 1024 * 1024)
 
+# A key in a stream's state store lists at most this many rows; one with more moves to a table.
+STATE_LIST_ROWS = Limit("spark.trailmood.stateListRows", 4096)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``BROADCAST_BYTES``, or Spark's own broadcast threshold if the cluster sets a lower one."""

@@ -6,7 +6,7 @@ the delivery or batch, and committing a label twice has no effect, which makes r
 Of two writers that start from the same state, the later one fails.
 
 A large commit is divided into buckets by a hash of its lookup columns and sorted by them, so a
-lookup reads only the buckets of its own keys.
+lookup reads only the buckets of its own keys. A table that is never searched has no such columns.
 """
 
 from __future__ import annotations
@@ -150,9 +150,9 @@ class CommittedTable:
     def _changes_outweigh_snapshot(self) -> bool:
         """Compacting only then keeps its total cost in proportion to what was written."""
         live = self._live_commits()
-        changes = [commit.n_bytes for commit in live if commit.kind == _CHANGES]
-        total = sum(commit.n_bytes for commit in live)
-        return len(changes) >= _MIN_CHANGES_TO_COMPACT and 2 * sum(changes) >= total
+        n_changes = sum(commit.kind == _CHANGES for commit in live)
+        oldest, *later = (commit.n_bytes for commit in live)
+        return n_changes >= _MIN_CHANGES_TO_COMPACT and sum(later) >= oldest
 
 
 class AppendTable(CommittedTable):
@@ -172,9 +172,9 @@ class KeyedTable(CommittedTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        lookup_by: Sequence[str] = (),
+        lookup_by: Sequence[str] | None = None,
     ):
-        super().__init__(spark, path, schema, lookup_by or key)
+        super().__init__(spark, path, schema, key if lookup_by is None else lookup_by)
         self.key = list(key)
 
     def read(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """What the streaming jobs share: a folder, saved progress and exactly-once batches.
 
 The feeds put no bound on lateness, so no job sets a watermark and no row is ever dropped as late.
-State that would therefore never expire lives in Parquet tables rather than in executor memory. A
-batch reads the parts of that state that hold its own keys and writes only what it changes.
+Totals per city and period live in Parquet tables, where a batch reads its own periods and writes
+only what it changes. State per id, session, user or place lives in the state store; see ``state``.
 Each table takes a batch as one commit named after the batch id, so a replayed batch has no effect.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from trailmood.scratch import scratch_scope
 from trailmood.sources.archive import TABLE_SCHEMAS
 
+BATCH_PREFIX = "batch-"
+
 
 def read_feed(
     spark: SparkSession, folder: str, feed: str, max_files_per_batch: int | None = None
@@ -62,4 +64,4 @@ class StreamJob(ABC):
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            self.apply(batch, f"batch-{batch_id}")
+            self.apply(batch, f"{BATCH_PREFIX}{batch_id}")

@@ -12,42 +12,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmood.functions.clock import hour_start, seconds_interval
+from trailmood.functions.clock import hour_start
 from trailmood.functions.columns import all_present
-from trailmood.jobs.stores import SessionStore
 from trailmood.operators.checkins import first_versions, located
 from trailmood.operators.gazetteer import Gazetteer
 from trailmood.operators.sessions import (
     MIN_CHECKINS,
     MIN_DISTANCE_KM,
     PATH_COLUMNS,
+    extend_summaries,
     first_long_rows,
     is_long,
+    session_summaries,
 )
-from trailmood.operators.users import MAX_PAUSE_SECONDS, activity_spans, merge_spans
-from trailmood.primitives.joins import join_lookup, value_ranges
+from trailmood.operators.users import activity_spans, merge_spans
+from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
 from trailmood.sinks.tables import AppendTable, KeyedTable
 from trailmood.sources.archive import TABLE_SCHEMAS
 from trailmood.streaming.base import StreamJob
+from trailmood.streaming.state import FoldingJob, StatefulJob
 
 
-class CheckinDeduplication(StreamJob):
-    """Lands each ``checkin_id`` once, as first sent, however much later it is sent again."""
+class CheckinDeduplication(StatefulJob):
+    """Lands each ``checkin_id`` once, as first sent, however much later it is sent again.
+
+    The state counts each id's rows. An id is new if the batch holds all that were ever counted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = TABLE_SCHEMAS["checkins"]
-        self.table = AppendTable(spark, f"{folder}/checkins", schema, ["checkin_id"])
+        self.table = AppendTable(spark, f"{folder}/checkins", TABLE_SCHEMAS["checkins"])
 
-    def prepare(self, checkins: DataFrame) -> DataFrame:
+    def rows(self, checkins: DataFrame) -> DataFrame:
         return checkins
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        firsts = materialize(first_versions(batch), "first-versions")
-        # Matching the table against the batch first spares the table a shuffle.
-        resent = self.table.lookup(firsts.select("checkin_id"))
-        self.table.append(firsts.join(resent, "checkin_id", "left_anti"), label)
+    def states(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("checkin_id").count()
+
+    def update(self, rows: DataFrame, states: DataFrame, label: str) -> None:
+        resent = states.join(self.states(rows), ["checkin_id", "count"], "left_anti")
+        self.table.append(first_versions(rows).join(resent, "checkin_id", "left_anti"), label)
 
     def result(self) -> DataFrame:
         landed = self.table.read()
@@ -88,22 +93,32 @@ class HourlyCityActivity(StreamJob):
         return self.counts.read()
 
 
-class SessionDistances(StreamJob):
+class SessionDistances(FoldingJob):
     """Keeps the size and distance of every session, including legs that span batches."""
 
+    key_schema = "session_id string"
+    state_schema = "n_checkins bigint, distance_km double, last_lat double, last_lon double"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = SessionStore(spark, f"{folder}/sessions")
+        schema = "session_id string, n_checkins bigint, distance_km double"
+        self.table = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"], lookup_by=())
 
-    def prepare(self, checkins: DataFrame) -> DataFrame:
+    def rows(self, checkins: DataFrame) -> DataFrame:
         return checkins.where(all_present("session_id")).select(*PATH_COLUMNS)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.sessions.commit(self.sessions.extended_by(batch), label)
+    def fold(self, rows: DataFrame, earlier: DataFrame, label: str) -> None:
+        extended = extend_summaries(earlier, session_summaries(rows))
+        extended = materialize(extended, "extended-sessions")
+        self.publish(rows, earlier, extended, label)
+        self.remember(extended, label)
+
+    def publish(self, rows: DataFrame, earlier: DataFrame, extended: DataFrame, label: str) -> None:
+        """Commit the output for a batch, given its sessions before and after it."""
+        self.table.upsert(extended, label)
 
     def result(self) -> DataFrame:
-        sizeable = self.sessions.table.read().where(F.col("n_checkins") >= MIN_CHECKINS)
-        return sizeable.select("session_id", "n_checkins", "distance_km")
+        return self.table.read().where(F.col("n_checkins") >= MIN_CHECKINS)
 
 
 class LongSessionAlerts(SessionDistances):
@@ -117,51 +132,51 @@ class LongSessionAlerts(SessionDistances):
             "session_id string, row_ord bigint, n_checkins bigint, distance_km double",
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        extended = materialize(self.sessions.extended_by(batch), "extended-sessions")
+    def publish(self, rows: DataFrame, earlier: DataFrame, extended: DataFrame, label: str) -> None:
         was_long = (F.col("n_checkins") - F.col("n_new") >= MIN_CHECKINS) & (
             F.col("earlier_km") >= MIN_DISTANCE_KM
         )
         # Only the sessions that become long in this batch are followed row by row.
         crossing = extended.where(is_long() & ~was_long).select("session_id")
-        rows = materialize(join_lookup(batch, crossing, ["session_id"], "left_semi"), "rows")
-        earlier = materialize(self.sessions.table.lookup(crossing), "earlier-sessions")
+        earlier, rows = (
+            materialize(join_lookup(side, crossing, ["session_id"], "left_semi"), "crossing")
+            for side in (earlier, rows)
+        )
         self.alerts.append(first_long_rows(earlier, rows), label)
-        self.sessions.commit(extended, label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class PauseSessions(StreamJob):
-    """Derives sessions from pauses in each user's check-ins; a late row may join two of them."""
+class PauseSessions(FoldingJob):
+    """Derives sessions from pauses in each user's check-ins; a late row may join two of them.
+
+    A user's state lists their sessions, of which a day has at most four, however busy the user.
+    """
 
     KEY = ("user_id", "start_time")
+    SESSION = "start_time timestamp_ntz, end_time timestamp_ntz, n_checkins bigint"
+
+    key_schema = "user_id string"
+    state_schema = f"sessions array<struct<{SESSION}>>"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/sessions",
-            "user_id string, start_time timestamp_ntz, end_time timestamp_ntz, n_checkins bigint",
-            self.KEY,
-            ["user_id"],
-        )
-
-    def prepare(self, checkins: DataFrame) -> DataFrame:
-        return checkins.select("user_id", "utc_time")
+        schema = f"{self.key_schema}, {self.SESSION}"
+        self.table = KeyedTable(spark, f"{folder}/sessions", schema, self.KEY, lookup_by=())
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        spans = materialize(activity_spans(batch), "spans")
-        (earliest, _), (_, latest) = value_ranges(spans.select("start_time", "end_time")).values()
-        pause = seconds_interval(MAX_PAUSE_SECONDS)
-        in_reach = (F.col("end_time") >= earliest - pause) & (F.col("start_time") <= latest + pause)
-        stored = materialize(self.table.lookup(spans.select("user_id")).where(in_reach), "stored")
+    def rows(self, checkins: DataFrame) -> DataFrame:
+        return checkins.where(all_present("user_id", "utc_time")).select("user_id", "utc_time")
 
+    def fold(self, rows: DataFrame, earlier: DataFrame, label: str) -> None:
+        stored = earlier.select("user_id", F.inline("sessions"))
+        merged = materialize(merge_spans(stored.unionByName(activity_spans(rows))), "sessions")
         before = stored.select(*self.KEY, F.col("n_checkins").alias("n_before"))
-        compared = merge_spans(stored.unionByName(spans)).join(before, list(self.KEY), "full")
+        compared = merged.join(before, list(self.KEY), "full")
         changed = compared.where(~F.equal_null("n_checkins", "n_before"))
         self.table.upsert(changed, label, delete_where=F.col("n_checkins").isNull())
+        sessions = F.collect_list(F.struct("start_time", "end_time", "n_checkins"))
+        self.remember(merged.groupBy("user_id").agg(sessions.alias("sessions")), label)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmood.functions.clock import time_bucket
 from trailmood.jobs.stores import SentimentStore
 from trailmood.operators.checkins import located
 from trailmood.operators.lexicon import Lexicon
 from trailmood.operators.sentiment import city_weekday_sentiment, sliding_sentiment
 from trailmood.operators.surroundings import (
     MOMENT,
-    NEAR_SECONDS,
-    checkin_moments,
+    ZONE,
     count_nearby,
     tweet_moments,
+    with_own_zone,
+    zones_in_reach,
 )
 from trailmood.operators.tweets import from_cities
+from trailmood.primitives.joins import with_group_totals
 from trailmood.scratch import materialize
-from trailmood.sinks.tables import AppendTable, KeyedTable
+from trailmood.settings import STATE_LIST_ROWS
+from trailmood.sinks.tables import KeyedTable
 from trailmood.streaming.base import StreamJob
+from trailmood.streaming.state import FoldingJob
 
 
 class _SentimentTotals(StreamJob):
@@ -78,53 +81,87 @@ class SlidingSentiment(_SentimentTotals):
         return sliding_sentiment(tweets, self.lexicon)
 
 
-class TweetSurroundings(StreamJob):
-    """Counts the check-ins near each tweet in space and time, whichever feed arrives first."""
+class TweetSurroundings(FoldingJob):
+    """Counts the check-ins near each tweet in space and time, whichever feed arrives first.
+
+    The state of a zone of space and time lists its entries: each tweet with its count so far, and
+    each moment of check-ins with their number. A batch fetches the zones within its reach. A zone
+    that outgrows ``STATE_LIST_ROWS`` moves to a table, which only batches that reach one read.
+    """
+
+    ENTRY = (
+        "is_tweet boolean, row_ord bigint, lat double, lon double, utc_time timestamp_ntz, "
+        "n_checkins bigint"
+    )
+    ENTRY_KEY = ("is_tweet", "row_ord", *MOMENT)
 
     feeds = ("tweets", "checkins")
+    key_schema = ", ".join(f"{name} bigint" for name in ZONE)
+    state_schema = f"is_crowded boolean, entries array<struct<{ENTRY}>>"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        moment = "lat double, lon double, utc_time timestamp_ntz, period bigint"
-        tweet, checkin = f"row_ord bigint, {moment}", f"{moment}, n_checkins bigint"
-        self.tweets = AppendTable(spark, f"{folder}/tweets", tweet, ["period"])
-        self.checkins = AppendTable(spark, f"{folder}/checkins", checkin, ["period"])
-        self.counts = KeyedTable(
-            spark, f"{folder}/counts", "row_ord bigint, n_checkins bigint", ["row_ord"]
-        )
-
-    def prepare(self, tweets: DataFrame, checkins: DataFrame) -> DataFrame:
-        """Both feeds as one stream, in which only tweets have a ``row_ord``."""
-        visits = located(checkins, "utc_time").select(*MOMENT)
-        return tweet_moments(tweets).unionByName(visits, allowMissingColumns=True)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        is_tweet = F.col("row_ord").isNotNull()
-        self.tweets.append(batch.where(is_tweet).select("*", _period()), label)
-        self.checkins.append(checkin_moments(batch.where(~is_tweet)).select("*", _period()), label)
-        new_tweets, new_checkins = self.tweets.written_by(label), self.checkins.written_by(label)
-
-        # Each pair is counted once: new tweets with all check-ins, old tweets with the new ones.
-        old_tweets = _around(self.tweets, new_checkins).join(new_tweets, "row_ord", "anti")
-        all_checkins = materialize(_around(self.checkins, new_tweets), "stored-checkins")
-        gains = (
-            new_tweets.select("row_ord", F.lit(0).alias("n_checkins"))
-            .union(count_nearby(new_tweets, all_checkins))
-            .union(count_nearby(materialize(old_tweets, "stored-tweets"), new_checkins))
-            .groupBy("row_ord")
-            .agg(F.sum("n_checkins").alias("n_checkins"))
-        )
-        self.counts.add(materialize(gains, "gains"), label)
+        counts, entries = "row_ord bigint, n_checkins bigint", f"{self.key_schema}, {self.ENTRY}"
+        self.counts = KeyedTable(spark, f"{folder}/counts", counts, ["row_ord"], lookup_by=())
+        self.crowds = KeyedTable(spark, f"{folder}/crowds", entries, [*ZONE, *self.ENTRY_KEY], ZONE)
+
+    def rows(self, tweets: DataFrame, checkins: DataFrame) -> DataFrame:
+        """Both feeds as one stream, in which only tweets are told apart by ``row_ord``."""
+        posts = tweet_moments(tweets).withColumn("is_tweet", F.lit(True))
+        visits = located(checkins, "utc_time").select(F.lit(0).alias("row_ord"), *MOMENT)
+        return posts.unionByName(visits.withColumn("is_tweet", F.lit(False)))
+
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        return zones_in_reach(rows)
+
+    def fold(self, rows: DataFrame, earlier: DataFrame, label: str) -> None:
+        # This table is both read and written here, so it is committed last and ends any retry.
+        if self.crowds.has(label):
+            return
+        entries = materialize(self._counted(self._entries(rows, earlier)), "counted-entries")
+        self.counts.upsert(entries.where("is_tweet AND is_changed"), label)
+
+        is_crowded = F.max("in_table") | (F.count("*") > STATE_LIST_ROWS.of(self.spark))
+        zoned = with_group_totals(
+            entries.dropna(), ZONE, is_crowded=is_crowded, has_changes=F.max("is_changed")
+        ).where("has_changes")
+        listed = F.when(~F.col("is_crowded"), F.struct(*self.ENTRY_KEY, "n_checkins"))
+        states = zoned.groupBy(*ZONE, "is_crowded").agg(F.collect_list(listed).alias("entries"))
+        self.remember(states, label)
+        for_table = zoned.where("is_crowded AND (is_changed OR NOT in_table)")
+        if not for_table.isEmpty():
+            self.crowds.upsert(for_table, label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _entries(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The batch's entries and those within its reach, marked by where they come from."""
 
-def _period() -> Column:
-    return time_bucket("utc_time", NEAR_SECONDS).alias("period")
+        def marked(entries: DataFrame, is_new: bool = False, in_table: bool = False) -> DataFrame:
+            return entries.withColumns({"is_new": F.lit(is_new), "in_table": F.lit(in_table)})
 
+        n_checkins = F.count_if(~F.col("is_tweet")).alias("n_checkins")
+        entries = marked(with_own_zone(rows.groupBy(*self.ENTRY_KEY).agg(n_checkins)), is_new=True)
+        entries = entries.unionByName(marked(earlier.select(*ZONE, F.inline("entries"))))
+        crowded = earlier.where("is_crowded").select(*ZONE)
+        if not crowded.isEmpty():
+            entries = entries.unionByName(marked(self.crowds.lookup(crowded), in_table=True))
+        return materialize(entries, "entries")
 
-def _around(stored: AppendTable, new: DataFrame) -> DataFrame:
-    """The stored moments in or next to the periods of the new ones."""
-    periods = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-    return stored.lookup(materialize(new.select(periods).distinct(), "periods"))
+    def _counted(self, entries: DataFrame) -> DataFrame:
+        """Each entry once, with ``n_checkins`` after the batch and whether it ``is_changed``."""
+        tweets, checkins = entries.where("is_tweet"), entries.where("NOT is_tweet")
+        # Each pair is counted once: new tweets with all check-ins, old tweets with the new ones.
+        gains = count_nearby(tweets.where("is_new"), checkins)
+        gains = gains.union(count_nearby(tweets.where("NOT is_new"), checkins.where("is_new")))
+        gains = tweets.drop("n_checkins").join(gains, "row_ord").withColumn("is_new", F.lit(True))
+        return (
+            entries.unionByName(gains)
+            .groupBy(*ZONE, *self.ENTRY_KEY)
+            .agg(
+                F.sum("n_checkins").alias("n_checkins"),
+                F.max("is_new").alias("is_changed"),
+                F.max("in_table").alias("in_table"),
+            )
+        )
