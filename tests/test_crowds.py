@@ -12,6 +12,7 @@ from tests.helpers import MONDAY_EPOCH, at, frame, tuples, unit_vector
 from trailmood.functions.geo import chord_length
 from trailmood.operators.companions import companion_pairs
 from trailmood.operators.encounters import encounter_hops
+from trailmood.operators.path_matching import matching_paths
 from trailmood.operators.surroundings import checkin_moments, count_nearby, tweet_moments
 from trailmood.primitives.joins import join_in_blocks
 
@@ -95,3 +96,20 @@ def test_check_ins_near_tweets_in_one_crowded_square_equal_brute_force(spark):
         close = close[chords <= chord_length(0.5)]
         expected.append((row_ord, np.count_nonzero(abs(moments[close] - time) <= 1800)))
     assert tuples(found) == [pair for pair in expected if pair[1]]
+
+
+def test_commuters_who_share_only_their_ends_are_not_paired(spark, rows_written):
+    totals = []
+    for n_sessions in (10_000, 20_000):
+        middles = np.random.default_rng(0).uniform(0, 0.2, (n_sessions, 4, 2)).tolist()
+        middles[1] = middles[0]
+        rows = [
+            {"session_id": str(session), "lat": lat, "lon": lon}
+            for session, middle in enumerate(middles)
+            for lat, lon in [(0, 0), *middle, (0.2, 0.2)]
+        ]
+        rows_written.clear()
+        assert tuples(matching_paths(frame(spark, "checkins", rows))) == [("0", "1", 0.0)]
+        assert max(rows_written) <= len(rows)
+        totals.append(sum(rows_written))
+    assert totals[1] < 2.2 * totals[0]

@@ -55,6 +55,23 @@ def assert_well_thinned(paths, kept_rows):
     assert n_needless <= 0.05 * len(kept_rows)
 
 
+def test_commuters_on_a_few_routes_equal_brute_force(spark):
+    rng = random.Random(1)
+
+    def around(lat, lon):
+        return lat + rng.gauss(0, 0.0013), lon + rng.gauss(0, 0.0013)
+
+    routes = [[(rng.random() / 30, rng.random() / 30) for _ in range(n % 3 + 2)] for n in range(5)]
+    middles = {f"s{n}": sorted(routes[n % 5] * (n % 2 + 1)) for n in range(120)}
+    tracks = {s: [around(*stop) for stop in [(0, 0), *middles[s], (0.03, 0)]] for s in middles}
+    pairs = combinations(sorted(tracks), 2)
+    distances = {pair: frechet_km(*map(tracks.get, pair)) for pair in pairs}
+    expected = {pair: km for pair, km in distances.items() if km <= 0.5}
+    found = tuples(matching_paths(checkins_of(spark, tracks)))
+    assert 300 < len(found) == len(expected) < 1300
+    assert {(a, b): km for a, b, km in found} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("tile_points", [1024, 4])
 def test_matching_paths_equal_brute_force_across_the_antimeridian(spark, tile_points):
     rng = random.Random(0)

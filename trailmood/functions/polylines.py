@@ -5,11 +5,31 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
 Coupling = tuple[int, int, float]
 
+_CELLS_PER_STEP = 1 << 18
+
+
+class Paths(NamedTuple):
+    """The unit vectors of some paths, laid end to end, and how many each path has."""
+
+    points: np.ndarray
+    lengths: np.ndarray
+
+    def each(self) -> list[np.ndarray]:
+        """The points of each path."""
+        return np.split(self.points, np.cumsum(self.lengths)[:-1])
+
+    def padded(self, chosen: np.ndarray, width: int) -> np.ndarray:
+        """A column of ``width`` points per chosen path, filled up with its last point."""
+        ends = np.cumsum(self.lengths)[chosen]
+        places = ends - self.lengths[chosen] + np.arange(width)[:, None]
+        return self.points[np.minimum(places, ends - 1)]
+
 
 def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     """One row of x, y and z per position in degrees."""
@@ -79,3 +99,27 @@ def frechet_edges(
             if row == n_rows - 1 or column == n_columns - 1:
                 edges.append((row, column, here[column]))
     return edges
+
+
+def frechet_angles(ours: Paths, theirs: Paths) -> np.ndarray:
+    """The discrete Fréchet distance of each pair of short paths, for many pairs in every step.
+
+    Pairs of about the same length are padded alike by repeating their last points, which changes no
+    distance. The recurrence then runs along the diagonals of all their tables at once.
+    """
+    found = np.empty(len(ours.lengths))
+    widths = 4 * -(-np.maximum(ours.lengths, theirs.lengths) // 4)
+    for width in np.unique(widths).tolist():
+        alike = np.flatnonzero(widths == width)
+        for pairs in np.array_split(alike, -(-len(alike) * width**2 // _CELLS_PER_STEP)):
+            a, b = ours.padded(pairs, width), theirs.padded(pairs, width)
+            squared_chords = ((a[:, None] - b) ** 2).sum(axis=-1)
+            best = np.full((width + 1, width + 1, len(pairs)), np.inf)
+            best[0, 0] = 0
+            for diagonal in range(2 * width - 1):
+                i = np.arange(max(0, diagonal - width + 1), min(diagonal + 1, width))
+                j = diagonal - i
+                before = np.minimum.reduce([best[i, j], best[i + 1, j], best[i, j + 1]])
+                best[i + 1, j + 1] = np.maximum(before, squared_chords[i, j])
+            found[pairs] = 2 * np.arcsin((np.sqrt(best[-1, -1]) / 2).clip(max=1))
+    return found

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmood.functions.geo import AXES, EARTH_RADIUS_KM, chord_length, haversine_km, unit_vector
-from trailmood.functions.polylines import angles, frechet_edges, unit_vectors
+from trailmood.functions.polylines import Paths, angles, frechet_angles, frechet_edges, unit_vectors
 from trailmood.operators.checkins import located
 from trailmood.operators.sessions import PATH_COLUMNS, path_ends
-from trailmood.primitives.joins import join_in_blocks, join_lookup
+from trailmood.primitives.joins import join_in_blocks, join_lookup, with_group_totals
 from trailmood.primitives.proximity import CELL, with_nearby_cells, with_own_cell
+from trailmood.primitives.ranking import top_per_group
 from trailmood.primitives.sequences import Sequences
 from trailmood.scratch import materialize
 
 _PAIR = ["session_a", "session_b", "n_points_a", "n_points_b"]
 _CELLS = "array<struct<row: bigint, column: bigint, km: double>>"
+_SHORT_POINTS = 64
+
+# A path that more than so many others ask for is told apart by up to so many of their stops.
+_FEW_ASKING, _MOST_STOPS = 8, 3
 
 
 def matching_paths(
@@ -30,7 +35,8 @@ def matching_paths(
 
     Two walkers go from first row to last, neither ever back, and the distance is the least that
     their greatest separation can be. Sessions need ``min_places`` distinct positions. Only paths
-    whose starts, ends and bounding boxes agree are compared, and long ones tile by tile.
+    whose starts, ends and bounding boxes agree are compared, and where many do, as commuters' will,
+    only those that also pass each other's rarest stops. Long paths are compared tile by tile.
     """
     rows = Sequences.of(located(checkins, "session_id"), ["session_id"], ["row_ord"])
     stands = F.equal_null("lat", "prev_lat") & F.equal_null("lon", "prev_lon")
@@ -44,7 +50,10 @@ def matching_paths(
     in_order = F.sort_array(F.collect_list(F.struct("seq", "lat", "lon")))
     parts = numbered.groupBy("session_id", F.floor((F.col("seq") - 1) / tile_points)).agg(in_order)
     parts = materialize(parts.toDF("session_id", "tile", "points"), "path-parts")
-    return _walk_tiles(pairs, parts, max_km, tile_points)
+    is_short = F.greatest("n_points_a", "n_points_b") <= min(_SHORT_POINTS, tile_points)
+    short = _compare_whole(pairs.where(is_short), parts.where("tile = 0").drop("tile"), max_km)
+    long = pairs.where(~is_short)
+    return short if long.isEmpty() else short.union(_walk_tiles(long, parts, max_km, tile_points))
 
 
 def _candidates(moves: DataFrame, max_km: float, min_places: int) -> DataFrame:
@@ -64,9 +73,11 @@ def _candidates(moves: DataFrame, max_km: float, min_places: int) -> DataFrame:
 
     def keyed(side: str, with_cells) -> DataFrame:
         rows = shapes.toDF(*[f"{name}_{side}" for name in shapes.columns])
+        no_stops = F.array().cast("array<struct<lat: double, lon: double, spread_km: double>>")
+        rows = rows.withColumns({"key": F.lit(0), f"stops_{side}": no_stops})
         for end in ("first", "last"):
             rows = with_cells(rows, f"{end}_lat_{side}", f"{end}_lon_{side}", max_km)
-            rows = rows.withColumnsRenamed({name: end + name for name in CELL})
+            rows = _with_cell_in_key(rows)
         return rows
 
     reach_km = max_km * (1 + 1e-6)
@@ -74,9 +85,84 @@ def _candidates(moves: DataFrame, max_km: float, min_places: int) -> DataFrame:
     for end in ("first", "last"):
         positions = [f"{end}_{name}_{side}" for side in "ab" for name in ("lat", "lon")]
         tests.append(haversine_km(*positions) <= reach_km)
-    keys = [end + name for end in ("first", "last") for name in CELL]
-    pairs = join_in_blocks(keyed("a", with_nearby_cells), keyed("b", with_own_cell), keys)
-    return pairs.where("session_a < session_b").where(reduce(operator.and_, tests)).select(*_PAIR)
+
+    def passes(ours: Column, theirs: Column) -> Column:
+        apart = haversine_km(ours.lat, ours.lon, theirs.lat, theirs.lon)
+        return apart <= reach_km + theirs.spread_km
+
+    asks, offers = keyed("a", with_nearby_cells), keyed("b", with_own_cell)
+    own_keys = offers.select(F.col("session_b").alias("session_id"), "key")
+    stops = cache(lambda: materialize(_stops(moves, own_keys, max_km), "path-stops"))
+    pairs = reduce(DataFrame.union, _keyed_pairs(asks, offers, stops, max_km))
+    pairs = pairs.where("session_a < session_b").where(reduce(operator.and_, tests))
+    pairs = pairs.where(~F.array_contains(F.zip_with("stops_a", "stops_b", passes), False))
+    return pairs.select(*_PAIR).distinct()
+
+
+def _keyed_pairs(
+    asks: DataFrame, offers: DataFrame, stops: Callable[[], DataFrame], max_km: float
+) -> Iterator[DataFrame]:
+    """Joins of ``asks`` and ``offers`` on ``key`` that between them hold every matching pair.
+
+    A match passes close to every point of a path. So under a key that many ask for, each adds the
+    cells around its next rarest stop to the key, and is offered only the paths that stop in one.
+    That costs a row per cell of an offered path, and is done only if it spares as many pairs.
+    """
+    for n_stops in range(_MOST_STOPS):
+        busy = asks.groupBy("key").count().where(F.col("count") > _FEW_ASKING)
+        counted = join_lookup(offers, materialize(busy, "busy-keys"), ["key"], "left")
+        is_crowded = F.zeroifnull("count") > F.col("n_points_b")
+        crowded = materialize(counted.where(is_crowded).select(*offers.columns), "crowded-paths")
+        if crowded.isEmpty():
+            break
+        yield join_in_blocks(asks, counted.where(~is_crowded).select(*offers.columns), ["key"])
+
+        keys = materialize(crowded.select("key").distinct(), "crowded-keys")
+        asked = materialize(join_lookup(asks, keys, ["key"], "left_semi"), "asking-paths")
+        rarest = top_per_group(stops(), ["session_id"], ["n_paths", "draw"], n_stops + 1, "rank")
+        next_stop = rarest.groupBy("session_id").agg(F.max_by("stop", "rank"))
+        asked = asked.join(next_stop.toDF("session_a", "stop"), "session_a")
+        asks = _with_stop_in_key(asked, "stops_a", with_nearby_cells, max_km).select(asks.columns)
+
+        every_stop = stops().select("session_id", "stop").toDF("session_b", "stop")
+        offered = join_in_blocks(crowded, every_stop, ["session_b"])
+        offers = _with_stop_in_key(offered, "stops_b", with_own_cell, max_km).select(offers.columns)
+    yield join_in_blocks(asks, offers, ["key"])
+
+
+def _stops(moves: DataFrame, own_keys: DataFrame, max_km: float) -> DataFrame:
+    """One ``stop`` per path and cell, with the ``n_paths`` of like ends that also enter the cell.
+
+    A stop is one of the path's points there, and the others are within its ``spread_km``.
+    """
+    extents = [F.pow(F.max(part) - F.min(part), 2) for part in unit_vector().values()]
+    spread = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(sum(extents)) / 2, F.lit(1.0)))
+    stop = F.min(F.struct("lat", "lon")).withField("spread_km", spread).alias("stop")
+    stops = with_own_cell(moves, "lat", "lon", max_km).groupBy("session_id", *CELL).agg(stop)
+    stops = stops.join(own_keys, "session_id").withColumn("draw", F.xxhash64("session_id", *CELL))
+    return with_group_totals(stops, ["key", *CELL], n_paths=F.count("*"))
+
+
+def _with_stop_in_key(rows: DataFrame, stops: str, with_cells, max_km: float) -> DataFrame:
+    rows = with_cells(rows, "stop.lat", "stop.lon", max_km)
+    return _with_cell_in_key(rows.withColumn(stops, F.concat(stops, F.array("stop"))))
+
+
+def _with_cell_in_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.xxhash64("key", *CELL)).drop(*CELL)
+
+
+def _compare_whole(pairs: DataFrame, paths: DataFrame, max_km: float) -> DataFrame:
+    @F.arrow_udf("double")
+    def frechet_km(points_a: pa.Array, points_b: pa.Array) -> pa.Array:
+        return pa.array(EARTH_RADIUS_KM * frechet_angles(_paths(points_a), _paths(points_b)))
+
+    for side in "ab":
+        key = f"session_{side}"
+        pairs = join_lookup(pairs, paths.toDF(key, f"points_{side}"), [key])
+    # Unless it is marked so, Spark computes the function once to filter and once more to select.
+    distance = frechet_km.asNondeterministic()("points_a", "points_b").alias("frechet_km")
+    return pairs.select(*_PAIR[:2], distance).where(F.col("frechet_km") <= max_km)
 
 
 def _walk_tiles(pairs: DataFrame, parts: DataFrame, max_km: float, tile_points: int) -> DataFrame:
@@ -85,7 +171,7 @@ def _walk_tiles(pairs: DataFrame, parts: DataFrame, max_km: float, tile_points:
     @F.arrow_udf(_CELLS)
     def cross_tile(points_a: pa.Array, points_b: pa.Array, seeds: pa.Array) -> pa.Array:
         edges = []
-        for a, b, known in zip(_vectors(points_a), _vectors(points_b), seeds.to_pylist()):
+        for a, b, known in zip(_paths(points_a).each(), _paths(points_b).each(), seeds.to_pylist()):
             separations = EARTH_RADIUS_KM * angles(a[:, None], b)
             edges.append(frechet_edges(separations, [cell.values() for cell in known], max_km))
         return pa.array(edges, seeds.type)
@@ -118,6 +204,6 @@ def _walk_tiles(pairs: DataFrame, parts: DataFrame, max_km: float, tile_points:
         tiles = tiles.agg(F.collect_list(seed).cast(_CELLS).alias("seeds"))
 
 
-def _vectors(paths: pa.Array) -> list[np.ndarray]:
-    _, lat, lon = (field.to_numpy() for field in paths.flatten().flatten())
-    return np.split(unit_vectors(lat, lon), np.cumsum(paths.value_lengths().to_numpy())[:-1])
+def _paths(points: pa.Array) -> Paths:
+    _, lat, lon = (field.to_numpy() for field in points.flatten().flatten())
+    return Paths(unit_vectors(lat, lon), points.value_lengths().to_numpy())
