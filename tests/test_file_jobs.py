@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import DEGREE_KM, MONDAY_EPOCH, tuples, write_files, written_lines
 from tests.outages import lost_executors
 from trailmood import cli
+from trailmood.filesystem import Location
 from trailmood.jobs import checkin_files, intake, tweet_files
 from trailmood.settings import spark_settings
 from trailmood.sinks.files import write_first_rows
@@ -144,7 +145,7 @@ def test_a_session_of_any_size_is_one_line(spark, checkins, output, piece_bytes)
     write_session_lists(rows, output, piece_bytes=piece_bytes)
     lines = [f"[{', '.join(records_of(session))}]" for session in "dae"]
     assert written_lines(output) == lines
-    assert len(list(Path(output).glob("part-*"))) > 1
+    assert len(list(Path(output).rglob("part-*"))) > 1
 
     pieces = tuples(read_session_lists(spark, output))
     assert ["".join(text for n, _, text in pieces if n == rank) for rank in (1, 2, 3)] == lines
@@ -162,6 +163,33 @@ def test_tagged_lines_keep_their_order_over_many_splits(spark, tmp_path, output,
     assert written_lines(output) == [f"{line}\tAlpha\tX" for line in lines]
 
 
+def test_the_file_calls_of_an_ordered_rewrite_do_not_grow_with_its_splits(
+    spark, tmp_path, monkeypatch
+):
+    def count_and_locate(location, *arguments):
+        n_calls[-1] += 1
+        locate(location, *arguments)
+
+    locate, n_calls = Location.__init__, []
+    monkeypatch.setattr(Location, "__init__", count_and_locate)
+    for n_splits in (10, 1000):
+        lines = [f"{number * 7919 % 10_000:049}" for number in range(2 * n_splits)]
+        folder = write_files(tmp_path / f"in-{n_splits}", a="\n".join(lines))
+        output = tmp_path / f"out-{n_splits}"
+        n_calls.append(0)
+        with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+            checkin_files.rewrite_in_local_time(spark, folder, str(output))
+        assert len(list(output.rglob("part-*"))) == n_splits and (output / "_SUCCESS").exists()
+        assert written_lines(output) == lines
+    assert n_calls[0] == n_calls[1]
+
+
+def test_an_ordered_output_is_read_back_in_order(spark, checkins, output, tmp_path):
+    checkin_files.rewrite_in_local_time(spark, checkins, output)
+    read = checkin_files.export_first_records(spark, output, str(tmp_path / "again"), 0)
+    assert tuples(read) == list(enumerate(written_lines(output), 1))
+
+
 @pytest.mark.parametrize("n", [0, 2, 3, 1000])
 def test_first_records(spark, checkins, output, n):
     exported = checkin_files.export_first_records(spark, checkins, output, n)

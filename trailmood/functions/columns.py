@@ -37,3 +37,8 @@ def long_array(values: Sequence[int]) -> Column:
     """A constant array of whole numbers that is one node of the plan, however long it is."""
     texts = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
     return texts.cast("array<bigint>")
+
+
+def sortable_text(number: ColumnOrName) -> Column:
+    """A count or file offset as text that sorts as the number does."""
+    return F.lpad(as_column(number).cast("string"), 13, "0")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmood.functions.clock import time_text
+from trailmood.functions.columns import sortable_text
 from trailmood.functions.fields import is_record, join_fields, replace_field
 from trailmood.jobs.inputs import read_gazetteer
 from trailmood.operators import sessions
@@ -31,7 +30,8 @@ def rewrite_in_local_time(
 ) -> DataFrame:
     """Rewrite the records with local time in place of UTC, leaving all else as it is.
 
-    Each split of the input becomes one part. Only a fixed ``n_files`` needs the lines sorted.
+    Each split of the input becomes a folder with one part, and their paths sort in input order.
+    Only a fixed ``n_files`` needs the lines sorted.
     """
     require_apart(spark, output, checkins)
     line = replace_field("line", CHECKIN.names.index("utc_time"), time_text("local_time"))
@@ -43,8 +43,7 @@ def rewrite_in_local_time(
         in_order = arranged(read_numbered_lines(spark, checkins), ["line_no"], n_files)
         write_lines(rewritten(in_order), output)
     else:
-        lines, split_order = read_lines_by_split(spark, checkins)
-        _write_by_split(rewritten(lines), output, split_order)
+        _write_by_split(rewritten(read_lines_by_split(spark, checkins)), output)
     return rewritten(read_lines(spark, checkins)).select("checkin_id", "local_time", "line")
 
 
@@ -52,7 +51,7 @@ def tag_with_cities(spark: SparkSession, checkins: str, cities: str, output: str
     """Append the nearest city and its country to every record, keeping their order."""
     require_apart(spark, output, checkins, cities)
     gazetteer = read_gazetteer(spark, cities).require_entries()
-    lines, split_order = read_lines_by_split(spark, checkins)
+    lines = read_lines_by_split(spark, checkins)
     tagged = with_nearest_city(parse_records(lines, CHECKIN), gazetteer)
     if not gazetteer.travels_with_tasks:
         tagged = tagged.repartition("split").sortWithinPartitions("split", "place")
@@ -60,8 +59,8 @@ def tag_with_cities(spark: SparkSession, checkins: str, cities: str, output: str
     tagged = tagged.select("checkin_id", "city", "country", line, "split", "place")
     tagged = materialize(tagged, "tagged")
     # Each input split lies in one stored file, which may in turn be read in several splits.
-    split = F.concat_ws("-", "split", "_metadata.file_block_start")
-    _write_by_split(tagged.withColumn("split", split), output, split_order)
+    split = F.concat_ws("-", "split", sortable_text("_metadata.file_block_start"))
+    _write_by_split(tagged.withColumn("split", split), output)
     return tagged.drop("split", "place")
 
 
@@ -144,6 +143,6 @@ def parsed_paths(records: DataFrame) -> DataFrame:
     return materialize(records.select(*sessions.PATH_COLUMNS), "paths")
 
 
-def _write_by_split(lines: DataFrame, output: str, split_order: Callable[[str], tuple]) -> None:
+def _write_by_split(lines: DataFrame, output: str) -> None:
     stretches = lines.withColumnRenamed("split", "stretch").sortWithinPartitions("stretch", "place")
-    write_stretches({"\n": stretches}, output, split_order)
+    write_stretches({"\n": stretches}, output)

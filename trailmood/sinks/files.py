@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,7 @@ from trailmood.scratch import materialize
 # Part files, partition folders and Spark's own markers.
 _OUTPUT_NAME = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
 _BYTE_ORDER_MARK = "\ufeff"
-_UNFINISHED = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_lines(
@@ -61,32 +57,18 @@ def write_first_rows(
     write_lines(lines, path, order_by=["_line_no"], n_files=n_files)
 
 
-def write_stretches(
-    rows_by_ending: Mapping[str, DataFrame], path: str, order: Callable[[str], Any]
-) -> None:
-    """Write text whose part files follow ``order`` of the rows' ``stretch``, without a shuffle.
+def write_stretches(rows_by_ending: Mapping[str, DataFrame], path: str) -> None:
+    """Write text in a folder per ``stretch``, so that the paths sort as those do. Nothing shuffles.
 
     Each DataFrame's ``line`` values are written with its own ending. A stretch's rows must be in
-    order within each partition and from one partition to the next. The executors write a folder
-    per stretch, and the files are then numbered by renaming them.
+    order within each partition and from one partition to the next. The tasks give the files their
+    final names, and only the last write marks the output as finished.
     """
-    spark, mode = next(iter(rows_by_ending.values())).sparkSession, "overwrite"
-    _require_replaceable(spark, path)
-    for ending, rows in rows_by_ending.items():
-        writer = rows.select("stretch", "line").write.mode(mode).options(**_UNFINISHED)
-        writer.partitionBy("stretch").text(path, lineSep=ending)
-        mode = "append"
-
-    folders = [name for name in Location(spark, path).names() if name.startswith("stretch=")]
-    n_parts = 0
-    for folder in sorted(folders, key=lambda name: order(name.removeprefix("stretch="))):
-        written = Location(spark, f"{path}/{folder}")
-        for name in sorted(written.names(), key=lambda name: int(name.split("-")[1])):
-            target = Location(spark, f"{path}/part-{n_parts:05}-{name.split('-', 2)[2]}")
-            Location(spark, f"{path}/{folder}/{name}").move_to(target)
-            n_parts += 1
-        written.remove()
-    Location(spark, f"{path}/_SUCCESS").create_empty_file()
+    _require_replaceable(next(iter(rows_by_ending.values())).sparkSession, path)
+    for number, (ending, rows) in enumerate(rows_by_ending.items(), 1):
+        writer = rows.select("stretch", "line").write.mode("append" if number > 1 else "overwrite")
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy("stretch")
+        writer.option(_MARK_SUCCESS, number == len(rows_by_ending)).text(path, lineSep=ending)
 
 
 def arranged(

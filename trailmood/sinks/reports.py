@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmood.functions.columns import count_leading, long_array
+from trailmood.functions.columns import count_leading, long_array, sortable_text
 from trailmood.functions.fields import join_fields
 from trailmood.primitives.ranking import with_global_position
 from trailmood.primitives.sequences import Sequences
@@ -56,9 +56,10 @@ def write_session_lists(
 ) -> None:
     """Write one ``[record, record, ...]`` line per session, by ``session_rank`` and ``seq``.
 
-    The part files laid end to end are the export, with exactly one line break per session. No task
-    can hold a line of any length, so one of over ``piece_bytes`` is written by several and runs on
-    from part to part. That rules out a fixed ``n_files``. ``rows`` should be a stored table.
+    The part files, in the order of their paths, are the export, with exactly one line break per
+    session. No task can hold a line of any length, so one of over ``piece_bytes`` is written by
+    several and runs on from part to part. The parts then lie in numbered folders, and a fixed
+    ``n_files`` is ruled out. ``rows`` should be a stored table.
     """
     size = F.octet_length("line") + len(_BETWEEN_RECORDS)
     sizes = rows.groupBy("session_rank").agg(F.sum(size).alias("n_bytes"))
@@ -73,10 +74,10 @@ def write_session_lists(
     pieces = materialize(_list_pieces(sized, F.ceil(F.col("n_bytes") / piece_bytes)), "pieces")
     # A long session's open pieces, then its last piece with the short sessions after it, and so on.
     n_long = count_leading(long_array(long_ranks), lambda rank: rank <= F.col("session_rank"))
-    pieces = pieces.withColumn("stretch", 2 * n_long + F.col("closes").cast("int"))
+    pieces = pieces.withColumn("stretch", sortable_text(2 * n_long + F.col("closes").cast("int")))
     order = ["stretch", "session_rank", "piece_no"]
     endings = {"\n": pieces.where("closes"), _BETWEEN_RECORDS: pieces.where("NOT closes")}
-    write_stretches({ending: arranged(part, order) for ending, part in endings.items()}, path, int)
+    write_stretches({ending: arranged(part, order) for ending, part in endings.items()}, path)
 
 
 def read_session_lists(spark: SparkSession, path: str) -> DataFrame:

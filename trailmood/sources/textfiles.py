@@ -6,19 +6,22 @@ order of the lines in each file. Lines may end in LF or CRLF.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Callable
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmood.functions.columns import sortable_text
+from trailmood.primitives.joins import join_lookup
 from trailmood.primitives.ranking import number_by_block
+from trailmood.settings import broadcast_limit
 
 Paths = str | list[str]
 
 _SCHEME = "^[^:/]+:/+"
+_BYTES_PER_FILE = 24
 
 
 def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
@@ -47,27 +50,29 @@ def read_numbered_lines(spark: SparkSession, path: Paths, keep: Column | None =
     return numbered.select("line_no", "line")
 
 
-def read_lines_by_split(
-    spark: SparkSession, path: Paths
-) -> tuple[DataFrame, Callable[[str], tuple]]:
+def read_lines_by_split(spark: SparkSession, path: Paths) -> DataFrame:
     """Each ``line`` with the name of its ``split`` and its ascending ``place`` there, in one pass.
 
-    Also returns a sort key that puts the names of splits in input order.
+    A split is named by the number of its file and its offset, so the names sort in input order. Its
+    lines stay in one partition, and are shuffled only if the files are too many to broadcast.
     """
     text = spark.read.text(path)
-    order = {
-        hashlib.sha256(re.sub(_SCHEME, "", uri).encode()).hexdigest(): _file_order(uri)
-        for uri in text.inputFiles()
-    }
-
-    def split_order(name: str) -> tuple:
-        file, *offsets = name.split("-")
-        return order[file], *map(int, offsets)
-
-    file = F.sha2(F.regexp_replace("_metadata.file_path", _SCHEME, ""), 256)
-    split = F.concat_ws("-", file, "_metadata.file_block_start").alias("split")
-    place = F.monotonically_increasing_id().alias("place")
-    return text.select(F.col("value").alias("line"), split, place), split_order
+    uris = [re.sub(_SCHEME, "", uri) for uri in sorted(text.inputFiles(), key=_file_order)]
+    listed = {"uri": pa.array(uris, pa.string()), "number": pa.array(range(len(uris)), pa.int64())}
+    files = spark.createDataFrame(pa.table(listed)).selectExpr("xxhash64(uri) AS file", "number")
+    lines = text.select(
+        F.col("value").alias("line"),
+        F.xxhash64(F.regexp_replace("_metadata.file_path", _SCHEME, "")).alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    if len(uris) * _BYTES_PER_FILE <= broadcast_limit(spark):
+        lines = lines.join(F.broadcast(files), "file", "left")
+    else:
+        lines = join_lookup(lines, files, ["file"], "left").sortWithinPartitions("place")
+    number = F.coalesce("number", F.raise_error("a line comes from a file that was not listed"))
+    split = F.concat_ws("-", sortable_text(number), sortable_text("offset"))
+    return lines.select("line", split.alias("split"), "place")
 
 
 def leading_files(spark: SparkSession, path: Paths, keep: Column, n_lines: int) -> Paths:
