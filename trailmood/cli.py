@@ -65,6 +65,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "release": publishing.release_checkins,
     "session-map": publishing.export_session_map,
     "venue-catalog": publishing.catalog_venues,
+    "repair": publishing.repair_archive,
+    "regulars": publishing.record_regulars,
     "stream": run_stream,
     "query": run_query,
     "export-query": export_query,

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmood.functions.columns import all_present
-from trailmood.jobs.inputs import checkins_in
+from trailmood.jobs.inputs import checkins_in, gazetteer_in
 from trailmood.operators.anonymity import GRID, blur_checkins
 from trailmood.operators.map_lines import geojson_features, thinned_paths
 from trailmood.operators.meetings import PLACE
+from trailmood.operators.regulars import regular_periods
+from trailmood.operators.repairs import repair_checkins
 from trailmood.operators.venues import venues_of_places
 from trailmood.primitives.joins import join_lookup
 from trailmood.scratch import materialize
@@ -50,3 +53,22 @@ def catalog_venues(spark: SparkSession, data_dir: str, output: str) -> DataFrame
     tagged = join_lookup(checkins, places.select(*PLACE, "venue_lat", "venue_lon"), PLACE, "left")
     write_parquet(tagged.select(*checkins.columns, "venue_lat", "venue_lon"), f"{output}/checkins")
     return places
+
+
+def repair_archive(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write all check-ins with swaps undone and gaps filled, and a log of every changed field."""
+    tables = {name: f"{output}/{name}" for name in ("log", "checkins")}
+    for table in tables.values():
+        require_apart(spark, table, f"{data_dir}/checkins.parquet")
+    repaired = repair_checkins(checkins_in(spark, data_dir), gazetteer_in(spark, data_dir))
+    repaired = materialize(repaired, "repaired")
+    write_parquet(repaired.select("row_ord", F.inline("changes")), tables["log"])
+    return write_parquet(repaired.drop("changes"), tables["checkins"])
+
+
+def record_regulars(
+    spark: SparkSession, data_dir: str, output: str, *, window_days: int = 30
+) -> DataFrame:
+    """Write the periods in which each place had one most regular visitor, to look up by date."""
+    require_apart(spark, output, f"{data_dir}/checkins.parquet")
+    return write_parquet(regular_periods(checkins_in(spark, data_dir), window_days), output)

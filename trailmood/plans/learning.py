@@ -12,6 +12,7 @@ from trailmood.jobs.inputs import checkins_in, gazetteer_in, lexicon_in, tweets_
 from trailmood.models.automation import score_accounts, without_automated
 from trailmood.models.effects import fit_effects
 from trailmood.models.forecast import forecast_city_checkins
+from trailmood.models.lapse import predict_lapses
 from trailmood.models.next_category import predict_next_category
 from trailmood.models.origin import predict_city
 from trailmood.models.polarity import classify_polarity
@@ -89,3 +90,8 @@ def human_city_weekday_sentiment(spark: SparkSession, data_dir: str) -> DataFram
 
 def _is_held_out() -> Column:
     return F.col("row_ord") % 5 == 0
+
+
+def user_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's chance of staying away for the two held-out weeks, and whether they did."""
+    return predict_lapses(checkins_in(spark, data_dir), HOLDOUT_START)

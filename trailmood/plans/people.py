@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
-from trailmood.operators import anchors, companions, encounters, similarity, users
+from trailmood.operators import anchors, companions, encounters, exposure, similarity, users
 
 
 def city_visitor_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,8 @@ def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many encounters separate each user from the best-connected account."""
     return encounters.encounter_hops(checkins_in(spark, data_dir))
+
+
+def user_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few users share one or two of each user's map cells, at three degrees of blurring."""
+    return exposure.reidentification_risk(checkins_in(spark, data_dir))

@@ -86,3 +86,15 @@ reach (user_id, hops, via_user) USING KEY (user_id) AS (
     SELECT user_b, min(hops) + 1, min(user_a) FROM reach JOIN links ON user_id = user_a
     WHERE user_b NOT IN (SELECT user_id FROM recurring.reach) GROUP BY user_b)
 SELECT * FROM reach"""
+
+USER_REIDENTIFICATION_RISK = f"""
+WITH visits AS MATERIALIZED (
+  SELECT DISTINCT n AS cells_per_degree, user_id, (floor(lat * n)::INT, floor(lon * n)::INT) AS cell
+  FROM checkins, (VALUES (1), (8), (64)) AS grids(n) WHERE {LOCATED} AND user_id IS NOT NULL),
+pairs AS (
+  SELECT cells_per_degree, user_id, a.cell = b.cell AS is_single,
+         count(*) OVER (PARTITION BY cells_per_degree, a.cell, b.cell) AS crowd
+  FROM visits a JOIN visits b USING (cells_per_degree, user_id) WHERE a.cell <= b.cell)
+SELECT cells_per_degree, user_id, count(*) FILTER (is_single) AS n_cells,
+       min(crowd) FILTER (is_single) AS crowd_one, min(crowd) AS crowd_two
+FROM pairs GROUP BY ALL"""

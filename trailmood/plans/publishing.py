@@ -21,3 +21,15 @@ def session_map_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place with the venue that it is folded into."""
     return publishing.catalog_venues(spark, data_dir, scratch_path(spark, "catalog"))
+
+
+def checkin_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each check-in's repairable fields, with swapped coordinates undone and gaps filled."""
+    repaired = publishing.repair_archive(spark, data_dir, scratch_path(spark, "repair"))
+    fields = ["user_id", "tz_offset_min", "lat", "lon", "category"]
+    return repaired.select("row_ord", *fields, "n_repairs")
+
+
+def place_regular_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each place had one most regular visitor over the last 30 days."""
+    return publishing.record_regulars(spark, data_dir, scratch_path(spark, "regulars"))

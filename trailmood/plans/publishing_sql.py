@@ -1,6 +1,6 @@
 """What the publishing jobs return, in DuckDB SQL."""
 
-from trailmood.plans.shared_sql import LOCATED, km
+from trailmood.plans.shared_sql import LOCATED, km, ranked_cities
 
 _LEVELS = range(9)
 
@@ -40,3 +40,61 @@ SELECT p.lat, p.lon, p.n_checkins, p.subcategory, v.lat AS venue_lat, v.lon AS v
        (sum(p.n_checkins) OVER (PARTITION BY venue))::BIGINT AS venue_checkins
 FROM places p JOIN (SELECT place, min(target) AS venue FROM chains GROUP BY place) USING (place)
 JOIN places v ON v.place = venue"""
+
+_EITHER_WAY = "(SELECT lat, lon FROM checkins UNION SELECT lon, lat FROM checkins)"
+
+CHECKIN_REPAIR_JOB = f"""
+WITH near AS MATERIALIZED (FROM {ranked_cities(_EITHER_WAY)} WHERE city_rank = 1 AND city_km <= 50),
+placed AS MATERIALIZED (
+  SELECT c.* EXCLUDE (lat, lon), a.city_ord IS NULL AND b.city_ord IS NOT NULL AS is_swapped,
+         if(is_swapped, c.lon, c.lat) AS lat, if(is_swapped, c.lat, c.lon) AS lon,
+         coalesce(a.city_ord, b.city_ord) AS city_ord
+  FROM checkins c LEFT JOIN near a ON a.lat = c.lat AND a.lon = c.lon
+  LEFT JOIN near b ON b.lat = c.lon AND b.lon = c.lat),
+users AS (
+  SELECT r.row_ord, min(o.user_id) AS fill FROM placed r JOIN placed o USING (session_id)
+  WHERE coalesce(r.user_id, '') = '' AND session_id <> '' AND o.user_id <> ''
+  GROUP BY ALL HAVING count(DISTINCT o.user_id) = 1),
+categories AS (
+  SELECT r.row_ord, o.category AS fill FROM placed r JOIN placed o USING (lat, lon, city_ord)
+  WHERE coalesce(r.category, '') = '' AND o.category <> '' GROUP BY r.row_ord, o.category
+  QUALIFY row_number() OVER (PARTITION BY r.row_ord ORDER BY count(*) DESC, fill) = 1),
+offsets AS (
+  SELECT r.row_ord,
+         first(o.tz_offset_min
+               ORDER BY abs(epoch_us(o.utc_time) - epoch_us(r.utc_time)), o.row_ord) AS fill
+  FROM placed r JOIN placed o USING (city_ord)
+  WHERE r.tz_offset_min IS NULL AND o.tz_offset_min IS NOT NULL
+    AND r.utc_time IS NOT NULL AND o.utc_time IS NOT NULL
+  GROUP BY ALL)
+SELECT row_ord, coalesce(u.fill, user_id) AS user_id,
+       coalesce(o.fill, tz_offset_min) AS tz_offset_min, lat, lon,
+       coalesce(c.fill, category) AS category,
+       is_swapped::INT + (u.fill NOT NULL)::INT + (c.fill NOT NULL)::INT + (o.fill NOT NULL)::INT
+           AS n_repairs
+FROM placed LEFT JOIN users u USING (row_ord) LEFT JOIN categories c USING (row_ord)
+LEFT JOIN offsets o USING (row_ord)"""
+
+PLACE_REGULAR_HISTORY_JOB = f"""
+WITH RECURSIVE visits AS MATERIALIZED (
+  SELECT DISTINCT lat, lon, user_id, utc_time::DATE AS day FROM checkins
+  WHERE {LOCATED} AND user_id IS NOT NULL AND utc_time IS NOT NULL),
+scores AS (
+  SELECT lat, lon, user_id, day + later::INT AS day, count(*) AS score
+  FROM visits, range(30) AS days(later) GROUP BY ALL),
+leaders AS MATERIALIZED (
+  FROM scores WHERE score >= 2 AND day <= (SELECT max(day) FROM visits)
+  QUALIFY score = max(score) OVER (PARTITION BY lat, lon, day)),
+holders(lat, lon, day, score, user_id, since) AS (
+  SELECT lat, lon, day, score, min(user_id), day
+  FROM leaders ANTI JOIN (SELECT lat, lon, day + 1 AS day FROM leaders) USING (lat, lon, day)
+  GROUP BY ALL
+  UNION ALL
+  SELECT l.lat, l.lon, l.day, l.score,
+         if(bool_or(l.user_id = h.user_id), h.user_id, min(l.user_id)),
+         if(bool_or(l.user_id = h.user_id), h.since, l.day)
+  FROM holders h JOIN leaders l ON l.lat = h.lat AND l.lon = h.lon AND l.day = h.day + 1
+  GROUP BY l.lat, l.lon, l.day, l.score, h.user_id, h.since)
+SELECT lat, lon, since AS from_date, nullif(max(day), (SELECT max(day) FROM visits)) AS to_date,
+       user_id, max(score)::INT AS peak_score
+FROM holders GROUP BY lat, lon, since, user_id"""

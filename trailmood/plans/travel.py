@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmood.jobs.inputs import checkins_in, gazetteer_in
+from trailmood.models.gravity import fit_gravity
 from trailmood.operators import path_matching, patterns, regions, travel
 
 
@@ -56,3 +57,8 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered patterns of venue categories that at least 2% of sessions share."""
     return patterns.frequent_category_sequences(checkins_in(spark, data_dir))
+
+
+def city_gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves between every two cities, beside those that their totals and distance predict."""
+    return fit_gravity(checkins_in(spark, data_dir), gazetteer_in(spark, data_dir))
