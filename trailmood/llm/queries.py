@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmood.llm.byte_bpe import RankVocabulary, decode_documents, encode_documents
+from trailmood.llm.byte_bpe import RankVocabulary, encode_documents
 from trailmood.llm.corpus import read_benchmark, read_documents, read_embeddings, whole_text
 from trailmood.llm.embedding_dedup import embedding_duplicates
 from trailmood.llm.exact_dedup import exact_duplicates
