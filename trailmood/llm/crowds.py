@@ -83,6 +83,7 @@ class Comparisons:
         return meetings.applyInArrow(count, "node bigint, n_links bigint")
 
     def _links_to_pivots(self, followers: DataFrame) -> DataFrame:
+        """A stored table of edges ``a``, ``b`` from pivots to the followers linked with them."""
         similarity = self.similarity
 
         @F.arrow_udf("boolean")
@@ -98,7 +99,10 @@ class Comparisons:
         pivots = followers.select(F.col("pivot").alias("doc_id")).distinct()
         pivots = store(self.sets.join(pivots, "doc_id").toDF("pivot", "theirs"), "pivot-sets")
         led = join_lookup(followers.join(self.sets, "doc_id"), pivots, ["pivot"])
-        return led.where(similar("shingles", "theirs")).select("pivot", "doc_id").toDF("a", "b")
+        links = led.where(similar("shingles", "theirs")).select("pivot", "doc_id").toDF("a", "b")
+        links = store(links, "pivot-links")
+        discard(pivots)
+        return links
 
     def _unsettled(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """A stored table of the members of crowds with several groups, dealt into blocks.
@@ -126,14 +130,15 @@ class Comparisons:
         return dealt
 
     def _links_in_blocks(self, members: DataFrame) -> DataFrame:
-        """Edges ``a``, ``b`` between the groups that two members of one crowd link."""
+        """A stored table of edges ``a``, ``b`` between groups that members of one crowd link."""
         similarity, met = self.similarity, F.explode(F.sequence(F.lit(0), F.col("n_met") - 1))
         placed = members.join(self.sets, "doc_id")
         placed = placed.select("crowd", "group", "shingles", "block", met.alias("met"))
         # A meeting compares within its two blocks as well, so no block needs to meet itself.
         ends = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
         meetings = placed.where("block != met").withColumns(ends).groupBy("crowd", "low", "high")
-        return meetings.applyInArrow(lambda rows: _forest(rows, similarity), "a bigint, b bigint")
+        links = meetings.applyInArrow(lambda rows: _forest(rows, similarity), "a bigint, b bigint")
+        return store(links, "block-links")
 
     def _load(self) -> Column:
         """The share of a block that a row's ``shingles`` take up."""
@@ -154,8 +159,7 @@ def _apart(followers: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after further links."""
-    links = store(links, "links")
+    """The groups after further links, whose table is then discarded."""
     joined = groups if links.isEmpty() else component_labels(groups.toDF("a", "b").union(links))
     discard(links)
     return joined
