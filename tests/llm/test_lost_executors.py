@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tests.outages import lost_executors
 from trailmood.llm import queries
 
@@ -17,6 +18,14 @@ from trailmood.llm import queries
         queries.hilbert_shards,
         queries.packed_sequences,
         queries.near_duplicate_groups,
+        queries.source_mixture,
+        queries.document_languages,
+        queries.similar_embeddings,
+        queries.document_secrets,
+        queries.benchmark_matches,
+        queries.infilling_examples,
+        queries.token_round_trip,
+        corpus_pipeline.run,
     ],
 )
 def test_the_result_survives_lost_executors(spark, data_root, query):

@@ -1,13 +1,14 @@
 """The curve's geometry, the balance of shards, and how well they prune."""
 
 import random
+import zlib
 from collections import defaultdict
 from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents
+from tests.llm.corpora import ODD_TEXTS, by_id, documents
 from trailmood.llm import queries
 from trailmood.llm.sharding import assign_shards, hilbert_index, shard_bounds
 
@@ -54,3 +55,25 @@ def test_a_filter_on_either_dimension_skips_most_shards_despite_a_hot_cell(spark
 def test_no_shard_is_empty_beside_a_huge_document(spark):
     sharded = assign_shards(documents(spark, ["a", "b" * 100_000, None, "c", "d", "e"]), 5)
     assert sorted(slots_by_shard(sharded.collect())) == [0, 1, 2, 3, 4]
+
+
+def test_shards_are_the_runs_of_the_recursively_drawn_curve(spark):
+    curve = [(0, 0)]
+    for half in (1, 2, 4):
+        curve = [
+            *[(y, x) for x, y in curve],
+            *[(x, y + half) for x, y in curve],
+            *[(x + half, y + half) for x, y in curve],
+            *[(2 * half - 1 - y, half - 1 - x) for x, y in curve],
+        ]
+    rows = [(place, "same size", f"s{x}", 10**y) for place, (x, y) in enumerate(curve)]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, a string, b long")
+    sharded = assign_shards(docs, 16, dimensions=["a", "b"], bits=3)
+    assert by_id(sharded, "shard", "slot") == {place: divmod(place, 4) for place in range(64)}
+
+
+def test_the_query_reports_the_size_and_checksum_of_each_stored_text(spark, tmp_path):
+    documents(spark, ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    contents = [(text or "").encode() for text in ODD_TEXTS]
+    found = by_id(queries.hilbert_shards(spark, str(tmp_path)), "size", "text_crc32")
+    assert found == {n: (len(data) + 16, zlib.crc32(data)) for n, data in enumerate(contents)}

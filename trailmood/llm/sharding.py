@@ -48,7 +48,8 @@ def assign_shards(
     ``"rows"`` the counts are at most one apart. No shard is empty unless there are fewer rows than
     shards. Every row gets a slot, repeated ones and those without an id too. Input columns called
     ``shard`` or ``slot`` are replaced, and any others pass through. A null text has no bytes, and
-    no rows give no rows. ``range_bytes`` only sizes the tasks.
+    no rows give no rows. A text is never cut, so one that is larger than the mean shard makes its
+    own shard that much too large. ``range_bytes`` only sizes the tasks.
     """
     if balance not in ("bytes", "rows"):
         raise ValueError(f"shards are balanced by bytes or rows, not by {balance}")
