@@ -27,7 +27,7 @@ from trailmood.scratch import discard
 UNDETERMINED = "und"
 
 _WINDOWS_PER_DRAW = 1 << 15
-_WINDOWS_PER_SWEEP = 1024
+_WINDOWS_PER_SWEEP, _LANGUAGES_PER_SWEEP = 1024, 32
 _VALIDATION_WINDOWS = 4096
 
 
@@ -137,8 +137,9 @@ def pooled_probabilities(weights: Weights, texts: Ragged) -> np.ndarray:
     owners = np.repeat(np.arange(len(lengths)), n_windows)
     starts = texts.offsets[owners] + WINDOW_BYTES * ranks_within(n_windows)
     sums = np.zeros((len(lengths), len(weights.bias)))
-    for first in range(0, len(owners), _WINDOWS_PER_SWEEP):
-        some = slice(first, first + _WINDOWS_PER_SWEEP)
+    step = math.ceil(_WINDOWS_PER_SWEEP / max(1, len(weights.bias) / _LANGUAGES_PER_SWEEP))
+    for first in range(0, len(owners), step):
+        some = slice(first, first + step)
         windows = as_columns(texts.values, starts[some], texts.offsets[owners[some] + 1])
         np.add.at(sums, owners[some], label_probabilities(weights, windows).sum(axis=1).T)
     return sums / np.maximum(lengths, 1)[:, None]
