@@ -23,13 +23,13 @@ from trailmood.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not mostly in one learned language.
+    """Drop the texts that are null, have no letter, or are not three fifths in one language.
 
     The languages are learned from the rows that have a ``lang``; the others are judged alike. The
-    score estimates the share of a text in its language, so "mostly" holds for any number of them.
+    score estimates the share of a text in its language, however many were learned.
     Repeated rows and rows without an id are judged by their text like any other.
     """
-    return keep_languages(docs, fit_language_model(docs), min_score=0.5)
+    return keep_languages(docs, fit_language_model(docs), min_score=0.6)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +49,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample 60% of the words, so that sources, languages and topics come out more even.
+    """Sample 60% of the tokens, so that sources, languages and learned topics come out more even.
 
     A null source or language is one of its own. Texts without words are never drawn. Ids are
     treated as in ``drop_copies``.
     """
-    return sample_documents(docs, tempered_margins(), token_share=0.6)
+    worded = docs.where(docs["text"].rlike(r"\S"))
+    return sample_documents(worded, tempered_margins(), token_share=0.6)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
