@@ -124,6 +124,8 @@ def test_crowds_equal_brute_force_with_users_who_go_everywhere(spark, first_cell
     cells = {f"u{n}": set(draw.sample(range(40), draw.randint(1, 6))) for n in range(300)}
     cells |= {f"rover{n}": set(draw.sample(range(40), 38)) for n in range(5)}
     cells |= {"twin": set(range(100, 170)), "other twin": set(range(100, 170)), "hermit": {0, 99}}
+    cells |= {"star": set(range(120, 160)), "shadow": set(range(120, 162)), "fan": {160, 161}}
+    cells |= {f"passer-by{cell}": {cell} for cell in range(120, 160)}
     visitors = defaultdict(set)
     for user, own in cells.items():
         for cell in own:

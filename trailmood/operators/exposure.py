@@ -5,7 +5,8 @@ two cells is found exactly, without pairing all cells of the users who have very
 
 * A user who is alone in some cell is alone in a pair too, so such cells are never paired.
 * Cells with the same visitors are interchangeable, so one of them stands for all.
-* Users are asked about their rarest cells first, and about more only while no pair is theirs alone.
+* Users are asked about their rarest cells first. No crowd is smaller than that of all their cells
+  together, so they are asked about more only while no pair has come down to that.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def _smallest_pairs(users: DataFrame, ranked: DataFrame, first_cells: int) -> Da
         both = in_heads.union(in_tails.select(*_PAIR, F.lit(1))).groupBy(*_PAIR)
         return materialize(both.agg(F.sum("count").alias("crowd")), "pair-crowds")
 
-    found, n_cells, users = [], first_cells, users.select(*_USER, "n_paired")
+    found, n_cells, users = [], first_cells, _with_floor(users, ranked, first_cells)
     while not found or not users.isEmpty():
         own = join_lookup(ranked.where(F.col("rank") <= n_cells), users, _USER, "left_semi")
         asked = materialize(_pairs(own), "asked-pairs")
@@ -93,12 +94,28 @@ def _smallest_pairs(users: DataFrame, ranked: DataFrame, first_cells: int) -> Da
         smallest = join_lookup(asked, crowds, _PAIR).groupBy(*_USER)
         found.append(materialize(smallest.agg(F.min("crowd").alias("crowd")), "smallest-crowds"))
         discard(asked, crowds)
-        users = users.where(F.col("n_paired") > n_cells)
-        users = materialize(users.join(found[-1].where("crowd > 1"), _USER, "left_semi"), "users")
+        undecided = users.where(F.col("n_paired") > n_cells).join(found[-1], _USER)
+        users = materialize(undecided.where("crowd > floor").drop("crowd"), "undecided-users")
         n_cells *= _WIDENING
     return reduce(DataFrame.union, found).groupBy(*_USER).agg(F.min("crowd").alias("crowd"))
 
 
+def _with_floor(users: DataFrame, ranked: DataFrame, first_cells: int) -> DataFrame:
+    """Add a ``floor`` under each user's crowds: how many visited all their cells, or else just 1.
+
+    Those are among the visitors of the rarest cell, and are counted where that beats pairing.
+    """
+    active = users.where(F.col("n_paired") > F.greatest(F.lit(first_cells), 2 * F.col("crowd_one")))
+    own = join_lookup(ranked, active.select(*_USER, "n_paired"), _USER)
+    own = materialize(own, "cells-of-active-users")
+    others = ranked.select("cell", F.col("user_id").alias("other"))
+    rivals = join_in_blocks(own.where("rank = 1"), others, ["cell"]).select(*_USER, "other")
+    shared = join_in_blocks(own, rivals, _USER).join(others, ["cell", "other"], "left_semi")
+    shadows = shared.groupBy(*_USER, "n_paired", "other").count().where("count = n_paired")
+    floors = shadows.groupBy(*_USER).agg(F.count("*").alias("floor"))
+    return materialize(users.join(floors, _USER, "left").fillna({"floor": 1}), "crowd-floors")
+
+
 def _pairs(ranked: DataFrame) -> DataFrame:
     """Each user's pairs of these cells, as ``rarer`` and ``commoner``."""
     sides = [ranked.select(*_USER, "cell", "rank").toDF(*_USER, n, f"{n}_rank") for n in _PAIR]
