@@ -19,8 +19,8 @@ _PRODUCTS_PER_STEP = 1 << 18
 _ROUNDS = 4
 _ROUNDING = 1e-6
 
-# Shuffling a vector's codes once takes about as long as screening it against this many others.
-_PAIRS_PER_COPY = 256
+# Storing and shuffling a copy of a vector takes about as long as screening this many pairs.
+_PAIRS_PER_COPY = 1024
 
 
 class Placement(NamedTuple):
