@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, smallest_reachable
+from trailmood.llm import crowds
 from trailmood.llm.crowds import Comparisons
 from trailmood.llm.jaccard_join import similar_documents
 from trailmood.llm.partenum import Signer, Similarity
@@ -133,3 +134,20 @@ def test_template_pages_that_cannot_link_never_meet_in_blocks(spark, monkeypatch
     found = similar_documents(documents(spark, template_pages(5000, 15)), STRICT)
     assert found.where("doc_id != component_id").isEmpty()
     assert sum(n_members) < 1000
+
+
+def test_a_crowd_with_few_meetings_per_task_is_compared_without_division(spark, monkeypatch):
+    weigh, n_large = crowds._worth_dividing, []
+
+    def count_and_weigh(members):
+        n_large.append(members.count())
+        return weigh(members)
+
+    monkeypatch.setattr(crowds, "_worth_dividing", count_and_weigh)
+    monkeypatch.setattr(crowds, "n_tasks", lambda _: 200)
+    monkeypatch.setattr(crowds, "divide_crowds", lambda *_: pytest.fail("a crowd was divided"))
+    texts = template_pages(300, 30)
+    texts += [f"{text} and more" for text in texts[-20:]]
+    found = similar_documents(documents(spark, texts), block_shingles=5000)
+    assert by_id(found, "n_shingles", "component_id") == brute_force(texts, Similarity())
+    assert sum(n_large) > 0

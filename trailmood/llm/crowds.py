@@ -3,7 +3,8 @@
 1. A crowd's members are compared with its pivot. That joins any number of near copies with one
    comparison each.
 2. A large crowd whose members still lie in many groups is divided (``deviations``), and its parts
-   are treated alike, for as long as that halves the work that is left.
+   are treated alike, for as long as that halves the work that is left and that work is more than a
+   few meetings of blocks per task.
 3. What remains is compared block by block, except within each crowd's largest group. A task reports
    a spanning forest, never a list of all pairs.
 """
@@ -24,10 +25,13 @@ from trailmood.llm.partenum import Similarity
 from trailmood.primitives.graphs import component_labels, smallest_linked
 from trailmood.primitives.joins import join_lookup, with_group_totals
 from trailmood.scratch import discard
+from trailmood.settings import n_tasks
 
 _DOCUMENTS_PER_BLOCK = 128
 _CELLS_PER_PRODUCT = 1 << 22
 _MOST_UNDIVIDED_BLOCKS = 3
+# A division runs every task over a dozen times, so this many meetings each are over sooner.
+_UNDIVIDED_MEETINGS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class Comparisons:
         groups = component_labels(self._links_to_pivots(followers))
         members = self._unsettled(followers.withColumnRenamed("pivot", "crowd"), groups)
         is_large, remaining, tables = F.col("n_other") > _MOST_UNDIVIDED_BLOCKS, [], [members]
-        while not (large := members.where(is_large)).isEmpty():
+        while _worth_dividing(large := members.where(is_large)):
             divided = divide_crowds(large, self.sets, self.similarity)
             groups = _joined(groups, self._links_to_pivots(_apart(divided, groups)))
             parts = self._unsettled(divided.drop("pivot"), groups)
@@ -165,6 +169,12 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     return joined
 
 
+def _worth_dividing(members: DataFrame) -> bool:
+    """Whether these members' blocks would meet more often than the tasks can manage at once."""
+    n_blocks_sent = members.agg(F.sum(F.col("load") * F.col("n_met"))).first()[0] or 0
+    return n_blocks_sent / 2 > _UNDIVIDED_MEETINGS_PER_TASK * n_tasks(members.sparkSession)
+
+
 def _not_halved(members: DataFrame, parts: DataFrame) -> DataFrame:
     """Each ``crowd`` whose parts would shuffle more than half as much as it would itself."""
     work = F.col("load") * F.col("n_met")
