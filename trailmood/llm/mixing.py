@@ -190,13 +190,15 @@ def _calibrate(
     keys = {name: f"key_{number}" for number, name in enumerate(margins)}
     cells = sized.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
     cells = store(cells.withColumns({key: F.col("cell")[n] for n, key in keys.items()}), "cells")
-    rates = _rates(cells, {keys[name]: margins[name] for name in margins}, token_share, raking)
+    by_key = {keys[name]: margin for name, margin in margins.items()}
+    rates = _rates(_gathered(cells), by_key, token_share, raking)
     rated = store(cells.join(rates, "cell", "left").fillna({"rate": 0.0}), "cell-rates")
 
-    described, expected = rated, F.sum(F.col("rate") * F.col("n_tokens"))
+    described = summands = _gathered(rated)
+    expected = F.sum(F.col("rate") * F.col("n_tokens")).alias("expected")
     for name, margin in margins.items():
         weight = margin.weight(F.col(keys[name])["value"], F.sum("n_tokens"))
-        values = rated.groupBy(keys[name]).agg(weight.alias("weight"), expected.alias("expected"))
+        values = summands.groupBy(keys[name]).agg(weight.alias("weight"), expected)
         all_weights, all_expected = values.agg(F.sum("weight"), F.sum("expected")).first()
         all_weights = sum(margin.shares.values()) if margin.shares else all_weights
         shares = values.select(
@@ -210,6 +212,11 @@ def _calibrate(
     return described
 
 
+def _gathered(cells: DataFrame) -> DataFrame:
+    """The cells, in one partition if they are measured to be few, so that no sum shuffles them."""
+    return cells.coalesce(1) if fits_broadcast(cells) else cells
+
+
 def _rates(
     cells: DataFrame, margins: Mapping[str, Margin], token_share: float, raking: Raking
 ) -> DataFrame:
