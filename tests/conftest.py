@@ -3,7 +3,9 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.awkward_data import write_awkward_folder, write_empty_folder
 from tests.helpers import LARGE_SCALE_SETTINGS
@@ -52,3 +54,16 @@ def either_scale(request):
     """Runs a test once with the default limits and once with ``large_scale``."""
     if request.param == "large-scale":
         request.getfixturevalue("large_scale")
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """A list that gains the number of rows of every Parquet table written."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        counts.append(sum(pq.read_metadata(part).num_rows for part in Path(path).glob("part-*")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts

@@ -1,12 +1,7 @@
 """Crowds cost in proportion to their size, and what must be compared is spread over the tasks."""
 
-from pathlib import Path
-
 import numpy as np
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.helpers import MONDAY_EPOCH, at, frame, tuples, unit_vector
 from trailmood.functions.geo import chord_length
@@ -21,19 +16,6 @@ def visit(user, place, seconds):
     return {"user_id": f"{user:06}", "lat": 1.0, "lon": place / 1000, "utc_time": at(seconds)}
 
 
-@pytest.fixture
-def rows_written(monkeypatch):
-    """A list that gains the number of rows of every Parquet table written."""
-    counts, write = [], DataFrameWriter.parquet
-
-    def write_and_count(writer, path):
-        write(writer, path)
-        counts.append(sum(pq.read_metadata(part).num_rows for part in Path(path).glob("part-*")))
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
-    return counts
-
-
 def test_one_crowd_at_two_places_is_not_paired_to_find_the_source(spark, rows_written):
     totals = []
     for n_users in (25_000, 50_000):

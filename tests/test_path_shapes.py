@@ -13,6 +13,7 @@ from trailmood.jobs.publishing import export_session_map
 from trailmood.operators.map_lines import geojson_features, thinned_paths
 from trailmood.operators.path_matching import matching_paths
 from trailmood.plans.shared_sql import LOCATED
+from trailmood.settings import TASK_BLOCK_ROWS, spark_settings
 
 
 def checkins_of(spark, tracks):
@@ -95,6 +96,22 @@ def test_matching_paths_equal_brute_force_across_the_antimeridian(spark, tile_po
     assert found["s0", "same"] == 0 and 50 < len(found) < 450
 
 
+@pytest.mark.parametrize("block_rows", [TASK_BLOCK_ROWS.default, 200])
+def test_a_busy_district_stores_little_besides_its_matches(spark, rows_written, block_rows):
+    rng = random.Random(2)
+    venues = [(45 + rng.random() / 90, 7 + rng.random() / 65) for _ in range(60)]
+    tracks = {f"s{n}": rng.sample(venues, rng.randint(4, 7)) for n in range(120)}
+    tracks["dawdler"] = [(y + step / 1e6, x) for y, x in tracks["s0"] for step in range(20)]
+    pairs = combinations(sorted(tracks), 2)
+    distances = {pair: frechet_km(*map(tracks.get, pair)) for pair in pairs}
+    expected = {pair: km for pair, km in distances.items() if km <= 0.5}
+    with spark_settings(spark, {TASK_BLOCK_ROWS.key: block_rows}):
+        found = tuples(matching_paths(checkins_of(spark, tracks)))
+    assert 20 < len(found) == len(expected) and ("dawdler", "s0") in expected
+    assert {(a, b): km for a, b, km in found} == pytest.approx(expected)
+    assert sum(rows_written) < 4 * len(tracks) + len(found)
+
+
 def test_long_paths_are_thinned_across_their_chunks(spark):
     rng = random.Random(0)
     tracks = {
