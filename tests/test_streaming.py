@@ -149,6 +149,18 @@ def test_a_zone_that_outgrows_its_list_moves_to_a_table_and_stays_exact(spark, t
     assert deliver(job, tweets=later, checkins=visits(3, -5)) == [(1, 6), (2, 6)]
 
 
+def test_a_batch_logs_only_its_own_entries_until_a_list_is_summed(spark, tmp_path):
+    job = tweets.TweetSurroundings(spark, str(tmp_path))
+    job.N_PARTS = 2
+    for number in range(4):
+        visits = [{"lat": 10, "lon": 10, "utc_time": at(10 * number + n)} for n in range(10)]
+        sent = [us_tweet("", lat=10, lon=10, row_ord=number)] if number in (0, 3) else []
+        found = deliver(job, tweets=sent, checkins=visits)
+    assert found == [(0, 40), (3, 40)]
+    log = pq.read_table(tmp_path / "changes").sort_by("batch_no")["state"].to_pylist()
+    assert [len(state["entries"]) for state in log] == [11, 11, 31, 12]
+
+
 @pytest.mark.parametrize(
     "job_class",
     [
