@@ -268,6 +268,20 @@ def test_a_topic_of_the_rarest_among_thousands_of_words_is_found(spark):
     assert {row.topic for row in found} == {1, 2, 3}
 
 
+def test_more_blocks_of_tweets_need_no_more_copies_of_the_words(spark, rows_written):
+    # Words made up for the test.
+    rng = random.Random(0)
+    words = ["".join(letters) for letters in product("bcdfg", repeat=3)][:120]
+    subjects = {"Ayr": words[:60], "Bath": words[60:]}
+    n_cores = spark.sparkContext.defaultParallelism
+    cities = list(subjects) * 150 * n_cores
+    tweets = [us_tweet(" ".join(rng.sample(subjects[city], 12)), city) for city in cities]
+    lexicon = Lexicon(frame(spark, "positive_words", []), frame(spark, "negative_words", []))
+    found = topic_sentiment(frame(spark, "tweets", tweets), lexicon, 2, block_tweets=25)
+    assert tuples(found, "city", "n_tweets") == [(city, 150 * n_cores) for city in subjects]
+    assert max(rows_written) <= len(tweets)
+
+
 def test_lifestyles_are_told_apart_among_thousands_of_categories(spark):
     rows = [
         {"user_id": f"{user:03}", "category": category}
