@@ -53,6 +53,22 @@ def test_pagerank_with_a_hub_a_cycle_and_dead_ends(spark):
     assert dict(tuples(scores)) == pytest.approx(power_iteration(range(9004), weights), rel=0.01)
 
 
+def test_pagerank_steps_store_rows_per_range_not_per_node(spark, either_scale, rows_written):
+    rng = random.Random(0)
+    nodes = range(-1000, 2000)
+    weights = {(a, rng.choice(nodes)): rng.randint(1, 5) for a in nodes if a % 7}
+    weights |= {(hub, leaf): 1 for hub in (0, 1500) for leaf in nodes[:2900]}
+    weights |= {(leaf, 0): 2 for leaf in nodes[::3]}
+    edges = [(*edge, weight) for edge, weight in weights.items()]
+    scores = graphs.pagerank(
+        spark.range(nodes.start, nodes.stop).toDF("node"),
+        spark.createDataFrame(edges, "source long, target long, weight long"),
+    )
+    assert [node for node, _ in tuples(scores)] == list(nodes)
+    assert dict(tuples(scores)) == pytest.approx(power_iteration(nodes, weights), rel=0.01)
+    assert sum(count >= len(nodes) for count in rows_written) <= 1
+
+
 def test_place_pagerank_on_awkward_rows(spark, awkward_dir):
     sql = f"SELECT session_id, (lat, lon) FROM checkins WHERE {LOCATED} AND session_id IS NOT NULL"
     rows = duckdb_over(awkward_dir).sql(f"{sql} ORDER BY session_id, row_ord").fetchall()
